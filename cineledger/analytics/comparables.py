@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.functions import metrics, validity
+from cineledger.functions.rounding import exact_sum
 from cineledger.operators.ordering import running_total
 from cineledger.operators.rows import top_per_key
 from cineledger.workspace import materialize
@@ -47,10 +48,8 @@ def comparable_films(
 
 def _genre_sets(film_genres: DataFrame) -> DataFrame:
     """A 128-bit fingerprint of each film's set of genre ids, built without ever listing a film's links."""
-    digest = F.md5(F.col("genre_id").cast("string"))
-    words = (F.conv(F.substring(digest, start, 8), 16, 10).cast("bigint") for start in (1, 9, 17, 25))
-    fingerprint = F.concat(*(F.lpad(F.hex(F.bit_xor(word)), 8, "0") for word in words))
-    return film_genres.groupBy("film_id").agg(F.unhex(fingerprint).alias("genre_set"))
+    halves = (exact_sum(F.xxhash64(F.lit(seed), "genre_id")).cast("string") for seed in ("low", "high"))
+    return film_genres.groupBy("film_id").agg(F.unhex(F.md5(F.concat_ws(",", *halves))).alias("genre_set"))
 
 
 def _ladders(members: DataFrame, count: int, years_back: int) -> DataFrame:

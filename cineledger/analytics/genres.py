@@ -99,10 +99,9 @@ def genre_pair_performance(catalog: Catalog) -> DataFrame:
         .agg(F.count("*").alias("films"), *metrics.rating_partials()),
         "genre-mixes",
     )
-    members = mixes.select("*", F.posexplode("genre_names").alias("genre_no", "genre_a"))
-    later_genres = F.slice("genre_names", F.col("genre_no") + 2, F.array_size("genre_names"))
+    members = mixes.withColumn("genre_a", F.explode("genre_names"))
     returns = distribution(
-        members.withColumn("genre_b", F.explode(later_genres)),
+        members.withColumn("genre_b", F.explode("genre_names")).filter(F.col("genre_a") < F.col("genre_b")),
         ["genre_a", "genre_b"],
         "roi",
         F.sum("ratings").alias("ratings"),

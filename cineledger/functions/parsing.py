@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 _PLAIN_INTEGER = r"\A[0-9]{1,18}\z"
 _NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+_ZERO = r"\A[^1-9eE]*(?:[eE]|\z)"
+_HUGE_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{4}"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -18,16 +20,15 @@ def parse_whole(text: Column) -> Column:
     """The exact 64-bit integer that a decimal number such as ``7``, ``12.0`` or ``1e6`` spells, else null.
 
     The cast through decimal rounds a fraction away, however far behind the point it lies, so the
-    result only counts if it still has the text's significant digits.
+    result only counts if it still has all of the text's non-zero digits.
     """
-    digits = F.btrim(F.regexp_replace(text, r"[eE].*|[^0-9]", ""), F.lit("0"))
-    nearest = text.try_cast("decimal(20,0)").try_cast("bigint")
-    in_reach = F.abs(text.try_cast("double")).between(1.0, 1e19)
+    nearest = text.try_cast("decimal(19,0)").try_cast("bigint")
     return (
         F.when(text.rlike(_PLAIN_INTEGER), text.cast("bigint"))
         .when(~text.rlike(_NUMBER), None)
-        .when(digits == "", 0)
-        .when(in_reach, F.when(F.btrim(nearest.cast("string"), F.lit("-0")) == digits, nearest))
+        .when(text.rlike(_ZERO), 0)
+        .when(text.rlike(_HUGE_EXPONENT), None)
+        .when(_non_zero_digits(nearest.cast("string")) == _non_zero_digits(text), nearest)
     )
 
 
@@ -39,3 +40,7 @@ def parse_date(text: Column) -> Column:
 def non_empty(text: Column) -> Column:
     """Null in place of empty text."""
     return F.when(text != "", text)
+
+
+def _non_zero_digits(number: Column) -> Column:
+    return F.regexp_replace(number, r"[eE].*|[^1-9]", "")

@@ -88,8 +88,10 @@ def failed_stage() -> Column:
 
 def first_copies(typed: DataFrame) -> DataFrame:
     """Each film's first complete record, with its ``failed_stage``."""
-    firsts = first_per_key(typed.filter(validity.is_complete()), ["tmdb_id"], INPUT_ORDER)
-    return firsts.withColumn("failed_stage", failed_stage())
+    # Incomplete records are ranked last. A filter on them would be pushed down and parse everything twice.
+    ranked = typed.filter(F.col("tmdb_id").isNotNull()).withColumn("complete", validity.is_complete())
+    firsts = first_per_key(ranked, ["tmdb_id"], [F.desc("complete"), *INPUT_ORDER])
+    return firsts.filter("complete").drop("complete").withColumn("failed_stage", failed_stage())
 
 
 def survivors(firsts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cineledger.functions import validity
 from cineledger.operators.ordering import number_rows
-from cineledger.operators.rows import differing_fields
+from cineledger.operators.rows import differing_fields, stack
 from cineledger.schemas import FILM_ATTRIBUTES, FILMS, REAL_MEASURES
 
 
@@ -38,23 +38,31 @@ def highest_film_id(films: DataFrame, film_genres: DataFrame) -> DataFrame:
     return used.agg(F.greatest(F.max("film_id"), F.lit(0)).alias("highest_film_id"))
 
 
-def film_rows(stored: DataFrame, incoming: DataFrame, id_order: Sequence[str], highest_id: int) -> DataFrame:
-    """The incoming films as rows of the store. ``incoming`` has one row per film, with its ``updated_at``.
+def newcomers(stored: DataFrame, incoming: DataFrame, id_order: Sequence[str]) -> DataFrame:
+    """The ``tmdb_id`` of each incoming film that is not stored yet, with its ``arrival_no`` from 0 in ``id_order``."""
+    unknown = incoming.select("tmdb_id", *id_order).join(stored, "tmdb_id", "left_anti")
+    numbered, _ = number_rows(unknown, id_order, "arrival_no")
+    return numbered.select("tmdb_id", "arrival_no")
 
-    A known film keeps its ``film_id`` and ``created_at`` and takes everything else from the batch, nulls
-    too. New films get consecutive ids after ``highest_id``, in ``id_order``.
+
+def identities(stored: DataFrame, new: DataFrame, highest_id: int) -> DataFrame:
+    """Every film's ``film_id`` and ``created_at``. Newcomers get consecutive ids after ``highest_id``."""
+    assigned = new.select("tmdb_id", (F.col("arrival_no") + (highest_id + 1)).alias("film_id"))
+    return stack([stored.select("tmdb_id", "film_id", "created_at"), assigned])
+
+
+def film_rows(incoming: DataFrame, film_identities: DataFrame) -> DataFrame:
+    """The incoming films, which bring their ``updated_at``, as rows of the store.
+
+    A known film keeps its identity and takes everything else from the batch, nulls too.
     """
-    incoming = in_stored_types(incoming)
-    identities = stored.select("tmdb_id", "film_id", "created_at")
-    known = incoming.join(identities, "tmdb_id")
-    unknown, _ = number_rows(incoming.join(identities, "tmdb_id", "left_anti"), id_order, "arrival_no")
-    new = unknown.withColumns({"film_id": F.col("arrival_no") + (highest_id + 1), "created_at": F.col("updated_at")})
-    return known.select(*FILMS).union(new.select(*FILMS))
+    rows = in_stored_types(incoming).join(film_identities, "tmdb_id")
+    return rows.withColumn("created_at", F.coalesce("created_at", "updated_at")).select(*FILMS)
 
 
-def absent_links(stored_links: DataFrame, links: DataFrame, films: DataFrame) -> DataFrame:
-    """The distinct ``(tmdb_id, genre_id)`` links that the store lacks, under the ``film_id`` in ``films``."""
-    keyed = links.join(films.select("tmdb_id", "film_id"), "tmdb_id").select("film_id", "genre_id")
+def absent_links(stored_links: DataFrame, links: DataFrame, film_identities: DataFrame) -> DataFrame:
+    """Those of the distinct ``(tmdb_id, genre_id)`` links that the store lacks, under their ``film_id``."""
+    keyed = links.join(film_identities, "tmdb_id").select("film_id", "genre_id")
     return keyed.join(stored_links, ["film_id", "genre_id"], "left_anti")
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from cineledger.errors import DataQualityError, WriteRefused
 from cineledger.functions.instants import instant
 from cineledger.operators import constraints, merging, quality
+from cineledger.operators.catalog import Catalog
 from cineledger.operators.rows import side_by_side
 from cineledger.schemas import INPUT_ORDER
+from cineledger.session import concurrently
 from cineledger.sources.store import CatalogStore
 
 log = logging.getLogger(__name__)
@@ -47,19 +49,16 @@ def upsert_films(
     """
     with store.transaction() as pending:
         stored = store.catalog(pending.base)
-        checks = [constraints.film_breaches(films)]
-        figures = [films.agg(F.count("*").alias("films")), merging.highest_film_id(stored.films, stored.film_genres)]
+        found, new = concurrently(
+            store.spark,
+            lambda: _checked_figures(films, links, stored),
+            lambda: merging.newcomers(stored.films, films, id_order),
+        )
+        identities = merging.identities(stored.films, new, found["highest_film_id"])
+        changes = {"films": merging.film_rows(films.withColumn("updated_at", instant(run_time)), identities)}
         if links is not None:
-            checks.append(quality.count_orphans(links, films, "tmdb_id", "links_without_film"))
-            checks.append(quality.count_orphans(links, stored.genres, "genre_id", "links_without_genre"))
-            figures.append(links.agg(F.count("*").alias("links")))
-        found = side_by_side(*checks, *figures).first().asDict()
-        _refuse_breaches("films", {name: found[name] for check in checks for name in check.columns})
-
-        stamped = films.withColumn("updated_at", instant(run_time))
-        written = pending.add("films", merging.film_rows(stored.films, stamped, id_order, found["highest_film_id"]))
-        if links is not None:
-            pending.add("film_genres", merging.absent_links(stored.film_genres, links, written))
+            changes["film_genres"] = merging.absent_links(stored.film_genres, links, identities)
+        pending.add_all(changes)
     counts = LoadCounts(found["films"], found.get("links", 0))
     log.info("Stored %d films; %d links attempted", *counts)
     return counts
@@ -74,6 +73,19 @@ def verify_stored(films: DataFrame, stored: DataFrame) -> None:
     log.log(level, "All %d films are stored, beside %d from other loads", found.n_expected, found.n_extra)
 
 
+def _checked_figures(films: DataFrame, links: DataFrame | None, stored: Catalog) -> dict[str, int]:
+    """Check the incoming rows, and in the same Spark job count them and find the highest id in use."""
+    checks = [constraints.film_breaches(films)]
+    figures = [films.agg(F.count("*").alias("films")), merging.highest_film_id(stored.films, stored.film_genres)]
+    if links is not None:
+        checks.append(quality.count_orphans(links, films, "tmdb_id", "links_without_film"))
+        checks.append(quality.count_orphans(links, stored.genres, "genre_id", "links_without_genre"))
+        figures.append(links.agg(F.count("*").alias("links")))
+    found = side_by_side(*checks, *figures).first().asDict()
+    _refuse_breaches("films", {name: found[name] for check in checks for name in check.columns})
+    return found
+
+
 def _refuse_breaches(table: str, counts: Mapping[str, int]) -> None:
     breaches = ", ".join(f"{name}={count}" for name, count in counts.items() if count)
     if breaches:

@@ -20,7 +20,7 @@ from cineledger.queries import inputs
 from cineledger.session import concurrently
 from cineledger.sources.csv_exports import with_row_numbers
 from cineledger.sources.database import Database, embedded_database
-from cineledger.sources.store import VIEW_NAME, CatalogStore, describe_columns
+from cineledger.sources.store import CatalogStore, describe_columns
 from cineledger.sources.tables import read_table, read_tables
 from cineledger.workspace import materialize, new_folder
 
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 def create_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty store, import the stored tables, create it again, and describe its tables and view."""
-    store = CatalogStore(spark, new_folder(spark, "store"))
+    store = CatalogStore(spark, new_folder(spark, "store"), sql_prefix="imported_")
     store.create_schema()
     with store.transaction() as pending:
         tables = inputs.catalog(spark, data_dir)._asdict()
@@ -60,16 +60,13 @@ def insert_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load genres, films and links, and return every stored film's links, marking those that are new."""
     store, films = inputs.store_copy(spark, data_dir), _clean_films(spark, data_dir)
     links = materialize(cleaning.genre_links(read_table(spark, data_dir, "raw_films"), films), "links")
-    old_links = store.read("film_genres").withColumn("is_old", F.lit(True))
+    before = store.snapshot()
     with _refusal_logged():
         loading.upsert_genres(store, inputs.cached_genres(spark, data_dir))
         loading.upsert_films(store, films, links, inputs.RUN_TIME)
-    stored = store.catalog()
-    return (
-        stored.film_genres.join(old_links, ["film_id", "genre_id"], "left")
-        .join(stored.films, "film_id")
-        .select("tmdb_id", "genre_id", "film_id", F.col("is_old").isNull().alias("is_new"))
-    )
+    old, added = store.read("film_genres", before), store.read_added("film_genres", since=before)
+    marked = stack([old.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))])
+    return marked.join(store.read("films"), "film_id").select("tmdb_id", "genre_id", "film_id", "is_new")
 
 
 def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +103,8 @@ def delete_genres_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
 def films_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis view, which is also left registered for SQL as ``v_films_enriched``."""
     store = inputs.store_copy(spark, data_dir)
-    store.create_schema()
-    return spark.table(VIEW_NAME)
+    store.register()
+    return catalog.films_view(store.catalog())
 
 
 def export_view_sorted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,16 +30,20 @@ class CatalogStore(TableSet):
         return Catalog(*(self.read(name, snapshot) for name in Catalog._fields))
 
     def create_schema(self) -> None:
-        """Create the tables if absent, and offer them and the analysis view to SQL in this session.
+        """Create the tables if they are absent, keeping their rows otherwise, and define the view."""
+        self.create()
+        self.register()
+
+    def register(self) -> None:
+        """Offer the tables and the analysis view to SQL in this session.
 
         The names follow every commit made through this object, so they always show the current state.
         """
-        self.create()
         self._register(self.snapshot())
         self._registered = True
 
     def sql_objects(self) -> dict[str, DataFrame]:
-        """The three tables and the view, as SQL sees them after ``create_schema``."""
+        """The three tables and the view, as SQL sees them after ``register``."""
         return {name: self.spark.table(self.sql_prefix + name) for name in (*Catalog._fields, VIEW_NAME)}
 
     def publish(self, snapshot: Snapshot) -> None:

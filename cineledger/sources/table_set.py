@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from cineledger.errors import ConcurrentWrite
 from cineledger.operators.rows import last_per_key, stack
 from cineledger.schemas import Fields, ddl
-from cineledger.session import report_frame
+from cineledger.session import concurrently, report_frame
 from cineledger.sources.files import Folder
 
 MAX_FOLDERS_PER_TABLE = 16
@@ -81,6 +82,11 @@ class TableSet:
         """A table as of ``snapshot``, by default the current one. Later commits do not affect the frame."""
         return self.read_folders(name, (snapshot or self.snapshot()).folders.get(name, []))
 
+    def read_added(self, name: str, since: Snapshot) -> DataFrame:
+        """The rows that have been written to a table since an earlier snapshot, rewritten ones included."""
+        earlier = since.folders.get(name, [])
+        return self.read_folders(name, [path for path in self.snapshot().folders.get(name, []) if path not in earlier])
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Collect writes and make them visible together when the block ends without an error."""
@@ -168,6 +174,10 @@ class Transaction:
         self._folders[name] = [*folders, written]
         return self._tables.read_folders(name, [written])
 
+    def add_all(self, rows_by_table: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """``add`` to several tables side by side."""
+        return concurrently(self._tables.spark, *(partial(self.add, *change) for change in rows_by_table.items()))
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self._folders[name] = [self._tables.write_folder(name, rows)]

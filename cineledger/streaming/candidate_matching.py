@@ -11,6 +11,7 @@ from cineledger.session import concurrently
 from cineledger.sources.table_set import Table, Transaction
 from cineledger.streaming.job import StreamJob
 
+_SIDES = ("listings", "answers")
 _LISTING = {"page_response_id": "bigint", "result_pos": "int", "id": "bigint", "fetched_at": "timestamp"}
 _ANSWER = {
     "id": "bigint",
@@ -40,6 +41,7 @@ class CandidateMatching(StreamJob):
     """
 
     name = "candidate_matching"
+    sources = ("discover_pages", "film_details")
     tables = (
         Table("listings", _LISTING),
         Table("answers", _ANSWER),
@@ -57,13 +59,7 @@ class CandidateMatching(StreamJob):
         return stack([listings.withColumn("table", F.lit("listings")), answers.withColumn("table", F.lit("answers"))])
 
     def apply(self, batch: DataFrame, pending: Transaction) -> None:
-        landed = stack(
-            concurrently(
-                self.spark,
-                lambda: pending.add("listings", batch.filter(F.col("table") == "listings")),
-                lambda: pending.add("answers", batch.filter(F.col("table") == "answers")),
-            )
-        )
+        landed = stack(pending.add_all({side: batch.filter(F.col("table") == side) for side in _SIDES}))
         first, last = landed.agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first()
         if first is None:
             return
@@ -71,9 +67,7 @@ class CandidateMatching(StreamJob):
             F.timestamp_micros(F.lit(first - MICROS_PER_HOUR)), F.timestamp_micros(F.lit(last + MICROS_PER_HOUR))
         )
         touched = landed.select("id").distinct()
-        listings, answers = (
-            pending.read(table).filter(in_reach).join(touched, "id", "left_semi") for table in ("listings", "answers")
-        )
+        listings, answers = (pending.read(side).filter(in_reach).join(touched, "id", "left_semi") for side in _SIDES)
         pending.add("matches", match_answers(listings, answers))
 
     def result(self) -> DataFrame:

@@ -20,6 +20,7 @@ class DailyActivity(StreamJob):
     """
 
     name = "daily_activity"
+    sources = ("film_updates",)
     tables = (
         Table(
             "seen_updates",

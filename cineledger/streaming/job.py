@@ -10,13 +10,14 @@ from cineledger.sources.table_set import Table, TableSet, Transaction
 
 
 class StreamJob(ABC):
-    """Keeps tables current from one or more streams.
+    """Keeps its ``tables`` current from streams of the landed tables named in ``sources``.
 
     The batch number is committed together with the batch's rows. If the job stops between that commit
     and Spark's own checkpoint, the batch is offered again after the restart and is then passed over.
     """
 
     name: ClassVar[str]
+    sources: ClassVar[tuple[str, ...]]
     tables: ClassVar[tuple[Table, ...]]
     output_mode: ClassVar[str] = "append"
 

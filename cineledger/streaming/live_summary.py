@@ -31,6 +31,7 @@ class LiveSummary(StreamJob):
     """Each film counts with its latest valid update. A revision takes its old share out and puts the new one in."""
 
     name = "live_summary"
+    sources = ("film_updates",)
     tables = (
         Table("latest_films", _FILM_STATE, key=("tmdb_id",)),
         Table("summary", {"genre_id": "bigint", "genre_name": "string", "decade": "string", **_SUMS}),

@@ -37,6 +37,7 @@ class PerformanceChanges(StreamJob):
     """
 
     name = "performance_changes"
+    sources = ("film_updates",)
     tables = (Table("readings", _READING), Table("events", {**_EVENT, "withdrawn": "boolean"}, _EVENT_KEY))
 
     def prepare(self, film_updates: DataFrame) -> DataFrame:

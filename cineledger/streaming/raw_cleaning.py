@@ -17,6 +17,7 @@ class RawCleaning(StreamJob):
     """
 
     name = "raw_cleaning"
+    sources = ("raw_films",)
     tables = (Table("first_copies", {**TYPED_FILMS, "failed_stage": "string"}, key=("tmdb_id",)),)
     output_mode = "update"
 

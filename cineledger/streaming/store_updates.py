@@ -23,6 +23,7 @@ class StoreUpdates(StreamJob):
     """
 
     name = "store_updates"
+    sources = ("film_updates",)
     tables = (
         *STORE_TABLES,
         Table("feed_positions", {"tmdb_id": "bigint", "fetched_at": "timestamp", "update_id": "bigint"}, ("tmdb_id",)),
@@ -35,21 +36,22 @@ class StoreUpdates(StreamJob):
     def apply(self, batch: DataFrame, pending: Transaction) -> None:
         films, links = pending.read("films"), pending.read("film_genres")
         valid, rejected = batch.filter("is_valid"), batch.filter(~F.col("is_valid"))
-        newer, highest_id, _ = concurrently(
+        newer, highest_id = concurrently(
             self.spark,
             lambda: materialize(_newer_than_stored(valid, films, pending.read("feed_positions")), "updates"),
             lambda: merging.highest_film_id(films, links).first()[0],
-            lambda: pending.add("rejected_updates", rejected.withColumnRenamed("tmdb_id", "id")),
-        )
-        written, _ = concurrently(
-            self.spark,
-            lambda: pending.add("films", merging.film_rows(films, newer, feed.FETCH_ORDER, highest_id)),
-            lambda: pending.add("feed_positions", newer),
         )
+        identities = merging.identities(films, merging.newcomers(films, newer, feed.FETCH_ORDER), highest_id)
         mentioned = valid.select("tmdb_id", F.explode("genre_ids").alias("genre_id")).distinct()
         known = mentioned.join(pending.read("genres").select("genre_id"), "genre_id")
-        all_films = films.unionByName(written.filter(F.col("film_id") > highest_id))
-        pending.add("film_genres", merging.absent_links(links, known, all_films))
+        pending.add_all(
+            {
+                "films": merging.film_rows(newer, identities),
+                "film_genres": merging.absent_links(links, known, identities),
+                "feed_positions": newer,
+                "rejected_updates": rejected.withColumnRenamed("tmdb_id", "id").distinct(),
+            }
+        )
 
     def result(self) -> DataFrame:
         snapshot = self.output.snapshot()

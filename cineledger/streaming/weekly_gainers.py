@@ -32,6 +32,7 @@ class WeeklyGainers(StreamJob):
     """
 
     name = "weekly_gainers"
+    sources = ("film_updates",)
     tables = (Table("closings", _CLOSING), Table("chart", _ENTRY))
 
     def prepare(self, film_updates: DataFrame) -> DataFrame:
