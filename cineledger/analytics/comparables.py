@@ -24,7 +24,7 @@ _RUNGS_PER_BLOCK = 32
 def comparable_films(
     films: DataFrame, film_genres: DataFrame, count: int = COMPARABLES, years_back: int = YEARS_BACK
 ) -> DataFrame:
-    """Each film's ``count`` closest budgets among films of exactly its genres from up to ``years_back`` years before."""
+    """Each film's ``count`` closest budgets among films of exactly its genres in the ``years_back`` years before."""
     eligible = films.filter(validity.has_money() & F.col("release_year").isNotNull())
     members = materialize(
         eligible.join(_genre_sets(film_genres), "film_id").select(

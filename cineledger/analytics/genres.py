@@ -130,7 +130,9 @@ def trimmed_genre_roi(catalog: Catalog, trim_one_in: int = TRIM_ONE_IN) -> DataF
     """
     group = ["genre_name", "decade"]
     returns = distribution(
-        genre_returns(catalog), group, "roi", exact_sum("revenue").alias("revenues"), exact_sum("budget").alias("budgets")
+        genre_returns(catalog), group, "roi", exact_sum("revenue").alias(
+            "revenues"
+        ), exact_sum("budget").alias("budgets")
     )
     cut = F.floor(F.col("total") / trim_one_in)
     remaining = F.when(F.col("kept") > 0, F.col("roi"))

@@ -64,9 +64,10 @@ def most_refreshed_films(film_updates: DataFrame, min_share: float = 0.002) -> D
         .groupBy("merger")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(id, {tracked})").alias("sketch"))
     )
-    merged = partial.agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Grouping by a constant, unlike a global aggregate, yields no row and so no empty sketch for an empty feed.
     return (
-        merged.filter(F.col("rows") > 0)
+        partial.groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
         .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
         .filter(F.col("count") >= 0.75 * min_share * F.col("rows"))
         .select(F.col("item").alias("tmdb_id"), F.col("count").alias("est_rows"))

@@ -46,7 +46,14 @@ def correlation_intervals(
         n, x, y, xx, xy, yy = (np.array([int(value) for value in genre[name]], dtype=object) for name in terms)
         # Move the origin to the genre's mean while the sums are still exact.
         a, b = x.sum() // n.sum(), y.sum() // n.sum()
-        centred = (n, x - a * n, y - b * n, xx - 2 * a * x + a * a * n, xy - a * y - b * x + a * b * n, yy - 2 * b * y + b * b * n)
+        centred = (
+            n,
+            x - a * n,
+            y - b * n,
+            xx - 2 * a * x + a * a * n,
+            xy - a * y - b * x + a * b * n,
+            yy - 2 * b * y + b * b * n,
+        )
         sums = np.column_stack(centred).astype(float)
         observed = correlation(sums.sum(axis=0, keepdims=True))
         if n.sum() < MIN_FILMS or not observed.size:

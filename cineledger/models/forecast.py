@@ -22,10 +22,13 @@ def forecast_revenue(film_updates: DataFrame, cutoff: datetime = CUTOFF, horizon
     known = valid_updates(film_updates).filter(F.col("fetched_at") < instant(cutoff))
     steps = materialize(_steps(known), "steps")
     growth = F.expr(f"array({', '.join(f'{value!r}D' for value in _growth_curve(steps))})")
-    still_to_come = growth[_within_curve(F.datediff(F.lit(horizon), "release_date"))] - growth[_within_curve(F.col("age"))]
+    age_at_horizon = F.datediff(F.lit(horizon), "release_date")
+    still_to_come = growth[_within_curve(age_at_horizon)] - growth[_within_curve(F.col("age"))]
     factor = F.when(F.col("age") >= 0, F.exp(still_to_come)).otherwise(1.0)
     return steps.filter(F.col("next_revenue").isNull()).select(
-        "tmdb_id", "release_date", F.col("revenue").alias("revenue_so_far"), (F.col("revenue") * factor).alias("forecast")
+        "tmdb_id", "release_date", F.col("revenue").alias("revenue_so_far"), (
+            F.col("revenue") * factor
+        ).alias("forecast")
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cineledger.functions import metrics
 from cineledger.functions.validity import has_money
 from cineledger.operators.feed import latest_updates, valid_updates
+from cineledger.workspace import materialize
 
 # Powers of ten by which an amount may be too small.
 MISSING_DIGITS = (0, 3, 6)
@@ -35,42 +36,53 @@ _FEED_SLACK = 0.5
 
 def suspect_amounts(films: DataFrame, film_genres: DataFrame, film_updates: DataFrame) -> DataFrame:
     """One row per film and doubtful ``field``, with the suggested amount and the return before and after."""
-    logs = films.filter(has_money()).withColumns(
-        {"log_budget": F.log10("budget"), "log_roi": F.log10(metrics.exact_roi())}
-    )
+    amounts = films.filter(has_money()).select("film_id", "tmdb_id", "title", *_AMOUNTS)
+    logs = amounts.withColumns({"log_budget": F.log10("budget"), "log_roi": F.log10(metrics.exact_roi())})
     refetched = latest_updates(valid_updates(film_updates)).select("tmdb_id", F.struct(*_AMOUNTS).alias("feed"))
     by_feed = F.struct(*(_digits_missing_against_feed(name).alias(name) for name in _AMOUNTS))
-    feed_speaks = F.col("by_feed.budget") + F.col("by_feed.revenue") > 0
-    suggestions = {name: _suggestion(name) for name in _AMOUNTS}
-    findings = (
+    weighed = (
+        _with_deviations(logs, film_genres)
+        .join(refetched, "tmdb_id", "left")
+        .withColumn("by_feed", by_feed)
+        .withColumn("feed_speaks", F.col("by_feed.budget") + F.col("by_feed.revenue") > 0)
+    )
+    # No correction can be worth its price for a film that deviates less than this as it stands.
+    stands_out = F.hypot(*(f"{measure}_deviation" for measure in _MEASURES)) > SURPRISE
+    doubtful = materialize(weighed.filter(F.col("feed_speaks") | stands_out), "doubtful")
+    return _findings(doubtful)
+
+
+def _findings(doubtful: DataFrame) -> DataFrame:
+    feed_speaks = F.col("feed_speaks")
+    per_field = (
         F.struct(
             F.lit(name).alias("field"),
             F.col(name).alias("stored_amount"),
-            suggestions[name].alias("suggested_amount"),
+            F.col(f"suggested.{name}").alias("suggested_amount"),
             _factor(name).alias("unit_factor"),
         )
         for name in _AMOUNTS
     )
     return (
-        _with_peer_norms(logs, film_genres)
-        .join(refetched, "tmdb_id", "left")
-        .withColumn("by_feed", by_feed)
-        .withColumn("evidence", F.when(feed_speaks, "feed").otherwise("peers"))
-        .withColumn("digits", F.when(feed_speaks, F.col("by_feed")).otherwise(_most_plausible_reading()))
+        doubtful.withColumn("digits", F.when(feed_speaks, F.col("by_feed")).otherwise(_most_plausible_reading()))
+        .withColumn("suggested", F.struct(*(_suggestion(name).alias(name) for name in _AMOUNTS)))
         .select(
             "tmdb_id",
             "title",
-            F.inline(F.array(*findings)),
-            "evidence",
+            F.inline(F.array(*per_field)),
+            F.when(feed_speaks, "feed").otherwise("peers").alias("evidence"),
             metrics.exact_roi().alias("stored_roi"),
-            F.try_divide(suggestions["revenue"], suggestions["budget"]).alias("suggested_roi"),
+            F.try_divide("suggested.revenue", "suggested.budget").alias("suggested_roi"),
         )
         .filter(F.col("unit_factor") > 1)
     )
 
 
-def _with_peer_norms(logs: DataFrame, film_genres: DataFrame) -> DataFrame:
-    """Add ``norm``: the mean of the medians and spreads of the film's genres, or else the whole catalog's."""
+def _with_deviations(logs: DataFrame, film_genres: DataFrame) -> DataFrame:
+    """Add each measure's deviation from the film's ``norm``, in robust standard deviations.
+
+    The norm averages the medians and spreads of the film's genres; without any it is the whole catalog's.
+    """
     norms = []
     for measure in _MEASURES:
         # Two decimals of a logarithm leave the exact percentile only a few thousand values to count.
@@ -84,14 +96,19 @@ def _with_peer_norms(logs: DataFrame, film_genres: DataFrame) -> DataFrame:
         .agg(F.struct(*(F.avg(name).alias(name) for name in _NORMS)).alias("norm"))
     )
     overall = logs.agg(F.struct(*norms)).scalar()
-    return logs.join(per_film, "film_id", "left").withColumn("norm", F.coalesce("norm", overall))
+    deviations = {
+        f"{measure}_deviation": (F.col(measure) - F.col(f"norm.{measure}_centre")) / F.col(f"norm.{measure}_spread")
+        for measure in _MEASURES
+    }
+    normed = logs.join(per_film, "film_id", "left").withColumn("norm", F.coalesce("norm", overall))
+    return normed.withColumns(deviations)
 
 
 def _most_plausible_reading() -> Column:
     """The missing digits of both amounts that make the film most ordinary, at a price for each correction."""
 
     def deviation(measure: str, shift: int) -> Column:
-        return (F.col(measure) + shift - F.col(f"norm.{measure}_centre")) / F.col(f"norm.{measure}_spread")
+        return F.col(f"{measure}_deviation") + shift / F.col(f"norm.{measure}_spread")
 
     readings = []
     for budget, revenue in product(MISSING_DIGITS, repeat=2):

@@ -29,7 +29,8 @@ _RESULT = {"genre_name": "string", "n_films": "bigint", "intercept": "double", "
 def robust_rating_fit(catalog: Catalog) -> DataFrame:
     """Per genre with enough films, the best ``intercept`` at ten million dollars and ``slope`` per tenfold."""
     x, y = F.log10("revenue") - 7, F.col("vote_average").cast("double")
-    points = materialize(by_genre(rated_films(catalog.films), catalog).select("genre_name", "revenue", x.alias("x"), y.alias("y")), "points")
+    linked = by_genre(rated_films(catalog.films), catalog)
+    points = materialize(linked.select("genre_name", "revenue", x.alias("x"), y.alias("y")), "points")
     best: dict[str, Row] = {}
     trials = _least_squares_lines(points)
     for _ in range(MAX_PASSES):

@@ -74,7 +74,9 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     films = _clean_films(spark, data_dir)
     moments = {"before": read_table(spark, data_dir, "films"), "after": _stored_after_upsert(spark, data_dir, films)}
     return stack(
-        quality.reconcile(films, stored).select(F.lit(moment).alias("moment"), "*") for moment, stored in moments.items()
+        quality.reconcile(films, stored).select(
+            F.lit(moment).alias("moment"), "*"
+        ) for moment, stored in moments.items()
     )
 
 
@@ -127,7 +129,9 @@ def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_catalog(store.catalog(), database)
         published = database.download()
     films = catalog.with_link_count(catalog.films_view(published, "updated_at"), published.film_genres, "film_id")
-    return films.select("tmdb_id", "title", "release_date", "revenue", "vote_average", "updated_at", "n_links", "genres")
+    return films.select(
+        "tmdb_id", "title", "release_date", "revenue", "vote_average", "updated_at", "n_links", "genres"
+    )
 
 
 def database_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ def stream_weekly_top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed film with the detail response that answered it within an hour, if one did."""
     tables = read_tables(spark, data_dir, "discover_pages", "film_details")
-    return replay(CandidateMatching(_output(spark)), *(Recording(table, F.unix_seconds("fetched_at")) for table in tables))
+    recordings = (Recording(table, F.unix_seconds("fetched_at")) for table in tables)
+    return replay(CandidateMatching(_output(spark)), *recordings)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> Recording:

@@ -7,7 +7,6 @@ from cineledger.functions.instants import MICROS_PER_HOUR, hour_number, micros_b
 from cineledger.operators import extraction
 from cineledger.operators.responses import ANSWER_ORDER
 from cineledger.operators.rows import stack
-from cineledger.session import concurrently
 from cineledger.sources.table_set import Table, Transaction
 from cineledger.streaming.job import StreamJob
 

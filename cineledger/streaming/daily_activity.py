@@ -24,7 +24,13 @@ class DailyActivity(StreamJob):
     tables = (
         Table(
             "seen_updates",
-            {"fetch_date": "date", "update_id": "bigint", "tmdb_id": "bigint", "on_time": "boolean", "valid": "boolean"},
+            {
+                "fetch_date": "date",
+                "update_id": "bigint",
+                "tmdb_id": "bigint",
+                "on_time": "boolean",
+                "valid": "boolean",
+            },
         ),
         Table("seen_films", {"fetch_date": "date", "tmdb_id": "bigint"}),
         Table("activity", {"fetch_date": "date", **dict.fromkeys(_COUNTS, "bigint")}),

@@ -49,8 +49,8 @@ class PerformanceChanges(StreamJob):
         touched = join_side(fresh.groupBy("tmdb_id").agg(F.min("fetched_at").alias("since")), "touched")
         # All readings before ``since`` share one slot, of which only the latest is needed as a starting point.
         slot = F.when(F.col("fetched_at") >= F.col("since"), F.col("fetched_at"))
-        timeline = feed.latest_updates(pending.read("readings").join(touched, "tmdb_id").withColumn("slot", slot), "slot")
-        due = _events(timeline.select(*_READING))
+        readings = pending.read("readings").join(touched, "tmdb_id").withColumn("slot", slot)
+        due = _events(feed.latest_updates(readings, "slot").select(*_READING))
         standing = (
             _standing(pending.read("events"))
             .join(touched, "tmdb_id")

@@ -55,7 +55,9 @@ class StoreUpdates(StreamJob):
 
     def result(self) -> DataFrame:
         snapshot = self.output.snapshot()
-        return with_link_count(self.output.read("films", snapshot), self.output.read("film_genres", snapshot), "film_id")
+        return with_link_count(
+            self.output.read("films", snapshot), self.output.read("film_genres", snapshot), "film_id"
+        )
 
 
 def _newer_than_stored(valid: DataFrame, films: DataFrame, positions: DataFrame) -> DataFrame:

@@ -20,10 +20,36 @@ HOT_FILM = 2**40 + 7
 FILMS = [HOT_FILM, -3, 0, *range(1, 120), *(2**53 + n for n in range(20))]
 CACHED_GENRES = {1: "Thriller", 2: "TV Movie", 2**35: "Épopée", 4: " eSports ", 5: 'A, "B"', 6: "😀", 7: "Ｍ"}
 STORED_GENRES = {1: "Thriller", 2: "TV movie", 2**35: "Épopée", 4: " eSports ", 6: "😀", 7: "Ｍ", 8: "Old", 9: "Unused"}
-TITLES = ["Alpha", " alpha ", "ALPHA", "Émile", "émile", 'a "b", c', "two\nlines", "cr\r\nlf", "back\\", " ", "", "😀", "Ｍ"]
+TITLES = [
+    "Alpha",
+    " alpha ",
+    "ALPHA",
+    "Émile",
+    "émile",
+    'a "b", c',
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\",
+    " ",
+    "",
+    "😀",
+    "Ｍ",
+]
 AMOUNTS = [1, 3, 1003, 2000, 2001, 4000, 4001, 10_000_000, 50_000_000, 150_000_000, 150_000_001, 2**33]
 ODD_NUMBERS = [None, "", "0", "-5", "n/a", "1e6", "12.0", "12.5", " 700 ", "+700", "007", "1e400", "9" * 20, "NaN"]
-BAD_BODIES = [None, "", " ", "[]", "null", "12", "<html>", '{"results": [', '{"results": []} x', "{}", '{"data": {"results": []}}']
+BAD_BODIES = [
+    None,
+    "",
+    " ",
+    "[]",
+    "null",
+    "12",
+    "<html>",
+    '{"results": [',
+    '{"results": []} x',
+    "{}",
+    '{"data": {"results": []}}',
+]
 FETCH_START = datetime(2026, 2, 27, 23, tzinfo=UTC)
 
 
@@ -133,7 +159,9 @@ class _Maker(random.Random):
     def discover_pages(self):
         for response_id in range(90):
             year = self.mostly([2000, 2013, 2026], [1999, 2027])
-            results = [self.mostly([self.some_of(self.listed_film(year))], [None], 0.03) for _ in range(self.randrange(14))]
+            results = [
+                self.mostly([self.some_of(self.listed_film(year))], [None], 0.03) for _ in range(self.randrange(14))
+            ]
             body = self.some_of({"total_pages": self.choice([0, 2, 3, 5, 5, 9, 501]), "results": results})
             request = {"request_year": year, "listing_id": self.choice([1, 2, 2**33])}
             yield self.answer(response_id, body) | request | {"page_no": self.mostly([1, 2, 3, 4], [0, 500, 501])}
@@ -175,7 +203,9 @@ class _Maker(random.Random):
                 "id": self.mostly([self.film()], [None], 0.03),
                 "imdb_id": self.choice([None, "", "zz1"]),
                 "title": self.mostly(TITLES, [None], 0.03),
-                "release_date": self.mostly([date(2026, 3, 4), date(2026, 2, 1), date(2000, 1, 1)], [None, date(1999, 1, 1)]),
+                "release_date": self.mostly(
+                    [date(2026, 3, 4), date(2026, 2, 1), date(2000, 1, 1)], [None, date(1999, 1, 1)]
+                ),
                 "budget": self.mostly([2000, 2000, 2000, 3], [None, 0], 0.03),
                 "revenue": self.mostly(AMOUNTS, [None, -5], 0.03),
                 "runtime": self.choice([None, 0, 95, 1001]),

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from cineledger import schemas
 from cineledger.operators.catalog import Catalog
+from cineledger.plans.extractor import Responses
 from cineledger.sources.cache import RawCache
 from cineledger.sources.store import CatalogStore
 
@@ -152,3 +153,13 @@ def page(response_id: int, year: int, films: Iterable[int], /, total_pages: int
 
 def detail(response_id: int, film: int, /, revenue: int = 900, **changes) -> dict:
     return response(response_id, {"budget": 100, "revenue": revenue, "runtime": 95}, id=film, **changes)
+
+
+def responses(spark: SparkSession, pages: Iterable[Mapping], details: Iterable[Mapping]) -> Responses:
+    """The given listing and detail responses, and a genre response with the three standard genres."""
+    lookup = response(1, {"genres": [{"id": key, "name": name} for key, name in GENRE_NAMES.items()]})
+    return Responses(
+        frame(spark, schemas.GENRE_PAYLOADS, [lookup]),
+        frame(spark, schemas.DISCOVER_PAGES, pages),
+        frame(spark, schemas.FILM_DETAILS, details),
+    )
