@@ -12,13 +12,14 @@ from cineledger.functions import metrics, validity
 from cineledger.functions.rounding import exact_sum
 from cineledger.operators.ordering import running_total
 from cineledger.operators.rows import top_per_key
+from cineledger.operators.skew import salted_join
 from cineledger.workspace import materialize
 
 COMPARABLES = 5
 YEARS_BACK = 5
 
 _MARKET = ["genre_set", "release_year"]
-_RUNGS_PER_BLOCK = 32
+_RUNGS_PER_BLOCK = 16
 
 
 def comparable_films(
@@ -34,7 +35,7 @@ def comparable_films(
     )
     nearest = _nearest(materialize(_ladders(members, count, years_back), "ladders"), count)
     return (
-        members.join(nearest, [*_MARKET, "budget"])
+        salted_join(members, nearest, [*_MARKET, "budget"], spread_by=["tmdb_id"])
         .select("tmdb_id", F.posexplode("nearest"))
         .select(
             "tmdb_id",
@@ -67,7 +68,7 @@ def _ladders(members: DataFrame, count: int, years_back: int) -> DataFrame:
     offers = F.flatten(F.collect_list(F.when(F.col("age") > 0, F.col("films"))))
     entries = (
         levels.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(years_back))))
-        .withColumn("release_year", F.col("release_year").cast("bigint") + F.col("age"))
+        .withColumn("release_year", F.col("release_year") + F.col("age"))
         .groupBy(*level)
         .agg(_lowest(offers, count).alias("offers"), (F.min("age") == 0).alias("asked"))
         .withColumn("is_rung", (F.array_size("offers") > 0).cast("int"))
@@ -83,11 +84,14 @@ def _nearest(ladders: DataFrame, count: int) -> DataFrame:
         ladders.filter(F.col("is_rung") == 1)
         .withColumn("block", F.explode(reach))
         .groupBy(*_MARKET, "block")
-        .agg(F.collect_list(F.struct(rung.alias("rung"), "offers")).alias("rungs"))
+        .agg(
+            F.min(rung).alias("first_rung"),
+            F.sort_array(F.collect_list(F.struct(rung, "offers"))).offers.alias("rungs"),
+        )
     )
-    in_reach = F.filter("rungs", lambda other: (other.rung - rung).between(-count, count - 1))
+    in_reach = F.slice("rungs", F.greatest(rung - count - F.col("first_rung"), F.lit(0)).cast("int") + 1, 2 * count)
     measured = F.transform(
-        F.flatten(in_reach.offers),
+        F.flatten(in_reach),
         lambda offer: F.struct(
             F.abs(offer.budget - F.col("budget")).alias("gap"),
             offer.tmdb_id.alias("tmdb_id"),
@@ -95,7 +99,8 @@ def _nearest(ladders: DataFrame, count: int) -> DataFrame:
         ),
     )
     asked = ladders.filter("asked").select(*_MARKET, "budget", "before", _block(rung).alias("block"))
-    return asked.join(blocks, [*_MARKET, "block"]).select(*_MARKET, "budget", _lowest(measured, count).alias("nearest"))
+    placed = salted_join(asked, blocks, [*_MARKET, "block"], spread_by=["budget"])
+    return placed.select(*_MARKET, "budget", _lowest(measured, count).alias("nearest"))
 
 
 def _block(rung: Column) -> Column:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cineledger.functions.parsing import non_empty
 from cineledger.operators.components import component_roots
+from cineledger.operators.skew import salted_join
+from cineledger.workspace import materialize
 
 
 def duplicate_clusters(films: DataFrame) -> DataFrame:
@@ -19,13 +21,14 @@ def duplicate_clusters(films: DataFrame) -> DataFrame:
         F.concat(F.lit("id:"), non_empty(F.col("imdb_id"))),
         F.concat(F.col("release_date").cast("string"), F.lit(":"), title),
     )
-    keyed = films.select("tmdb_id", F.explode(keys).alias("key")).dropna()
+    keyed = materialize(films.select("tmdb_id", F.explode(keys).alias("key")).dropna(), "match-keys")
     shared = keyed.groupBy("key").agg(F.min("tmdb_id").alias("anchor"), F.count("*").alias("holders"))
-    edges = keyed.join(shared.filter(F.col("holders") > 1), "key").select("tmdb_id", "anchor")
+    matches = salted_join(keyed, shared.filter(F.col("holders") > 1), ["key"], spread_by=["tmdb_id"])
 
-    members = component_roots(edges).toDF("tmdb_id", "cluster_id")
+    members = component_roots(matches.select("tmdb_id", "anchor")).toDF("tmdb_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    clustered = members.join(sizes, "cluster_id").unionByName(sizes.withColumn("tmdb_id", F.col("cluster_id")))
+    roots = sizes.withColumn("tmdb_id", F.col("cluster_id"))
+    clustered = salted_join(members, sizes, ["cluster_id"], spread_by=["tmdb_id"]).unionByName(roots)
     return films.join(clustered, "tmdb_id", "left").select(
         "tmdb_id",
         F.coalesce("cluster_id", "tmdb_id").alias("cluster_id"),

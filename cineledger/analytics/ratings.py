@@ -13,6 +13,7 @@ from cineledger.functions import metrics, validity
 from cineledger.operators.catalog import Catalog, by_genre
 from cineledger.operators.distribution import distribution, mid_percentile
 from cineledger.operators.ordering import number_rows
+from cineledger.operators.skew import salted_join
 from cineledger.workspace import join_side, materialize
 
 ALL_DECADES = "all"
@@ -82,9 +83,8 @@ def genre_revenue_rating_gap(catalog: Catalog) -> DataFrame:
     revenue_percentiles = distribution(films, ["release_year"], "revenue").select(
         "release_year", "revenue", mid_percentile().alias("revenue_pct")
     )
-    placed = films.join(_rating_percentiles(films, ["release_year"]), ["release_year", "vote_average"]).join(
-        revenue_percentiles, ["release_year", "revenue"]
-    )
+    rated = films.join(_rating_percentiles(films, ["release_year"]), ["release_year", "vote_average"])
+    placed = salted_join(rated, revenue_percentiles, ["release_year", "revenue"], spread_by=["film_id"])
     decade_before = Window.partitionBy("genre_name").orderBy("decade_start").rangeBetween(-10, -10)
     return (
         by_genre(placed, catalog)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from cineledger.analytics.genres import genre_returns
 from cineledger.functions.instants import utc_date
 from cineledger.operators.catalog import Catalog
+from cineledger.operators.skew import frequent_values
 
 ROI_QUANTILES = {"roi_p10": 0.1, "roi_p50": 0.5, "roi_p90": 0.9}
 TRAILING_DAYS = (1, 7, 30)
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-_PARTITIONS_PER_MERGE = 512
 
 
 def roi_quantiles(catalog: Catalog, rank_error: float = 0.001) -> DataFrame:
@@ -52,23 +52,5 @@ def films_refreshed(film_updates: DataFrame) -> DataFrame:
 
 
 def most_refreshed_films(film_updates: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """Every film with at least ``min_share`` of the feed's rows and none with less than half of that.
-
-    A frequent-items sketch replaces the count per film. Its error stays below an eighth of
-    ``min_share``, and the sketches are merged in two levels so that no task receives them all.
-    """
-    reported, tracked = math.ceil(2 / min_share), math.ceil(25 / min_share)
-    partial = (
-        film_updates.filter(F.col("id").isNotNull())
-        .withColumn("merger", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
-        .groupBy("merger")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(id, {tracked})").alias("sketch"))
-    )
-    # Grouping by a constant, unlike a global aggregate, yields no row and so no empty sketch for an empty feed.
-    return (
-        partial.groupBy(F.lit("all"))
-        .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-        .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-        .filter(F.col("count") >= 0.75 * min_share * F.col("rows"))
-        .select(F.col("item").alias("tmdb_id"), F.col("count").alias("est_rows"))
-    )
+    """Every film with at least ``min_share`` of the feed's rows and none with less than half of that."""
+    return frequent_values(film_updates, F.col("id"), min_share).withColumnRenamed("value", "tmdb_id")

@@ -12,7 +12,7 @@ from cineledger import rules
 from cineledger.errors import DataQualityError
 from cineledger.operators.extraction import withdrawn_films
 from cineledger.plans import maintenance
-from cineledger.plans.catalog_etl import ExitCode, run_catalog_etl
+from cineledger.plans.catalog_etl import ExitCode, clean_batch, run_catalog_etl
 from cineledger.plans.extractor import run_extractor
 from cineledger.plans.publishing import publish_catalog
 from cineledger.plans.quarantine import quarantine_rejects
@@ -36,6 +36,7 @@ from cineledger.streaming.raw_cleaning import RawCleaning
 from cineledger.streaming.replay import read_stream
 from cineledger.streaming.store_updates import StoreUpdates
 from cineledger.streaming.weekly_gainers import WeeklyGainers
+from cineledger.workspace import scratch_space
 
 log = logging.getLogger("cineledger")
 
@@ -72,7 +73,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-        return options.command(spark, options) or ExitCode.OK
+        with scratch_space(spark):
+            return options.command(spark, options) or ExitCode.OK
     except DataQualityError as error:
         log.error("%s", error)
         return ExitCode.BAD_DATA
@@ -130,19 +132,24 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _prune(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Delete films that the responses show as withdrawn, and unused genres that the cache no longer has."""
+    """Delete films that the responses show as withdrawn, and links and genres that the cache no longer has."""
     store = CatalogStore(spark, options.store)
     if options.responses:
         withdrawn = withdrawn_films(read_table(spark, options.responses, "film_details"))
         log.info("%d films deleted", maintenance.delete_films(store, withdrawn).count())
     if options.cache:
-        decisions = maintenance.delete_retired_genres(store, RawCache(spark, options.cache).read_genres())
+        cache = RawCache(spark, options.cache)
+        batch = clean_batch(cache.read_films(), cache.read_genres())
+        log.info("%d links deleted", maintenance.prune_links(store, batch.links).count())
+        decisions = maintenance.delete_retired_genres(store, batch.genres)
         log.info("Genres: %s", dict(decisions.groupBy("outcome").count().collect()))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite each table of the store into one folder, to make reading it cheaper."""
-    CatalogStore(spark, options.store).compact()
+    """Rewrite each table of the store into one folder, and print the folders that are no longer needed."""
+    store = CatalogStore(spark, options.store)
+    store.compact()
+    print(*store.unused_folders(), sep="\n")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

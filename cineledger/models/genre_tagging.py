@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.operators import cleaning
+from cineledger.operators.catalog import named_links
 from cineledger.workspace import materialize
 
 FIRST_HELD_OUT_YEAR = 2023
@@ -22,7 +23,7 @@ def suggest_genres(raw: DataFrame, genres: DataFrame, first_held_out_year: int =
     held out and scored as well, marked ``labelled``, so that the suggestions can be checked.
     """
     described = cleaning.clean(raw, F.col("overview")).filter(F.col("overview") != "")
-    known_links = cleaning.mentioned_links(raw).join(genres.select("genre_id"), "genre_id")
+    known_links = named_links(cleaning.mentioned_links(raw), genres)
     labels = known_links.groupBy("tmdb_id").agg(F.collect_list(F.col("genre_id").cast("string")).alias("labels"))
     is_scored = F.col("labels").isNull() | (F.col("release_year") >= first_held_out_year).eqNullSafe(True)
     films = materialize(

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from cineledger.functions import metrics
 from cineledger.functions.validity import has_money
 from cineledger.operators.feed import latest_updates, valid_updates
-from cineledger.workspace import materialize
+from cineledger.operators.rows import first_per_key
+from cineledger.operators.skew import salted_join
+from cineledger.workspace import join_side
 
 # Powers of ten by which an amount may be too small.
 MISSING_DIGITS = (0, 3, 6)
@@ -48,12 +50,10 @@ def suspect_amounts(films: DataFrame, film_genres: DataFrame, film_updates: Data
     )
     # No correction can be worth its price for a film that deviates less than this as it stands.
     stands_out = F.hypot(*(f"{measure}_deviation" for measure in _MEASURES)) > SURPRISE
-    doubtful = materialize(weighed.filter(F.col("feed_speaks") | stands_out), "doubtful")
-    return _findings(doubtful)
+    return _findings(weighed.filter(F.col("feed_speaks") | stands_out))
 
 
 def _findings(doubtful: DataFrame) -> DataFrame:
-    feed_speaks = F.col("feed_speaks")
     per_field = (
         F.struct(
             F.lit(name).alias("field"),
@@ -64,13 +64,13 @@ def _findings(doubtful: DataFrame) -> DataFrame:
         for name in _AMOUNTS
     )
     return (
-        doubtful.withColumn("digits", F.when(feed_speaks, F.col("by_feed")).otherwise(_most_plausible_reading()))
+        _with_best_reading(doubtful)
         .withColumn("suggested", F.struct(*(_suggestion(name).alias(name) for name in _AMOUNTS)))
         .select(
             "tmdb_id",
             "title",
             F.inline(F.array(*per_field)),
-            F.when(feed_speaks, "feed").otherwise("peers").alias("evidence"),
+            F.when(F.col("feed_speaks"), "feed").otherwise("peers").alias("evidence"),
             metrics.exact_roi().alias("stored_roi"),
             F.try_divide("suggested.revenue", "suggested.budget").alias("suggested_roi"),
         )
@@ -89,9 +89,10 @@ def _with_deviations(logs: DataFrame, film_genres: DataFrame) -> DataFrame:
         quartiles = F.percentile(F.round(measure, 2), [0.25, 0.5, 0.75])
         spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_SMALLEST_SPREAD))
         norms += [quartiles[1].alias(f"{measure}_centre"), spread.alias(f"{measure}_spread")]
-    per_genre = logs.join(film_genres, "film_id").groupBy("genre_id").agg(F.count("*").alias("peers"), *norms)
+    linked = salted_join(film_genres, logs, ["film_id"], spread_by=["genre_id"])
+    per_genre = linked.groupBy("genre_id").agg(F.count("*").alias("peers"), *norms)
     per_film = (
-        film_genres.join(per_genre.filter(F.col("peers") >= MIN_PEERS), "genre_id")
+        film_genres.join(join_side(per_genre.filter(F.col("peers") >= MIN_PEERS), "genre-norms"), "genre_id")
         .groupBy("film_id")
         .agg(F.struct(*(F.avg(name).alias(name) for name in _NORMS)).alias("norm"))
     )
@@ -104,18 +105,21 @@ def _with_deviations(logs: DataFrame, film_genres: DataFrame) -> DataFrame:
     return normed.withColumns(deviations)
 
 
-def _most_plausible_reading() -> Column:
-    """The missing digits of both amounts that make the film most ordinary, at a price for each correction."""
-
-    def deviation(measure: str, shift: int) -> Column:
-        return F.col(f"{measure}_deviation") + shift / F.col(f"norm.{measure}_spread")
-
-    readings = []
-    for budget, revenue in product(MISSING_DIGITS, repeat=2):
-        price = SURPRISE**2 * (bool(budget) + bool(revenue))
-        cost = deviation("log_budget", budget) ** 2 + deviation("log_roi", revenue - budget) ** 2 + price
-        readings.append(F.struct(cost.alias("cost"), F.lit(budget).alias("budget"), F.lit(revenue).alias("revenue")))
-    return F.least(*readings).dropFields("cost")
+def _with_best_reading(doubtful: DataFrame) -> DataFrame:
+    """Add ``digits``, those missing from each amount: by the feed, or else what makes the film most ordinary."""
+    readings = (
+        F.struct(F.lit(budget).alias("budget"), F.lit(revenue).alias("revenue"))
+        for budget, revenue in product(MISSING_DIGITS, repeat=2)
+    )
+    possible = F.when(F.col("feed_speaks"), F.array("by_feed")).otherwise(F.array(*readings))
+    budget, revenue = F.col("digits.budget"), F.col("digits.revenue")
+    shifts = {"log_budget": budget, "log_roi": revenue - budget}
+    oddness = sum(
+        (F.col(f"{measure}_deviation") + shift / F.col(f"norm.{measure}_spread")) ** 2
+        for measure, shift in shifts.items()
+    )
+    price = SURPRISE**2 * (F.signum(budget) + F.signum(revenue))
+    return first_per_key(doubtful.withColumn("digits", F.explode(possible)), ["tmdb_id"], [oddness + price, "digits"])
 
 
 def _digits_missing_against_feed(amount: str) -> Column:

@@ -36,7 +36,7 @@ def rating_regression(catalog: Catalog, penalty: float = 1.0) -> DataFrame:
     if len(genre_terms) > MAX_GENRES:
         raise ValueError(f"The normal equations are only solved for up to {MAX_GENRES} genres")
     terms = [*_COMMON_TERMS, *genre_terms]
-    products = _product_matrix(_sums(catalog, genres), [*terms, "rating"])
+    products = _product_matrix(_sums(catalog, F.broadcast(genres)), [*terms, "rating"])
     n_films = round(products[0, 0])
     if not n_films:
         return report_frame(spark, [], _RESULT)
@@ -51,9 +51,8 @@ def _sums(catalog: Catalog, genres: DataFrame) -> list[Row]:
     The intercept serves as an indicator that every film has.
     """
     training = catalog.films.filter(has_money()).dropna(subset=["vote_average", "release_year"])
-    lists = catalog.film_genres.join(genres, "genre_id").groupBy("film_id").agg(
-        F.sort_array(F.collect_list("term")).alias("indicators")
-    )
+    known_links = catalog.film_genres.join(genres, "genre_id")
+    lists = known_links.groupBy("film_id").agg(F.sort_array(F.collect_set("term")).alias("indicators"))
     per_list = (
         training.join(lists, "film_id", "left")
         .groupBy(F.array_append(F.coalesce("indicators", F.array()), "intercept").alias("indicators"))

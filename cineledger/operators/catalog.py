@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.functions import metrics
+from cineledger.operators.skew import lookup_side, salted_join
 
 
 class Catalog(NamedTuple):
@@ -21,7 +22,12 @@ def named_links(links: DataFrame, genres: DataFrame) -> DataFrame:
 
     After this join a film has at most as many links as the lookup has rows, however many it had before.
     """
-    return links.join(genres.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
+    return links.join(lookup_side(genres.select("genre_id", F.col("name").alias("genre_name"))), "genre_id")
+
+
+def with_natural_key(film_genres: DataFrame, films: DataFrame) -> DataFrame:
+    """The links whose film is stored, with that film's ``tmdb_id``."""
+    return salted_join(film_genres, films.select("film_id", "tmdb_id"), ["film_id"], spread_by=["genre_id"])
 
 
 def by_genre(films: DataFrame, catalog: Catalog) -> DataFrame:

@@ -15,6 +15,7 @@ from cineledger import rules
 from cineledger.functions import validity
 from cineledger.functions.parsing import non_empty, parse_date, parse_real, parse_whole
 from cineledger.operators.rows import first_per_key, side_by_side
+from cineledger.operators.skew import salted_join
 from cineledger.schemas import INPUT_ORDER, REAL_MEASURES, TYPED_FILMS, WHOLE_MEASURES
 
 
@@ -62,7 +63,7 @@ def record_genre_ids() -> Column:
 
     The list may be null and may hold nulls and repeats.
     """
-    return F.when(F.get("genres", 0).isNotNull(), F.col("genres.id")).otherwise(F.col("genre_ids"))
+    return F.when(_has_detail_genres(), F.col("genres.id")).otherwise(F.col("genre_ids"))
 
 
 def normalize(raw: DataFrame, *extra: Column) -> DataFrame:
@@ -113,6 +114,21 @@ def record_links(raw: DataFrame) -> DataFrame:
     return mentions.filter(F.col("genre_id").isNotNull())
 
 
+def genre_provenance(raw: DataFrame) -> DataFrame:
+    """Each raw record's distinct genre ids, with the list that they came from and whether its listing agrees."""
+    return (
+        raw.withColumn("genre_id", F.explode(F.array_distinct(record_genre_ids())))
+        .filter(F.col("genre_id").isNotNull())
+        .select(
+            *INPUT_ORDER,
+            F.col("id").alias("tmdb_id"),
+            "genre_id",
+            F.when(_has_detail_genres(), "detail").otherwise("listing").alias("genre_source"),
+            F.array_contains("genre_ids", F.col("genre_id")).eqNullSafe(True).alias("in_listing"),
+        )
+    )
+
+
 def mentioned_links(raw: DataFrame) -> DataFrame:
     """The distinct ``(tmdb_id, genre_id)`` pairs of all raw records, so a film has the genres of all its copies."""
     return record_links(raw).select("tmdb_id", "genre_id").distinct()
@@ -173,7 +189,11 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     )
     survives = F.col("kept").isNotNull() & F.col("failed_stage").isNull()
     return (
-        records.join(verdicts, "tmdb_id", "left")
+        salted_join(records, verdicts, ["tmdb_id"], spread_by=list(INPUT_ORDER), how="left")
         .select("record.*", stage.alias("stage"), survives.alias("film_survives"))
         .filter(F.col("stage").isNotNull())
     )
+
+
+def _has_detail_genres() -> Column:
+    return F.get("genres", 0).isNotNull()

@@ -2,13 +2,14 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never
 grows, and a chain of any length collapses in a logarithmic number of passes. Every step is a minimum
-per node, which is combined before the shuffle, and a join back that adaptive execution can split.
+per node, which is combined before the shuffle, and a join back that is salted for large stars.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.operators.rows import stack
+from cineledger.operators.skew import salted_join
 from cineledger.workspace import materialize
 
 
@@ -32,7 +33,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's higher neighbours over to its lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    joined = salted_join(edges, lowest, ["low"], spread_by=["high"], how="left")
+    return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from cineledger.functions import validity
 from cineledger.operators.ordering import number_rows
 from cineledger.operators.responses import ANSWER_ORDER, NOT_FOUND, OK, has_key, with_payload
 from cineledger.operators.rows import last_per_key, stack
+from cineledger.operators.skew import salted_join
 from cineledger.schemas import FILM_DETAIL, GENRE_LIST, LISTED_FILM, ddl, pick
 from cineledger.session import report_frame
 
@@ -70,21 +71,25 @@ def usable_pages(discover_pages: DataFrame, film_fields: Iterable[str]) -> DataF
 def listed_films(
     discover_pages: DataFrame, film_fields: Iterable[str] = LISTED_FILM, years: Collection[int] = rules.YEARS
 ) -> DataFrame:
-    """Every result on the pages of ``years`` up to the end of its listing, with ``meets_request``."""
+    """Every result on the pages of ``years`` up to the end of its listing.
+
+    ``excluded_by`` names the first way in which a result misses the request, and is null if it meets it.
+    """
     requested = discover_pages.filter(F.col("request_year").isin(list(years)))
     pages = usable_pages(requested, [*film_fields, *_REQUEST_FIELDS])
-    meets_request = (
-        F.col("id").isNotNull()
-        & validity.has_votes()
-        & F.col("release_date").startswith(F.col("request_year").cast("string"))
-        & ~F.col("adult").eqNullSafe(True)
-        & ~F.col("video").eqNullSafe(True)
+    in_year = F.col("release_date").startswith(F.col("request_year").cast("string"))
+    excluded_by = (
+        F.when(F.col("id").isNull(), "no_id")
+        .when(~validity.has_votes().eqNullSafe(True), "few_votes")
+        .when(~in_year.eqNullSafe(True), "other_year")
+        .when(F.col("adult"), "adult")
+        .when(F.col("video"), "video")
     )
     return (
         pages.filter(F.col("page_no") <= F.nvl("closing_page", F.lit(rules.MAX_PAGES)))
         .select(*LISTING, "page_no", F.posexplode("results").alias("result_pos", "film"))
         .select(*LISTED_ORDER, "film.*")
-        .select(*LISTED_ORDER, *film_fields, meets_request.eqNullSafe(True).alias("meets_request"))
+        .select(*LISTED_ORDER, *film_fields, excluded_by.alias("excluded_by"))
     )
 
 
@@ -92,7 +97,8 @@ def candidates(
     discover_pages: DataFrame, film_fields: Iterable[str] = LISTED_FILM, years: Collection[int] = rules.YEARS
 ) -> DataFrame:
     """The listed films that were released in the requested year, have enough votes and are for cinemas."""
-    return listed_films(discover_pages, film_fields, years).filter("meets_request").drop("meets_request")
+    listed = listed_films(discover_pages, film_fields, years)
+    return listed.filter(F.col("excluded_by").isNull()).drop("excluded_by")
 
 
 def final_answers(film_details: DataFrame, detail_fields: Collection[str] = FILM_DETAIL) -> DataFrame:
@@ -128,9 +134,9 @@ def detail_outcome(without_answer: str) -> Column:
     )
 
 
-def with_details(listed: DataFrame, film_details: DataFrame, detail_fields: Collection[str] = FILM_DETAIL) -> DataFrame:
-    """Add each candidate's detail fields and its ``outcome``, one of ``OUTCOMES``."""
-    joined = listed.join(latest_details(film_details, detail_fields), "id", "left")
+def with_details(listed: DataFrame, details: DataFrame) -> DataFrame:
+    """Add to each candidate the fields of its film's row in ``latest_details`` and its ``outcome``."""
+    joined = salted_join(listed, details, ["id"], spread_by=LISTED_ORDER, how="left")
     return joined.withColumn("outcome", detail_outcome("no_detail")).drop("http_status")
 
 
@@ -143,16 +149,19 @@ def cache_records(detailed: DataFrame) -> DataFrame:
     return numbered.join(starts, "request_year").select("request_year", position, *LISTED_FILM, *FILM_DETAIL)
 
 
-def yield_by_year(detailed: DataFrame, years: Collection[int] = rules.YEARS) -> DataFrame:
-    """Candidates and their outcomes for each of ``years``, and for all together under a null year."""
-    every_year = report_frame(detailed.sparkSession, [(year,) for year in years], {"request_year": "int"})
+def yield_by_year(listed: DataFrame, details: DataFrame, years: Collection[int] = rules.YEARS) -> DataFrame:
+    """Candidates and their ``OUTCOMES`` for each of ``years``, and for all together under a null year."""
+    every_year = report_frame(listed.sparkSession, [(year,) for year in years], {"request_year": "int"})
+    mentions = listed.groupBy("request_year", "id").count().join(details, "id", "left")
+    outcome = detail_outcome("no_detail")
     return (
-        stack([detailed.select("request_year", "outcome"), every_year])
+        stack([mentions, every_year])
         .rollup("request_year")
         .agg(
-            F.count("outcome").alias("candidates"),
-            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
+            F.sum("count").alias("candidates"),
+            *(F.sum(F.when(outcome == name, F.col("count"))).alias(name) for name in OUTCOMES),
         )
+        .fillna(0, ["candidates", *OUTCOMES])
     )
 
 

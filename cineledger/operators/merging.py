@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.functions import validity
+from cineledger.operators.catalog import with_natural_key
 from cineledger.operators.ordering import number_rows
 from cineledger.operators.rows import differing_fields, stack
 from cineledger.schemas import FILM_ATTRIBUTES, FILMS, REAL_MEASURES
@@ -72,7 +73,7 @@ def change_set(stored: DataFrame, stored_links: DataFrame, incoming: DataFrame,
     old = stored.select("tmdb_id", "film_id", attributes.alias("old"))
     new = in_stored_types(incoming).select("tmdb_id", attributes.alias("new"))
     unconfirmed = (
-        stored_links.join(stored.select("film_id", "tmdb_id"), "film_id")
+        with_natural_key(stored_links, stored)
         .join(links, ["tmdb_id", "genre_id"], "left_anti")
         .groupBy("tmdb_id")
         .agg(F.count("*").alias("unconfirmed"))

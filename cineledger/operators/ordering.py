@@ -11,7 +11,7 @@ that table. The ordering columns must tell the rows of a group apart, and group
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cineledger.workspace import materialize
@@ -53,7 +53,9 @@ def _sliced(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 def _scan(
     frame: DataFrame, groups: Sequence[str], order: Sequence[str], weight: Column, carried: Column | None
 ) -> DataFrame:
-    sliced = materialize(_sliced(frame, [*groups, *order]), "sliced")
+    written = Observation()
+    slice_count = F.nvl(F.max("_slice") + 1, F.lit(1)).alias("slices")
+    sliced = materialize(_sliced(frame, [*groups, *order]).observe(written, slice_count), "sliced")
     piece = Window.partitionBy(*groups, "_slice").orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -66,7 +68,8 @@ def _scan(
         added["following"] = F.coalesce(F.lead(carried).over(piece), "_seam.following")
     # A slice boundary cuts at most one group, so there are at most two seam rows per partition.
     seams = F.broadcast(_seams(sliced, groups, order, weight, carried))
-    joined = sliced.join(seams, [*groups, "_slice"], "left")
+    # One task per slice; hashing would put several of a hot group's slices together.
+    joined = sliced.repartitionById(written.get["slices"], "_slice").join(seams, [*groups, "_slice"], "left")
     return joined.select(*frame.columns, *(column.alias(name) for name, column in added.items()))
 
 

@@ -8,6 +8,7 @@ from cineledger import rules
 from cineledger.functions import validity
 from cineledger.operators.cleaning import normalize, record_links
 from cineledger.operators.rows import differing_fields, side_by_side, stack
+from cineledger.operators.skew import lookup_side
 from cineledger.schemas import INPUT_ORDER, MEASURES
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
@@ -70,7 +71,7 @@ def count_orphans(links: DataFrame, parents: DataFrame, key: str, name: str) ->
 
 def records_with_unknown_genre(raw: DataFrame, genres: DataFrame) -> DataFrame:
     """The place and ``tmdb_id`` of every raw record that mentions a genre id missing from ``genres``."""
-    unknown = record_links(raw).join(genres.select("genre_id"), "genre_id", "left_anti")
+    unknown = record_links(raw).join(lookup_side(genres.select("genre_id")), "genre_id", "left_anti")
     return unknown.select(*INPUT_ORDER, "tmdb_id").distinct()
 
 

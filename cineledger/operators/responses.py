@@ -26,12 +26,12 @@ def with_payload(responses: DataFrame, fields: Fields) -> DataFrame:
     return _with_envelope(responses, f"struct<{ddl(fields)}>").drop("is_json")
 
 
-def shape_verdicts(responses: DataFrame, expected_key: str) -> DataFrame:
+def shape_verdicts(responses: DataFrame, expected_key: str | None) -> DataFrame:
     """Add ``verdict``: ``not_json``, ``not_object``, ``missing_key`` or ``ok``. A null value counts as present."""
     verdict = (
         F.when(~F.col("is_json"), "not_json")
         .when(~F.col("body").rlike(r"\A\s*\{"), "not_object")
-        .when(~has_key(expected_key), "missing_key")
+        .when(~has_key(expected_key) if expected_key else F.lit(False), "missing_key")
         .otherwise("ok")
     )
     return _with_envelope(responses, "string").select(*responses.columns, verdict.alias("verdict"))

@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.operators.catalog import with_link_count
+from cineledger.operators.skew import lookup_side, salted_join
 from cineledger.session import concurrently
 from cineledger.sources.store import CatalogStore
-from cineledger.workspace import join_side, materialize
+from cineledger.workspace import materialize
 
 
 def delete_films(store: CatalogStore, tmdb_ids: DataFrame) -> DataFrame:
     """Delete films together with their links, and return the ``tmdb_id`` and ``film_id`` of those deleted."""
     with store.transaction() as pending:
         stored = store.catalog(pending.base)
-        doomed = join_side(stored.films.join(tmdb_ids, "tmdb_id", "left_semi").select("tmdb_id", "film_id"), "doomed")
+        doomed = materialize(stored.films.join(tmdb_ids, "tmdb_id", "left_semi").select("tmdb_id", "film_id"), "doomed")
         if not doomed.isEmpty():
+            links = salted_join(stored.film_genres, doomed, ["film_id"], spread_by=["genre_id"], how="left_anti")
             concurrently(
                 store.spark,
                 lambda: pending.replace("films", stored.films.join(doomed, "film_id", "left_anti")),
-                lambda: pending.replace("film_genres", stored.film_genres.join(doomed, "film_id", "left_anti")),
+                lambda: pending.replace("film_genres", links),
             )
     return doomed
 
@@ -46,3 +48,31 @@ def delete_genres(store: CatalogStore, genre_ids: DataFrame) -> DataFrame:
 def delete_retired_genres(store: CatalogStore, lookup: DataFrame) -> DataFrame:
     """Request the deletion of every stored genre that the service's current lookup no longer has."""
     return delete_genres(store, store.catalog().genres.join(lookup, "genre_id", "left_anti"))
+
+
+def prune_links(store: CatalogStore, current_links: DataFrame) -> DataFrame:
+    """Delete the links that loads leave behind, and return them with the ``reason``.
+
+    That is ``no_film`` or ``no_genre`` for a link that leads nowhere, and ``unconfirmed`` if the distinct
+    ``(tmdb_id, genre_id)`` pairs in ``current_links`` give the film other genres only. A film that they
+    do not mention keeps its links, since no genres may just mean that none were delivered.
+    """
+    pair, present = ["film_id", "genre_id"], F.lit(True)
+    reason = (
+        F.when(F.col("is_stored").isNull(), "no_film")
+        .when(F.col("name").isNull(), "no_genre")
+        .when(F.col("is_mentioned") & F.col("is_confirmed").isNull(), "unconfirmed")
+    )
+    with store.transaction() as pending:
+        films, genres, links = store.catalog(pending.base)
+        confirmed = materialize(current_links.join(films, "tmdb_id").select(*pair), "confirmed")
+        mentioned = confirmed.select("film_id", present.alias("is_mentioned")).distinct()
+        owners = films.select("film_id", present.alias("is_stored")).join(mentioned, "film_id", "left")
+        assessed = (
+            salted_join(links, owners, ["film_id"], spread_by=["genre_id"], how="left")
+            .join(lookup_side(genres), "genre_id", "left")
+            .join(confirmed.withColumn("is_confirmed", present), pair, "left")
+        )
+        verdicts = materialize(assessed.select(*pair, reason.alias("reason")), "link-verdicts")
+        pending.replace("film_genres", verdicts.filter(F.col("reason").isNull()))
+    return verdicts.dropna()

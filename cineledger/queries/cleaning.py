@@ -1,11 +1,14 @@
 """Typing, cleaning and checking the raw records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cineledger.operators import cleaning, constraints, enrichment, quality
 from cineledger.plans.catalog_etl import run_checks
 from cineledger.plans.quarantine import quarantine_rejects
+from cineledger.plans.simple_loader import last_copies
 from cineledger.queries import inputs
+from cineledger.schemas import TYPED_FILMS
 from cineledger.session import report_frame
 from cineledger.sources.tables import read_table, read_tables
 from cineledger.workspace import new_folder
@@ -33,6 +36,11 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.stage_report(typed, cleaning.first_copies(typed))
 
 
+def resolve_genre_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which genres each raw record contributes, and from which of its two lists."""
+    return cleaning.genre_provenance(read_table(spark, data_dir, "raw_films"))
+
+
 def film_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct film and genre pairs of the clean films."""
     raw = read_table(spark, data_dir, "raw_films")
@@ -45,6 +53,17 @@ def film_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return films.select("tmdb_id", "profit", "roi", "profit_margin", "budget_tier", "performance", "decade")
 
 
+def films_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's wide row for each clean film, straight from the tables and without the gate."""
+    return enrichment.enriched_films(*inputs.batch(spark, data_dir))
+
+
+def film_genre_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind the genre and decade summary, one per clean film and genre, for drilling down."""
+    pairs = enrichment.films_by_genre(*inputs.batch(spark, data_dir))
+    return pairs.select("tmdb_id", "genre_id", "genre_name", "decade", "budget", "profit", "roi", "vote_average")
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight checks that decide whether the cleaned batch may be loaded and exported."""
     checks = run_checks(inputs.batch(spark, data_dir))
@@ -61,6 +80,12 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.copy_conflicts(normalize_films(spark, data_dir))
 
 
+def loader_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film as the simple loader would take it from the whole cache: its last copy, uncleaned."""
+    films = last_copies(read_table(spark, data_dir, "raw_films").dropna(subset=["id"]))
+    return films.select(*TYPED_FILMS, F.col("first_seen.src_file").alias("first_file"))
+
+
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that the store would refuse without cleaning, once for each constraint they break."""
     raw, stored_genres = read_tables(spark, data_dir, "raw_films", "genres")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cineledger.analytics import monitoring
 from cineledger.functions.parsing import parse_real, parse_whole
-from cineledger.operators import extraction
+from cineledger.operators import cleaning, extraction
 from cineledger.plans.extractor import response_shapes, run_extractor
 from cineledger.queries import inputs
 from cineledger.schemas import FILM_DETAIL, LISTED_FILM, RAW_RECORD, pick
@@ -23,6 +24,12 @@ def unwrap_genre_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache.read_genres()
 
 
+def flatten_discover_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result of every listing, with the reason why it is no candidate, if it is none."""
+    shown = ("id", "title", "release_date", "vote_count")
+    return extraction.listed_films(read_table(spark, data_dir, "discover_pages"), shown)
+
+
 def discover_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed films that meet their year's request, with the page and place they were listed at."""
     shown = ("id", "title", "release_date", "original_language", "vote_count", "vote_average", "popularity")
@@ -52,9 +59,9 @@ def extract_films_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request year and in total, how many candidates the extractor keeps and why it loses the others."""
     pages, details = read_tables(spark, data_dir, "discover_pages", "film_details")
-    detailed = extraction.with_details(extraction.candidates(pages, ["id"]), details, extraction.MONEY)
-    label = F.coalesce(F.col("request_year").cast("string"), F.lit("total"))
-    return extraction.yield_by_year(detailed).select(label.alias("year_label"), "candidates", *extraction.OUTCOMES)
+    listed, latest = extraction.candidates(pages, ["id"]), extraction.latest_details(details, extraction.MONEY)
+    label = F.coalesce(F.col("request_year").cast("string"), F.lit("total")).alias("year_label")
+    return extraction.yield_by_year(listed, latest).select(label, "candidates", *extraction.OUTCOMES)
 
 
 def listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +75,17 @@ def pending_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.pending_requests(extraction.candidates(pages, ["id"]), details)
 
 
+def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint and hour, how many responses were good, malformed, throttled, timed out or failed."""
+    return monitoring.response_health(*inputs.responses(spark, data_dir))
+
+
+def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request year, how many of the films that the service lists are cached, clean and stored."""
+    pages, raw, stored = read_tables(spark, data_dir, "discover_pages", "raw_films", "films")
+    return monitoring.listing_coverage(extraction.candidates(pages, ["id"]), raw, cleaning.clean(raw), stored)
+
+
 def read_raw_film_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw records as JSON array files and read them back with their file and place."""
     cache = inputs.empty_cache(spark)

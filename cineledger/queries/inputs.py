@@ -57,7 +57,7 @@ def restored_cache(spark: SparkSession, data_dir: str) -> RawCache:
 
 def store_copy(spark: SparkSession, data_dir: str, *tables: str) -> CatalogStore:
     """A store in a fresh folder that starts from the given stored tables, by default all three."""
-    store = CatalogStore(spark, new_folder(spark, "store"))
+    store = CatalogStore(spark, new_folder(spark, "store"), sql_prefix="copy_")
     store.create({name: table_path(data_dir, name) for name in tables or Catalog._fields})
     return store
 

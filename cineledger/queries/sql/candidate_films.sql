@@ -1,14 +1,2 @@
 -- The listed films that meet the request, with all their fields.
-WITH listed AS (
-    SELECT request_year, listing_id, page_no, (generate_subscripts(results, 1) - 1)::INT AS result_pos,
-           unnest(results) AS film
-    FROM {{usable_pages}} p
-    WHERE request_year BETWEEN 2000 AND 2026
-      AND NOT EXISTS (SELECT 1 FROM {{usable_pages}} e
-                      WHERE e.request_year = p.request_year AND e.listing_id = p.listing_id
-                        AND e.page_no < p.page_no AND e.page_no >= e.total_pages)
-)
-SELECT request_year, listing_id, page_no, result_pos, film.*
-FROM listed
-WHERE film.id IS NOT NULL AND film.vote_count >= 100 AND starts_with(film.release_date, request_year::VARCHAR)
-  AND film.adult IS NOT TRUE AND film.video IS NOT TRUE
+SELECT * EXCLUDE (excluded_by) FROM {{listed_films}} WHERE excluded_by IS NULL

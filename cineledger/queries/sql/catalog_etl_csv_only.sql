@@ -1,10 +1,4 @@
 -- The film export as it comes back from CSV.
-SELECT tmdb_id, nullif(imdb_id, '') AS imdb_id, nullif(title, '') AS title, release_date, release_year, decade,
-       budget, revenue, profit, roi, profit_margin, budget_tier, performance, runtime, vote_count, vote_average,
-       popularity, original_language,
-       (SELECT nullif(string_agg(name, ', ' ORDER BY name), '')
-        FROM {{film_genre_links}} l JOIN raw_genres ON id = genre_id
-        WHERE l.tmdb_id = c.tmdb_id) AS genres
-FROM {{clean_films}} c
-JOIN {{film_metrics}} USING (tmdb_id)
+SELECT * REPLACE (nullif(imdb_id, '') AS imdb_id, nullif(title, '') AS title, nullif(genres, '') AS genres)
+FROM {{films_enriched}}
 WHERE NOT EXISTS (SELECT 1 FROM {{quality_gate}} WHERE status = 'FAIL')

@@ -20,7 +20,7 @@ from cineledger.queries import inputs
 from cineledger.session import concurrently
 from cineledger.sources.csv_exports import with_row_numbers
 from cineledger.sources.database import Database, embedded_database
-from cineledger.sources.store import CatalogStore, describe_columns
+from cineledger.sources.store import VIEW_NAME, CatalogStore, describe_columns
 from cineledger.sources.tables import read_table, read_tables
 from cineledger.workspace import materialize, new_folder
 
@@ -66,7 +66,7 @@ def insert_links(spark: SparkSession, data_dir: str) -> DataFrame:
         loading.upsert_films(store, films, links, inputs.RUN_TIME)
     old, added = store.read("film_genres", before), store.read_added("film_genres", since=before)
     marked = stack([old.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))])
-    return marked.join(store.read("films"), "film_id").select("tmdb_id", "genre_id", "film_id", "is_new")
+    return catalog.with_natural_key(marked, store.read("films")).select("tmdb_id", "genre_id", "film_id", "is_new")
 
 
 def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +102,17 @@ def delete_genres_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.join(remaining, "genre_id", "left").fillna(False, ["still_stored"])
 
 
+def prune_outdated_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the stored links that lead nowhere or that the cache no longer confirms, and list them."""
+    raw = read_table(spark, data_dir, "raw_films")
+    return maintenance.prune_links(inputs.store_copy(spark, data_dir), cleaning.genre_links(raw, cleaning.clean(raw)))
+
+
 def films_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis view, which is also left registered for SQL as ``v_films_enriched``."""
-    store = inputs.store_copy(spark, data_dir)
-    store.register()
-    return catalog.films_view(store.catalog())
+    view = catalog.films_view(inputs.catalog(spark, data_dir))
+    view.createOrReplaceTempView(VIEW_NAME)
+    return view
 
 
 def export_view_sorted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cineledger import schemas
 from cineledger.operators.catalog import Catalog
 from cineledger.session import concurrently
-from cineledger.workspace import materialize, materialize_counted
+from cineledger.workspace import materialize, materialize_counted, scratch_space
 
 SETTING_PREFIX = "spark.cineledger.jdbc."
 DEFAULT_CONNECTIONS = 8
@@ -110,7 +110,7 @@ class Database:
 
         The executors fill a staging table per target in parallel, and the database merges those in.
         """
-        with ExitStack() as cleanup:
+        with scratch_space(self.spark), ExitStack() as cleanup:
             staged = concurrently(
                 self.spark, *(partial(self._stage, name, rows, cleanup) for name, rows in changes.items())
             )

@@ -101,9 +101,9 @@ class Folder:
             raise OSError(f"Could not rename {self.path(name)} to {self.path(new_name)}")
 
     @contextmanager
-    def staging(self) -> Iterator[str]:
-        """The name of a new, hidden subfolder, which is removed again with whatever is left in it."""
-        name = f"_staging-{uuid.uuid4().hex}"
+    def temporary_subfolder(self, label: str) -> Iterator[str]:
+        """The name of a subfolder that is new to this block, and is removed with its content afterwards."""
+        name = f"{label}-{uuid.uuid4().hex}"
         try:
             yield name
         finally:

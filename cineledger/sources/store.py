@@ -9,9 +9,9 @@ from cineledger.sources.table_set import Snapshot, Table, TableSet
 
 VIEW_NAME = "v_films_enriched"
 STORE_TABLES = (
-    Table("films", schemas.FILMS, key=("tmdb_id",)),
+    Table("films", schemas.FILMS, key=("tmdb_id",), clustered_by=("release_year", "tmdb_id")),
     Table("genres", schemas.GENRES),
-    Table("film_genres", schemas.FILM_GENRES),
+    Table("film_genres", schemas.FILM_GENRES, clustered_by=("film_id", "genre_id")),
 )
 
 

@@ -25,18 +25,22 @@ from cineledger.schemas import Fields, ddl
 from cineledger.session import concurrently, report_frame
 from cineledger.sources.files import Folder
 
-MAX_FOLDERS_PER_TABLE = 16
+FOLDERS_PER_FOLD = 8
 
 _COMMITS = "_commits"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. Without a ``key``, added rows simply accumulate."""
+    """A table's name and schema. Without a ``key``, added rows simply accumulate.
+
+    Compaction sorts the rows by ``clustered_by``, so that filters on those columns skip whole files.
+    """
 
     name: str
     fields: Fields
     key: tuple[str, ...] = ()
+    clustered_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -98,9 +102,16 @@ class TableSet:
     def compact(self) -> None:
         """Rewrite every table that lies in several folders into one, which makes reading it a plain scan."""
         with self.transaction() as pending:
-            for name in self.tables:
+            for name, table in self.tables.items():
                 if len(pending.base.folders.get(name, [])) > 1:
-                    pending.replace(name, pending.read(name))
+                    rows = pending.read(name)
+                    pending.replace(name, rows.orderBy(*table.clustered_by) if table.clustered_by else rows)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the current state does not need. Only older snapshots and running jobs still may."""
+        used = {folder for folders in self.snapshot().folders.values() for folder in folders}
+        found = (folder for name in self.tables for folder in self.folder.matching(f"{name}/*"))
+        return [self.folder.path(folder) for folder in found if folder not in used]
 
     def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
         """The rows that the given folders of a table amount to."""
@@ -118,9 +129,9 @@ class TableSet:
         untouched = self._scan(table, [first]).join(self._scan(table, later), list(table.key), "left_anti")
         return newer.unionByName(untouched)
 
-    def write_folder(self, name: str, rows: DataFrame) -> str:
+    def write_folder(self, name: str, rows: DataFrame, folds: int = 0) -> str:
         """Write rows of a table to a new folder that no snapshot lists yet, and return its name."""
-        folder = f"{name}/{uuid.uuid4().hex}"
+        folder = f"{name}/{uuid.uuid4().hex}-{folds}"
         casts = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self.tables[name].fields.items())
         rows.selectExpr(*casts).write.parquet(self.folder.path(folder))
         return folder
@@ -166,12 +177,8 @@ class Transaction:
 
     def add(self, name: str, rows: DataFrame) -> DataFrame:
         """Insert rows, overwriting stored ones with the same key, and return them as written."""
-        folders = self._folders.get(name, [])
-        if len(folders) >= MAX_FOLDERS_PER_TABLE:
-            # Fold the small recent folders together; the large first one is left to ``compact``.
-            folders = [folders[0], self._tables.write_folder(name, self._tables.read_folders(name, folders[1:]))]
         written = self._tables.write_folder(name, rows)
-        self._folders[name] = [*folders, written]
+        self._folders[name] = [*self._folded(name), written]
         return self._tables.read_folders(name, [written])
 
     def add_all(self, rows_by_table: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -197,6 +204,21 @@ class Transaction:
         """The state that committing would give."""
         return Snapshot(self.base.version + 1, self._folders, self._batches)
 
+    def _folded(self, name: str) -> list[str]:
+        """A table's folders after merging the latest ones, if enough of them have been folded equally often.
+
+        So a table that is added to for ever keeps few folders, and a row is rewritten only a few times.
+        """
+        folders = list(self._folders.get(name, []))
+        while len(folders) > FOLDERS_PER_FOLD:
+            latest = folders[-FOLDERS_PER_FOLD:]
+            folds = {int(folder.rpartition("-")[2]) for folder in latest}
+            if len(folds) > 1:
+                break
+            merged = self._tables.write_folder(name, self._tables.read_folders(name, latest), folds.pop() + 1)
+            folders[-FOLDERS_PER_FOLD:] = [merged]
+        return folders
+
 
 def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:012d}.json"

@@ -7,6 +7,7 @@ from cineledger.functions.instants import MICROS_PER_HOUR, hour_number, micros_b
 from cineledger.operators import extraction
 from cineledger.operators.responses import ANSWER_ORDER
 from cineledger.operators.rows import stack
+from cineledger.operators.skew import salted_join
 from cineledger.sources.table_set import Table, Transaction
 from cineledger.streaming.job import StreamJob
 
@@ -66,7 +67,10 @@ class CandidateMatching(StreamJob):
             F.timestamp_micros(F.lit(first - MICROS_PER_HOUR)), F.timestamp_micros(F.lit(last + MICROS_PER_HOUR))
         )
         touched = landed.select("id").distinct()
-        listings, answers = (pending.read(side).filter(in_reach).join(touched, "id", "left_semi") for side in _SIDES)
+        listings, answers = (
+            salted_join(pending.read(side).filter(in_reach), touched, ["id"], spread_by=[response])
+            for side, response in zip(_SIDES, ("page_response_id", "response_id"), strict=True)
+        )
         pending.add("matches", match_answers(listings, answers))
 
     def result(self) -> DataFrame:
@@ -97,7 +101,8 @@ def match_answers(listings: DataFrame, answers: DataFrame) -> DataFrame:
         .select("id", at, "answer.response_id", "answer.http_status", "answer.budget", "answer.revenue")
     )
     outcome = extraction.detail_outcome("unanswered")
-    return listings.join(next_answers, ["id", "fetched_at"], "left").select(
+    matched = salted_join(listings, next_answers, ["id", "fetched_at"], spread_by=["page_response_id"], how="left")
+    return matched.select(
         "page_response_id",
         "result_pos",
         "id",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cineledger.sources.table_set import Table, TableSet, Transaction
+from cineledger.workspace import scratch_space
 
 
 class StreamJob(ABC):
@@ -57,7 +58,7 @@ class StreamJob(ABC):
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         # The query id lives in the checkpoint, so a new checkpoint's batch numbers are not taken for replays.
         stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.name
-        with self.output.transaction() as pending:
+        with scratch_space(self.spark), self.output.transaction() as pending:
             if pending.claim_batch(stream, batch_id):
                 self.apply(batch, pending)
             else:

@@ -7,9 +7,10 @@ from cineledger.functions import metrics
 from cineledger.operators import feed
 from cineledger.operators.ordering import with_neighbours
 from cineledger.operators.rows import stack
+from cineledger.operators.skew import salted_join
 from cineledger.sources.table_set import Table, Transaction
 from cineledger.streaming.job import StreamJob
-from cineledger.workspace import join_side
+from cineledger.workspace import materialize
 
 _READING = {
     "tmdb_id": "bigint",
@@ -45,15 +46,14 @@ class PerformanceChanges(StreamJob):
         return updates.withColumn("performance", metrics.performance()).select(*_READING)
 
     def apply(self, batch: DataFrame, pending: Transaction) -> None:
-        fresh = pending.add("readings", batch)
-        touched = join_side(fresh.groupBy("tmdb_id").agg(F.min("fetched_at").alias("since")), "touched")
+        fresh = pending.add("readings", feed.latest_updates(batch, "fetched_at"))
+        touched = materialize(fresh.groupBy("tmdb_id").agg(F.min("fetched_at").alias("since")), "touched")
         # All readings before ``since`` share one slot, of which only the latest is needed as a starting point.
         slot = F.when(F.col("fetched_at") >= F.col("since"), F.col("fetched_at"))
-        readings = pending.read("readings").join(touched, "tmdb_id").withColumn("slot", slot)
-        due = _events(feed.latest_updates(readings, "slot").select(*_READING))
+        readings = salted_join(pending.read("readings"), touched, ["tmdb_id"], spread_by=["update_id"])
+        due = _events(feed.latest_updates(readings.withColumn("slot", slot), "slot").select(*_READING))
         standing = (
-            _standing(pending.read("events"))
-            .join(touched, "tmdb_id")
+            salted_join(_standing(pending.read("events")), touched, ["tmdb_id"], spread_by=["changed_at"])
             .filter(F.col("changed_at") >= F.col("since"))
             .select(*_EVENT)
         )

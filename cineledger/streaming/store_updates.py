@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cineledger.functions import validity
 from cineledger.operators import feed, merging
-from cineledger.operators.catalog import with_link_count
+from cineledger.operators.catalog import named_links, with_link_count
 from cineledger.operators.cleaning import language_code
 from cineledger.schemas import FILM_UPDATES
 from cineledger.session import concurrently
@@ -43,7 +43,7 @@ class StoreUpdates(StreamJob):
         )
         identities = merging.identities(films, merging.newcomers(films, newer, feed.FETCH_ORDER), highest_id)
         mentioned = valid.select("tmdb_id", F.explode("genre_ids").alias("genre_id")).distinct()
-        known = mentioned.join(pending.read("genres").select("genre_id"), "genre_id")
+        known = named_links(mentioned, pending.read("genres"))
         pending.add_all(
             {
                 "films": merging.film_rows(newer, identities),

@@ -4,19 +4,41 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cineledger.sources.files import Folder
+
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside the shared folder named by ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's working folders in one new folder, and remove that when the block ends.
+
+    Frames that were materialized inside the block cannot be used after it.
+    """
+    shared = Folder(spark, _shared_folder(spark))
+    with shared.temporary_subfolder("scratch") as name:
+        token = _scratch_folder.set(shared.path(name))
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -51,7 +73,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(WORK_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError(f"Set {WORK_FOLDER_SETTING} to a folder that every executor can reach.")
     return _single_machine_folder()

@@ -90,8 +90,9 @@ def test_details_decide_which_candidates_are_kept(spark):
         ],
     )
     listed = extraction.candidates(pages)
-    detailed = extraction.with_details(listed, details)
-    assert rows(extraction.yield_by_year(detailed, [2010, 2011])) == [
+    latest = extraction.latest_details(details)
+    detailed = extraction.with_details(listed, latest)
+    assert rows(extraction.yield_by_year(listed, latest, [2010, 2011])) == [
         (None, 7, 2, 1, 2, 2),
         (2010, 7, 2, 1, 2, 2),
         (2011, 0, 0, 0, 0, 0),

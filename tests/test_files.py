@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cineledger.session import report_frame
+from cineledger.session import concurrently, report_frame
 from cineledger.sources.cache import RawCache
 from cineledger.sources.csv_exports import Exports, with_row_numbers
 from cineledger.sources.files import Folder
 from cineledger.sources.json_arrays import read_arrays, write_arrays
-from cineledger.workspace import materialize
+from cineledger.workspace import materialize, scratch_space
 from tests.builders import raw_films, raw_record
 from tests.support import lookup, rows, settings
 
@@ -126,6 +126,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    lasting = materialize(spark.range(3), "lasting")
+    before = set(shared.iterdir())
+    with scratch_space(spark):
+        (passing,) = concurrently(spark, lambda: materialize(spark.range(4), "passing"))
+        assert passing.count() == 4
+    assert set(shared.iterdir()) == before
+    assert lasting.count() == 3
+
+
 def test_unreachable_storage_is_an_os_error(spark):
     with pytest.raises(OSError, match="unreachable"):
         Folder(spark, "unreachable://store").exists("anything")

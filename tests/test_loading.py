@@ -104,3 +104,12 @@ def test_a_genre_in_use_cannot_be_deleted(spark, store):
         (3, "deleted", 0),
     ]
     assert rows(store.read("genres"), "genre_id") == [(1,), (2,)]
+
+
+def test_pruning_spares_the_links_of_films_that_the_batch_does_not_mention(spark, tmp_path):
+    store = builders.store(
+        spark, tmp_path, [stored_film(1), stored_film(2)], [(10, 1), (10, 2), (20, 1), (20, 99), (70, 1)]
+    )
+    pruned = maintenance.prune_links(store, builders.pairs(spark, "tmdb_id genre_id", [(1, 2), (1, 3)]))
+    assert rows(pruned) == [(10, 1, "unconfirmed"), (20, 99, "no_genre"), (70, 1, "no_film")]
+    assert rows(store.read("film_genres")) == [(10, 2), (20, 1)]

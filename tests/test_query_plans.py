@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from cineledger import workspace
+from cineledger.operators import skew
 from cineledger.queries.index import QUERIES
 from tests.support import settings
 
@@ -51,10 +53,16 @@ def plan(spark, data_root):
 
 
 @pytest.mark.parametrize("name", SINGLE_PLAN_QUERIES)
-def test_no_python_cross_join_or_forced_broadcast(plan, name):
+def test_no_python_cross_join_or_unchecked_broadcast(plan, name, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 0)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
     assert not re.search("Python|InPandas|Cartesian|NestedLoop|Broadcast", plan(name))
 
 
+def test_the_genre_lookup_is_broadcast_while_it_is_small(plan):
+    assert plan("films_view").count("BroadcastHashJoin [genre_id") == 1
+
+
 @pytest.mark.parametrize("name", SINGLE_PLAN_QUERIES)
 def test_generated_code_is_small_enough_to_be_compiled(plan, name):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(name, "codegen")))) <= LARGEST_COMPILED_METHOD

@@ -31,7 +31,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 
 def test_distinct_films_are_within_five_percent(spark, data_dir):
-    statement = "SELECT make_timestamp(epoch_us(fetched_at))::DATE, list(id) FROM film_updates WHERE id IS NOT NULL GROUP BY 1"
+    statement = """SELECT make_timestamp(epoch_us(fetched_at))::DATE, list(id)
+                   FROM film_updates WHERE id IS NOT NULL GROUP BY 1"""
     by_day = dict(zip(*run_sql(data_dir, statement).to_pydict().values(), strict=True))
     found = rows(analytics.approx_films_refreshed(spark, data_dir))
     assert [row[0] for row in found] == sorted(by_day)

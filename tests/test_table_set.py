@@ -55,7 +55,7 @@ def test_the_second_of_two_overlapping_writers_is_turned_away(spark, tables):
 
 
 def test_folding_and_compacting_keep_the_rows(tables, monkeypatch):
-    monkeypatch.setattr(table_set, "MAX_FOLDERS_PER_TABLE", 3)
+    monkeypatch.setattr(table_set, "FOLDERS_PER_FOLD", 2)
     for step in range(6):
         add(tables, (0, step), (step + 1, step))
     contents = rows(tables.read("keyed")), rows(tables.read("plain"))
@@ -65,6 +65,9 @@ def test_folding_and_compacting_keep_the_rows(tables, monkeypatch):
     tables.compact()
     assert [len(folders) for folders in tables.snapshot().folders.values()] == [1, 1]
     assert (rows(tables.read("keyed")), rows(tables.read("plain"))) == contents
+    in_use = [*tables.read("keyed").inputFiles(), *tables.read("plain").inputFiles()]
+    assert len(tables.unused_folders()) == 18
+    assert not any(folder in file for folder in tables.unused_folders() for file in in_use)
 
 
 def test_a_copy_never_touches_the_data_it_starts_from(spark, tmp_path):
