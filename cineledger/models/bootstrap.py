@@ -8,7 +8,7 @@ small genre nearly every film has a bucket to itself, which is the classical boo
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cineledger.analytics.ratings import rated_films
@@ -17,6 +17,17 @@ from cineledger.operators.catalog import Catalog, by_genre
 MIN_FILMS = 30
 BUCKETS = 4096
 
+# What a correlation of x with y is computed from: the sums of these terms over the films.
+_TERMS = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
+# The same sums with the origin moved to (x0, y0).
+_ABOUT_ORIGIN = {
+    "n": "n",
+    "x": "x - x0 * n",
+    "y": "y - y0 * n",
+    "xx": "xx - 2 * x0 * x + x0 * x0 * n",
+    "xy": "xy - x0 * y - y0 * x + x0 * y0 * n",
+    "yy": "yy - 2 * y0 * y + y0 * y0 * n",
+}
 _RESULT = "genre_name string, n_films bigint, pearson double, ci_low double, ci_high double"
 
 
@@ -24,45 +35,43 @@ def correlation_intervals(
     catalog: Catalog, confidence: float = 0.95, replicates: int = 1000, seed: int = 0
 ) -> DataFrame:
     """Per genre with enough films and some spread in both measures, the correlation and its interval."""
-    # Whole numbers, so that the sums, and with them the result, are the same on every run.
-    x = F.rint(F.log("revenue") * 1e11).cast("bigint").cast("decimal(13,0)")
-    y = (F.col("vote_average") * 100).cast("bigint")
-    points = rated_films(catalog.films).select("film_id", x.alias("x"), y.alias("y"))
-    terms = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
-    buckets = (
-        by_genre(points, catalog)
-        .groupBy("genre_name", F.pmod(F.xxhash64("film_id"), BUCKETS).alias("bucket"))
-        .agg(*(F.sum(F.expr(term)).alias(name) for name, term in terms.items()))
-    )
+    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
-    def interval(genre: pd.DataFrame) -> pd.DataFrame:
-        def correlation(sums: np.ndarray) -> np.ndarray:
-            n, x, y, xx, xy, yy = sums.T
-            x_spread, y_spread = xx - x * x / n, yy - y * y / n
-            defined = (x_spread > 1e-12 * xx) & (y_spread > 1e-12 * yy)
-            return np.clip((xy - x * y / n)[defined] / np.sqrt((x_spread * y_spread)[defined]), -1, 1)
+    # Defined here so that they are shipped whole, and executors need not have this package installed.
+    def correlations(sums: np.ndarray) -> np.ndarray:
+        """One for each row of sums, leaving out the rows where it is undefined."""
+        n, x, y, xx, xy, yy = sums.T
+        x_spread, y_spread = xx - x * x / n, yy - y * y / n
+        defined = (x_spread > 1e-12 * xx) & (y_spread > 1e-12 * yy)
+        return np.clip((xy - x * y / n)[defined] / np.sqrt((x_spread * y_spread)[defined]), -1, 1)
 
-        genre = genre.sort_values("bucket")
-        n, x, y, xx, xy, yy = (np.array([int(value) for value in genre[name]], dtype=object) for name in terms)
-        # Move the origin to the genre's mean while the sums are still exact.
-        a, b = x.sum() // n.sum(), y.sum() // n.sum()
-        centred = (
-            n,
-            x - a * n,
-            y - b * n,
-            xx - 2 * a * x + a * a * n,
-            xy - a * y - b * x + a * b * n,
-            yy - 2 * b * y + b * b * n,
-        )
-        sums = np.column_stack(centred).astype(float)
-        observed = correlation(sums.sum(axis=0, keepdims=True))
-        if n.sum() < MIN_FILMS or not observed.size:
+    def interval(key: tuple[str], buckets: pd.DataFrame) -> pd.DataFrame:
+        sums = buckets.sort_values("bucket")[list(_TERMS)].to_numpy()
+        n_films, observed = int(buckets["n"].sum()), correlations(sums.sum(axis=0, keepdims=True))
+        if n_films < MIN_FILMS or not observed.size:
             return pd.DataFrame()
         random, size = np.random.default_rng(seed), len(sums)
         draws = [np.bincount(random.integers(size, size=size), minlength=size) @ sums for _ in range(replicates)]
-        tail = (1 - confidence) / 2
-        low, high = np.quantile(correlation(np.array(draws)), [tail, 1 - tail])
-        return pd.DataFrame([(genre["genre_name"].iloc[0], n.sum(), observed[0], low, high)])
+        return pd.DataFrame([(*key, n_films, *observed, *np.quantile(correlations(np.array(draws)), tails))])
 
     # A group is at most BUCKETS rows, whatever the size of the genre.
-    return buckets.groupBy("genre_name").applyInPandas(interval, _RESULT)
+    return _bucket_sums(catalog).groupBy("genre_name").applyInPandas(interval, _RESULT)
+
+
+def _bucket_sums(catalog: Catalog) -> DataFrame:
+    """The sums of each genre's buckets, about the genre's mean so that doubles can hold them.
+
+    Until then they are whole numbers, which makes them the same on every run.
+    """
+    x = F.rint(F.log("revenue") * 1e11).cast("bigint").cast("decimal(13,0)")
+    y = (F.col("vote_average") * 100).cast("bigint")
+    points = rated_films(catalog.films).select("film_id", x.alias("x"), y.alias("y"))
+    genre = Window.partitionBy("genre_name")
+    return (
+        by_genre(points, catalog)
+        .groupBy("genre_name", F.pmod(F.xxhash64("film_id"), BUCKETS).alias("bucket"))
+        .agg(*(F.sum(F.expr(term)).alias(name) for name, term in _TERMS.items()))
+        .withColumns({f"{axis}0": F.floor(F.sum(axis).over(genre) / F.sum("n").over(genre)) for axis in "xy"})
+        .withColumns({name: F.expr(moved).cast("double") for name, moved in _ABOUT_ORIGIN.items()})
+        .drop("x0", "y0")
+    )

@@ -1,54 +1,85 @@
-"""Suggest a genre from the plot summary, for films that would otherwise drop out of every genre report."""
+"""Suggest a genre from the plot summary, for films that would otherwise drop out of every genre report.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a noisy-OR over *cue words*. A word is a cue for a genre if films that use it have that genre
+clearly more often than chance would give, and each cue in a summary has its own chance of being right.
+Films have several genres and most words say nothing, both of which mislead a naive Bayes classifier.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cineledger.operators import cleaning
 from cineledger.operators.catalog import named_links
-from cineledger.workspace import materialize
+from cineledger.operators.rows import first_per_key, stack
+from cineledger.operators.skew import salted_join
+from cineledger.workspace import join_side, materialize
 
 FIRST_HELD_OUT_YEAR = 2023
 
-_HASHED_WORDS = 2**16
+# A word's films with a genre only count beyond this many standard deviations above chance.
+_SIGNIFICANCE = 2.0
+# Every word is treated as if this many more films without the genre used it, which tempers rare words.
+_SMOOTHING = 2.0
 
 
 def suggest_genres(raw: DataFrame, genres: DataFrame, first_held_out_year: int = FIRST_HELD_OUT_YEAR) -> DataFrame:
     """One suggested ``genre_id`` with its ``confidence`` for each clean film that has a summary but no genre.
 
-    A naive Bayes model learns from the whole summaries of the films that have genres. Recent films are
-    held out and scored as well, marked ``labelled``, so that the suggestions can be checked.
+    The model learns from the whole summaries of the films that have genres. Recent films are held out
+    and scored as well, marked ``labelled``, so that the suggestions can be checked.
     """
+    films = materialize(_labelled_summaries(raw, genres), "summaries")
+    is_scored = F.col("labels").isNull() | (F.col("release_year") >= first_held_out_year).eqNullSafe(True)
+    training, scored = films.filter(~is_scored), films.filter(is_scored)
+    base_rates = join_side(_base_rates(training), "base-rates")
+    suggestions = _best_genres(scored, _cues(training, base_rates), base_rates)
+    return scored.select("tmdb_id", F.col("labels").isNotNull().alias("labelled")).join(suggestions, "tmdb_id", "left")
+
+
+def _labelled_summaries(raw: DataFrame, genres: DataFrame) -> DataFrame:
+    """The clean films that have a summary, with its distinct ``words`` and their known genres as ``labels``."""
     described = cleaning.clean(raw, F.col("overview")).filter(F.col("overview") != "")
     known_links = named_links(cleaning.mentioned_links(raw), genres)
-    labels = known_links.groupBy("tmdb_id").agg(F.collect_list(F.col("genre_id").cast("string")).alias("labels"))
-    is_scored = F.col("labels").isNull() | (F.col("release_year") >= first_held_out_year).eqNullSafe(True)
-    films = materialize(
-        described.join(labels, "tmdb_id", "left").select("tmdb_id", "overview", "labels", is_scored.alias("is_scored")),
-        "summaries",
+    labels = known_links.groupBy("tmdb_id").agg(F.collect_list("genre_id").alias("labels"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("overview"), F.lit(r"([\p{L}\p{M}\p{N}]+)")))
+    return described.join(labels, "tmdb_id", "left").select("tmdb_id", "release_year", "labels", words.alias("words"))
+
+
+def _base_rates(training: DataFrame) -> DataFrame:
+    """The share of films that have each genre, kept strictly below 1."""
+    rate = (F.count("*") + 0.5) / (training.count() + 1)
+    return training.select(F.explode("labels").alias("genre_id")).groupBy("genre_id").agg(rate.alias("base_rate"))
+
+
+def _cues(training: DataFrame, base_rates: DataFrame) -> DataFrame:
+    """Each ``word`` and ``genre_id`` that it is a cue for, with the ``chance`` that it alone implies the genre."""
+    counts = (
+        training.select("labels", F.explode("words").alias("word"))
+        .select("word", F.posexplode("labels").alias("label_no", "genre_id"))
+        .groupBy("word", "genre_id")
+        .agg(F.count("*").alias("together"), F.count_if(F.col("label_no") == 0).alias("counted_once"))
+        .withColumn("users", F.sum("counted_once").over(Window.partitionBy("word")))
     )
-    scored = films.filter("is_scored").withColumn("labelled", F.col("labels").isNotNull())
-    # A film's words are shared out among its genres.
-    training = films.filter(~F.col("is_scored")).select(
-        "overview", (1 / F.array_size("labels")).alias("weight"), F.explode("labels").alias("genre")
+    expected, lacking = F.col("users") * F.col("base_rate"), 1 - F.col("base_rate")
+    surplus = F.col("together") - expected - _SIGNIFICANCE * F.sqrt(expected * lacking)
+    chance = surplus / ((F.col("users") + _SMOOTHING) * lacking)
+    return counts.join(base_rates, "genre_id").filter(surplus > 0).select("word", "genre_id", chance.alias("chance"))
+
+
+def _best_genres(scored: DataFrame, cues: DataFrame, base_rates: DataFrame) -> DataFrame:
+    """Each film's most probable genre. Among those without a cue, only the most common one can win."""
+    words = scored.select("tmdb_id", F.explode("words").alias("word"))
+    most_common = base_rates.orderBy(F.desc("base_rate"), "genre_id").select("genre_id").limit(1).scalar()
+    evidence = stack(
+        [
+            salted_join(words, cues, ["word"], spread_by=["tmdb_id"]),
+            scored.select("tmdb_id", most_common.alias("genre_id"), F.lit(0.0).alias("chance")),
+        ]
     )
-    if training.isEmpty():
-        return scored.selectExpr("tmdb_id", "labelled", "bigint(NULL) AS genre_id", "double(NULL) AS confidence")
-
-    indexer = StringIndexer(inputCol="genre", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    stages = [
-        RegexTokenizer(inputCol="overview", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True),
-        NaiveBayes(weightCol="weight", smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="suggestion", labels=indexer.labels),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(training))
-    return model.transform(scored).select(
-        "tmdb_id",
-        "labelled",
-        F.col("suggestion").cast("bigint").alias("genre_id"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    candidates = (
+        evidence.groupBy("tmdb_id", "genre_id")
+        .agg(F.product(1 - F.col("chance")).alias("all_wrong"))
+        .join(base_rates, "genre_id")
+        .select("tmdb_id", "genre_id", (1 - (1 - F.col("base_rate")) * F.col("all_wrong")).alias("confidence"))
     )
+    return first_per_key(candidates, ["tmdb_id"], [F.desc("confidence"), "genre_id"])
