@@ -14,6 +14,7 @@ from cineledger.operators.extraction import withdrawn_films
 from cineledger.plans import maintenance
 from cineledger.plans.catalog_etl import ExitCode, clean_batch, run_catalog_etl
 from cineledger.plans.extractor import run_extractor
+from cineledger.plans.loading import import_catalog
 from cineledger.plans.publishing import publish_catalog
 from cineledger.plans.quarantine import quarantine_rejects
 from cineledger.plans.reporting import REPORT_SETS, run_reports
@@ -54,6 +55,7 @@ STREAM_JOBS = {
 }
 _FOLDERS = {
     "responses": "folder with the Parquet tables of landed responses",
+    "data": "folder with the landed Parquet tables",
     "cache": "folder of the raw cache",
     "store": "folder of the store",
     "exports": "folder for the CSV exports",
@@ -125,10 +127,13 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the store to the database named in the Spark settings."""
-    database = Database.from_settings(spark)
-    if database is None:
-        raise ValueError(f"Set {SETTING_PREFIX}url to the database to publish to.")
-    publish_catalog(CatalogStore(spark, options.store).catalog(), database)
+    publish_catalog(CatalogStore(spark, options.store).catalog(), _database(spark))
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a store from existing tables: those in a data folder, or else those in the configured database."""
+    catalog = inputs.catalog(spark, options.data) if options.data else _database(spark).catalog()
+    import_catalog(CatalogStore(spark, options.store), catalog)
 
 
 def _prune(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -181,6 +186,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.catch_up(*streams)
 
 
+def _database(spark: SparkSession) -> Database:
+    database = Database.from_settings(spark)
+    if database is None:
+        raise ValueError(f"No database is configured; set {SETTING_PREFIX}url.")
+    return database
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -220,13 +232,13 @@ def _parser() -> argparse.ArgumentParser:
     reports = add(_reports, ["store", "exports"])
     reports.add_argument("--sets", nargs="+", choices=REPORT_SETS, default=list(REPORT_SETS), help="default all")
     add(_publish, ["store"])
+    add(_import, ["store"], ["data"])
     add(_prune, ["store"], ["responses", "cache"])
     add(_compact, ["store"])
     add(_sql, ["store"], ["output"]).add_argument("statement")
 
-    query = add(_query, [], ["output"])
+    query = add(_query, ["data"], ["output"])
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    query.add_argument("--data", required=True, metavar="DIR", help="folder with the landed Parquet tables")
 
     stream = add(_stream, ["output"], ["cache"])
     stream.add_argument("job", choices=STREAM_JOBS)

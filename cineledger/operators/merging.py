@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.functions import validity
-from cineledger.operators.catalog import with_natural_key
+from cineledger.operators.catalog import Catalog, with_natural_key
 from cineledger.operators.ordering import number_rows
 from cineledger.operators.rows import differing_fields, stack
-from cineledger.schemas import FILM_ATTRIBUTES, FILMS, REAL_MEASURES
+from cineledger.operators.skew import narrowed
+from cineledger.schemas import FILM_ATTRIBUTES, FILM_GENRES, FILMS, REAL_MEASURES
+from cineledger.session import concurrently
+from cineledger.workspace import materialize
 
 
 def merged_genres(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -30,41 +33,26 @@ def in_stored_types(films: DataFrame) -> DataFrame:
     return films.withColumns({name: validity.as_stored(name) for name in REAL_MEASURES})
 
 
-def highest_film_id(films: DataFrame, film_genres: DataFrame) -> DataFrame:
-    """One row with the highest surrogate id in use, at least 0.
+def upsert_rows(
+    stored: Catalog, films: DataFrame, links: DataFrame | None, id_order: Sequence[str]
+) -> dict[str, DataFrame]:
+    """The rows to write to ``films`` and ``film_genres`` for one row per film and its distinct links by ``tmdb_id``.
 
-    Links count too: a new film must not inherit the links left behind by a vanished one.
+    A known film keeps its ``film_id`` and ``created_at`` and takes everything else from the batch, nulls
+    too. New films get consecutive ids in ``id_order``. Each film brings its ``updated_at``; where that is
+    null, the film is left as it is and only gains links.
     """
-    used = films.select("film_id").union(film_genres.select("film_id"))
-    return used.agg(F.greatest(F.max("film_id"), F.lit(0)).alias("highest_film_id"))
-
-
-def newcomers(stored: DataFrame, incoming: DataFrame, id_order: Sequence[str]) -> DataFrame:
-    """The ``tmdb_id`` of each incoming film that is not stored yet, with its ``arrival_no`` from 0 in ``id_order``."""
-    unknown = incoming.select("tmdb_id", *id_order).join(stored, "tmdb_id", "left_anti")
-    numbered, _ = number_rows(unknown, id_order, "arrival_no")
-    return numbered.select("tmdb_id", "arrival_no")
-
-
-def identities(stored: DataFrame, new: DataFrame, highest_id: int) -> DataFrame:
-    """Every film's ``film_id`` and ``created_at``. Newcomers get consecutive ids after ``highest_id``."""
+    (known, known_links, new), highest_id = concurrently(
+        films.sparkSession, lambda: _match(stored, films, id_order), lambda: _highest_film_id(stored)
+    )
     assigned = new.select("tmdb_id", (F.col("arrival_no") + (highest_id + 1)).alias("film_id"))
-    return stack([stored.select("tmdb_id", "film_id", "created_at"), assigned])
-
-
-def film_rows(incoming: DataFrame, film_identities: DataFrame) -> DataFrame:
-    """The incoming films, which bring their ``updated_at``, as rows of the store.
-
-    A known film keeps its identity and takes everything else from the batch, nulls too.
-    """
-    rows = in_stored_types(incoming).join(film_identities, "tmdb_id")
-    return rows.withColumn("created_at", F.coalesce("created_at", "updated_at")).select(*FILMS)
-
-
-def absent_links(stored_links: DataFrame, links: DataFrame, film_identities: DataFrame) -> DataFrame:
-    """Those of the distinct ``(tmdb_id, genre_id)`` links that the store lacks, under their ``film_id``."""
-    keyed = links.join(film_identities, "tmdb_id").select("film_id", "genre_id")
-    return keyed.join(stored_links, ["film_id", "genre_id"], "left_anti")
+    identities = stack([known, assigned])
+    rows = in_stored_types(films.dropna(subset=["updated_at"])).join(identities, "tmdb_id")
+    changes = {"films": rows.withColumn("created_at", F.coalesce("created_at", "updated_at")).select(*FILMS)}
+    if links is not None:
+        keyed = links.join(identities, "tmdb_id").select(*FILM_GENRES)
+        changes["film_genres"] = keyed.join(known_links, list(FILM_GENRES), "left_anti")
+    return changes
 
 
 def change_set(stored: DataFrame, stored_links: DataFrame, incoming: DataFrame, links: DataFrame) -> DataFrame:
@@ -97,3 +85,21 @@ def change_set(stored: DataFrame, stored_links: DataFrame, incoming: DataFrame,
             F.nvl(F.when(in_both, F.col("unconfirmed")), F.lit(0)).alias("stale_links"),
         )
     )
+
+
+def _match(stored: Catalog, films: DataFrame, id_order: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored identities and links that the films may meet, and the new films numbered by ``arrival_no``.
+
+    A batch that is small beside the store keeps the rest of the store out of every shuffle.
+    """
+    identities = stored.films.select("tmdb_id", "film_id", "created_at")
+    known = materialize(narrowed(identities, films.select("tmdb_id")), "known-films")
+    unknown = films.select("tmdb_id", *id_order).join(known, "tmdb_id", "left_anti")
+    new, _ = number_rows(unknown, id_order, "arrival_no")
+    return known, narrowed(stored.film_genres, known.select("film_id")), new
+
+
+def _highest_film_id(stored: Catalog) -> int:
+    """The highest surrogate id in use. Links count too: a new film must not inherit those of a vanished one."""
+    used = stored.films.select("film_id").union(stored.film_genres.select("film_id"))
+    return used.agg(F.greatest(F.max("film_id"), F.lit(0))).first()[0]

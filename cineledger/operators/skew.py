@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cineledger.workspace import MAX_BROADCAST_ROWS
+
 MAX_LOOKUP_ROWS = 10_000
 # A key is never singled out for less than this share of the rows; adaptive execution splits what remains.
 SMALLEST_HOT_SHARE = 0.001
@@ -15,8 +17,17 @@ _PARTITIONS_PER_MERGE = 512
 
 def lookup_side(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast after checking that it is small. A larger one is joined by shuffle."""
-    is_small = lookup.select(F.lit(1)).offset(MAX_LOOKUP_ROWS).isEmpty()
-    return F.broadcast(lookup) if is_small else lookup
+    return F.broadcast(lookup) if lookup.count() <= MAX_LOOKUP_ROWS else lookup
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``table`` without the rows that cannot match ``keys``, if those are few enough to broadcast; else all of it.
+
+    An outer or anti join from a small batch would shuffle the whole table. After this it only scans it.
+    """
+    if keys.count() > MAX_BROADCAST_ROWS:
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def salted_join(

@@ -27,6 +27,15 @@ class LoadCounts(NamedTuple):
     links_attempted: int
 
 
+def import_catalog(store: CatalogStore, catalog: Catalog) -> None:
+    """Fill a new store with an existing catalog, unchecked and with its surrogate ids and audit times."""
+    store.create_schema()
+    with store.transaction() as pending:
+        if pending.base.folders:
+            raise WriteRefused("Only a store that has never been written to can take an import")
+        pending.add_all(catalog._asdict())
+
+
 def upsert_genres(store: CatalogStore, genres: DataFrame) -> None:
     """Insert new genre ids and rename known ones. Raises ``WriteRefused`` if names would repeat."""
     with store.transaction() as pending:
@@ -49,17 +58,13 @@ def upsert_films(
     """
     with store.transaction() as pending:
         stored = store.catalog(pending.base)
-        found, new = concurrently(
+        stamped = films.withColumn("updated_at", instant(run_time))
+        counts, changes = concurrently(
             store.spark,
-            lambda: _checked_figures(films, links, stored),
-            lambda: merging.newcomers(stored.films, films, id_order),
+            lambda: _checked_counts(films, links, stored.genres),
+            lambda: merging.upsert_rows(stored, stamped, links, id_order),
         )
-        identities = merging.identities(stored.films, new, found["highest_film_id"])
-        changes = {"films": merging.film_rows(films.withColumn("updated_at", instant(run_time)), identities)}
-        if links is not None:
-            changes["film_genres"] = merging.absent_links(stored.film_genres, links, identities)
         pending.add_all(changes)
-    counts = LoadCounts(found["films"], found.get("links", 0))
     log.info("Stored %d films; %d links attempted", *counts)
     return counts
 
@@ -73,17 +78,19 @@ def verify_stored(films: DataFrame, stored: DataFrame) -> None:
     log.log(level, "All %d films are stored, beside %d from other loads", found.n_expected, found.n_extra)
 
 
-def _checked_figures(films: DataFrame, links: DataFrame | None, stored: Catalog) -> dict[str, int]:
-    """Check the incoming rows, and in the same Spark job count them and find the highest id in use."""
-    checks = [constraints.film_breaches(films)]
-    figures = [films.agg(F.count("*").alias("films")), merging.highest_film_id(stored.films, stored.film_genres)]
+def _checked_counts(films: DataFrame, links: DataFrame | None, genres: DataFrame) -> LoadCounts:
+    """Check the incoming rows, and count them in the same Spark job."""
+    totals = [films.agg(F.count("*").alias("films")), constraints.film_breaches(films)]
     if links is not None:
-        checks.append(quality.count_orphans(links, films, "tmdb_id", "links_without_film"))
-        checks.append(quality.count_orphans(links, stored.genres, "genre_id", "links_without_genre"))
-        figures.append(links.agg(F.count("*").alias("links")))
-    found = side_by_side(*checks, *figures).first().asDict()
-    _refuse_breaches("films", {name: found[name] for check in checks for name in check.columns})
-    return found
+        totals += [
+            links.agg(F.count("*").alias("links")),
+            quality.count_orphans(links, films, "tmdb_id", "links_without_film"),
+            quality.count_orphans(links, genres, "genre_id", "links_without_genre"),
+        ]
+    found = side_by_side(*totals).first().asDict()
+    counts = LoadCounts(found.pop("films"), found.pop("links", 0))
+    _refuse_breaches("films", found)
+    return counts
 
 
 def _refuse_breaches(table: str, counts: Mapping[str, int]) -> None:

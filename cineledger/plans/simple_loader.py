@@ -9,7 +9,7 @@ import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cineledger.analytics.reports import table_counts
@@ -21,10 +21,11 @@ from cineledger.plans import loading
 from cineledger.plans.quarantine import quarantine_records
 from cineledger.plans.reporting import export_view
 from cineledger.schemas import INPUT_ORDER, RAW_RECORD, TYPED_FILMS, without
+from cineledger.session import concurrently
 from cineledger.sources.cache import RawCache
 from cineledger.sources.csv_exports import Exports
 from cineledger.sources.store import CatalogStore
-from cineledger.workspace import materialize
+from cineledger.workspace import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,7 @@ def run_simple_load(
     """Load the cache and, unless something stopped the load, export the analysis view."""
     store.create_schema()
     raw, genres = cache.read_films(without(RAW_RECORD, "overview")), cache.read_genres()
-    outcome = _load(raw, genres, _violations(raw, genres, store), store, run_time)
+    outcome = _load(raw, genres, _first_offence(_violations(raw, genres, store)), store, run_time)
     if outcome.stopped_by is None:
         export_view(store.catalog(), exports)
     return outcome
@@ -62,15 +63,15 @@ def recover_simple_load(
     films it brought into the store (``n_new``) and those whose values are now its own (``n_final``).
     """
     store.create_schema()
-    original = store.catalog().films.select("tmdb_id")
+    original = store.read("films").select("tmdb_id")
     raw, genres = cache.read_films(), cache.read_genres()
-    violations = _violations(raw, genres, store)
-    first = _load(raw, genres, violations, store, run_time)
+    violations = materialize(_violations(raw, genres, store), "violations")
+    first = _load(raw, genres, _first_offence(violations), store, run_time)
 
     reasons = violations.groupBy(*INPUT_ORDER).agg(F.sort_array(F.collect_list("violation")).alias("violations"))
     set_aside = quarantine_records(raw.join(reasons, list(INPUT_ORDER)), quarantine_dir, "refused_records")
     remaining = raw.join(set_aside, list(INPUT_ORDER), "left_anti")
-    second = _load(remaining, genres, violations.limit(0), store, run_time)
+    second = _load(remaining, genres, None, store, run_time)
     export_view(store.catalog(), exports)
 
     one = F.lit(1)
@@ -80,7 +81,8 @@ def recover_simple_load(
         second.films.join(original, "tmdb_id", "left_anti").select("first_seen.src_file", one.alias("n_new")),
         second.films.select("src_file", one.alias("n_final")),
     ]
-    files = stack(tallies).groupBy("src_file").agg(
+    per_file = stack(tallies).groupBy("src_file")
+    files = per_file.agg(
         F.max("status").alias("first_run"),
         F.max("n_records").alias("n_records"),
         *(F.count(name).alias(name) for name in ("n_set_aside", "n_new", "n_final")),
@@ -98,11 +100,15 @@ def last_copies(raw: DataFrame) -> DataFrame:
 
 
 def _violations(raw: DataFrame, genres: DataFrame, store: CatalogStore) -> DataFrame:
-    return materialize(record_violations(raw, genres.unionByName(store.catalog().genres)), "violations")
+    return record_violations(raw, genres.unionByName(store.read("genres")))
+
+
+def _first_offence(violations: DataFrame) -> Row | None:
+    return violations.orderBy(*INPUT_ORDER, "violation").first()
 
 
 def _load(
-    raw: DataFrame, genres: DataFrame, violations: DataFrame, store: CatalogStore, run_time: datetime | None
+    raw: DataFrame, genres: DataFrame, offence: Row | None, store: CatalogStore, run_time: datetime | None
 ) -> LoadOutcome:
     status, stopped_by = F.lit("loaded"), None
     try:
@@ -110,19 +116,21 @@ def _load(
     except WriteRefused as refusal:
         status, stopped_by = F.lit("not_reached"), str(refusal)
     else:
-        offender = violations.orderBy(*INPUT_ORDER, "violation").first()
-        if offender is not None:
-            stopped_by = f"Record {offender.src_pos} of {offender.src_file} breaks {offender.violation}"
+        if offence is not None:
+            stopped_by = f"Record {offence.src_pos} of {offence.src_file} breaks {offence.violation}"
             status = (
-                F.when(F.col("src_file") < offender.src_file, "loaded")
-                .when(F.col("src_file") == offender.src_file, "failed")
+                F.when(F.col("src_file") < offence.src_file, "loaded")
+                .when(F.col("src_file") == offence.src_file, "failed")
                 .otherwise("not_reached")
             )
 
     accepted = raw.filter(status == "loaded")
-    films = materialize(last_copies(accepted), "last-copies")
-    if not films.isEmpty():
-        links = materialize(cleaning.mentioned_links(accepted), "links")
+    (films, film_count), links = concurrently(
+        store.spark,
+        lambda: materialize_counted(last_copies(accepted), "last-copies"),
+        lambda: materialize(cleaning.mentioned_links(accepted), "links"),
+    )
+    if film_count:
         loading.upsert_films(store, films, links, run_time or datetime.now(UTC), id_order=["first_seen"])
 
     files = raw.groupBy("src_file").agg(F.count("*").alias("n_records")).withColumn("status", status)

@@ -30,10 +30,7 @@ log = logging.getLogger(__name__)
 def create_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty store, import the stored tables, create it again, and describe its tables and view."""
     store = CatalogStore(spark, new_folder(spark, "store"), sql_prefix="imported_")
-    store.create_schema()
-    with store.transaction() as pending:
-        tables = inputs.catalog(spark, data_dir)._asdict()
-        concurrently(spark, *(partial(pending.replace, name, rows) for name, rows in tables.items()))
+    loading.import_catalog(store, inputs.catalog(spark, data_dir))
     store.create_schema()
     columns, sizes = [], []
     for name, rows in store.sql_objects().items():

@@ -10,6 +10,7 @@ from cineledger.operators.rows import stack
 from cineledger.operators.skew import salted_join
 from cineledger.sources.table_set import Table, Transaction
 from cineledger.streaming.job import StreamJob
+from cineledger.workspace import materialize
 
 _SIDES = ("listings", "answers")
 _LISTING = {"page_response_id": "bigint", "result_pos": "int", "id": "bigint", "fetched_at": "timestamp"}
@@ -63,14 +64,16 @@ class CandidateMatching(StreamJob):
         first, last = landed.agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first()
         if first is None:
             return
-        in_reach = F.col("fetched_at").between(
-            F.timestamp_micros(F.lit(first - MICROS_PER_HOUR)), F.timestamp_micros(F.lit(last + MICROS_PER_HOUR))
-        )
         touched = landed.select("id").distinct()
-        listings, answers = (
-            salted_join(pending.read(side).filter(in_reach), touched, ["id"], spread_by=[response])
-            for side, response in zip(_SIDES, ("page_response_id", "response_id"), strict=True)
-        )
+
+        def nearby(side: str, until: int, response: str) -> DataFrame:
+            period = (F.timestamp_micros(F.lit(micros)) for micros in (first - MICROS_PER_HOUR, until))
+            rows = pending.read(side).filter(F.col("fetched_at").between(*period))
+            return salted_join(rows, touched, ["id"], spread_by=[response])
+
+        # The listings that the batch can affect, and every answer that those could be matched with.
+        listings = materialize(nearby("listings", last, "page_response_id"), "listings")
+        answers = nearby("answers", last + MICROS_PER_HOUR, "response_id")
         pending.add("matches", match_answers(listings, answers))
 
     def result(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cineledger.functions import metrics
 from cineledger.operators import feed
 from cineledger.operators.rows import stack
+from cineledger.operators.skew import narrowed
 from cineledger.schemas import FILM_UPDATES, pick
 from cineledger.session import concurrently
 from cineledger.sources.table_set import Table, TableSet, Transaction
@@ -46,10 +47,11 @@ class LiveSummary(StreamJob):
         return feed.valid_updates(film_updates).select(*_FILM_STATE)
 
     def apply(self, batch: DataFrame, pending: Transaction) -> None:
-        known = pending.read("latest_films").select("tmdb_id", F.struct(*_FILM_STATE).alias("old"))
+        latest = materialize(feed.latest_updates(batch), "latest-updates")
+        known = narrowed(pending.read("latest_films"), latest.select("tmdb_id"))
+        compared = latest.join(known.select("tmdb_id", F.struct(*_FILM_STATE).alias("old")), "tmdb_id", "left")
         is_newer = F.struct(*feed.FETCH_ORDER) > F.struct(*(f"old.{name}" for name in feed.FETCH_ORDER))
-        latest = feed.latest_updates(batch).join(known, "tmdb_id", "left")
-        revisions = materialize(latest.filter(F.col("old").isNull() | is_newer), "revisions")
+        revisions = materialize(compared.filter(F.col("old").isNull() | is_newer), "revisions")
         summary = (
             stack([pending.read("summary"), _shares(revisions), _shares(revisions.select("old.*"), taken_back=True)])
             .groupBy("genre_id", "decade")

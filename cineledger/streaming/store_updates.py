@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cineledger.functions import validity
 from cineledger.operators import feed, merging
-from cineledger.operators.catalog import named_links, with_link_count
+from cineledger.operators.catalog import Catalog, named_links, with_link_count
 from cineledger.operators.cleaning import language_code
+from cineledger.operators.skew import narrowed
 from cineledger.schemas import FILM_UPDATES
-from cineledger.session import concurrently
 from cineledger.sources.store import STORE_TABLES
 from cineledger.sources.table_set import Table, Transaction
 from cineledger.streaming.job import StreamJob
@@ -34,21 +34,15 @@ class StoreUpdates(StreamJob):
         return feed.as_films(film_updates).withColumn("is_valid", feed.is_valid() & validity.fits_store("popularity"))
 
     def apply(self, batch: DataFrame, pending: Transaction) -> None:
-        films, links = pending.read("films"), pending.read("film_genres")
+        stored = Catalog(*map(pending.read, Catalog._fields))
         valid, rejected = batch.filter("is_valid"), batch.filter(~F.col("is_valid"))
-        newer, highest_id = concurrently(
-            self.spark,
-            lambda: materialize(_newer_than_stored(valid, films, pending.read("feed_positions")), "updates"),
-            lambda: merging.highest_film_id(films, links).first()[0],
-        )
-        identities = merging.identities(films, merging.newcomers(films, newer, feed.FETCH_ORDER), highest_id)
+        latest = materialize(feed.latest_updates(valid).drop("genre_ids"), "latest-updates")
+        films = materialize(_stamped(latest, stored.films, pending.read("feed_positions")), "stamped-updates")
         mentioned = valid.select("tmdb_id", F.explode("genre_ids").alias("genre_id")).distinct()
-        known = named_links(mentioned, pending.read("genres"))
         pending.add_all(
             {
-                "films": merging.film_rows(newer, identities),
-                "film_genres": merging.absent_links(links, known, identities),
-                "feed_positions": newer,
+                **merging.upsert_rows(stored, films, named_links(mentioned, stored.genres), feed.FETCH_ORDER),
+                "feed_positions": films.dropna(subset=["updated_at"]),
                 "rejected_updates": rejected.withColumnRenamed("tmdb_id", "id").distinct(),
             }
         )
@@ -60,21 +54,19 @@ class StoreUpdates(StreamJob):
         )
 
 
-def _newer_than_stored(valid: DataFrame, films: DataFrame, positions: DataFrame) -> DataFrame:
-    """The batch's latest update of each film, ready for the store, where it beats what the film has."""
-    position = F.struct(*feed.FETCH_ORDER)
+def _stamped(latest: DataFrame, films: DataFrame, positions: DataFrame) -> DataFrame:
+    """The latest updates ready for the store. Only those that beat what their film has get an ``updated_at``."""
+    position, touched = F.struct(*feed.FETCH_ORDER), latest.select("tmdb_id")
+    is_stale = (F.col("fetched_at") < F.col("updated_at")) | (position <= F.col("taken"))
     return (
-        feed.latest_updates(valid)
-        .join(films.select("tmdb_id", "updated_at"), "tmdb_id", "left")
-        .join(positions.select("tmdb_id", position.alias("taken")), "tmdb_id", "left")
-        .filter(F.col("updated_at").isNull() | (F.col("fetched_at") >= F.col("updated_at")))
-        .filter(F.col("taken").isNull() | (position > F.col("taken")))
+        latest.join(narrowed(films, touched).select("tmdb_id", "updated_at"), "tmdb_id", "left")
+        .join(narrowed(positions, touched).select("tmdb_id", position.alias("taken")), "tmdb_id", "left")
         .withColumns(
             {
-                "updated_at": F.col("fetched_at"),
+                "updated_at": F.when(is_stale, None).otherwise(F.col("fetched_at")),
                 "runtime": validity.repaired_runtime(),
                 "original_language": language_code(),
             }
         )
-        .drop("taken", "genre_ids", "landed_at", "is_valid")
+        .drop("taken")
     )

@@ -7,6 +7,7 @@ from cineledger import schemas
 from cineledger.cli import main
 from cineledger.sources.database import embedded_database
 from cineledger.sources.store import CatalogStore
+from cineledger.sources.tables import read_table
 from tests import builders
 from tests.builders import raw_record, stored_film, update
 from tests.support import rows, settings
@@ -66,6 +67,12 @@ def test_stream_prune_and_publish(spark, tmp_path, run):
         assert rows(database.read("genres"), "genre_id") == [(1,), (2,)]
 
 
+def test_an_existing_catalog_is_imported_once(spark, tmp_path, data_root, run):
+    assert [run("import", "store", "--data", data_root / "sf0.001") for _ in range(2)] == [0, 1]
+    original = read_table(spark, data_root / "sf0.001", "films")
+    assert rows(CatalogStore(spark, tmp_path / "store").read("films")) == rows(original)
+
+
 def test_named_queries_print_their_result(data_root, run, capsys):
     assert run("query", "", "top_languages", "--data", data_root / "sf0.001") == 0
     assert "original_language" in capsys.readouterr().out

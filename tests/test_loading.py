@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cineledger.errors import DataQualityError, WriteRefused
+from cineledger.operators import skew
 from cineledger.operators.cleaning import normalize
 from cineledger.plans import loading, maintenance
 from tests import builders
@@ -31,7 +32,9 @@ def audit(store):
     return rows(store.read("films"), "tmdb_id", "film_id", F.month("created_at"), F.month("updated_at"))
 
 
-def test_a_load_overwrites_values_keeps_identities_and_only_adds_links(store):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_a_load_overwrites_values_keeps_identities_and_only_adds_links(store, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
     batch = [raw_record(9), raw_record(1, imdb_id=None, vote_average="7.495", popularity="1.0005"), raw_record(5)]
     links = [(1, 2), (1, 3), (9, 1)]
     assert load(store, batch, links) == (3, 3)

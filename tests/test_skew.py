@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cineledger.operators.skew import salted_join
+from cineledger.operators import skew
+from cineledger.operators.skew import narrowed, salted_join
 from tests.support import rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -29,3 +30,8 @@ def test_no_task_gets_a_whole_hot_key(sides):
     many, one = sides
     assert largest_task(many.join(one, "key", "left")) > 2000
     assert largest_task(salted_join(many, one, ["key"], ["id"], "left")) < 1500
+
+
+def test_a_table_is_only_narrowed_by_keys_that_are_few_enough(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
+    assert [narrowed(spark.range(10), spark.range(keys)).count() for keys in (3, 4)] == [3, 10]
