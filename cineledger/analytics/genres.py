@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cineledger import rules
 from cineledger.functions import metrics, validity
 from cineledger.functions.rounding import exact_sum
-from cineledger.operators.catalog import Catalog, by_genre, genre_names
+from cineledger.operators.catalog import Catalog, by_genre, genre_lists
 from cineledger.operators.distribution import count_between, distribution, median, weighted_mean
 from cineledger.operators.rows import stack
 from cineledger.workspace import materialize
@@ -51,7 +51,7 @@ def genre_year_trend(catalog: Catalog) -> DataFrame:
     """
     films = catalog.films.filter(F.col("release_year").between(rules.FIRST_YEAR, rules.LAST_YEAR))
     cells = (
-        films.join(genre_names(catalog.film_genres, catalog.genres, "film_id"), "film_id")
+        films.join(genre_lists(catalog.film_genres, catalog.genres, "film_id"), "film_id")
         .select("*", F.posexplode("genre_names").alias("genre_no", "genre_name"))
         .groupBy("genre_name", "release_year")
         .agg(
@@ -91,7 +91,7 @@ def genre_pair_performance(catalog: Catalog) -> DataFrame:
     Films are first reduced to distinct combinations of genre list and return. The genre pairs of a list
     are bounded by the size of the lookup, whatever the number of films.
     """
-    lists = genre_names(catalog.film_genres, catalog.genres, "film_id")
+    lists = genre_lists(catalog.film_genres, catalog.genres, "film_id")
     mixes = materialize(
         catalog.films.filter(validity.has_money())
         .join(lists, "film_id")

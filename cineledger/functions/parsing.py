@@ -19,7 +19,7 @@ def parse_real(text: Column) -> Column:
 def parse_whole(text: Column) -> Column:
     """The exact 64-bit integer that a decimal number such as ``7``, ``12.0`` or ``1e6`` spells, else null.
 
-    The cast through decimal rounds a fraction away, however far behind the point it lies, so the
+    The cast through decimal loses any fraction, however far behind the point it lies, so the
     result only counts if it still has all of the text's non-zero digits.
     """
     nearest = text.try_cast("decimal(19,0)").try_cast("bigint")

@@ -35,16 +35,16 @@ def by_genre(films: DataFrame, catalog: Catalog) -> DataFrame:
     return films.join(named_links(catalog.film_genres, catalog.genres), "film_id")
 
 
-def genre_names(links: DataFrame, genres: DataFrame, film_key: str) -> DataFrame:
-    """Per film with a known genre, the array ``genre_names`` in code point order."""
-    names = F.sort_array(F.collect_list("genre_name")).alias("genre_names")
-    return named_links(links, genres).groupBy(film_key).agg(names)
+def genre_lists(links: DataFrame, genres: DataFrame, film_key: str) -> DataFrame:
+    """Per film with a known genre, the sorted arrays ``genre_ids`` and ``genre_names``, and the text ``genres``."""
+    arrays = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("genre_id", "genre_name"))
+    per_film = named_links(links, genres).groupBy(film_key).agg(*arrays)
+    return per_film.withColumn("genres", F.array_join("genre_names", ", "))
 
 
 def with_genre_list(films: DataFrame, links: DataFrame, genres: DataFrame, film_key: str) -> DataFrame:
-    """Add ``genres``, the film's genre names joined by comma and space; null if it has none."""
-    lists = genre_names(links, genres, film_key)
-    return films.join(lists.select(film_key, F.array_join("genre_names", ", ").alias("genres")), film_key, "left")
+    """Add ``genres``, the film's genre names in code point order joined by comma and space; null if it has none."""
+    return films.join(genre_lists(links, genres, film_key).select(film_key, "genres"), film_key, "left")
 
 
 def films_view(catalog: Catalog, *extra: str) -> DataFrame:

@@ -141,6 +141,12 @@ def genre_links(raw: DataFrame, films: DataFrame) -> DataFrame:
     return mentioned_links(raw).join(films.select("tmdb_id"), "tmdb_id")
 
 
+def link_fates(raw: DataFrame, films: DataFrame) -> DataFrame:
+    """Every mentioned link with ``film_survives``, which is false for those that go with a dropped film."""
+    pairs, kept = mentioned_links(raw), films.select("tmdb_id", F.lit(True).alias("film_survives"))
+    return pairs.join(kept, "tmdb_id", "left").fillna(False, ["film_survives"])
+
+
 def stage_report(typed: DataFrame, firsts: DataFrame) -> DataFrame:
     """Rows in, out, dropped and repaired at each stage, from one count over each of the two inputs."""
     repair_place = STAGES.index(RUNTIME_REPAIR)

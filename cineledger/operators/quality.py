@@ -8,7 +8,7 @@ from cineledger import rules
 from cineledger.functions import validity
 from cineledger.operators.cleaning import normalize, record_links
 from cineledger.operators.rows import differing_fields, side_by_side, stack
-from cineledger.operators.skew import lookup_side
+from cineledger.operators.skew import lookup_side, narrowed
 from cineledger.schemas import INPUT_ORDER, MEASURES
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
@@ -136,21 +136,18 @@ def copy_conflicts(typed: DataFrame) -> DataFrame:
 
 def reconcile(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """One row comparing a batch's films with the stored ones. A missing film fails, extra ones only warn."""
-    both = batch.select("tmdb_id", F.lit(True).alias("expected")).join(
-        stored.select("tmdb_id", F.lit(True).alias("stored")), "tmdb_id", "full"
-    )
-    lowest_missing = both.filter(F.col("stored").isNull()).orderBy("tmdb_id").limit(MISSING_EXAMPLES)
+    expected, present = batch.select("tmdb_id"), stored.select("tmdb_id")
+    missing = expected.join(narrowed(present, expected), "tmdb_id", "left_anti")
+    lowest_missing = missing.orderBy("tmdb_id").limit(MISSING_EXAMPLES)
     examples = F.array_join(F.sort_array(F.collect_list("tmdb_id")).cast("array<string>"), ",")
-    status = F.when(F.col("n_missing") > 0, FAIL).when(F.col("n_extra") > 0, WARN).otherwise(PASS)
-    return side_by_side(
-        both.agg(
-            F.count("expected").alias("n_expected"),
-            F.count("stored").alias("n_stored"),
-            F.count_if(F.col("stored").isNull()).alias("n_missing"),
-            F.count_if(F.col("expected").isNull()).alias("n_extra"),
-        ),
+    counted = {"n_expected": expected, "n_stored": present, "n_missing": missing}
+    totals = side_by_side(
+        *(films.agg(F.count("*").alias(name)) for name, films in counted.items()),
         lowest_missing.agg(F.nullif(examples, F.lit("")).alias("missing_examples")),
-    ).withColumn("status", status)
+    )
+    extra = F.col("n_stored") - (F.col("n_expected") - F.col("n_missing"))
+    status = F.when(F.col("n_missing") > 0, FAIL).when(extra > 0, WARN).otherwise(PASS)
+    return totals.select(*counted, extra.alias("n_extra"), "missing_examples", status.alias("status"))
 
 
 def _check(name: str, observed: Column, passes: Column | None = None) -> Column:

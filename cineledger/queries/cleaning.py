@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineledger.operators import cleaning, constraints, enrichment, quality
+from cineledger.operators.catalog import genre_lists
 from cineledger.plans.catalog_etl import run_checks
 from cineledger.plans.quarantine import quarantine_rejects
 from cineledger.plans.simple_loader import last_copies
@@ -41,12 +42,25 @@ def resolve_genre_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.genre_provenance(read_table(spark, data_dir, "raw_films"))
 
 
+def explode_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct film and genre pair in the raw records, and whether it outlasts cleaning."""
+    raw = read_table(spark, data_dir, "raw_films")
+    return cleaning.link_fates(raw, cleaning.clean(raw))
+
+
 def film_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct film and genre pairs of the clean films."""
     raw = read_table(spark, data_dir, "raw_films")
     return cleaning.genre_links(raw, cleaning.clean(raw))
 
 
+def genre_ids_by_film(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean film's known genres on one row, as a list of ids and as a list of names."""
+    _, links, genres = inputs.batch(spark, data_dir)
+    ids = F.array_join(F.col("genre_ids").cast("array<string>"), ",")
+    return genre_lists(links, genres, "tmdb_id").select("tmdb_id", ids.alias("genre_ids"), "genres")
+
+
 def film_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean film's profit, return on budget, margin, budget tier, commercial outcome and decade."""
     films = enrichment.with_metrics(clean_films(spark, data_dir))

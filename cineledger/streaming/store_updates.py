@@ -57,7 +57,8 @@ class StoreUpdates(StreamJob):
 def _stamped(latest: DataFrame, films: DataFrame, positions: DataFrame) -> DataFrame:
     """The latest updates ready for the store. Only those that beat what their film has get an ``updated_at``."""
     position, touched = F.struct(*feed.FETCH_ORDER), latest.select("tmdb_id")
-    is_stale = (F.col("fetched_at") < F.col("updated_at")) | (position <= F.col("taken"))
+    stored_at = F.col("updated_at")
+    is_stale = stored_at.isNotNull() & ((F.col("fetched_at") < stored_at) | (position <= F.col("taken")))
     return (
         latest.join(narrowed(films, touched).select("tmdb_id", "updated_at"), "tmdb_id", "left")
         .join(narrowed(positions, touched).select("tmdb_id", position.alias("taken")), "tmdb_id", "left")

@@ -57,6 +57,12 @@ def test_a_file_that_is_cut_off_is_an_error(spark, tmp_path, end):
         RawCache(spark, tmp_path).read_films()
 
 
+def test_a_file_without_content_is_an_error(spark, tmp_path):
+    (tmp_path / "films_blank.json").touch()
+    with pytest.raises(ValueError, match="no content"):
+        RawCache(spark, tmp_path).read_films()
+
+
 def test_odd_fields_cost_neither_their_record_nor_their_file(spark, tmp_path):
     records = [{"id": 1, "budget": {"a": 1}, "unknown": [1]}, {"id": 2, "genres": [3, 4], "genre_ids": [9]}, {"id": 3}]
     (tmp_path / "films_x.json").write_text(json.dumps(records))
