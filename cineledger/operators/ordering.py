@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 
 from cineledger.workspace import materialize
 
+# The part of ``monotonically_increasing_id`` that counts the rows of a partition.
+_RECORD_NUMBER_BITS = 2**33 - 1
+
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Add the column ``name``, numbering all rows from 0 in the given order. Also returns the row count."""
-    in_order = _sliced(frame, order).withColumn("_serial", F.monotonically_increasing_id())
-    placed = materialize(in_order, "numbered")
-    slices = sorted(placed.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect())
-    starts = list(accumulate((size for _, _, size in slices), initial=0))
-    shifts = {slice_no: start - first for (slice_no, first, _), start in zip(slices, starts)}
-    literals = ", ".join(f"{shifts.get(slice_no, 0)}L" for slice_no in range(max(shifts, default=0) + 1))
-    number = F.col("_serial") + F.expr(f"array({literals})")[F.col("_slice")]
-    return placed.withColumn(name, number).drop("_slice", "_serial"), starts[-1]
+    placed = materialize(_sliced(frame, order), "numbered")
+    sizes = dict(placed.groupBy("_slice").count().collect())
+    starts = list(accumulate((sizes.get(slice_no, 0) for slice_no in range(max(sizes, default=0) + 1)), initial=0))
+    start = F.expr(f"array({', '.join(f'{rows}L' for rows in starts)})")[F.col("_slice")]
+    return placed.withColumn(name, start + F.col("_place")).drop("_slice", "_place"), starts[-1]
 
 
 def running_total(frame: DataFrame, groups: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
@@ -46,16 +46,22 @@ def with_neighbours(
 
 
 def _sliced(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``_slice`` and its ``_place`` in it, both from 0."""
     ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.withColumn("_slice", F.spark_partition_id())
+    place = F.monotonically_increasing_id().bitwiseAND(_RECORD_NUMBER_BITS)
+    return ranged.withColumns({"_slice": F.spark_partition_id(), "_place": place})
 
 
 def _scan(
     frame: DataFrame, groups: Sequence[str], order: Sequence[str], weight: Column, carried: Column | None
 ) -> DataFrame:
-    written = Observation()
-    slice_count = F.nvl(F.max("_slice") + 1, F.lit(1)).alias("slices")
-    sliced = materialize(_sliced(frame, [*groups, *order]).observe(written, slice_count), "sliced")
+    written, group_hash = Observation(), F.xxhash64(*groups)
+    # Only a group that a later slice begins with can have been cut, so there are few of them.
+    at_boundary = F.when((F.col("_slice") > 0) & (F.col("_place") == 0), group_hash)
+    layout = F.nvl(F.max("_slice") + 1, F.lit(1)).alias("slices"), F.collect_set(at_boundary).alias("cut_groups")
+    sliced = materialize(_sliced(frame, [*groups, *order]).observe(written, *layout).drop("_place"), "sliced")
+    seams = _seams(sliced.filter(group_hash.isin(written.get["cut_groups"])), groups, order, weight, carried)
+
     piece = Window.partitionBy(*groups, "_slice").orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -66,10 +72,9 @@ def _scan(
     if carried is not None:
         added["previous"] = F.coalesce(F.lag(carried).over(piece), "_seam.previous")
         added["following"] = F.coalesce(F.lead(carried).over(piece), "_seam.following")
-    # A slice boundary cuts at most one group, so there are at most two seam rows per partition.
-    seams = F.broadcast(_seams(sliced, groups, order, weight, carried))
-    # One task per slice; hashing would put several of a hot group's slices together.
-    joined = sliced.repartitionById(written.get["slices"], "_slice").join(seams, [*groups, "_slice"], "left")
+    # One task per slice, where hashing would put several together. Each slice has at most two seam rows.
+    by_slice = sliced.repartitionById(written.get["slices"], "_slice")
+    joined = by_slice.join(F.broadcast(seams), [*groups, "_slice"], "left")
     return joined.select(*frame.columns, *(column.alias(name) for name, column in added.items()))
 
 
@@ -91,10 +96,4 @@ def _seams(
             F.lag("_tail").over(pieces).alias("previous"),
             F.lead("_head").over(pieces).alias("following"),
         ]
-    return (
-        sliced.groupBy(*groups, "_slice")
-        .agg(*summary)
-        .withColumns({"_seam": F.struct(*seam), "_pieces": F.count("*").over(every_piece)})
-        .filter(F.col("_pieces") > 1)
-        .select(*groups, "_slice", "_seam")
-    )
+    return sliced.groupBy(*groups, "_slice").agg(*summary).select(*groups, "_slice", F.struct(*seam).alias("_seam"))

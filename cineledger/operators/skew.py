@@ -17,7 +17,8 @@ _PARTITIONS_PER_MERGE = 512
 
 def lookup_side(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast after checking that it is small. A larger one is joined by shuffle."""
-    return F.broadcast(lookup) if lookup.count() <= MAX_LOOKUP_ROWS else lookup
+    is_small = len(lookup.select(F.lit(1)).take(MAX_LOOKUP_ROWS + 1)) <= MAX_LOOKUP_ROWS
+    return F.broadcast(lookup) if is_small else lookup
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from cineledger.operators import catalog, cleaning, merging, quality
 from cineledger.operators.extraction import withdrawn_films
 from cineledger.operators.rows import stack
 from cineledger.plans import loading, maintenance
-from cineledger.plans.catalog_etl import run_catalog_etl
 from cineledger.plans.publishing import publish_catalog
 from cineledger.plans.reporting import export_view
 from cineledger.queries import inputs
+from cineledger.queries.jobs import run_main_job
 from cineledger.session import concurrently
 from cineledger.sources.csv_exports import with_row_numbers
 from cineledger.sources.database import Database, embedded_database
@@ -120,14 +120,9 @@ def export_view_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the store before the main job and twice after it, and return the films as the database has them."""
     store = inputs.store_copy(spark, data_dir)
-
-    def run_main_job() -> None:
-        cache = inputs.restored_cache(spark, data_dir)
-        run_catalog_etl(cache, store, inputs.empty_exports(spark), run_time=inputs.RUN_TIME)
-
     with _database(spark) as database:
         # The first publication reads the state from before the job, so the two can overlap.
-        concurrently(spark, partial(publish_catalog, store.catalog(), database), run_main_job)
+        concurrently(spark, partial(publish_catalog, store.catalog(), database), partial(run_main_job, store, data_dir))
         publish_catalog(store.catalog(), database)
         publish_catalog(store.catalog(), database)
         published = database.download()

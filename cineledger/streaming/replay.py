@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cineledger.functions.validity import all_of
 from cineledger.schemas import Fields, ddl
 from cineledger.streaming.job import StreamJob
-from cineledger.workspace import new_folder
+from cineledger.workspace import new_folder, scratch_space
 
 DELIVERIES = 3
 BATCH_BYTES = 256 * 2**30
@@ -30,13 +30,14 @@ def read_stream(spark: SparkSession, folder: str, fields: Fields, max_bytes: int
 
 def replay(job: StreamJob, *recordings: Recording, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver all rows in several portions, resume the job after each, and return its result."""
-    inboxes = [new_folder(job.spark, "inbox") for _ in recordings]
-    for portions in zip(*(_portions(recording, deliveries) for recording in recordings), strict=True):
-        streams = []
-        for portion, inbox in zip(portions, inboxes, strict=True):
-            portion.write.parquet(inbox, mode="append")
-            streams.append(read_stream(job.spark, inbox, dict(portion.dtypes)))
-        job.catch_up(*streams)
+    with scratch_space(job.spark):
+        inboxes = [new_folder(job.spark, "inbox") for _ in recordings]
+        for portions in zip(*(_portions(recording, deliveries) for recording in recordings), strict=True):
+            streams = []
+            for portion, inbox in zip(portions, inboxes, strict=True):
+                portion.write.parquet(inbox, mode="append")
+                streams.append(read_stream(job.spark, inbox, dict(portion.dtypes)))
+            job.catch_up(*streams)
     return job.result()
 
 
