@@ -25,11 +25,8 @@ def forecast_revenue(film_updates: DataFrame, cutoff: datetime = CUTOFF, horizon
     age_at_horizon = F.datediff(F.lit(horizon), "release_date")
     still_to_come = growth[_within_curve(age_at_horizon)] - growth[_within_curve(F.col("age"))]
     factor = F.when(F.col("age") >= 0, F.exp(still_to_come)).otherwise(1.0)
-    return steps.filter(F.col("next_revenue").isNull()).select(
-        "tmdb_id", "release_date", F.col("revenue").alias("revenue_so_far"), (
-            F.col("revenue") * factor
-        ).alias("forecast")
-    )
+    latest = steps.filter(F.col("next_revenue").isNull()).withColumn("forecast", F.col("revenue") * factor)
+    return latest.select("tmdb_id", "release_date", F.col("revenue").alias("revenue_so_far"), "forecast")
 
 
 def _steps(updates: DataFrame) -> DataFrame:

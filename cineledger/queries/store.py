@@ -71,9 +71,8 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     films = _clean_films(spark, data_dir)
     moments = {"before": read_table(spark, data_dir, "films"), "after": _stored_after_upsert(spark, data_dir, films)}
     return stack(
-        quality.reconcile(films, stored).select(
-            F.lit(moment).alias("moment"), "*"
-        ) for moment, stored in moments.items()
+        quality.reconcile(films, stored).select(F.lit(moment).alias("moment"), "*")
+        for moment, stored in moments.items()
     )
 
 

@@ -18,8 +18,8 @@ from cineledger.workspace import materialize
 class StoreUpdates(StreamJob):
     """A film takes the values of its latest valid update, unless the store has something more recent.
 
-    Every valid update adds its links. Invalid updates go to ``rejected_updates``, and ``feed_positions``
-    remembers which update each film last took, to settle two fetches at one instant.
+    Every valid update adds its links. Invalid updates are quarantined in ``rejected_updates``, and
+    ``feed_positions`` remembers which update each film last took, to settle two fetches at one instant.
     """
 
     name = "store_updates"

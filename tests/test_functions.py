@@ -91,9 +91,8 @@ def test_metrics_put_each_edge_in_the_lower_band(spark):
         (150_000_001, 150_150_002, 2009): (1.001, 0.001, "Blockbuster (>=$150M)", "Profitable (1-2x)", "2000s"),
     }
     films = with_metrics(report_frame(spark, cases, {"budget": "bigint", "revenue": "bigint", "release_year": "int"}))
-    assert films.select(
-        "roi", "profit_margin", "budget_tier", "performance", "decade"
-    ).collect() == list(cases.values())
+    found = films.select("roi", "profit_margin", "budget_tier", "performance", "decade").collect()
+    assert found == list(cases.values())
 
 
 def test_dates_of_instants_ignore_the_session_time_zone(spark):
