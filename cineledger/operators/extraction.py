@@ -204,6 +204,7 @@ def pending_requests(listed: DataFrame, film_details: DataFrame) -> DataFrame:
         .when(F.col("attempts") < rules.MAX_ATTEMPTS, "retry")
         .otherwise("exhausted")
     )
+    # Both sides are reduced to one row per film first. Catalyst would push an anti join below that.
     settled = final_answers(film_details, []).groupBy("id").agg(F.count("*").alias("answers"))
     return (
         listed.select("id")

@@ -47,6 +47,7 @@ class CatalogStore(TableSet):
         return {name: self.spark.table(self.sql_prefix + name) for name in (*Catalog._fields, VIEW_NAME)}
 
     def publish(self, snapshot: Snapshot) -> None:
+        """Commit, and point the SQL names at the new state if they have been registered."""
         super().publish(snapshot)
         if self._registered:
             self._register(snapshot)

@@ -63,3 +63,9 @@ def test_the_connection_comes_from_the_settings(spark, database):
     with settings(spark, {"spark.cineledger.jdbc.url": database.url, "spark.cineledger.jdbc.connections": "3"}):
         configured = Database.from_settings(spark)
     assert (configured.url, configured.connections) == (database.url, 3)
+
+
+def test_a_cluster_gets_no_embedded_database(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="spark.cineledger.jdbc.url"), embedded_database(spark):
+        pass

@@ -3,6 +3,7 @@
 import csv
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from cineledger.sources.cache import RawCache
 from cineledger.sources.csv_exports import Exports, with_row_numbers
 from cineledger.sources.files import Folder
 from cineledger.sources.json_arrays import read_arrays, write_arrays
-from cineledger.workspace import materialize, scratch_space
+from cineledger.workspace import materialize, new_folder, scratch_space
 from tests.builders import raw_films, raw_record
 from tests.support import lookup, rows, settings
 
@@ -132,6 +133,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
 def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = materialize(spark.range(3), "lasting")
