@@ -22,7 +22,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(ordered.filter(F.col("high") != F.col("low")).distinct(), "edges")
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
     return edges.toDF("node", "root")
 
 
@@ -40,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_lowest_neighbours(edges), "high")
+    joined = salted_join(edges, _lowest_neighbours(edges), ["high"], spread_by=["low"])
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -4,10 +4,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,6 +53,24 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator materialize its result and then remove the working tables that led to it.
+
+    The operator's first argument must be a DataFrame or the session.
+    """
+
+    @wraps(operator)
+    def run(first: DataFrame | SparkSession, *args, **kwargs) -> DataFrame:
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        path = new_folder(spark, operator.__name__.strip("_"))
+        with scratch_space(spark):
+            result = operator(first, *args, **kwargs)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
+
+
 def materialize_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also count the rows while they are written."""
     written = Observation()
