@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,9 +34,9 @@ def text_function(
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Consecutive ranges of whole texts, each of at most ``slice_bytes`` plus one text."""
-    _, offsets = flat_bytes(texts)
-    edges = run_edges(offsets[:-1] // slice_bytes).tolist()
+    """Consecutive ranges of whole texts, each of at most ``slice_bytes`` plus one text. Arrays go by their items."""
+    sizes = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    edges = run_edges(offsets_of(sizes.fill_null(0).to_numpy())[:-1] // slice_bytes).tolist()
     return [slice(start, stop) for start, stop in zip(edges, edges[1:])]
 
 

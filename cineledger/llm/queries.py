@@ -1,15 +1,30 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)`` over whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cineledger.llm import exact_dedup, packing, url_filter
+from cineledger.llm import (
+    embedding_dedup,
+    exact_dedup,
+    lm_scoring,
+    near_dedup,
+    packing,
+    sentence_pieces,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
+from cineledger.llm.piece_model import load_piece_model
 from cineledger.llm.token_counts import load_vocabulary, tokenizer_file, with_token_counts
 from cineledger.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 1
 CONTEXT_TOKENS = 2048
+TOXICITY_FOLDS, LANGUAGE_MODEL_FOLDS = 5, 10
+LEAST_COSINE = 0.93
+LEAST_SHARED_PERCENT = 85
 ALLOWED_URLS = ("com/", "www.example.com/en/")
 BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
 
@@ -27,22 +42,71 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.drop("text").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic. The labels of a fifth of the documents are held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = toxicity.with_toxicity(docs, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), "score", "predicted")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of links and its component, among vectors of its label at a cosine of 0.93."""
+    return embedding_dedup.similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), LEAST_COSINE)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4,096 tokens, with a checksum of its ids."""
     return packing.pack(document_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids"))
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = load_piece_model(tokenizer_file(PIECE_TOKENIZER))
+    encoded = read_corpus_table(spark, data_dir, "documents").withColumn("ids", sentence_pieces.encode("text", model))
+    round_trip = sentence_pieces.decode("ids", model) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component among those that share 85 percent of their five-word shingles."""
+    return near_dedup.near_copies(read_corpus_table(spark, data_dir, "documents"), LEAST_SHARED_PERCENT)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to runs of 13 that an earlier one has, with a digest of the rest."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = substring_dedup.remove_repeats(docs, keep_layout=False)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the allow and block lists admit each page, and by which rule. A page that none fits is allowed."""
     judged = url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), ALLOWED_URLS, BLOCKED_URLS)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model of the corpus, from whose training a tenth is held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return lm_scoring.score_documents(docs, is_held_out(LANGUAGE_MODEL_FOLDS))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those equal to it but for white space."""
     return exact_dedup.exact_copies(read_corpus_table(spark, data_dir, "documents"))
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text is divisible by ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of the labelled documents that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").filter(~is_held_out(TOXICITY_FOLDS))
+    return toxicity.train(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
 def document_pieces(docs: DataFrame) -> DataFrame:
     """The documents as pieces of token ids that are ready for packing, each with ``ids_crc32``."""
     pieces = packing.cut_pieces(docs, load_vocabulary(tokenizer_file(WORD_TOKENIZER)), END_OF_DOCUMENT_ID)

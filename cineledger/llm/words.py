@@ -107,13 +107,28 @@ class Words:
             total += padded[step : step + len(self)] if starts is None else padded[step:][starts]
         return scramble(total)
 
-    def spaced(self, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes and offsets of the texts as their chosen words, by default all, each followed by one space."""
+    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes and offsets of the texts as their words, each followed by one space."""
         data = np.insert(self.data, self.offsets[1:], SPACE)
-        shift = self.per_word(np.arange(len(self.counts)))
-        kept, sizes, after = ~is_blank(data), self.ends - self.starts + 1, self.ends + shift
+        kept, after = ~is_blank(data), self.ends + self.per_word(np.arange(len(self.counts)))
         data[after], kept[after] = SPACE, True
-        if chosen is not None:
-            kept &= np.repeat(np.append(False, chosen), np.diff(self.starts + shift, prepend=0, append=len(data)))
-            sizes *= chosen
-        return data[kept], offsets_of(self.per_text(sizes))
+        return data[kept], offsets_of(self.per_text(self.ends - self.starts + 1))
+
+    def without(self, removed: np.ndarray, keep_layout: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes and offsets of the texts less the marked words and the white space that follows them.
+
+        Without ``keep_layout``, nothing is left but the other words with one space between each two.
+        """
+        text_of_word = self.per_word(np.arange(len(self.counts)))
+        if keep_layout:
+            texts, starts = text_of_word[removed], self.starts[removed]
+            stops = np.minimum(np.append(self.starts, len(self.data))[1:][removed], self.offsets[texts + 1])
+        else:
+            texts, starts = text_of_word[~removed], self.starts[~removed]
+            stops = self.ends[~removed] + (np.diff(texts, append=-1) == 0)
+        stretches = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(self.data))
+        inside = np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)
+        offsets = offsets_of(stops - starts)[np.searchsorted(texts, np.arange(len(self.offsets)))]
+        if keep_layout:
+            return self.data[~inside], self.offsets - offsets
+        return np.maximum(self.data, is_blank(self.data) * np.uint8(SPACE))[inside], offsets
