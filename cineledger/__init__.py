@@ -1,3 +1,10 @@
 """Film catalog ETL and analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with the job, so the executors need the third-party libraries but not this one.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,77 +1,107 @@
 """Bootstrap intervals for each genre's correlation of log revenue with rating.
 
-Resampling the films themselves would multiply the data by the number of replicates. Instead films are
-hashed into a fixed number of buckets per genre, each bucket is reduced to its sums in one pass, and the
-buckets are resampled (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012). In a
-small genre nearly every film has a bucket to itself, which is the classical bootstrap.
+Resampling the films would multiply the data by the number of replicates. Instead each film gets, for every replicate,
+a Poisson weight that is hashed from its id: how often that draw holds it (Chamandy et al., "Estimating Uncertainty for
+Massive Data Streams", 2012). Each task sums its own films' weighted terms, and only those sums are shuffled.
 """
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.analytics.ratings import rated_films
 from cineledger.operators.catalog import Catalog, by_genre
+from cineledger.workspace import join_side, materialize
 
 MIN_FILMS = 30
-BUCKETS = 4096
 
+_FILMS_AT_ONCE = 512
+# The Poisson distribution with mean 1, as the weight for each 16-bit number.
+_WEIGHTS = np.searchsorted(np.cumsum([2**16 / math.e / math.factorial(count) for count in range(8)]), np.arange(2**16))
 # What a correlation of x with y is computed from: the sums of these terms over the films.
 _TERMS = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
 # The same sums with the origin moved to (x0, y0).
 _ABOUT_ORIGIN = {
-    "n": "n",
     "x": "x - x0 * n",
     "y": "y - y0 * n",
     "xx": "xx - 2 * x0 * x + x0 * x0 * n",
     "xy": "xy - x0 * y - y0 * x + x0 * y0 * n",
     "yy": "yy - 2 * y0 * y + y0 * y0 * n",
 }
-_RESULT = "genre_name string, n_films bigint, pearson double, ci_low double, ci_high double"
 
 
 def correlation_intervals(
     catalog: Catalog, confidence: float = 0.95, replicates: int = 1000, seed: int = 0
 ) -> DataFrame:
     """Per genre with enough films and some spread in both measures, the correlation and its interval."""
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-
-    # Defined here so that they are shipped whole, and executors need not have this package installed.
-    def correlations(sums: np.ndarray) -> np.ndarray:
-        """One for each row of sums, leaving out the rows where it is undefined."""
-        n, x, y, xx, xy, yy = sums.T
-        x_spread, y_spread = xx - x * x / n, yy - y * y / n
-        defined = (x_spread > 1e-12 * xx) & (y_spread > 1e-12 * yy)
-        return np.clip((xy - x * y / n)[defined] / np.sqrt((x_spread * y_spread)[defined]), -1, 1)
-
-    def interval(key: tuple[str], buckets: pd.DataFrame) -> pd.DataFrame:
-        sums = buckets.sort_values("bucket")[list(_TERMS)].to_numpy()
-        n_films, observed = int(buckets["n"].sum()), correlations(sums.sum(axis=0, keepdims=True))
-        if n_films < MIN_FILMS or not observed.size:
-            return pd.DataFrame()
-        random, size = np.random.default_rng(seed), len(sums)
-        draws = [np.bincount(random.integers(size, size=size), minlength=size) @ sums for _ in range(replicates)]
-        return pd.DataFrame([(*key, n_films, *observed, *np.quantile(correlations(np.array(draws)), tails))])
-
-    # A group is at most BUCKETS rows, whatever the size of the genre.
-    return _bucket_sums(catalog).groupBy("genre_name").applyInPandas(interval, _RESULT)
+    x = F.rint(F.log("revenue") * 1e11).cast("bigint").cast("decimal(13,0)")
+    y = (F.col("vote_average") * 100).cast("bigint")
+    points = rated_films(catalog.films).select("film_id", x.alias("x"), y.alias("y"))
+    points = materialize(by_genre(points, catalog), "points")
+    genres = join_side(_observed(points), "observed")
+    centred = points.join(genres, "genre_name").select(
+        "genre_name",
+        F.xxhash64("film_id", F.lit(seed)).alias("lot"),
+        *((F.col(axis) - F.col(f"{axis}0")).cast("double").alias(axis) for axis in "xy"),
+    )
+    terms = centred.select("genre_name", "lot", *(F.expr(term).cast("double").alias(n) for n, term in _TERMS.items()))
+    partial_sums = terms.mapInPandas(
+        partial(_weighted_sums, replicates),
+        f"genre_name string, replicate long, {', '.join(f'{name} double' for name in _TERMS)}",
+    )
+    draws = partial_sums.groupBy("genre_name", "replicate").agg(*(F.sum(name).alias(name) for name in _TERMS))
+    # Floating-point sums differ in their last digits from run to run; rounding keeps that out of the result.
+    tails = {"ci_low": (1 - confidence) / 2, "ci_high": (1 + confidence) / 2}
+    bounds = (F.round(F.percentile(_correlation(), share), 6).alias(name) for name, share in tails.items())
+    intervals = draws.groupBy("genre_name").agg(*bounds)
+    return intervals.join(genres, "genre_name").select("genre_name", "n_films", "pearson", *tails)
 
 
-def _bucket_sums(catalog: Catalog) -> DataFrame:
-    """The sums of each genre's buckets, about the genre's mean so that doubles can hold them.
+def _observed(points: DataFrame) -> DataFrame:
+    """Each eligible genre's correlation, and an origin near its mean about which doubles can hold the sums.
 
-    Until then they are whole numbers, which makes them the same on every run.
+    Until they are moved there the sums are whole numbers, which makes them the same on every run.
     """
-    x = F.rint(F.log("revenue") * 1e11).cast("bigint").cast("decimal(13,0)")
-    y = (F.col("vote_average") * 100).cast("bigint")
-    points = rated_films(catalog.films).select("film_id", x.alias("x"), y.alias("y"))
-    genre = Window.partitionBy("genre_name")
     return (
-        by_genre(points, catalog)
-        .groupBy("genre_name", F.pmod(F.xxhash64("film_id"), BUCKETS).alias("bucket"))
+        points.groupBy("genre_name")
         .agg(*(F.sum(F.expr(term)).alias(name) for name, term in _TERMS.items()))
-        .withColumns({f"{axis}0": F.floor(F.sum(axis).over(genre) / F.sum("n").over(genre)) for axis in "xy"})
+        .withColumns({f"{axis}0": F.floor(F.col(axis) / F.col("n")) for axis in "xy"})
         .withColumns({name: F.expr(moved).cast("double") for name, moved in _ABOUT_ORIGIN.items()})
-        .drop("x0", "y0")
+        .select("genre_name", F.col("n").alias("n_films"), _correlation().alias("pearson"), "x0", "y0")
+        .filter((F.col("n_films") >= MIN_FILMS) & F.col("pearson").isNotNull())
     )
+
+
+def _correlation() -> Column:
+    """The correlation from a row of sums; null where it is undefined."""
+    n, x, y, xx, xy, yy = map(F.col, _TERMS)
+    x_spread, y_spread = n * xx - x * x, n * yy - y * y
+    correlation = F.try_divide(n * xy - x * y, F.sqrt(x_spread * y_spread))
+    defined = (x_spread > 1e-12 * n * xx) & (y_spread > 1e-12 * n * yy)
+    return F.when(defined, F.greatest(F.least(correlation, F.lit(1.0)), F.lit(-1.0)))
+
+
+def _weighted_sums(replicates: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    sums = defaultdict(lambda: np.zeros((replicates, len(_TERMS))))
+    for batch in batches:
+        for genre, films in batch.groupby("genre_name"):
+            lots, terms = films["lot"].to_numpy().view(np.uint64), films[list(_TERMS)].to_numpy()
+            for start in range(0, len(films), _FILMS_AT_ONCE):
+                some = slice(start, start + _FILMS_AT_ONCE)
+                sums[genre] += np.einsum("fr,ft->tr", _poisson_weights(lots[some], replicates), terms[some]).T
+    for genre, totals in sums.items():
+        yield pd.DataFrame(totals, columns=list(_TERMS)).assign(genre_name=genre, replicate=range(replicates))
+
+
+def _poisson_weights(lots: np.ndarray, replicates: int) -> np.ndarray:
+    """One row of weights per film, from the SplitMix64 sequence that starts at its lot. A step yields four."""
+    states = lots[:, None] + np.arange(math.ceil(replicates / 4), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        states = (states ^ states >> np.uint64(shift)) * np.uint64(multiplier)
+    return _WEIGHTS.astype(float).take(states.view(np.uint16)[:, :replicates])

@@ -2,28 +2,27 @@
 
 from datetime import UTC, date, datetime
 from itertools import accumulate
-from math import log1p
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cineledger.functions.instants import instant, utc_date
 from cineledger.operators.feed import latest_updates, valid_updates
-from cineledger.workspace import materialize
+from cineledger.workspace import materialize, tidy
 
 CUTOFF = datetime(2026, 7, 1, tzinfo=UTC)
 HORIZON = date(2026, 8, 31)
-# From this many days after release, revenue is taken as final.
-MATURE_AGE = 365
+# Ages are grouped in bands of equal width in log days on show: each is about three percent older than the last.
+BAND_WIDTH = 1 / 32
 
 
+@tidy
 def forecast_revenue(film_updates: DataFrame, cutoff: datetime = CUTOFF, horizon: date = HORIZON) -> DataFrame:
     """Each film's revenue as last fetched before ``cutoff`` and its ``forecast`` for the ``horizon``."""
     known = valid_updates(film_updates).filter(F.col("fetched_at") < instant(cutoff))
     steps = materialize(_steps(known), "steps")
-    growth = F.expr(f"array({', '.join(f'{value!r}D' for value in _growth_curve(steps))})")
-    age_at_horizon = F.datediff(F.lit(horizon), "release_date")
-    still_to_come = growth[_within_curve(age_at_horizon)] - growth[_within_curve(F.col("age"))]
+    curve = _growth_curve(steps)
+    still_to_come = _growth(curve, F.datediff(F.lit(horizon), "release_date")) - _growth(curve, F.col("age"))
     factor = F.when(F.col("age") >= 0, F.exp(still_to_come)).otherwise(1.0)
     latest = steps.filter(F.col("next_revenue").isNull()).withColumn("forecast", F.col("revenue") * factor)
     return latest.select("tmdb_id", "release_date", F.col("revenue").alias("revenue_so_far"), "forecast")
@@ -49,25 +48,34 @@ def _steps(updates: DataFrame) -> DataFrame:
 
 
 def _growth_curve(steps: DataFrame) -> list[float]:
-    """The typical log growth of revenue from release day to each age up to ``MATURE_AGE``.
+    """The typical log growth of revenue from release day to the start of each band, as far as any film was seen.
 
-    Between two readings revenue is taken to follow a power of the days on show. Each day gets the median
+    Between two readings revenue is taken to follow a power of the days on show. Each band gets the median
     exponent of the steps that cover it, so corrections and typing errors do not bend the curve. Exponents
     are kept to a fixed grid, which bounds the memory of that median.
     """
     exponent = F.try_divide(F.log(F.col("next_revenue") / F.col("revenue")), F.log1p("next_age") - F.log1p("age"))
     on_grid = F.round(F.greatest(F.least(exponent, F.lit(3.0)), F.lit(0.0)), 3)
-    days = F.sequence(F.col("age") + 1, F.least("next_age", F.lit(MATURE_AGE)))
+    bands = F.sequence(F.floor(_band(F.col("age"))), F.ceil(_band(F.col("next_age"))) - 1)
     typical = dict(
-        steps.filter(F.col("age").between(0, MATURE_AGE - 1) & F.col("next_age").isNotNull())
-        .select(on_grid.alias("exponent"), days.alias("days"))
-        .select("exponent", F.explode("days").alias("day"))
-        .groupBy("day")
+        steps.filter((F.col("age") >= 0) & F.col("next_age").isNotNull())
+        .select(on_grid.alias("exponent"), bands.alias("bands"))
+        .select("exponent", F.explode("bands").alias("band"))
+        .groupBy("band")
         .agg(F.median("exponent"))
         .collect()
     )
-    return list(accumulate((typical.get(day, 0.0) * log1p(1 / day) for day in range(1, MATURE_AGE + 1)), initial=0.0))
+    growth = (typical.get(band, 0.0) * BAND_WIDTH for band in range(max(typical, default=0) + 1))
+    return list(accumulate(growth, initial=0.0))
 
 
-def _within_curve(age: Column) -> Column:
-    return F.greatest(F.least(age, F.lit(MATURE_AGE)), F.lit(0))
+def _band(age: Column) -> Column:
+    """The number of an age's band, with the fraction of it that has passed."""
+    return F.log1p(F.greatest(age, F.lit(0))) / BAND_WIDTH
+
+
+def _growth(curve: list[float], age: Column) -> Column:
+    """The curve at an age. Beyond the oldest band, that band's pace goes on."""
+    points = F.expr(f"array({', '.join(f'{value!r}D' for value in curve)})")
+    band = F.least(F.floor(_band(age)), F.lit(len(curve) - 2))
+    return points[band] + (_band(age) - band) * (points[band + 1] - points[band])

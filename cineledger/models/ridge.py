@@ -1,7 +1,7 @@
 """Ridge regression of rating on revenue, with budget, release year and genres held equal.
 
-The normal equations are summed in one pass and solved exactly. Their size depends on the genre lookup
-alone: films are first reduced to sums per distinct genre list.
+The normal equations are summed in one pass, after films have been reduced to sums per distinct genre list. They are
+sparse, with an entry only for genres that share a film, and are solved by conjugate gradients.
 """
 
 from itertools import combinations_with_replacement
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cineledger.functions.validity import has_money
 from cineledger.operators.catalog import Catalog
+from cineledger.operators.skew import lookup_side
 from cineledger.session import report_frame
 
-MAX_GENRES = 2048
+TOLERANCE = 1e-15
 
 # The terms that every film has, centred on a ten-million-dollar film of 2013. The target comes last.
 _COMMON_TERMS = {
@@ -32,16 +33,12 @@ def rating_regression(catalog: Catalog, penalty: float = 1.0) -> DataFrame:
     """One coefficient per term. ``penalty`` weighs the squared coefficients, all but the intercept's."""
     spark = catalog.films.sparkSession
     genres = catalog.genres.select("genre_id", F.concat(F.lit("genre_"), "genre_id").alias("term"))
-    genre_terms = sorted(row.term for row in genres.take(MAX_GENRES + 1))
-    if len(genre_terms) > MAX_GENRES:
-        raise ValueError(f"The normal equations are only solved for up to {MAX_GENRES} genres")
-    terms = [*_COMMON_TERMS, *genre_terms]
-    products = _product_matrix(_sums(catalog, F.broadcast(genres)), [*terms, "rating"])
-    n_films = round(products[0, 0])
+    terms = [*_COMMON_TERMS, *sorted(row.term for row in genres.collect())]
+    products = _products(_sums(catalog, lookup_side(genres)))
+    n_films = round(products.get(("intercept", "intercept"), 0))
     if not n_films:
         return report_frame(spark, [], _RESULT)
-    ridge = np.diag([0.0 if term == "intercept" else penalty for term in terms])
-    coefficients = np.linalg.solve(products[:-1, :-1] + ridge, products[:-1, -1]).tolist()
+    coefficients = _solve(products, terms, np.array([0.0 if term == "intercept" else penalty for term in terms]))
     return report_frame(spark, ((*pair, n_films) for pair in zip(terms, coefficients, strict=True)), _RESULT)
 
 
@@ -68,17 +65,33 @@ def _sums(catalog: Catalog, genres: DataFrame) -> list[Row]:
     )
 
 
-def _product_matrix(sums: list[Row], names: list[str]) -> np.ndarray:
-    """For every two names, the sum over all training films of the product of their values."""
-    place = {name: index for index, name in enumerate(names)}
-    matrix = np.zeros((len(names), len(names)))
+def _products(sums: list[Row]) -> dict[tuple[str, str], float]:
+    """For two terms, in either order, the sum over all training films of the product of their values, if any."""
+    products = {}
     for row in sums:
         if row.one == row.other == "intercept":
-            entries = {pair: row[name] for name, pair in _PRODUCTS.items()}
+            products |= {pair: row[name] for name, pair in _PRODUCTS.items()}
         elif row.other == "intercept":
-            entries = {(row.one, factor): row[f"intercept_by_{factor}"] for factor in _FACTORS}
+            products |= {(row.one, factor): row[f"intercept_by_{factor}"] for factor in _FACTORS}
         else:
-            entries = {(row.one, row.other): row.intercept_by_intercept}
-        for (one, other), total in entries.items():
-            matrix[place[one], place[other]] = matrix[place[other], place[one]] = total
-    return matrix
+            products[row.one, row.other] = row.intercept_by_intercept
+    return products | {(other, one): total for (one, other), total in products.items()}
+
+
+def _solve(products: dict[tuple[str, str], float], terms: list[str], penalties: np.ndarray) -> list[float]:
+    """Conjugate gradients on the normal equations, each scaled by its diagonal entry."""
+    place = {term: index for index, term in enumerate(terms)}
+    entries = ((place[a], place[b], total) for (a, b), total in products.items() if "rating" not in (a, b))
+    rows, columns, values = map(np.array, zip(*entries))
+    diagonal = np.array([products.get((term, term), 0.0) for term in terms]) + penalties
+    scales = 1 / np.where(diagonal > 0, diagonal, 1)
+    solution, residual = np.zeros(len(terms)), np.array([products.get((term, "rating"), 0.0) for term in terms])
+    direction = scales * residual
+    error = first_error = residual @ direction
+    while error > TOLERANCE**2 * first_error:
+        image = np.bincount(rows, values * direction[columns], len(terms)) + penalties * direction
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        error, last_error = residual @ (scales * residual), error
+        direction = scales * residual + error / last_error * direction
+    return solution.tolist()

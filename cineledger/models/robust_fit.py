@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cineledger.analytics.ratings import rated_films
 from cineledger.operators.catalog import Catalog, by_genre
+from cineledger.operators.skew import lookup_side
 from cineledger.session import report_frame
 from cineledger.workspace import materialize
 
@@ -65,8 +66,7 @@ def _measure(points: DataFrame, trials: Sequence[tuple]) -> list[Row]:
     size, lever = F.abs(residual), F.col("x") - F.col("pivot")
     pull = F.greatest(F.least(residual, F.lit(1.0)), F.lit(-1.0))
     inner, outer = (size <= 1).cast("double"), F.when(size > 1, F.try_divide(F.lit(1.0), size)).otherwise(0.0)
-    # A handful of rows for each row of the genre lookup.
-    lines = F.broadcast(report_frame(points.sparkSession, set(trials), _LINE))
+    lines = lookup_side(report_frame(points.sparkSession, set(trials), _LINE))
     return (
         points.join(lines, "genre_name")
         .groupBy(*_LINE)

@@ -1,8 +1,8 @@
 """Segments of films alike in budget, revenue and rating, by k-means.
 
-MLlib seeds k-means from a sample, so its result changes with the partitioning of the input. Here the
-starting centres come from a coarse grid summary of all films, which does not, and Lloyd's passes then
-run over the films themselves until the segments have settled.
+MLlib seeds k-means from random numbers per partition, so its result changes with the partitioning of the input.
+Here the seeding is k-means|| (Bahmani et al., "Scalable K-Means++", 2012) over all films, with each draw hashed from
+``tmdb_id``. Lloyd's passes then run over the films until the segments have settled.
 """
 
 import numpy as np
@@ -10,24 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.functions.validity import has_money
-from cineledger.workspace import materialize
+from cineledger.workspace import materialize, materialize_measured, tidy
 
 SEGMENTS = 6
 SETTLED_SHARE = 0.998
 MAX_PASSES = 200
 
 _AXES = ("log_budget", "log_revenue", "rating")
-_CELLS_PER_DEVIATION = 5
-_SEEDING_CELLS = 8192
+_SEEDING_PASSES = 4
+_DRAWS_PER_SEGMENT = 10
 _SEEDING_STARTS = 10
 # Floating-point sums differ in their last digits from run to run; rounding keeps that out of the result.
 _DIGITS = 9
 
 
+@tidy
 def film_segments(films: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Each rated film with money figures, its ``segment`` and its ``distance`` from the segment's mean."""
     points = materialize(_standardized(films), "points")
-    cells = _grid_summary(points)
+    cells = _candidate_cells(points, segments, seed)
     if not len(cells):
         return points.select("tmdb_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     centres, means = _settle(points, _starting_centres(cells, segments, seed), segments)
@@ -47,16 +48,26 @@ def _standardized(films: DataFrame) -> DataFrame:
     return points.withColumns(scaled)
 
 
-def _grid_summary(points: DataFrame) -> np.ndarray:
-    """The film count and mean point of the fullest grid cells. It only decides where the passes start."""
-    cell = F.array(*(F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES))
-    summary = points.groupBy(cell.alias("cell")).agg(F.count("*").alias("n"), *map(F.avg, _AXES))
-    fullest = summary.orderBy(F.desc("n"), "cell").limit(_SEEDING_CELLS).drop("cell")
-    return np.array(fullest.collect(), dtype=float).round(_DIGITS)
+def _candidate_cells(points: DataFrame, segments: int, seed: int) -> np.ndarray:
+    """For each of some films drawn as candidates, the number and the mean point of the films nearest to it.
+
+    In each pass every film can be drawn, the more likely the farther it lies from all candidates so far.
+    """
+    candidates = np.array(points.orderBy(F.xxhash64("tmdb_id", F.lit(seed)), "tmdb_id").select(*_AXES).take(1))
+    if not len(candidates):
+        return candidates
+    for pass_no in range(_SEEDING_PASSES):
+        measured = points.withColumn("gap", F.array_min(_squared_distances(candidates)))
+        measured, found = materialize_measured(measured, "gaps", F.sum("gap").alias("total"))
+        draw = F.xxhash64("tmdb_id", F.lit(seed), F.lit(pass_no)) / 2.0**64 + 0.5
+        drawn = measured.filter(draw * round(found["total"], _DIGITS) < _DRAWS_PER_SEGMENT * segments * F.col("gap"))
+        candidates = np.unique([*candidates, *drawn.select(*_AXES).collect()], axis=0)
+    cells = points.groupBy(_nearest(candidates).alias("cell")).agg(F.count("*"), *map(F.avg, _AXES))
+    return np.array(sorted(cells.collect()), dtype=float)[:, 1:].round(_DIGITS)
 
 
 def _starting_centres(cells: np.ndarray, segments: int, seed: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the grid cells."""
+    """The best of several weighted k-means++ runs on the cells."""
     weights, places, random = cells[:, 0], cells[:, 1:], np.random.default_rng(seed)
 
     def gaps(centres: np.ndarray) -> np.ndarray:
@@ -101,11 +112,9 @@ def _farthest_point(points: DataFrame, centres: np.ndarray) -> np.ndarray | None
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
-    squares = (
-        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre, strict=True))
-        for centre in centres.tolist()
-    )
-    return F.expr(f"array({', '.join(squares)})")
+    places = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
+    squares = " + ".join(f"pow({axis} - centre[{place}], 2)" for place, axis in enumerate(_AXES))
+    return F.expr(f"transform(array({places}), centre -> {squares})")
 
 
 def _nearest(centres: np.ndarray) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cineledger.session import report_frame
 from cineledger.workspace import MAX_BROADCAST_ROWS
 
 MAX_LOOKUP_ROWS = 10_000
@@ -17,16 +18,27 @@ _PARTITIONS_PER_MERGE = 512
 
 def lookup_side(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast after checking that it is small. A larger one is joined by shuffle."""
-    is_small = len(lookup.select(F.lit(1)).take(MAX_LOOKUP_ROWS + 1)) <= MAX_LOOKUP_ROWS
+    is_small = _is_held(lookup) or len(lookup.select(F.lit(1)).take(MAX_LOOKUP_ROWS + 1)) <= MAX_LOOKUP_ROWS
     return F.broadcast(lookup) if is_small else lookup
 
 
-def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+def held_lookup(lookup: DataFrame) -> DataFrame:
+    """A lookup for repeated use. If it is small, it is read once into one partition, where no step needs a shuffle."""
+    if _is_held(lookup):
+        return lookup
+    rows = lookup.take(MAX_LOOKUP_ROWS + 1)
+    if len(rows) > MAX_LOOKUP_ROWS:
+        return lookup
+    return report_frame(lookup.sparkSession, rows, dict(lookup.dtypes)).coalesce(1)
+
+
+def narrowed(table: DataFrame, keys: DataFrame, at_most: int | None = None) -> DataFrame:
     """``table`` without the rows that cannot match ``keys``, if those are few enough to broadcast; else all of it.
 
-    An outer or anti join from a small batch would shuffle the whole table. After this it only scans it.
+    An outer or anti join from a small batch would shuffle the whole table. After this it only scans it. The keys
+    are counted unless the caller knows that there are ``at_most`` so many.
     """
-    if keys.count() > MAX_BROADCAST_ROWS:
+    if (keys.count() if at_most is None else at_most) > MAX_BROADCAST_ROWS:
         return table
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
@@ -73,3 +85,9 @@ def frequent_values(frame: DataFrame, value: Column, min_share: float) -> DataFr
         .filter(F.col("count") >= 0.75 * min_share * F.col("rows"))
         .select(F.col("item").alias("value"), F.col("count").alias("est_rows"))
     )
+
+
+def _is_held(lookup: DataFrame) -> bool:
+    """Whether the plan itself proves that the lookup is small, so that no job has to."""
+    bound = lookup._jdf.queryExecution().analyzed().maxRows()
+    return bound.isDefined() and bound.get() <= MAX_LOOKUP_ROWS

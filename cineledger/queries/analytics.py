@@ -5,18 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from cineledger.analytics import comparables, duplicates, genres, history, ratings, sketches
 from cineledger.queries.inputs import catalog
 from cineledger.sources.tables import read_table, read_tables
+from cineledger.workspace import tidy
 
 
+@tidy
 def revenue_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether films that earn more also rate higher, for each genre by decade and overall."""
     return ratings.revenue_rating_correlation(catalog(spark, data_dir))
 
 
+@tidy
 def genre_revenue_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres earn above or below their ratings, and how that moves from decade to decade."""
     return ratings.genre_revenue_rating_gap(catalog(spark, data_dir))
 
 
+@tidy
 def rating_by_revenue_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical rating in each tenth of the films by revenue."""
     return ratings.rating_by_revenue_decile(read_table(spark, data_dir, "films"))
@@ -32,26 +36,31 @@ def genre_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.genre_year_trend(catalog(spark, data_dir))
 
 
+@tidy
 def genre_pair_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres go together, and how such mixed films earn and rate."""
     return genres.genre_pair_performance(catalog(spark, data_dir))
 
 
+@tidy
 def trimmed_genre_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns per genre and decade that a few mistyped budgets cannot distort."""
     return genres.trimmed_genre_roi(catalog(spark, data_dir))
 
 
+@tidy
 def comparable_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every film, the five earlier films of the same genres with the closest budgets."""
     return comparables.comparable_films(*read_tables(spark, data_dir, "films", "film_genres"))
 
 
+@tidy
 def duplicate_film_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored entries grouped where they are one film under several source ids."""
     return duplicates.duplicate_clusters(read_table(spark, data_dir, "films"))
 
 
+@tidy
 def film_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's successive budget and revenue figures, with their periods of validity."""
     return history.film_history(read_table(spark, data_dir, "film_updates"))
@@ -62,6 +71,7 @@ def catalog_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.catalog_month_ends(read_table(spark, data_dir, "film_updates"))
 
 
+@tidy
 def revenue_maturity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of their revenue films have reached in each week after release."""
     return history.revenue_maturity_curve(read_table(spark, data_dir, "film_updates"))

@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cineledger.models import bootstrap, forecast, genre_tagging, hits, money_units, ridge, robust_fit, segments
 from cineledger.queries.inputs import cached_genres, catalog
 from cineledger.sources.tables import read_table, read_tables
+from cineledger.workspace import tidy
 
 
+@tidy
 def correlation_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's correlation of revenue with rating, with a 95% bootstrap interval."""
     return bootstrap.correlation_intervals(catalog(spark, data_dir))
 
 
+@tidy
 def robust_rating_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's line of rating on revenue, fitted so that extreme ratings weigh less."""
     return robust_fit.robust_rating_fit(catalog(spark, data_dir))
@@ -27,6 +30,7 @@ def rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge.rating_regression(catalog(spark, data_dir))
 
 
+@tidy
 def hit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For recent films, the probability of earning over twice the budget, from facts known before release."""
     return hits.score_hits(*read_tables(spark, data_dir, "films", "film_genres"))
@@ -37,6 +41,7 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_revenue(read_table(spark, data_dir, "film_updates"))
 
 
+@tidy
 def missing_genre_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre suggested from the plot summary, for films that have none and for held-out recent ones."""
     return genre_tagging.suggest_genres(read_table(spark, data_dir, "raw_films"), cached_genres(spark, data_dir))

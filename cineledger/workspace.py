@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from functools import cache, wraps
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cineledger.sources.files import Folder
@@ -41,6 +41,12 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(token)
 
 
+def is_scratch_fault(error: Exception) -> bool:
+    """Whether an error is about the current scratch space, rather than about the storage that a job writes to."""
+    folder = _scratch_folder.get()
+    return folder is not None and folder.rpartition("/")[2] in f"{error} {error.__cause__}"
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder and return that table.
 
@@ -71,11 +77,16 @@ def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def materialize_measured(frame: DataFrame, label: str, *measures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and also take the named aggregates while the rows are written."""
+    written = Observation()
+    return materialize(frame.observe(written, *measures), label), written.get
+
+
 def materialize_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also count the rows while they are written."""
-    written = Observation()
-    table = materialize(frame.observe(written, F.count("*").alias("rows")), label)
-    return table, written.get["rows"]
+    table, measured = materialize_measured(frame, label, F.count("*").alias("rows"))
+    return table, measured["rows"]
 
 
 def join_side(frame: DataFrame, label: str) -> DataFrame:
