@@ -1,8 +1,8 @@
 """Strict parsing of landed response bodies.
 
 Spark's JSON functions stop at the end of the first value, so they would accept a body with a second
-document or an error page glued on. A body is therefore parsed inside an envelope whose last member is
-only reached if the body was exactly one complete value.
+document or an error page glued on. A body is therefore parsed inside an envelope, as the first of exactly two
+elements. The second is a seal made from the body's hash, which a body that breaks out of the envelope cannot supply.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ _STRICT = {
 
 def with_payload(responses: DataFrame, fields: Fields) -> DataFrame:
     """Add ``payload``: the declared fields of ``body`` if it is one JSON object, else null."""
-    return _with_envelope(responses, f"struct<{ddl(fields)}>").drop("is_json")
+    return _with_envelope(responses, fields).drop("is_json")
 
 
 def shape_verdicts(responses: DataFrame, expected_key: str | None) -> DataFrame:
@@ -34,7 +34,7 @@ def shape_verdicts(responses: DataFrame, expected_key: str | None) -> DataFrame:
         .when(~has_key(expected_key) if expected_key else F.lit(False), "missing_key")
         .otherwise("ok")
     )
-    return _with_envelope(responses, "string").select(*responses.columns, verdict.alias("verdict"))
+    return _with_envelope(responses, None).select(*responses.columns, verdict.alias("verdict"))
 
 
 def has_key(key: str) -> Column:
@@ -42,13 +42,21 @@ def has_key(key: str) -> Column:
     return F.array_contains(F.json_object_keys("body"), key)
 
 
-def _with_envelope(responses: DataFrame, payload_type: str) -> DataFrame:
-    text = F.concat(F.lit('{"_values":['), "body", F.lit('],"_complete":true}'))
-    envelope = F.from_json(text, f"_values array<{payload_type}>, _complete boolean, _malformed string", _STRICT)
-    is_json = F.col("_complete") & F.col("_malformed").isNull() & (F.array_size("_values") == 1)
+def _with_envelope(responses: DataFrame, fields: Fields | None) -> DataFrame:
+    """Add ``is_json`` and the ``payload``. With fields the body must be an object, without them any value."""
+    seal, first, last = F.xxhash64("body").cast("string"), F.get("_values", 0), F.get("_values", 1)
+    if fields is None:
+        element, sealing, payload, found_seal = "string", '"%s"', first, last
+    else:
+        element, sealing = f"struct<{ddl({**fields, '_seal': 'string'})}>", '{"_seal":"%s"}'
+        payload, found_seal = F.struct(*(first[name].alias(name) for name in fields)), last["_seal"]
+    text = F.concat(F.lit('{"_values":['), "body", F.format_string(f',{sealing}],"_complete":true}}', "_seal"))
+    envelope = F.from_json(text, f"_values array<{element}>, _complete boolean, _malformed string", _STRICT)
+    is_sealed = found_seal == F.col("_seal")
+    is_json = F.col("_complete") & F.col("_malformed").isNull() & (F.array_size("_values") == 2) & is_sealed
     # Unpacking through a generator keeps later filters from being pushed down and parsing each body again.
-    return responses.select("*", F.inline(F.array(envelope))).select(
+    return responses.withColumn("_seal", seal).select("*", F.inline(F.array(envelope))).select(
         *responses.columns,
         is_json.eqNullSafe(True).alias("is_json"),
-        F.when(is_json, F.get("_values", 0)).alias("payload"),
+        F.when(is_json & first.isNotNull(), payload).alias("payload"),
     )
