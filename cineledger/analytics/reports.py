@@ -11,7 +11,7 @@ from cineledger.functions import metrics, validity
 from cineledger.functions.rounding import exact_sum, mean_half_up
 from cineledger.operators.catalog import Catalog, by_genre, with_link_count
 from cineledger.operators.quality import count_orphans
-from cineledger.operators.rows import side_by_side, top, top_per_key
+from cineledger.operators.rows import row_counts, side_by_side, top, top_per_key
 from cineledger.sources.store import describe_columns
 
 LOVED_RATING = Decimal("7.5")
@@ -20,8 +20,7 @@ RECENT_YEARS = (rules.LAST_YEAR - 1, rules.LAST_YEAR)
 
 def table_counts(catalog: Catalog) -> DataFrame:
     """One row with the sizes of the three tables and the links per film."""
-    sizes = zip(("n_films", "n_genres", "n_links"), catalog, strict=True)
-    counts = side_by_side(*(table.agg(F.count("*").alias(name)) for name, table in sizes))
+    counts = row_counts(dict(zip(("n_films", "n_genres", "n_links"), catalog, strict=True)))
     return counts.withColumn("genres_per_film", F.round(F.try_divide("n_links", "n_films"), 2))
 
 

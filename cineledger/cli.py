@@ -1,4 +1,4 @@
-"""Run the film catalog's jobs. Exits with 0 on success, 2 if the data is at fault and 1 on any other error."""
+"""Run the film catalog's jobs. Exits with 0 on success, 2 if a quality check fails and 1 on any other failure."""
 
 import argparse
 import logging
@@ -9,13 +9,14 @@ from typing import NoReturn
 from pyspark.sql import DataFrame, SparkSession
 
 from cineledger import rules
-from cineledger.errors import DataQualityError
+from cineledger.errors import DataQualityError, ExitCode
 from cineledger.operators.extraction import withdrawn_films
 from cineledger.plans import maintenance
-from cineledger.plans.catalog_etl import ExitCode, clean_batch, run_catalog_etl
+from cineledger.plans.catalog_etl import clean_batch, run_catalog_etl
 from cineledger.plans.extractor import run_extractor
+from cineledger.plans.journal import Journal
 from cineledger.plans.loading import import_catalog
-from cineledger.plans.publishing import publish_catalog
+from cineledger.plans.publishing import publish_store
 from cineledger.plans.quarantine import quarantine_rejects
 from cineledger.plans.reporting import REPORT_SETS, run_reports
 from cineledger.plans.simple_loader import recover_simple_load, run_simple_load
@@ -60,6 +61,7 @@ _FOLDERS = {
     "store": "folder of the store",
     "exports": "folder for the CSV exports",
     "quarantine": "folder for records that are set aside",
+    "journal": "folder of the run journal",
     "output": "folder to write the result to",
 }
 _ROWS_SHOWN = 50
@@ -86,15 +88,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> ExitCode:
-    """Clean the cache, check it, load the store and write the dashboard's exports."""
+    """Clean the cache, check it, load the store and any configured database, and write the dashboard's exports."""
     report = run_catalog_etl(
         RawCache(spark, options.cache),
         CatalogStore(spark, options.store) if options.store else None,
         Exports(spark, options.exports),
+        database=Database.from_settings(spark),
         responses=inputs.responses(spark, options.responses) if options.responses else None,
         refresh=options.refresh,
         csv_only=options.csv_only,
         run_time=options.run_time,
+        journal=_journal_in(spark, options.journal),
     )
     return report.exit_code
 
@@ -108,8 +112,15 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> ExitCode:
     """Load the cache without cleaning. With a quarantine, set offending records aside and carry on."""
     places = RawCache(spark, options.cache), CatalogStore(spark, options.store), Exports(spark, options.exports)
-    outcome = recover_simple_load(*places, options.quarantine) if options.quarantine else run_simple_load(*places)
-    return ExitCode.BAD_DATA if outcome.stopped_by else ExitCode.OK
+    journal = _journal_in(spark, options.journal)
+    if options.quarantine:
+        return recover_simple_load(*places, options.quarantine, journal=journal).exit_code
+    return run_simple_load(*places, journal=journal).exit_code
+
+
+def _journal(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the loaders' runs, the latest first."""
+    _deliver(Journal(spark, options.journal).read().orderBy("run_no", ascending=False), options.output)
 
 
 def _rejects(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -127,7 +138,7 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the store to the database named in the Spark settings."""
-    publish_catalog(CatalogStore(spark, options.store).catalog(), _database(spark))
+    publish_store(CatalogStore(spark, options.store), _database(spark))
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -150,11 +161,14 @@ def _prune(spark: SparkSession, options: argparse.Namespace) -> None:
         log.info("Genres: %s", dict(decisions.groupBy("outcome").count().collect()))
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite each table of the store into one folder, and print the folders that are no longer needed."""
-    store = CatalogStore(spark, options.store)
-    store.compact()
-    print(*store.unused_folders(), sep="\n")
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge stored entries that are one film under several source ids."""
+    log.info("%d entries merged into others", maintenance.merge_duplicates(CatalogStore(spark, options.store)))
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the store's folders that its current state no longer needs."""
+    print(*CatalogStore(spark, options.store).unused_folders(), sep="\n")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -193,6 +207,10 @@ def _database(spark: SparkSession) -> Database:
     return database
 
 
+def _journal_in(spark: SparkSession, folder: str | None) -> Journal | None:
+    return Journal(spark, folder) if folder else None
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -218,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", required=folder in required, metavar="DIR", help=_FOLDERS[folder])
         return sub
 
-    etl = add(_etl, ["cache", "exports"], ["store", "responses"])
+    etl = add(_etl, ["cache", "exports"], ["store", "responses", "journal"])
     etl.add_argument("--refresh", action="store_true", help="rebuild the cache from the responses first")
     etl.add_argument("--csv-only", action="store_true", help="leave the store alone")
     etl.add_argument("--run-time", type=datetime.fromisoformat, help="audit time of the load; default now")
@@ -227,14 +245,16 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--force", action="store_true", help="extract finished years again")
     extract.add_argument("--years", type=int, nargs="+", default=rules.YEARS, help="default all")
 
-    add(_load, ["cache", "store", "exports"], ["quarantine"])
+    add(_load, ["cache", "store", "exports"], ["quarantine", "journal"])
     add(_rejects, ["cache", "quarantine"])
     reports = add(_reports, ["store", "exports"])
     reports.add_argument("--sets", nargs="+", choices=REPORT_SETS, default=list(REPORT_SETS), help="default all")
     add(_publish, ["store"])
     add(_import, ["store"], ["data"])
     add(_prune, ["store"], ["responses", "cache"])
-    add(_compact, ["store"])
+    add(_merge, ["store"])
+    add(_unused, ["store"])
+    add(_journal, ["journal"], ["output"])
     add(_sql, ["store"], ["output"]).add_argument("statement")
 
     query = add(_query, ["data"], ["output"])

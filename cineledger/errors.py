@@ -1,5 +1,15 @@
 """Failures that the jobs tell apart."""
 
+from enum import IntEnum
+
+
+class ExitCode(IntEnum):
+    """How a job ended, as the process reports it."""
+
+    OK = 0
+    ERROR = 1
+    BAD_DATA = 2
+
 
 class DataQualityError(RuntimeError):
     """The data is not fit to load or export, so the run must stop."""

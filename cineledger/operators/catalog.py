@@ -17,6 +17,14 @@ class Catalog(NamedTuple):
     film_genres: DataFrame
 
 
+class Batch(NamedTuple):
+    """Clean films, their ``(tmdb_id, genre_id)`` links and the genre lookup."""
+
+    films: DataFrame
+    links: DataFrame
+    genres: DataFrame
+
+
 def named_links(links: DataFrame, genres: DataFrame) -> DataFrame:
     """The links whose genre the lookup knows, with its ``genre_name``.
 

@@ -5,8 +5,9 @@ then are ranges checked. A film whose first complete copy is out of range is the
 later copy is sound.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,18 @@ class Stage:
     keeps: Callable[[], Column] | None = None
 
 
+class StageLine(NamedTuple):
+    """One line of the stage report. Its counts are numbers, or the columns that compute them."""
+
+    stage_no: int
+    stage: str
+    rows_in: int | Column
+    rows_out: int | Column
+    dropped: int | Column
+    repaired: int | Column
+    reason: str
+
+
 INCOMPLETE = Stage("null_required", f"lacks one of {', '.join(rules.REQUIRED_COLUMNS)}")
 REPEATED = Stage("dup_tmdb_id", "an earlier complete record has the same id")
 RUNTIME_REPAIR = Stage(
@@ -66,7 +79,7 @@ def record_genre_ids() -> Column:
     return F.when(_has_detail_genres(), F.col("genres.id")).otherwise(F.col("genre_ids"))
 
 
-def normalize(raw: DataFrame, *extra: Column) -> DataFrame:
+def normalize(raw: DataFrame, *extra: Column | str) -> DataFrame:
     """Type every raw record, turning junk into null. ``extra`` columns are computed from the raw values."""
     typed = raw.select(
         *INPUT_ORDER,
@@ -107,10 +120,9 @@ def clean(raw: DataFrame, *extra: Column) -> DataFrame:
 
 
 def record_links(raw: DataFrame) -> DataFrame:
-    """One row for every genre id that a raw record mentions."""
-    mentions = raw.select(
-        *INPUT_ORDER, F.col("id").alias("tmdb_id"), F.explode(record_genre_ids()).alias("genre_id")
-    )
+    """One row for every genre id that a record mentions, be it raw or typed with its two genre lists."""
+    named = raw.withColumnRenamed("id", "tmdb_id")
+    mentions = named.select(*INPUT_ORDER, "tmdb_id", F.explode(record_genre_ids()).alias("genre_id"))
     return mentions.filter(F.col("genre_id").isNotNull())
 
 
@@ -149,38 +161,36 @@ def link_fates(raw: DataFrame, films: DataFrame) -> DataFrame:
 
 def stage_report(typed: DataFrame, firsts: DataFrame) -> DataFrame:
     """Rows in, out, dropped and repaired at each stage, from one count over each of the two inputs."""
-    repair_place = STAGES.index(RUNTIME_REPAIR)
+    counts = side_by_side(typed.agg(*record_counts()), firsts.agg(*first_copy_counts()))
+    cells = ([F.lit(value).alias(name) for name, value in line._asdict().items()] for line in stage_lines(counts))
+    return counts.select(F.inline(F.array(*map(F.struct, cells))))
+
+
+def record_counts() -> list[Column]:
+    """The aggregates over the typed records that ``stage_lines`` needs."""
+    return [F.count("*").alias("records"), F.count_if(validity.is_complete()).alias("complete")]
+
+
+def first_copy_counts() -> list[Column]:
+    """The aggregates over the first copies that ``stage_lines`` needs."""
     failed = F.col("failed_stage")
-    reaches_repair = failed.isNull() | failed.isin([stage.name for stage in STAGES[repair_place:]])
-    counts = side_by_side(
-        typed.agg(F.count("*").alias("records"), F.count_if(validity.is_complete()).alias("complete")),
-        firsts.agg(
-            F.count("*").alias("films"),
-            F.count_if(reaches_repair & ~validity.runtime_allowed()).alias("repairs"),
-            *(F.count_if(failed == stage.name).alias(stage.name) for stage in STAGES if stage.keeps),
-        ),
-    )
-    drops = {
-        INCOMPLETE: F.col("records") - F.col("complete"),
-        REPEATED: F.col("complete") - F.col("films"),
-        RUNTIME_REPAIR: F.lit(0),
-    }
-    lines, rows_in = [], F.col("records")
+    reaches_repair = failed.isNull() | failed.isin([stage.name for stage in STAGES[STAGES.index(RUNTIME_REPAIR) :]])
+    return [
+        F.count("*").alias("films"),
+        F.count_if(reaches_repair & ~validity.runtime_allowed()).alias("repairs"),
+        *(F.count_if(failed == stage.name).alias(stage.name) for stage in STAGES if stage.keeps),
+    ]
+
+
+def stage_lines(counts: Mapping[str, int] | DataFrame) -> Iterator[StageLine]:
+    """The lines of the stage report, as numbers from a mapping of the counts or as columns from a frame of them."""
+    drops = {INCOMPLETE: counts["records"] - counts["complete"], REPEATED: counts["complete"] - counts["films"]}
+    rows_in = counts["records"]
     for stage_no, stage in enumerate(STAGES, start=1):
-        dropped = drops.get(stage, F.col(stage.name))
-        lines.append(
-            F.struct(
-                F.lit(stage_no).alias("stage_no"),
-                F.lit(stage.name).alias("stage"),
-                rows_in.alias("rows_in"),
-                (rows_in - dropped).alias("rows_out"),
-                dropped.alias("dropped"),
-                (F.col("repairs") if stage is RUNTIME_REPAIR else F.lit(0)).alias("repaired"),
-                F.lit(stage.reason).alias("reason"),
-            )
-        )
+        dropped = counts[stage.name] if stage.keeps else drops.get(stage, 0)
+        repaired = counts["repairs"] if stage is RUNTIME_REPAIR else 0
+        yield StageLine(stage_no, stage.name, rows_in, rows_in - dropped, dropped, repaired, stage.reason)
         rows_in = rows_in - dropped
-    return counts.select(F.inline(F.array(*lines)))
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:

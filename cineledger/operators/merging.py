@@ -1,18 +1,26 @@
 """What a batch changes in the stored tables, as functions from DataFrames to the rows to write."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.functions import validity
-from cineledger.operators.catalog import Catalog, with_natural_key
+from cineledger.operators.catalog import with_natural_key
 from cineledger.operators.ordering import number_rows
 from cineledger.operators.rows import differing_fields, stack
 from cineledger.operators.skew import narrowed
 from cineledger.schemas import FILM_ATTRIBUTES, FILM_GENRES, FILMS, REAL_MEASURES
-from cineledger.session import concurrently
-from cineledger.workspace import materialize
+from cineledger.workspace import materialize_measured
+
+
+class FilmRows(NamedTuple):
+    """A batch's films as rows of the store, how many they are, and the highest surrogate id after them."""
+
+    rows: DataFrame
+    count: int
+    highest_id: int
 
 
 def merged_genres(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -33,26 +41,33 @@ def in_stored_types(films: DataFrame) -> DataFrame:
     return films.withColumns({name: validity.as_stored(name) for name in REAL_MEASURES})
 
 
-def upsert_rows(
-    stored: Catalog, films: DataFrame, links: DataFrame | None, id_order: Sequence[str]
-) -> dict[str, DataFrame]:
-    """The rows to write to ``films`` and ``film_genres`` for one row per film and its distinct links by ``tmdb_id``.
+def film_rows(stored: DataFrame, films: DataFrame, count: int, highest_id: int, id_order: Sequence[str]) -> FilmRows:
+    """Give ``count`` distinct films, each with its ``updated_at``, their identities in the store.
 
-    A known film keeps its ``film_id`` and ``created_at`` and takes everything else from the batch, nulls
-    too. New films get consecutive ids in ``id_order``. Each film brings its ``updated_at``; where that is
-    null, the film is left as it is and only gains links.
+    A known film keeps its ``film_id`` and ``created_at`` and takes everything else from the batch, nulls too. New
+    films get the ids after ``highest_id`` in ``id_order``. A batch that is small beside the store keeps the rest of
+    the store out of every shuffle.
     """
-    (known, known_links, new), highest_id = concurrently(
-        films.sparkSession, lambda: _match(stored, films, id_order), lambda: _highest_film_id(stored)
+    identities = narrowed(stored.select("tmdb_id", "film_id", "created_at"), films.select("tmdb_id"), count)
+    matched, found = materialize_measured(
+        in_stored_types(films).join(identities, "tmdb_id", "left"), "matched", F.count("film_id").alias("known")
     )
-    assigned = new.select("tmdb_id", (F.col("arrival_no") + (highest_id + 1)).alias("film_id"))
-    identities = stack([known, assigned])
-    rows = in_stored_types(films.dropna(subset=["updated_at"])).join(identities, "tmdb_id")
-    changes = {"films": rows.withColumn("created_at", F.coalesce("created_at", "updated_at")).select(*FILMS)}
-    if links is not None:
-        keyed = links.join(identities, "tmdb_id").select(*FILM_GENRES)
-        changes["film_genres"] = keyed.join(known_links, list(FILM_GENRES), "left_anti")
-    return changes
+    if found["known"] == count:
+        return FilmRows(matched.select(*FILMS), count, highest_id)
+    new, added = number_rows(matched.filter(F.col("film_id").isNull()), id_order, "arrival_no")
+    new = new.withColumns({"film_id": F.col("arrival_no") + (highest_id + 1), "created_at": F.col("updated_at")})
+    return FilmRows(stack([matched.dropna(subset=["film_id"]), new]).select(*FILMS), count, highest_id + added)
+
+
+def link_rows(links: DataFrame, films: FilmRows) -> DataFrame:
+    """Links by ``tmdb_id`` as rows of the store."""
+    return links.join(films.rows, "tmdb_id").select(*FILM_GENRES)
+
+
+def new_link_rows(stored_links: DataFrame, links: DataFrame, films: FilmRows) -> DataFrame:
+    """Those of the ``link_rows`` that are not stored yet."""
+    known = narrowed(stored_links, films.rows.select("film_id"), films.count)
+    return link_rows(links, films).join(known, list(FILM_GENRES), "left_anti")
 
 
 def change_set(stored: DataFrame, stored_links: DataFrame, incoming: DataFrame, links: DataFrame) -> DataFrame:
@@ -85,21 +100,3 @@ def change_set(stored: DataFrame, stored_links: DataFrame, incoming: DataFrame,
             F.nvl(F.when(in_both, F.col("unconfirmed")), F.lit(0)).alias("stale_links"),
         )
     )
-
-
-def _match(stored: Catalog, films: DataFrame, id_order: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The stored identities and links that the films may meet, and the new films numbered by ``arrival_no``.
-
-    A batch that is small beside the store keeps the rest of the store out of every shuffle.
-    """
-    identities = stored.films.select("tmdb_id", "film_id", "created_at")
-    known = materialize(narrowed(identities, films.select("tmdb_id")), "known-films")
-    unknown = films.select("tmdb_id", *id_order).join(known, "tmdb_id", "left_anti")
-    new, _ = number_rows(unknown, id_order, "arrival_no")
-    return known, narrowed(stored.film_genres, known.select("film_id")), new
-
-
-def _highest_film_id(stored: Catalog) -> int:
-    """The highest surrogate id in use. Links count too: a new film must not inherit those of a vanished one."""
-    used = stored.films.select("film_id").union(stored.film_genres.select("film_id"))
-    return used.agg(F.greatest(F.max("film_id"), F.lit(0))).first()[0]

@@ -34,6 +34,11 @@ def running_total(frame: DataFrame, groups: Sequence[str], order: Sequence[str],
     return _scan(frame, groups, order, F.col(weight), carried=None)
 
 
+def running_minimum(frame: DataFrame, groups: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add ``least``, the smallest non-null ``value`` of the row and its predecessors in the group."""
+    return _scan(frame, groups, order, F.lit(1), carried=None, minimised=value).drop("before", "total")
+
+
 def with_neighbours(
     frame: DataFrame, groups: Sequence[str], order: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
@@ -53,14 +58,19 @@ def _sliced(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _scan(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[str], weight: Column, carried: Column | None
+    frame: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    weight: Column,
+    carried: Column | None,
+    minimised: str | None = None,
 ) -> DataFrame:
     written, group_hash = Observation(), F.xxhash64(*groups)
     # Only a group that a later slice begins with can have been cut, so there are few of them.
     at_boundary = F.when((F.col("_slice") > 0) & (F.col("_place") == 0), group_hash)
     layout = F.nvl(F.max("_slice") + 1, F.lit(1)).alias("slices"), F.collect_set(at_boundary).alias("cut_groups")
     sliced = materialize(_sliced(frame, [*groups, *order]).observe(written, *layout).drop("_place"), "sliced")
-    seams = _seams(sliced.filter(group_hash.isin(written.get["cut_groups"])), groups, order, weight, carried)
+    seams = _seams(sliced.filter(group_hash.isin(written.get["cut_groups"])), groups, order, weight, carried, minimised)
 
     piece = Window.partitionBy(*groups, "_slice").orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -72,6 +82,8 @@ def _scan(
     if carried is not None:
         added["previous"] = F.coalesce(F.lag(carried).over(piece), "_seam.previous")
         added["following"] = F.coalesce(F.lead(carried).over(piece), "_seam.following")
+    if minimised is not None:
+        added["least"] = F.least(F.min(minimised).over(so_far), "_seam.least")
     # One task per slice, where hashing would put several together. Each slice has at most two seam rows.
     by_slice = sliced.repartitionById(written.get["slices"], "_slice")
     joined = by_slice.join(F.broadcast(seams), [*groups, "_slice"], "left")
@@ -79,7 +91,12 @@ def _scan(
 
 
 def _seams(
-    sliced: DataFrame, groups: Sequence[str], order: Sequence[str], weight: Column, carried: Column | None
+    sliced: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    weight: Column,
+    carried: Column | None,
+    minimised: str | None,
 ) -> DataFrame:
     """What each piece of a group that was cut needs to know about the group's other pieces."""
     pieces = Window.partitionBy(*groups).orderBy("_slice")
@@ -96,4 +113,7 @@ def _seams(
             F.lag("_tail").over(pieces).alias("previous"),
             F.lead("_head").over(pieces).alias("following"),
         ]
+    if minimised is not None:
+        summary.append(F.min(minimised).alias("_least"))
+        seam.append(F.min("_least").over(pieces.rowsBetween(Window.unboundedPreceding, -1)).alias("least"))
     return sliced.groupBy(*groups, "_slice").agg(*summary).select(*groups, "_slice", F.struct(*seam).alias("_seam"))

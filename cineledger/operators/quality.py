@@ -1,18 +1,21 @@
 """Data quality checks. Each returns its findings as rows, so they can be logged, stored or queried."""
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructType
 
 from cineledger import rules
 from cineledger.functions import validity
 from cineledger.operators.cleaning import normalize, record_links
-from cineledger.operators.rows import differing_fields, side_by_side, stack
+from cineledger.operators.rows import differing_fields, row_counts, side_by_side, stack
 from cineledger.operators.skew import lookup_side, narrowed
-from cineledger.schemas import INPUT_ORDER, MEASURES
+from cineledger.schemas import INPUT_ORDER, MEASURES, REAL_MEASURES
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 MISSING_EXAMPLES = 5
+CHECK_FIELDS = {"check_name": "string", "status": "string", "observed": "bigint"}
 
 _EXPECTED_TYPES = {
     "budget": IntegralType,
@@ -24,38 +27,57 @@ _COMPARED_BETWEEN_COPIES = ("title", "release_date", "budget", "revenue", "runti
 _FILE_FINDINGS = ("null_required", "duplicates", "unreadable", "out_of_range", "bad_rating", "unknown_genre")
 
 
-def gate_checks(films: DataFrame, links: DataFrame, genres: DataFrame) -> DataFrame:
-    """The eight checks that a batch must pass, as ``check_name``, ``status`` and the ``observed`` count.
+class Check(NamedTuple):
+    """One check of the quality gate with the count that it rests on."""
+
+    check_name: str
+    status: str
+    observed: int
+
+
+def batch_measures(films: DataFrame, links: DataFrame | None, genres: DataFrame) -> DataFrame:
+    """One row with every count that the quality gate and the store's constraints ask for, from a single pass.
 
-    All are measured in one Spark job. Links without a film are only reported, since the load skips them.
+    Films and links are counted per ``tmdb_id`` before they meet, so a key with very many rows costs nothing extra.
     """
-    null_cells = sum(F.col(name).isNull().cast("int") for name in rules.REQUIRED_COLUMNS)
-    per_id = films.groupBy("tmdb_id").agg(
-        F.count("*").alias("copies"),
-        F.sum(null_cells).alias("null_cells"),
-        F.count_if(~validity.meets_minimums()).alias("out_of_range"),
-        F.count_if(~validity.rating_allowed()).alias("bad_ratings"),
-    )
-    counts = side_by_side(
-        per_id.agg(
-            F.count("*").alias("ids"),
-            *(F.sum(name).alias(name) for name in ("copies", "null_cells", "out_of_range", "bad_ratings")),
-        ),
-        count_orphans(links, films, "tmdb_id", "without_film"),
-        count_orphans(links, genres, "genre_id", "without_genre"),
-    ).fillna(0)
-    mistyped = sum(not isinstance(films.schema[name].dataType, kind) for name, kind in _EXPECTED_TYPES.items())
-    checks = F.array(
-        _check("non_empty", F.col("copies"), passes=F.col("copies") > 0),
-        _check("no_null_required", F.col("null_cells")),
-        _check("no_duplicate_tmdb_id", F.col("copies") - F.col("ids")),
-        _check("dtypes", F.lit(mistyped)),
-        _check("ranges", F.col("out_of_range")),
-        _check("vote_average_range", F.col("bad_ratings")),
-        _check("ref_integrity_film", F.col("without_film"), passes=F.lit(True)),
-        _check("ref_integrity_genre", F.col("without_genre")),
-    )
-    return counts.select(F.inline(checks))
+    findings = {
+        "films": F.lit(True),
+        **{f"null_{name}": F.col(name).isNull() for name in rules.REQUIRED_COLUMNS},
+        "missing_values": ~validity.is_complete(),
+        "out_of_range": ~validity.meets_minimums(),
+        "bad_ratings": ~validity.rating_allowed(),
+        "beyond_stored_type": ~validity.all_of(map(validity.fits_store, REAL_MEASURES)),
+        "links": F.lit(False),
+        "links_without_genre": F.lit(False),
+    }
+    sides = [films.select("tmdb_id", *(found.alias(name) for name, found in findings.items()))]
+    if links is not None:
+        known = lookup_side(genres.select("genre_id", F.lit(True).alias("known")).distinct())
+        marked = links.join(known, "genre_id", "left")
+        sides.append(marked.selectExpr("tmdb_id", "true AS links", "known IS NULL AS links_without_genre"))
+    per_id = stack(sides).groupBy("tmdb_id").agg(*(F.expr(f"count_if({name}) AS {name}") for name in findings))
+    totals = {name: name for name in findings} | {
+        "repeated_ids": "greatest(films - 1, 0)",
+        "links_without_film": "if(films = 0 OR tmdb_id IS NULL, links, 0)",
+    }
+    return per_id.selectExpr(*(f"nvl(sum({total}), 0) AS {name}" for name, total in totals.items()))
+
+
+def judge_measures(found: Row, film_schema: StructType) -> list[Check]:
+    """The eight checks that a batch must pass. Links without a film are only reported, since the load skips them."""
+    faults = {
+        "no_null_required": sum(found[f"null_{name}"] for name in rules.REQUIRED_COLUMNS),
+        "no_duplicate_tmdb_id": found.repeated_ids,
+        "dtypes": sum(not isinstance(film_schema[name].dataType, kind) for name, kind in _EXPECTED_TYPES.items()),
+        "ranges": found.out_of_range,
+        "vote_average_range": found.bad_ratings,
+    }
+    return [
+        Check("non_empty", PASS if found.films else FAIL, found.films),
+        *(Check(name, FAIL if count else PASS, count) for name, count in faults.items()),
+        Check("ref_integrity_film", PASS, found.links_without_film),
+        Check("ref_integrity_genre", FAIL if found.links_without_genre else PASS, found.links_without_genre),
+    ]
 
 
 def count_orphans(links: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
@@ -136,20 +158,26 @@ def copy_conflicts(typed: DataFrame) -> DataFrame:
 
 def reconcile(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """One row comparing a batch's films with the stored ones. A missing film fails, extra ones only warn."""
-    expected, present = batch.select("tmdb_id"), stored.select("tmdb_id")
-    missing = expected.join(narrowed(present, expected), "tmdb_id", "left_anti")
-    lowest_missing = missing.orderBy("tmdb_id").limit(MISSING_EXAMPLES)
-    examples = F.array_join(F.sort_array(F.collect_list("tmdb_id")).cast("array<string>"), ",")
-    counted = {"n_expected": expected, "n_stored": present, "n_missing": missing}
-    totals = side_by_side(
-        *(films.agg(F.count("*").alias(name)) for name, films in counted.items()),
-        lowest_missing.agg(F.nullif(examples, F.lit("")).alias("missing_examples")),
+    return side_by_side(reconciled_counts(batch, stored), missing_examples(batch, stored)).select(
+        "n_expected", "n_stored", "n_missing", "n_extra", "missing_examples", "status"
     )
+
+
+def reconciled_counts(batch: DataFrame, stored: DataFrame, batch_rows: int | None = None) -> DataFrame:
+    """The counts and the status of ``reconcile``."""
+    counted = {"n_expected": batch, "n_stored": stored, "n_missing": _missing(batch, stored, batch_rows)}
     extra = F.col("n_stored") - (F.col("n_expected") - F.col("n_missing"))
     status = F.when(F.col("n_missing") > 0, FAIL).when(extra > 0, WARN).otherwise(PASS)
-    return totals.select(*counted, extra.alias("n_extra"), "missing_examples", status.alias("status"))
+    return row_counts(counted).withColumns({"n_extra": extra, "status": status})
+
+
+def missing_examples(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row with the lowest ids of the batch that are not stored, joined by commas; null if there is none."""
+    examples = F.array_join(F.sort_array(F.collect_list("tmdb_id")).cast("array<string>"), ",")
+    lowest = _missing(batch, stored).orderBy("tmdb_id").limit(MISSING_EXAMPLES)
+    return lowest.agg(F.nullif(examples, F.lit("")).alias("missing_examples"))
 
 
-def _check(name: str, observed: Column, passes: Column | None = None) -> Column:
-    status = F.when(observed == 0 if passes is None else passes, PASS).otherwise(FAIL)
-    return F.struct(F.lit(name).alias("check_name"), status.alias("status"), observed.alias("observed"))
+def _missing(batch: DataFrame, stored: DataFrame, batch_rows: int | None = None) -> DataFrame:
+    expected = batch.select("tmdb_id")
+    return expected.join(narrowed(stored.select("tmdb_id"), expected, batch_rows), "tmdb_id", "left_anti")

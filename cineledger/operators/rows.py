@@ -1,6 +1,6 @@
 """Pick, rank and compare rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,6 +46,12 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with the size of each named frame, counted in a single stage."""
+    marked = stack(frame.select(F.lit(place).alias("place")) for place, frame in enumerate(frames.values()))
+    return marked.selectExpr(*(f"count_if(place = {place}) AS {name}" for place, name in enumerate(frames)))
+
+
 def differing_fields(left: str, right: str, names: Iterable[str]) -> Column:
     """The names, joined by commas, of the fields in which two struct columns differ; null if none does."""
     marks = [F.when(~F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")), name) for name in names]

@@ -5,17 +5,25 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from cineledger.errors import DataQualityError, WriteRefused
 from cineledger.functions.instants import instant
 from cineledger.operators import constraints, merging, quality
 from cineledger.operators.catalog import Catalog
-from cineledger.operators.rows import side_by_side
+from cineledger.operators.skew import held_lookup
 from cineledger.schemas import INPUT_ORDER
 from cineledger.session import concurrently
-from cineledger.sources.store import CatalogStore
+from cineledger.sources.store import HIGHEST_FILM_ID, CatalogStore, highest_film_id
+
+_FILM_BREACHES = (
+    "missing_values",
+    "repeated_ids",
+    "out_of_range",
+    "beyond_stored_type",
+    "links_without_film",
+    "links_without_genre",
+)
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +47,7 @@ def import_catalog(store: CatalogStore, catalog: Catalog) -> None:
 def upsert_genres(store: CatalogStore, genres: DataFrame) -> None:
     """Insert new genre ids and rename known ones. Raises ``WriteRefused`` if names would repeat."""
     with store.transaction() as pending:
-        merged = merging.merged_genres(pending.read("genres"), genres)
-        _refuse_breaches("genres", constraints.genre_breaches(merged).first().asDict())
-        pending.replace("genres", merged)
+        pending.replace("genres", checked_genres(pending.read("genres"), genres))
 
 
 def upsert_films(
@@ -49,48 +55,54 @@ def upsert_films(
     films: DataFrame,
     links: DataFrame | None,
     run_time: datetime,
+    measures: Row | None = None,
     id_order: Sequence[str] = tuple(INPUT_ORDER),
 ) -> LoadCounts:
     """Merge typed films on ``tmdb_id`` and add their distinct ``(tmdb_id, genre_id)`` links, in one commit.
 
     Stored links are never removed. Raises ``WriteRefused``, having written nothing, if any incoming row
-    breaks a constraint; rows that are already stored are not checked.
+    breaks a constraint; rows that are already stored are not checked. The batch is measured for that unless
+    the caller hands on its ``quality.batch_measures``.
     """
     with store.transaction() as pending:
-        stored = store.catalog(pending.base)
-        stamped = films.withColumn("updated_at", instant(run_time))
-        counts, changes = concurrently(
+        counts, highest_id = concurrently(
             store.spark,
-            lambda: _checked_counts(films, links, stored.genres),
-            lambda: merging.upsert_rows(stored, stamped, links, id_order),
+            lambda: checked_counts(measures or quality.batch_measures(films, links, pending.read("genres")).first()),
+            lambda: highest_film_id(pending),
         )
+        stamped = films.withColumn("updated_at", instant(run_time))
+        rows = merging.film_rows(pending.read("films", near=films), stamped, counts.films, highest_id, id_order)
+        changes = {"films": rows.rows}
+        if links is not None:
+            changes["film_genres"] = merging.new_link_rows(pending.read("film_genres", near=rows.rows), links, rows)
         pending.add_all(changes)
+        pending.marks[HIGHEST_FILM_ID] = rows.highest_id
     log.info("Stored %d films; %d links attempted", *counts)
     return counts
 
 
-def verify_stored(films: DataFrame, stored: DataFrame) -> None:
-    """Raise ``DataQualityError`` unless every film is among the stored. Films from other loads only warn."""
-    found = quality.reconcile(films, stored).first()
+def verify_stored(films: DataFrame, stored: DataFrame, film_count: int | None = None) -> int:
+    """Raise ``DataQualityError`` unless every film is stored. Returns how many others are, which only warns."""
+    found = quality.reconciled_counts(films, stored, film_count).first()
     if found.status == quality.FAIL:
-        raise DataQualityError(f"{found.n_missing} films were not stored, such as {found.missing_examples}")
+        (examples,) = quality.missing_examples(films, stored).first()
+        raise DataQualityError(f"{found.n_missing} films were not stored, such as {examples}")
     level = logging.WARNING if found.status == quality.WARN else logging.INFO
     log.log(level, "All %d films are stored, beside %d from other loads", found.n_expected, found.n_extra)
+    return found.n_extra
 
 
-def _checked_counts(films: DataFrame, links: DataFrame | None, genres: DataFrame) -> LoadCounts:
-    """Check the incoming rows, and count them in the same Spark job."""
-    totals = [films.agg(F.count("*").alias("films")), constraints.film_breaches(films)]
-    if links is not None:
-        totals += [
-            links.agg(F.count("*").alias("links")),
-            quality.count_orphans(links, films, "tmdb_id", "links_without_film"),
-            quality.count_orphans(links, genres, "genre_id", "links_without_genre"),
-        ]
-    found = side_by_side(*totals).first().asDict()
-    counts = LoadCounts(found.pop("films"), found.pop("links", 0))
-    _refuse_breaches("films", found)
-    return counts
+def checked_genres(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The merged lookup. Raises ``WriteRefused`` if it would break a constraint."""
+    merged = held_lookup(merging.merged_genres(held_lookup(stored), held_lookup(incoming)))
+    _refuse_breaches("genres", constraints.genre_breaches(merged).first().asDict())
+    return merged
+
+
+def checked_counts(measures: Row) -> LoadCounts:
+    """A batch's size from its measures. Raises ``WriteRefused`` if they show a broken constraint."""
+    _refuse_breaches("films", {name: measures[name] for name in _FILM_BREACHES})
+    return LoadCounts(measures.films, measures.links)
 
 
 def _refuse_breaches(table: str, counts: Mapping[str, int]) -> None:

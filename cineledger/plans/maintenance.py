@@ -3,28 +3,60 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cineledger.analytics.duplicates import duplicate_clusters
 from cineledger.operators.catalog import with_link_count
 from cineledger.operators.skew import lookup_side, salted_join
 from cineledger.session import concurrently
-from cineledger.sources.store import CatalogStore
-from cineledger.workspace import materialize
+from cineledger.sources.store import CatalogStore, highest_film_id
+from cineledger.workspace import materialize, materialize_counted
 
 
 def delete_films(store: CatalogStore, tmdb_ids: DataFrame) -> DataFrame:
     """Delete films together with their links, and return the ``tmdb_id`` and ``film_id`` of those deleted."""
     with store.transaction() as pending:
-        stored = store.catalog(pending.base)
-        doomed = materialize(stored.films.join(tmdb_ids, "tmdb_id", "left_semi").select("tmdb_id", "film_id"), "doomed")
-        if not doomed.isEmpty():
-            links = salted_join(stored.film_genres, doomed, ["film_id"], spread_by=["genre_id"], how="left_anti")
+        requested = pending.read("films", near=tmdb_ids).join(tmdb_ids, "tmdb_id", "left_semi")
+        doomed, count = materialize_counted(requested.select("tmdb_id", "film_id"), "doomed")
+        if count:
+            highest_film_id(pending)
+            films, links = (pending.read(name, near=doomed) for name in ("films", "film_genres"))
+            links = salted_join(links, doomed, ["film_id"], spread_by=["genre_id"], how="left_anti")
             concurrently(
                 store.spark,
-                lambda: pending.replace("films", stored.films.join(doomed, "film_id", "left_anti")),
-                lambda: pending.replace("film_genres", links),
+                lambda: pending.replace("films", films.join(doomed, "film_id", "left_anti"), near=doomed),
+                lambda: pending.replace("film_genres", links, near=doomed),
             )
     return doomed
 
 
+def merge_duplicates(store: CatalogStore) -> int:
+    """Keep the first stored entry of each film that has several, with the genres of all; returns how many went.
+
+    The table ``merged_films`` records each deleted entry with the ``tmdb_id`` that now stands for it.
+    """
+    with store.transaction() as pending:
+        films, _, links = store.catalog(pending.base)
+        clusters = duplicate_clusters(films).filter(F.col("cluster_size") > 1)
+        members = materialize(clusters.join(films, "tmdb_id").select("tmdb_id", "film_id", "cluster_id"), "members")
+        first = F.min("film_id").alias("kept_film_id"), F.min_by("tmdb_id", "film_id").alias("survivor_id")
+        fates = salted_join(members, members.groupBy("cluster_id").agg(*first), ["cluster_id"], spread_by=["film_id"])
+        merged, count = materialize_counted(fates.filter(F.col("film_id") != F.col("kept_film_id")), "merged")
+        if count:
+            highest_film_id(pending)
+            moved = salted_join(links, merged, ["film_id"], spread_by=["genre_id"], how="left")
+            moved = moved.select(F.coalesce("kept_film_id", "film_id").alias("film_id"), "genre_id").distinct()
+            # An entry that survived an earlier merge passes what it stood for on to its own survivor.
+            heirs = merged.select(F.col("tmdb_id").alias("survivor_id"), F.col("survivor_id").alias("heir"))
+            earlier = salted_join(pending.read("merged_films"), heirs, ["survivor_id"], ["film_id"], how="left")
+            earlier = earlier.select("film_id", "tmdb_id", F.coalesce("heir", "survivor_id").alias("survivor_id"))
+            concurrently(
+                store.spark,
+                lambda: pending.replace("films", films.join(merged, "film_id", "left_anti")),
+                lambda: pending.replace("film_genres", moved),
+                lambda: pending.replace("merged_films", earlier.unionByName(merged.select(earlier.columns))),
+            )
+    return count
+
+
 def delete_genres(store: CatalogStore, genre_ids: DataFrame) -> DataFrame:
     """Delete the requested genres that no link uses; each request stands alone.
 
@@ -64,6 +96,7 @@ def prune_links(store: CatalogStore, current_links: DataFrame) -> DataFrame:
         .when(F.col("is_mentioned") & F.col("is_confirmed").isNull(), "unconfirmed")
     )
     with store.transaction() as pending:
+        highest_film_id(pending)
         films, genres, links = store.catalog(pending.base)
         confirmed = materialize(current_links.join(films, "tmdb_id").select(*pair), "confirmed")
         mentioned = confirmed.select("film_id", present.alias("is_mentioned")).distinct()

@@ -6,18 +6,19 @@ the outcome of that sequence can be worked out in advance, all those files go in
 """
 
 import logging
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cineledger.analytics.reports import table_counts
-from cineledger.errors import WriteRefused
-from cineledger.operators import cleaning
-from cineledger.operators.constraints import record_violations
+from cineledger.errors import ExitCode, WriteRefused
+from cineledger.operators import cleaning, constraints
 from cineledger.operators.rows import stack
+from cineledger.operators.skew import held_lookup
 from cineledger.plans import loading
+from cineledger.plans.journal import Journal, journalled, record_measures, stored_counts
 from cineledger.plans.quarantine import quarantine_records
 from cineledger.plans.reporting import export_view
 from cineledger.schemas import INPUT_ORDER, RAW_RECORD, TYPED_FILMS, without
@@ -25,7 +26,7 @@ from cineledger.session import concurrently
 from cineledger.sources.cache import RawCache
 from cineledger.sources.csv_exports import Exports
 from cineledger.sources.store import CatalogStore
-from cineledger.workspace import materialize, materialize_counted
+from cineledger.workspace import materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -34,45 +35,64 @@ log = logging.getLogger(__name__)
 class LoadOutcome:
     """``files`` has each file's ``status`` (``loaded``, ``failed`` or ``not_reached``) and ``n_records``.
 
-    ``films`` are the films that were written. ``stopped_by`` says what ended the load early, if anything.
+    That table stays in the store's ``_reports`` folder. ``films`` are the films that were written, ``stored`` the
+    final table counts, and ``stopped_by`` says what ended the load early, if anything.
     """
 
     files: DataFrame
     films: DataFrame
+    stored: dict[str, int]
     stopped_by: str | None
 
+    @property
+    def exit_code(self) -> ExitCode:
+        """A load that was stopped has failed."""
+        return ExitCode.ERROR if self.stopped_by else ExitCode.OK
+
 
 def run_simple_load(
-    cache: RawCache, store: CatalogStore, exports: Exports, run_time: datetime | None = None
+    cache: RawCache,
+    store: CatalogStore,
+    exports: Exports,
+    run_time: datetime | None = None,
+    journal: Journal | None = None,
 ) -> LoadOutcome:
     """Load the cache and, unless something stopped the load, export the analysis view."""
-    store.create_schema()
-    raw, genres = cache.read_films(without(RAW_RECORD, "overview")), cache.read_genres()
-    outcome = _load(raw, genres, _first_offence(_violations(raw, genres, store)), store, run_time)
-    if outcome.stopped_by is None:
-        export_view(store.catalog(), exports)
+    with journalled(journal, "load", store) as entry:
+        records, genres, violations = _inspect(cache.read_films(without(RAW_RECORD, "overview")), cache, store, entry)
+        outcome = _load(records, genres, violations, store, run_time)
+        if outcome.stopped_by is None:
+            export_view(store.catalog(), exports)
+        else:
+            entry.pop("warning", None)
+        entry |= outcome.stored | {"exit_code": outcome.exit_code}
     return outcome
 
 
 def recover_simple_load(
-    cache: RawCache, store: CatalogStore, exports: Exports, quarantine_dir: str, run_time: datetime | None = None
+    cache: RawCache,
+    store: CatalogStore,
+    exports: Exports,
+    quarantine_dir: str,
+    run_time: datetime | None = None,
+    journal: Journal | None = None,
 ) -> LoadOutcome:
     """Load as far as possible, set every offending record aside, and load again from the first file.
 
     ``files`` accounts for both runs: a file's ``first_run`` status, ``n_records``, ``n_set_aside``, the
     films it brought into the store (``n_new``) and those whose values are now its own (``n_final``).
     """
-    store.create_schema()
-    original = store.read("films").select("tmdb_id")
-    raw, genres = cache.read_films(), cache.read_genres()
-    violations = materialize(_violations(raw, genres, store), "violations")
-    first = _load(raw, genres, _first_offence(violations), store, run_time)
-
-    reasons = violations.groupBy(*INPUT_ORDER).agg(F.sort_array(F.collect_list("violation")).alias("violations"))
-    set_aside = quarantine_records(raw.join(reasons, list(INPUT_ORDER)), quarantine_dir, "refused_records")
-    remaining = raw.join(set_aside, list(INPUT_ORDER), "left_anti")
-    second = _load(remaining, genres, None, store, run_time)
-    export_view(store.catalog(), exports)
+    with journalled(journal, "load", store) as entry:
+        raw, place = cache.read_films(), list(INPUT_ORDER)
+        records, genres, violations = _inspect(raw, cache, store, entry)
+        original, violations = store.read("films").select("tmdb_id"), materialize(violations, "violations")
+        first = _load(records, genres, violations, store, run_time)
+
+        reasons = violations.groupBy(place).agg(F.sort_array(F.collect_list("violation")).alias("violations"))
+        set_aside = quarantine_records(raw.join(reasons, place), quarantine_dir, "refused_records")
+        second = _load(records.join(set_aside, place, "left_anti"), genres, violations.limit(0), store, run_time)
+        export_view(store.catalog(), exports)
+        entry |= second.stored | {"exit_code": second.exit_code}
 
     one = F.lit(1)
     tallies = [
@@ -87,32 +107,44 @@ def recover_simple_load(
         F.max("n_records").alias("n_records"),
         *(F.count(name).alias(name) for name in ("n_set_aside", "n_new", "n_final")),
     )
-    return LoadOutcome(files, second.films, second.stopped_by)
+    return replace(second, files=files)
 
 
-def last_copies(raw: DataFrame) -> DataFrame:
-    """Each film's last record, typed but not cleaned, with the place where the film was ``first_seen``."""
-    typed = cleaning.normalize(raw).fillna("", ["title"])
+def last_copies(typed: DataFrame) -> DataFrame:
+    """Each film's last typed record, not cleaned, with the place where the film was ``first_seen``."""
+    typed = typed.fillna("", ["title"])
     place = F.struct(*INPUT_ORDER)
     last = F.max_by(F.struct(*without(TYPED_FILMS, "tmdb_id")), place)
     per_film = typed.groupBy("tmdb_id").agg(last.alias("last"), F.min(place).alias("first_seen"))
     return per_film.select("tmdb_id", "last.*", "first_seen")
 
 
-def _violations(raw: DataFrame, genres: DataFrame, store: CatalogStore) -> DataFrame:
-    return record_violations(raw, genres.unionByName(store.read("genres")))
-
-
-def _first_offence(violations: DataFrame) -> Row | None:
-    return violations.orderBy(*INPUT_ORDER, "violation").first()
+def _inspect(raw: DataFrame, cache: RawCache, store: CatalogStore, entry: dict) -> tuple[DataFrame, ...]:
+    """Type the records once. Returns them, the cache's genre lookup, and the constraints that they break."""
+    store.create()
+    (records, measures), genres, stored_genres = concurrently(
+        store.spark,
+        lambda: materialize_measured(constraints.checked_records(raw), "checked", *record_measures()),
+        lambda: held_lookup(cache.read_genres()),
+        lambda: held_lookup(store.read("genres")),
+    )
+    entry |= measures
+    if not measures["extracted"] and not cache.is_filled():
+        log.warning("The cache in %s has no film files", cache.folder.root)
+        entry["warning"] = "no_film_files"
+    return records, genres, constraints.violations(records, genres.unionByName(stored_genres))
 
 
 def _load(
-    raw: DataFrame, genres: DataFrame, offence: Row | None, store: CatalogStore, run_time: datetime | None
+    records: DataFrame, genres: DataFrame, violations: DataFrame, store: CatalogStore, run_time: datetime | None
 ) -> LoadOutcome:
     status, stopped_by = F.lit("loaded"), None
     try:
-        loading.upsert_genres(store, genres)
+        _, offence = concurrently(
+            store.spark,
+            lambda: loading.upsert_genres(store, genres),
+            lambda: violations.orderBy(*INPUT_ORDER, "violation").first(),
+        )
     except WriteRefused as refusal:
         status, stopped_by = F.lit("not_reached"), str(refusal)
     else:
@@ -124,7 +156,7 @@ def _load(
                 .otherwise("not_reached")
             )
 
-    accepted = raw.filter(status == "loaded")
+    accepted = records.filter(status == "loaded")
     (films, film_count), links = concurrently(
         store.spark,
         lambda: materialize_counted(last_copies(accepted), "last-copies"),
@@ -132,16 +164,13 @@ def _load(
     )
     if film_count:
         loading.upsert_films(store, films, links, run_time or datetime.now(UTC), id_order=["first_seen"])
-
-    files = raw.groupBy("src_file").agg(F.count("*").alias("n_records")).withColumn("status", status)
-    _log_outcome(files, store, stopped_by)
-    return LoadOutcome(files, films, stopped_by)
-
-
-def _log_outcome(files: DataFrame, store: CatalogStore, stopped_by: str | None) -> None:
     if stopped_by:
         log.error("The load stopped: %s", stopped_by)
-    if log.isEnabledFor(logging.INFO):
-        for file in files.orderBy("src_file").toLocalIterator():
-            log.info("%s: %d films %s", *file)
-        log.info("The store holds %d films, %d genres and %d links", *table_counts(store.catalog()).first()[:3])
+
+    files = records.groupBy("src_file").agg(F.count("*").alias("n_records")).withColumn("status", status)
+    report = store.folder.path(f"_reports/loaded-files-{uuid.uuid4().hex}")
+    _, stored, _ = concurrently(
+        store.spark, lambda: files.write.parquet(report), lambda: stored_counts(store), store.register
+    )
+    log.info("The films per file are reported in %s", report)
+    return LoadOutcome(store.spark.read.schema(files.schema).parquet(report), films, stored, stopped_by)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cineledger.operators import cleaning, constraints, enrichment, quality
 from cineledger.operators.catalog import genre_lists
+from cineledger.operators.catalog import Batch
 from cineledger.plans.catalog_etl import run_checks
 from cineledger.plans.quarantine import quarantine_rejects
 from cineledger.plans.simple_loader import last_copies
@@ -12,7 +13,7 @@ from cineledger.queries import inputs
 from cineledger.schemas import TYPED_FILMS
 from cineledger.session import report_frame
 from cineledger.sources.tables import read_table, read_tables
-from cineledger.workspace import new_folder
+from cineledger.workspace import materialize, new_folder, scratch_space
 
 
 def normalize_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,19 +70,22 @@ def film_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def films_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's wide row for each clean film, straight from the tables and without the gate."""
-    return enrichment.enriched_films(*inputs.batch(spark, data_dir))
+    return enrichment.enriched_films(*inputs.unpruned_batch(spark, data_dir))
 
 
 def film_genre_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the genre and decade summary, one per clean film and genre, for drilling down."""
-    pairs = enrichment.films_by_genre(*inputs.batch(spark, data_dir))
+    pairs = enrichment.films_by_genre(*inputs.unpruned_batch(spark, data_dir))
     return pairs.select("tmdb_id", "genre_id", "genre_name", "decade", "budget", "profit", "roi", "vote_average")
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight checks that decide whether the cleaned batch may be loaded and exported."""
-    checks = run_checks(inputs.batch(spark, data_dir))
-    return report_frame(spark, checks, {"check_name": "string", "status": "string", "observed": "bigint"})
+    raw = read_table(spark, data_dir, "raw_films")
+    with scratch_space(spark):
+        films = materialize(cleaning.clean(raw), "clean-films")
+        checks = run_checks(Batch(films, cleaning.genre_links(raw, films), inputs.cached_genres(spark, data_dir)))
+    return report_frame(spark, checks, quality.CHECK_FIELDS)
 
 
 def raw_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loader_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film as the simple loader would take it from the whole cache: its last copy, uncleaned."""
-    films = last_copies(read_table(spark, data_dir, "raw_films").dropna(subset=["id"]))
+    films = last_copies(cleaning.normalize(read_table(spark, data_dir, "raw_films").dropna(subset=["id"])))
     return films.select(*TYPED_FILMS, F.col("first_seen.src_file").alias("first_file"))
 
 

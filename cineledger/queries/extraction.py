@@ -10,6 +10,7 @@ from cineledger.plans.extractor import response_shapes, run_extractor
 from cineledger.queries import inputs
 from cineledger.schemas import FILM_DETAIL, LISTED_FILM, RAW_RECORD, pick
 from cineledger.sources.tables import read_table, read_tables
+from cineledger.workspace import tidy
 
 
 def check_payload_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,7 @@ def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.listing_coverage(extraction.candidates(pages, ["id"]), raw, cleaning.clean(raw), stored)
 
 
+@tidy
 def read_raw_film_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw records as JSON array files and read them back with their file and place."""
     cache = inputs.empty_cache(spark)

@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cineledger.operators.catalog import Catalog
-from cineledger.plans.catalog_etl import Batch, clean_batch
+from cineledger.operators import cleaning
+from cineledger.operators.catalog import Batch, Catalog
+from cineledger.plans.catalog_etl import clean_batch
 from cineledger.plans.extractor import Responses
 from cineledger.session import concurrently
 from cineledger.sources.cache import RawCache
@@ -39,6 +40,12 @@ def batch(spark: SparkSession, data_dir: str) -> Batch:
     return clean_batch(read_table(spark, data_dir, "raw_films"), cached_genres(spark, data_dir))
 
 
+def unpruned_batch(spark: SparkSession, data_dir: str) -> Batch:
+    """As ``batch``, but with the links of dropped films too. What joins links to films anyway then cleans only once."""
+    raw = read_table(spark, data_dir, "raw_films")
+    return Batch(cleaning.clean(raw), cleaning.mentioned_links(raw), cached_genres(spark, data_dir))
+
+
 def empty_cache(spark: SparkSession) -> RawCache:
     """A cache in a fresh folder."""
     return RawCache(spark, new_folder(spark, "cache"))

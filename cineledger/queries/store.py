@@ -3,26 +3,25 @@
 import logging
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cineledger.analytics.drift import batch_drift
 from cineledger.errors import WriteRefused
 from cineledger.operators import catalog, cleaning, merging, quality
 from cineledger.operators.extraction import withdrawn_films
 from cineledger.operators.rows import stack
 from cineledger.plans import loading, maintenance
-from cineledger.plans.publishing import publish_catalog
+from cineledger.plans.publishing import publish_catalog, publish_store
 from cineledger.plans.reporting import export_view
 from cineledger.queries import inputs
 from cineledger.queries.jobs import run_main_job
-from cineledger.session import concurrently
 from cineledger.sources.csv_exports import with_row_numbers
 from cineledger.sources.database import Database, embedded_database
 from cineledger.sources.store import VIEW_NAME, CatalogStore, describe_columns
 from cineledger.sources.tables import read_table, read_tables
-from cineledger.workspace import materialize, new_folder
+from cineledger.workspace import materialize, new_folder, scratch_space, tidy
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +49,13 @@ def upsert_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the clean films into the store and return all stored films."""
-    return _stored_after_upsert(spark, data_dir, _clean_films(spark, data_dir))
+    store = inputs.store_copy(spark, data_dir, "films", "film_genres")
+    with scratch_space(spark), _refusal_logged():
+        loading.upsert_films(store, _clean_films(spark, data_dir), None, inputs.RUN_TIME)
+    return store.read("films")
 
 
+@tidy
 def insert_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load genres, films and links, and return every stored film's links, marking those that are new."""
     store, films = inputs.store_copy(spark, data_dir), _clean_films(spark, data_dir)
@@ -66,10 +69,14 @@ def insert_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.with_natural_key(marked, store.read("films")).select("tmdb_id", "genre_id", "film_id", "is_new")
 
 
+@tidy
 def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the clean films with the store before and after they are loaded."""
     films = _clean_films(spark, data_dir)
-    moments = {"before": read_table(spark, data_dir, "films"), "after": _stored_after_upsert(spark, data_dir, films)}
+    store = inputs.store_copy(spark, data_dir, "films", "film_genres")
+    with _refusal_logged():
+        loading.upsert_films(store, films, None, inputs.RUN_TIME)
+    moments = {"before": read_table(spark, data_dir, "films"), "after": store.read("films")}
     return stack(
         quality.reconcile(films, stored).select(F.lit(moment).alias("moment"), "*")
         for moment, stored in moments.items()
@@ -82,6 +89,28 @@ def load_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.change_set(stored_films, stored_links, cleaning.clean(raw), cleaning.mentioned_links(raw))
 
 
+@tidy
+def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a load: per release year, how far each measure's nulls and distribution differ from the store's."""
+    raw, stored_films = read_tables(spark, data_dir, "raw_films", "films")
+    return batch_drift(cleaning.clean(raw), stored_films)
+
+
+@tidy
+def merge_duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge stored entries that are one film, and return where each entry went and which links it has now."""
+    store = inputs.store_copy(spark, data_dir, "films", "film_genres")
+    before = store.snapshot()
+    maintenance.merge_duplicates(store)
+    survivors = store.read("films").select("film_id", "tmdb_id", F.col("tmdb_id").alias("survivor_id"))
+    entries = stack([survivors.withColumn("still_stored", F.lit(True)), store.read("merged_films")]).fillna(False)
+    gained = catalog.with_link_count(entries, store.read_added("film_genres", since=before), "film_id")
+    links = store.read("film_genres").distinct()
+    counted = catalog.with_link_count(gained.withColumnRenamed("n_links", "n_gained"), links, "film_id")
+    return counted.select("tmdb_id", "film_id", "survivor_id", "still_stored", "n_links", "n_gained")
+
+
+@tidy
 def delete_films_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the films that the service has withdrawn, with their links, and count the links that remain."""
     store = inputs.store_copy(spark, data_dir, "films", "film_genres")
@@ -90,6 +119,7 @@ def delete_films_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.with_link_count(films.select("film_id", "tmdb_id"), links, "film_id", how="full")
 
 
+@tidy
 def delete_genres_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the genres that the service has retired unless links still use them, and report on each genre."""
     store = inputs.store_copy(spark, data_dir, "genres", "film_genres")
@@ -98,6 +128,7 @@ def delete_genres_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.join(remaining, "genre_id", "left").fillna(False, ["still_stored"])
 
 
+@tidy
 def prune_outdated_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the stored links that lead nowhere or that the cache no longer confirms, and list them."""
     raw = read_table(spark, data_dir, "raw_films")
@@ -111,19 +142,21 @@ def films_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return view
 
 
+@tidy
 def export_view_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the analysis view sorted by year and title, and read it back with each record's place."""
     return with_row_numbers(export_view(inputs.catalog(spark, data_dir), inputs.empty_exports(spark)))
 
 
+@tidy
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the store before the main job and twice after it, and return the films as the database has them."""
     store = inputs.store_copy(spark, data_dir)
     with _database(spark) as database:
-        # The first publication reads the state from before the job, so the two can overlap.
-        concurrently(spark, partial(publish_catalog, store.catalog(), database), partial(run_main_job, store, data_dir))
-        publish_catalog(store.catalog(), database)
-        publish_catalog(store.catalog(), database)
+        publish_store(store, database)
+        run_main_job(store, data_dir)
+        publish_store(store, database)
+        publish_store(store, database)
         published = database.download()
     films = catalog.with_link_count(catalog.films_view(published, "updated_at"), published.film_genres, "film_id")
     return films.select(
@@ -131,6 +164,7 @@ def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def database_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the store into a database and derive the analysis view from a parallel read of that alone."""
     with _database(spark) as database:
@@ -149,13 +183,6 @@ def _clean_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(cleaning.clean(read_table(spark, data_dir, "raw_films")), "clean-films")
 
 
-def _stored_after_upsert(spark: SparkSession, data_dir: str, films: DataFrame) -> DataFrame:
-    store = inputs.store_copy(spark, data_dir, "films", "film_genres")
-    with _refusal_logged():
-        loading.upsert_films(store, films, None, inputs.RUN_TIME)
-    return store.read("films")
-
-
 @contextmanager
 def _refusal_logged() -> Iterator[None]:
     """Go on after a refused write, to show the store as that left it."""

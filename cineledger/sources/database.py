@@ -4,6 +4,7 @@ Rows travel between the executors and the database. Only schema statements and s
 issued directly. The SQL is the standard subset that PostgreSQL 15 and Apache Derby share.
 """
 
+import hashlib
 import math
 import os
 import uuid
@@ -17,8 +18,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from cineledger import schemas
+from cineledger.errors import DataQualityError
 from cineledger.operators.catalog import Catalog
 from cineledger.session import concurrently
+from cineledger.sources.database_view import derby_view, postgresql_view
+from cineledger.sources.store import VIEW_NAME
 from cineledger.workspace import materialize, materialize_counted, scratch_space
 
 SETTING_PREFIX = "spark.cineledger.jdbc."
@@ -63,7 +67,7 @@ class Database:
         self.url = url
         self.connections = connections
         self._credentials = dict(credentials or {})
-        self._column_types = _COLUMN_TYPES[dialect]
+        self._dialect = dialect
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
@@ -87,6 +91,47 @@ class Database:
                 if layout.merge_key != layout.primary_key:
                     keys.append(f"UNIQUE ({', '.join(layout.merge_key)})")
                 statement.execute(f"CREATE TABLE {name} ({', '.join([*self._columns(layout), *keys])})")
+            if "publications" not in present:
+                statement.execute("CREATE TABLE publications (store_key BIGINT NOT NULL PRIMARY KEY, version BIGINT)")
+
+    def define_view(self) -> None:
+        """Define the analysis view over the tables, in place of an older definition. Call it after genres change."""
+        if self._dialect == "postgresql":
+            self._execute(postgresql_view())
+            return
+        by_name = sorted(self.read("genres").collect(), key=lambda genre: genre.name)
+        with self._transaction() as statement:
+            if VIEW_NAME in _table_names(statement.getConnection()):
+                statement.execute(f"DROP VIEW {VIEW_NAME}")
+            statement.execute(derby_view([genre.genre_id for genre in by_name]))
+
+    def read_view(self) -> DataFrame | None:
+        """The analysis view as the database computes it, if it has been defined."""
+        with self._transaction() as statement:
+            defined = VIEW_NAME in _table_names(statement.getConnection())
+        return self._read(VIEW_NAME, self._key_ranges("films", "film_id")) if defined else None
+
+    def table_counts(self) -> tuple[int, ...]:
+        """The numbers of films, genres and links."""
+        return tuple(map(self.count, Catalog._fields))
+
+    def count(self, name: str) -> int:
+        """A table's rows, counted by the database."""
+        return self._number(f"SELECT COUNT(*) FROM {name}")
+
+    def highest_film_id(self) -> int:
+        """The highest surrogate id among films and links, at least 0."""
+        return max(0, *(self._number(f"SELECT MAX(film_id) FROM {name}") for name in ("films", "film_genres")))
+
+    def published_version(self, store_root: str) -> int | None:
+        """The version of a store that was last published here, if any."""
+        return self._number(f"SELECT version FROM publications WHERE store_key = {_store_key(store_root)}")
+
+    def record_publication(self, store_root: str, version: int) -> None:
+        """Note that the database has all of a store's version. If this is lost, the same rows are merged again."""
+        with self._transaction() as statement:
+            statement.execute(f"DELETE FROM publications WHERE store_key = {_store_key(store_root)}")
+            statement.execute(f"INSERT INTO publications VALUES ({_store_key(store_root)}, {version})")
 
     def catalog(self) -> Catalog:
         """All three tables, read anew by every action."""
@@ -100,10 +145,7 @@ class Database:
     def read(self, name: str) -> DataFrame:
         """A table, shared among several readers by key ranges that hold equally many rows."""
         layout = _LAYOUTS[name]
-        properties = {**self._credentials, "fetchsize": str(ROWS_PER_TRIP)}
-        ranges = self._key_ranges(name, layout.primary_key[0])
-        table = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=properties)
-        return table.toDF(*(column.lower() for column in table.columns)).select(*layout.fields)
+        return self._read(name, self._key_ranges(name, layout.primary_key[0])).select(*layout.fields)
 
     def merge(self, changes: Mapping[str, DataFrame]) -> dict[str, int]:
         """Insert or overwrite rows of several tables in one transaction; returns how many for each.
@@ -116,10 +158,15 @@ class Database:
             )
             with self._transaction() as statement:
                 return {
-                    name: statement.executeUpdate(_merge_sql(name, staging)) if staging else 0
+                    name: _merge_staged(statement, name, staging) if staging else 0
                     for name, staging in zip(changes, staged, strict=True)
                 }
 
+    def _read(self, name: str, ranges: list[str]) -> DataFrame:
+        properties = {**self._credentials, "fetchsize": str(ROWS_PER_TRIP)}
+        table = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=properties)
+        return table.toDF(*(column.lower() for column in table.columns))
+
     def _stage(self, name: str, rows: DataFrame, cleanup: ExitStack) -> str | None:
         """The name of a new staging table that holds each row exactly once; none if there is no row."""
         layout = _LAYOUTS[name]
@@ -159,10 +206,14 @@ class Database:
     def _columns(self, layout: _Layout) -> list[str]:
         keys = {*layout.primary_key, *layout.merge_key}
         return [
-            f"{column} {self._column_types.get(kind, kind.upper())}{' NOT NULL' if column in keys else ''}"
+            f"{column} {_COLUMN_TYPES[self._dialect].get(kind, kind.upper())}{' NOT NULL' if column in keys else ''}"
             for column, kind in layout.fields.items()
         ]
 
+    def _number(self, sql: str) -> int | None:
+        with self._transaction() as statement:
+            return _first_number(statement, sql)
+
     def _execute(self, sql: str) -> None:
         with self._transaction() as statement:
             statement.execute(sql)
@@ -202,6 +253,18 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
+def _store_key(store_root: str) -> int:
+    return int.from_bytes(hashlib.sha256(store_root.encode()).digest()[:7])
+
+
+def _merge_staged(statement, name: str, staging: str) -> int:
+    """Merge a staging table in, and check inside the database that every film has arrived."""
+    merged = statement.executeUpdate(_merge_sql(name, staging))
+    if name == "films" and merged != _first_number(statement, f"SELECT COUNT(*) FROM {staging}"):
+        raise DataQualityError(f"Only {merged} of the rows sent to {name} were stored")
+    return merged
+
+
 def _merge_sql(name: str, staging: str) -> str:
     layout = _LAYOUTS[name]
     same_row = " AND ".join(f"t.{column} = s.{column}" for column in layout.merge_key)

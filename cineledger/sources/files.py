@@ -1,7 +1,7 @@
 """Listing, renaming and marker files on whatever storage Spark is configured for. Data never passes here."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def storage_errors() -> Iterator[None]:
-    """Raise ``OSError`` for Spark and Hadoop failures that come from the storage, and leave all others alone."""
+    """Raise ``OSError`` for failures that come from the storage or a database, and leave all others alone."""
     try:
         yield
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(str(error)) from error
+        if (error.getCondition() or "").startswith("FAILED_JDBC"):
+            raise OSError(str(error)) from error
         raise
     except Py4JJavaError as error:
         cause = error.java_exception
@@ -29,7 +31,7 @@ def storage_errors() -> Iterator[None]:
 
 def _is_io_exception(throwable) -> bool:
     java_class = throwable.getClass()
-    while java_class is not None and java_class.getName() != "java.io.IOException":
+    while java_class is not None and java_class.getName() not in ("java.io.IOException", "java.sql.SQLException"):
         java_class = java_class.getSuperclass()
     return java_class is not None
 
@@ -39,7 +41,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def path(self, name: str) -> str:
@@ -64,9 +66,14 @@ class Folder:
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     @storage_errors()
-    def modified_millis(self, name: str) -> int:
-        """When the entry was last written, in milliseconds from the epoch."""
-        return self._file_system().getFileStatus(self._entry(name)).getModificationTime()
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern. Their names are not fetched."""
+        return len(self._file_system().globStatus(self._entry(pattern)) or [])
+
+    @storage_errors()
+    def size(self, names: Iterable[str | None]) -> int:
+        """The bytes in some subfolders together. A missing name counts as empty."""
+        return sum(self._file_system().getContentSummary(self._entry(name)).getLength() for name in names if name)
 
     @storage_errors()
     def read_text(self, name: str) -> str:
@@ -87,18 +94,14 @@ class Folder:
             stream.close()
 
     @storage_errors()
-    def make(self, name: str) -> None:
-        """Create a subfolder if it is absent."""
-        self._file_system().mkdirs(self._entry(name))
-
-    @storage_errors()
-    def rename(self, name: str, new_name: str) -> None:
-        """Rename an entry. The new name must be free: nothing is ever replaced this way."""
-        file_system, target = self._file_system(), self._entry(new_name)
-        if file_system.exists(target):
-            raise FileExistsError(self.path(new_name))
-        if not file_system.rename(self._entry(name), target):
-            raise OSError(f"Could not rename {self.path(name)} to {self.path(new_name)}")
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small file appear whole or not at all. The name must be free: nothing is ever replaced this way."""
+        draft, file_system = f"{name}.draft-{uuid.uuid4().hex}", self._file_system()
+        self.write_text(draft, text)
+        if self.exists(name):
+            raise FileExistsError(self.path(name))
+        if not file_system.rename(self._entry(draft), self._entry(name)):
+            raise OSError(f"Could not put {self.path(name)} in place")
 
     @contextmanager
     def temporary_subfolder(self, label: str) -> Iterator[str]:

@@ -1,34 +1,41 @@
 """The store: ``films``, ``genres`` and ``film_genres``, and the analysis view over them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cineledger import schemas
 from cineledger.operators.catalog import Catalog, films_view
+from cineledger.operators.rows import row_counts
 from cineledger.session import report_frame
-from cineledger.sources.table_set import Snapshot, Table, TableSet
+from cineledger.sources.table_set import Snapshot, Table, TableSet, Transaction, followers
 
 VIEW_NAME = "v_films_enriched"
+HIGHEST_FILM_ID = "highest_film_id"
 STORE_TABLES = (
     Table("films", schemas.FILMS, key=("tmdb_id",), clustered_by=("release_year", "tmdb_id")),
     Table("genres", schemas.GENRES),
     Table("film_genres", schemas.FILM_GENRES, clustered_by=("film_id", "genre_id")),
+    Table("merged_films", {"film_id": "bigint", "tmdb_id": "bigint", "survivor_id": "bigint"}),
 )
 
 
 class CatalogStore(TableSet):
-    """The catalog's three tables in one folder. Constraints are enforced by ``plans.loading``."""
+    """The catalog's three tables and its record of merged films. Constraints are enforced by ``plans.loading``."""
 
     def __init__(self, spark: SparkSession, root: str, sql_prefix: str = ""):
         """``sql_prefix`` goes before the SQL names of the tables and the view, to tell stores apart."""
         super().__init__(spark, root, STORE_TABLES)
         self.sql_prefix = sql_prefix
-        self._registered = False
 
     def catalog(self, snapshot: Snapshot | None = None) -> Catalog:
         """All three tables from one state, by default the current one."""
         snapshot = snapshot or self.snapshot()
         return Catalog(*(self.read(name, snapshot) for name in Catalog._fields))
 
+    def table_counts(self) -> tuple[int, ...]:
+        """The numbers of films, genres and links."""
+        return tuple(row_counts(self.catalog()._asdict()).first())
+
     def create_schema(self) -> None:
         """Create the tables if they are absent, keeping their rows otherwise, and define the view."""
         self.create()
@@ -37,25 +44,28 @@ class CatalogStore(TableSet):
     def register(self) -> None:
         """Offer the tables and the analysis view to SQL in this session.
 
-        The names follow every commit made through this object, so they always show the current state.
+        The names follow every commit that this process makes to the store, through any object or stream.
         """
-        self._register(self.snapshot())
-        self._registered = True
+        catalog = self.catalog()
+        for name, frame in {**catalog._asdict(), VIEW_NAME: films_view(catalog)}.items():
+            frame.createOrReplaceTempView(self.sql_prefix + name)
+        followers[self.spark._jsparkSession.sessionUUID(), self.sql_prefix] = self.folder.absolute_root(), self.register
 
     def sql_objects(self) -> dict[str, DataFrame]:
-        """The three tables and the view, as SQL sees them after ``register``."""
+        """The three tables and the view as SQL sees them, after catching up with commits by other processes."""
+        self.register()
         return {name: self.spark.table(self.sql_prefix + name) for name in (*Catalog._fields, VIEW_NAME)}
 
-    def publish(self, snapshot: Snapshot) -> None:
-        """Commit, and point the SQL names at the new state if they have been registered."""
-        super().publish(snapshot)
-        if self._registered:
-            self._register(snapshot)
 
-    def _register(self, snapshot: Snapshot) -> None:
-        catalog = self.catalog(snapshot)
-        for name, frame in {**catalog._asdict(), VIEW_NAME: films_view(catalog)}.items():
-            frame.createOrReplaceTempView(self.sql_prefix + name)
+def highest_film_id(pending: Transaction) -> int:
+    """The highest surrogate id ever given. It is committed with the tables, so no deletion frees an id.
+
+    Only imported tables have to be searched for it. Their links count too, or a new film could inherit them.
+    """
+    if HIGHEST_FILM_ID not in pending.marks:
+        used = pending.read("films").select("film_id").union(pending.read("film_genres").select("film_id"))
+        pending.marks[HIGHEST_FILM_ID] = max([0, *(row.film_id for row in used.orderBy(F.desc("film_id")).take(1))])
+    return pending.marks[HIGHEST_FILM_ID]
 
 
 def describe_columns(frame: DataFrame) -> DataFrame:

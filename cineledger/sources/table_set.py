@@ -1,224 +1,177 @@
 """Parquet tables that change together or not at all.
 
-Spark cannot commit two Parquet writes as one. So every write goes to a new folder, and a small
-numbered JSON file, put in place by one rename, lists the folders that make up each table. Readers see
-the tables of the highest number; whatever a stopped job left behind is never listed and so never seen.
-No file is changed or removed once written.
-
-A change writes only its own rows. Where a table has a key, a row in a later folder takes the place of
-the row with that key in earlier ones.
+Spark cannot commit two Parquet writes as one. So every write goes to a new folder, and a small numbered JSON file,
+put in place by one rename, lists one folder for each hash bucket of each table. Readers see the tables of the
+highest number, each as one plain scan. A change rewrites the buckets that it touches, and no file is ever altered.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineledger.errors import ConcurrentWrite
-from cineledger.operators.rows import last_per_key, stack
 from cineledger.schemas import Fields, ddl
 from cineledger.session import concurrently, report_frame
 from cineledger.sources.files import Folder
 
-FOLDERS_PER_FOLD = 8
+# A table is spread over more buckets once they are twice this large on average.
+BUCKET_BYTES = 2**30
 
-_COMMITS = "_commits"
+# What is to be called after each commit under an absolute root, whichever object in this process makes it.
+followers: dict[Hashable, tuple[str, Callable[[], None]]] = {}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. Without a ``key``, added rows simply accumulate.
+    """An added row replaces the one with the same ``key``, if there is a key. ``bucketed_by`` is a SQL expression.
 
-    Compaction sorts the rows by ``clustered_by``, so that filters on those columns skip whole files.
+    Rows are written in the order of ``clustered_by``, so that filters on those columns skip most of each file.
     """
 
     name: str
     fields: Fields
     key: tuple[str, ...] = ()
+    bucketed_by: str | None = None
     clustered_by: tuple[str, ...] = ()
 
+    def bucket(self, buckets: int) -> Column:
+        """A row's bucket, by default from the first column of the key or else of the table."""
+        return F.pmod(F.xxhash64(F.expr(self.bucketed_by or [*self.key, *self.fields][0])), F.lit(buckets))
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One committed state: each table's folders, oldest first, and the last batch of each writing stream."""
+    """One state: each table's folder per bucket, null for an empty one, and named counters."""
 
     version: int
-    folders: Mapping[str, Sequence[str]]
-    batches: Mapping[str, int]
+    folders: dict[str, list[str | None]]
+    marks: dict[str, int]
 
 
 class TableSet:
     """The given tables under one root folder. It expects one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[Table] = ()):
-        self.spark = spark
-        self.folder = Folder(spark, root)
-        self.tables: dict[str, Table] = {}
-        self._newest_seen: int | None = None
-        self.declare(tables)
-
-    def declare(self, tables: Sequence[Table]) -> None:
-        """Make further tables known, so that they can be written in the same commits. They start out empty."""
-        self.tables.update((table.name, table) for table in tables)
+        self.spark, self.folder = spark, Folder(spark, root)
+        self.tables = {table.name: table for table in tables}
 
     def create(self, starting_from: Mapping[str, str] | None = None) -> None:
-        """Create the tables unless they exist.
-
-        ``starting_from`` maps table names to existing Parquet data that they begin with. That data is
-        never written to, so this makes an independent copy without moving a byte.
-        """
-        if self.folder.exists(_commit_name(0)):
-            return
-        folders = {name: [Folder(self.spark, path).absolute_root()] for name, path in (starting_from or {}).items()}
-        self.publish(Snapshot(0, folders, {}))
+        """Create the tables unless they exist, starting from existing Parquet data that is never written to."""
+        if not self.folder.exists(_commit_name(0)):
+            folders = {name: [Folder(self.spark, path).absolute_root()] for name, path in (starting_from or {}).items()}
+            self.publish(Snapshot(0, folders, {}))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current state, or an earlier one."""
-        version = self._newest_version() if version is None else version
+        version = max(self.folder.count("_commits/*.json") - 1, 0) if version is None else version
         return Snapshot(version, **json.loads(self.folder.read_text(_commit_name(version))))
 
     def read(self, name: str, snapshot: Snapshot | None = None) -> DataFrame:
         """A table as of ``snapshot``, by default the current one. Later commits do not affect the frame."""
-        return self.read_folders(name, (snapshot or self.snapshot()).folders.get(name, []))
+        return self.scan(name, (snapshot or self.snapshot()).folders.get(name, []))
+
+    def read_added(self, name: str, since: Snapshot, until: Snapshot | None = None) -> DataFrame:
+        """The distinct rows that are new or changed since an earlier state, from the rewritten buckets alone."""
+        old, new = (set(state.folders.get(name, [])) for state in (since, until or self.snapshot()))
+        return self.scan(name, new - old).subtract(self.scan(name, old - new))
 
-    def read_added(self, name: str, since: Snapshot) -> DataFrame:
-        """The rows that have been written to a table since an earlier snapshot, rewritten ones included."""
-        earlier = since.folders.get(name, [])
-        return self.read_folders(name, [path for path in self.snapshot().folders.get(name, []) if path not in earlier])
+    def scan(self, name: str, folders: Iterable[str | None]) -> DataFrame:
+        """The rows in some folders of a table."""
+        fields = self.tables[name].fields
+        paths = [one if ":" in one else self.folder.path(one) for one in folders if one]
+        return self.spark.read.schema(ddl(fields)).parquet(*paths) if paths else report_frame(self.spark, [], fields)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Collect writes and make them visible together when the block ends without an error."""
         pending = Transaction(self, self.snapshot())
         yield pending
-        if pending.has_changes():
-            self.publish(pending.outcome())
-
-    def compact(self) -> None:
-        """Rewrite every table that lies in several folders into one, which makes reading it a plain scan."""
-        with self.transaction() as pending:
-            for name, table in self.tables.items():
-                if len(pending.base.folders.get(name, [])) > 1:
-                    rows = pending.read(name)
-                    pending.replace(name, rows.orderBy(*table.clustered_by) if table.clustered_by else rows)
+        if (pending.folders, pending.marks) != (pending.base.folders, pending.base.marks):
+            self.publish(Snapshot(pending.base.version + 1, pending.folders, pending.marks))
 
     def unused_folders(self) -> list[str]:
         """The folders that the current state does not need. Only older snapshots and running jobs still may."""
-        used = {folder for folders in self.snapshot().folders.values() for folder in folders}
+        used = {one.partition("/bucket=")[0] for folders in self.snapshot().folders.values() for one in folders if one}
         found = (folder for name in self.tables for folder in self.folder.matching(f"{name}/*"))
         return [self.folder.path(folder) for folder in found if folder not in used]
 
-    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
-        """The rows that the given folders of a table amount to."""
-        table = self.tables[name]
-        if not folders:
-            return report_frame(self.spark, [], table.fields)
-        if not table.key or len(folders) == 1:
-            return self._scan(table, folders)
-        first, *later = folders
-        if len(later) == 1:
-            newer = self._scan(table, later)
-        else:
-            layers = (self._scan(table, [path]).withColumn("_age", F.lit(age)) for age, path in enumerate(later))
-            newer = last_per_key(stack(layers), table.key, ["_age"]).drop("_age")
-        untouched = self._scan(table, [first]).join(self._scan(table, later), list(table.key), "left_anti")
-        return newer.unionByName(untouched)
-
-    def write_folder(self, name: str, rows: DataFrame, folds: int = 0) -> str:
-        """Write rows of a table to a new folder that no snapshot lists yet, and return its name."""
-        folder = f"{name}/{uuid.uuid4().hex}-{folds}"
-        casts = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self.tables[name].fields.items())
-        rows.selectExpr(*casts).write.parquet(self.folder.path(folder))
-        return folder
+    def write_folder(self, name: str, rows: DataFrame, buckets: int) -> dict[int, str]:
+        """Write rows of a table to a new folder that no snapshot lists yet, and return each filled bucket's place."""
+        table, folder = self.tables[name], f"{name}/{uuid.uuid4().hex}"
+        if buckets == 1:
+            rows = rows.sortWithinPartitions(*table.clustered_by) if table.clustered_by else rows
+            rows.write.parquet(self.folder.path(folder))
+            return {0: folder}
+        dealt = rows.withColumn("bucket", table.bucket(buckets)).hint("rebalance", "bucket")
+        writer = dealt.sortWithinPartitions("bucket", *table.clustered_by).write
+        writer.partitionBy("bucket").parquet(self.folder.path(folder))
+        return {int(filled.rpartition("=")[2]): filled for filled in self.folder.matching(f"{folder}/bucket=*")}
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make ``snapshot`` the current state, unless its version is taken."""
-        draft = f"{_COMMITS}/draft-{uuid.uuid4().hex}"
-        self.folder.write_text(draft, json.dumps({"folders": snapshot.folders, "batches": snapshot.batches}))
+        text = json.dumps({"folders": snapshot.folders, "marks": snapshot.marks})
         try:
-            self.folder.rename(draft, _commit_name(snapshot.version))
+            self.folder.create_text(_commit_name(snapshot.version), text)
         except FileExistsError as error:
             raise ConcurrentWrite(f"Version {snapshot.version} of {self.folder.root} exists") from error
-        self._newest_seen = snapshot.version
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        paths = [folder if ":" in folder else self.folder.path(folder) for folder in folders]
-        return self.spark.read.schema(ddl(table.fields)).parquet(*paths)
-
-    def _newest_version(self) -> int:
-        version = self._newest_seen
-        if version is None:
-            version = len(self.folder.matching(f"{_COMMITS}/*.json")) - 1
-            if version < 0:
-                raise FileNotFoundError(f"No tables have been created in {self.folder.root}")
-        while self.folder.exists(_commit_name(version + 1)):
-            version += 1
-        self._newest_seen = version
-        return version
+        for root, follow in list(followers.values()):
+            if root == self.folder.absolute_root():
+                follow()
 
 
 class Transaction:
     """Writes on top of one snapshot. Different tables may be written from different threads."""
 
     def __init__(self, tables: TableSet, base: Snapshot):
-        self.base = base
-        self._tables = tables
-        self._folders = dict(base.folders)
-        self._batches = dict(base.batches)
-
-    def read(self, name: str) -> DataFrame:
-        """A table including what this transaction has written to it so far."""
-        return self._tables.read_folders(name, self._folders.get(name, []))
-
-    def add(self, name: str, rows: DataFrame) -> DataFrame:
-        """Insert rows, overwriting stored ones with the same key, and return them as written."""
-        written = self._tables.write_folder(name, rows)
-        self._folders[name] = [*self._folded(name), written]
-        return self._tables.read_folders(name, [written])
-
-    def add_all(self, rows_by_table: Mapping[str, DataFrame]) -> list[DataFrame]:
+        self._tables, self.base, self.folders, self.marks = tables, base, dict(base.folders), dict(base.marks)
+
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table as this transaction has left it so far, or just the buckets into which the rows ``near`` fall."""
+        return self._tables.scan(name, self._buckets(name, near).values())
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Merge rows into their buckets. They are read up to three times, so they should be cheap to read."""
+        rows, key = self._typed(name, rows), list(self._tables.tables[name].key)
+        touched = self._buckets(name, rows)
+        kept = self._tables.scan(name, touched.values())
+        self._rewrite(name, rows.unionByName(kept.join(rows, key, "left_anti") if key else kept), list(touched))
+
+    def add_all(self, rows_by_table: Mapping[str, DataFrame]) -> None:
         """``add`` to several tables side by side."""
-        return concurrently(self._tables.spark, *(partial(self.add, *change) for change in rows_by_table.items()))
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._folders[name] = [self._tables.write_folder(name, rows)]
-
-    def claim_batch(self, stream: str, batch_id: int) -> bool:
-        """Record that this transaction holds a stream's batch. False if that batch is already stored."""
-        if batch_id <= self._batches.get(stream, -1):
-            return False
-        self._batches[stream] = batch_id
-        return True
-
-    def has_changes(self) -> bool:
-        """Whether there is anything to commit."""
-        return (self._folders, self._batches) != (self.base.folders, self.base.batches)
-
-    def outcome(self) -> Snapshot:
-        """The state that committing would give."""
-        return Snapshot(self.base.version + 1, self._folders, self._batches)
-
-    def _folded(self, name: str) -> list[str]:
-        """A table's folders after merging the latest ones, if enough of them have been folded equally often.
-
-        So a table that is added to for ever keeps few folders, and a row is rewritten only a few times.
-        """
-        folders = list(self._folders.get(name, []))
-        while len(folders) > FOLDERS_PER_FOLD:
-            latest = folders[-FOLDERS_PER_FOLD:]
-            folds = {int(folder.rpartition("-")[2]) for folder in latest}
-            if len(folds) > 1:
-                break
-            merged = self._tables.write_folder(name, self._tables.read_folders(name, latest), folds.pop() + 1)
-            folders[-FOLDERS_PER_FOLD:] = [merged]
-        return folders
+        concurrently(self._tables.spark, *(partial(self.add, *change) for change in rows_by_table.items()))
+
+    def replace(self, name: str, rows: DataFrame, near: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of what ``read`` gives for the same ``near``, by default the whole table."""
+        self._rewrite(name, self._typed(name, rows), list(self._buckets(name, near)))
+
+    def _typed(self, name: str, rows: DataFrame) -> DataFrame:
+        fields = self._tables.tables[name].fields
+        return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in fields.items()))
+
+    def _buckets(self, name: str, near: DataFrame | None) -> dict[int, str | None]:
+        folders = self.folders.get(name, [None])
+        if near is None or len(folders) == 1:
+            return dict(enumerate(folders))
+        touched = near.select(self._tables.tables[name].bucket(len(folders))).distinct().collect()
+        return {bucket: folders[bucket] for (bucket,) in touched}
+
+    def _rewrite(self, name: str, rows: DataFrame, touched: list[int]) -> None:
+        folders, size = self._buckets(name, None), self._tables.folder.size
+        written = self._tables.write_folder(name, rows, len(folders)) if touched else {}
+        self.folders[name] = list((folders | dict.fromkeys(touched) | written).values())
+        spared = self.marks[f"{name}.bytes"] - size(map(folders.get, touched)) if len(touched) < len(folders) else 0
+        self.marks[f"{name}.bytes"] = spared + size(written.values())
+        growth = self.marks[f"{name}.bytes"] // (BUCKET_BYTES * len(folders))
+        if growth > 1:
+            written = self._tables.write_folder(name, self.read(name), growth * len(folders))
+            self.folders[name] = [written.get(bucket) for bucket in range(growth * len(folders))]
 
 
 def _commit_name(version: int) -> str:
-    return f"{_COMMITS}/{version:012d}.json"
+    return f"_commits/{version:012d}.json"

@@ -1,10 +1,11 @@
 """Match listed films with their detail responses as both land."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cineledger.functions.instants import MICROS_PER_HOUR, hour_number, micros_between
+from cineledger.functions.instants import MICROS_PER_HOUR, micros_between
 from cineledger.operators import extraction
+from cineledger.operators.ordering import running_minimum
 from cineledger.operators.responses import ANSWER_ORDER
 from cineledger.operators.rows import stack
 from cineledger.operators.skew import salted_join
@@ -13,6 +14,7 @@ from cineledger.streaming.job import StreamJob
 from cineledger.workspace import materialize
 
 _SIDES = ("listings", "answers")
+_BY_HOUR = {"bucketed_by": f"unix_micros(fetched_at) DIV {MICROS_PER_HOUR}", "clustered_by": ("fetched_at",)}
 _LISTING = {"page_response_id": "bigint", "result_pos": "int", "id": "bigint", "fetched_at": "timestamp"}
 _ANSWER = {
     "id": "bigint",
@@ -44,8 +46,8 @@ class CandidateMatching(StreamJob):
     name = "candidate_matching"
     sources = ("discover_pages", "film_details")
     tables = (
-        Table("listings", _LISTING),
-        Table("answers", _ANSWER),
+        Table("listings", _LISTING, **_BY_HOUR),
+        Table("answers", _ANSWER, **_BY_HOUR),
         Table("matches", _MATCH, key=("page_response_id", "result_pos")),
     )
 
@@ -60,10 +62,11 @@ class CandidateMatching(StreamJob):
         return stack([listings.withColumn("table", F.lit("listings")), answers.withColumn("table", F.lit("answers"))])
 
     def apply(self, batch: DataFrame, pending: Transaction) -> None:
-        landed = stack(pending.add_all({side: batch.filter(F.col("table") == side) for side in _SIDES}))
+        landed = materialize(batch, "landed")
         first, last = landed.agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first()
         if first is None:
             return
+        pending.add_all({side: landed.filter(F.col("table") == side) for side in _SIDES})
         touched = landed.select("id").distinct()
 
         def nearby(side: str, until: int, response: str) -> DataFrame:
@@ -74,7 +77,7 @@ class CandidateMatching(StreamJob):
         # The listings that the batch can affect, and every answer that those could be matched with.
         listings = materialize(nearby("listings", last, "page_response_id"), "listings")
         answers = nearby("answers", last + MICROS_PER_HOUR, "response_id")
-        pending.add("matches", match_answers(listings, answers))
+        pending.add("matches", materialize(match_answers(listings, answers), "matches"))
 
     def result(self) -> DataFrame:
         return self.output.read("matches")
@@ -83,25 +86,19 @@ class CandidateMatching(StreamJob):
 def match_answers(listings: DataFrame, answers: DataFrame) -> DataFrame:
     """Each listing with the earliest answer for its ``id`` from 0 to 60 minutes after it, without pairing them.
 
-    Both sides are merged into one timeline per film and clock hour, reduced to distinct instants, and
-    scanned backwards. Each hour also ends with the first answer of the next.
+    Both sides are merged into one timeline per film, reduced to distinct instants, and scanned backwards in slices.
     """
-    at, hour = F.col("fetched_at"), hour_number("fetched_at")
-    answer = F.struct(*ANSWER_ORDER, "http_status", *extraction.MONEY).alias("answer")
-    timeline = stack(
-        [
-            listings.select("id", hour.alias("hour"), at, F.lit(True).alias("listed")),
-            answers.select("id", hour.alias("hour"), at, answer),
-            answers.select("id", (hour - 1).alias("hour"), answer),
-        ]
+    at, answer = F.col("fetched_at"), F.struct(*ANSWER_ORDER, "http_status", *extraction.MONEY).alias("answer")
+    timeline = (
+        stack([listings.select("id", at, F.lit(True).alias("listed")), answers.select("id", at, answer)])
+        .groupBy("id", at)
+        .agg(F.max("listed").alias("listed"), F.min("answer").alias("answer"))
+        .withColumn("backwards", -F.unix_micros(at))
     )
-    backwards = Window.partitionBy("id", "hour").orderBy(at.desc_nulls_first())
     next_answers = (
-        timeline.groupBy("id", "hour", at)
-        .agg(F.max("listed").alias("listed"), F.min("answer").alias("answer"))
-        .withColumn("answer", F.min("answer").over(backwards))
-        .filter(F.col("listed") & (micros_between(at, "answer.fetched_at") <= MICROS_PER_HOUR))
-        .select("id", at, "answer.response_id", "answer.http_status", "answer.budget", "answer.revenue")
+        running_minimum(timeline, ["id"], ["backwards"], "answer")
+        .filter(F.col("listed") & (micros_between(at, "least.fetched_at") <= MICROS_PER_HOUR))
+        .select("id", at, "least.response_id", "least.http_status", "least.budget", "least.revenue")
     )
     outcome = extraction.detail_outcome("unanswered")
     matched = salted_join(listings, next_answers, ["id", "fetched_at"], spread_by=["page_response_id"], how="left")

@@ -8,6 +8,7 @@ from cineledger.operators import feed
 from cineledger.operators.rows import stack
 from cineledger.sources.table_set import Table, Transaction
 from cineledger.streaming.job import StreamJob
+from cineledger.workspace import materialize
 
 _COUNTS = ("n_updates", "n_invalid", "n_films", "n_late")
 
@@ -31,8 +32,9 @@ class DailyActivity(StreamJob):
                 "on_time": "boolean",
                 "valid": "boolean",
             },
+            clustered_by=("fetch_date",),
         ),
-        Table("seen_films", {"fetch_date": "date", "tmdb_id": "bigint"}),
+        Table("seen_films", {"fetch_date": "date", "tmdb_id": "bigint"}, clustered_by=("fetch_date",)),
         Table("activity", {"fetch_date": "date", **dict.fromkeys(_COUNTS, "bigint")}),
     )
 
@@ -49,10 +51,12 @@ class DailyActivity(StreamJob):
         days = F.col("fetch_date").between(*batch.agg(F.min("fetch_date"), F.max("fetch_date")).first())
 
         def first_sightings(table: str, rows: DataFrame, key: str) -> DataFrame:
-            seen = pending.read(table).filter(days).select("fetch_date", key, F.lit(True).alias("seen"))
+            seen = pending.read(table, near=rows).filter(days).select("fetch_date", key, F.lit(True).alias("seen"))
             # An anti join would be pushed below the distinct, which is what thins out a hot key.
             unseen = rows.distinct().join(seen, ["fetch_date", key], "left").filter(F.col("seen").isNull())
-            return pending.add(table, unseen.sortWithinPartitions("fetch_date"))
+            unseen = materialize(unseen, table)
+            pending.add(table, unseen)
+            return unseen
 
         updates = first_sightings("seen_updates", batch, "update_id")
         sighted = updates.filter("on_time").select("fetch_date", "tmdb_id").dropna()

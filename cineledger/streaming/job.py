@@ -25,7 +25,7 @@ class StreamJob(ABC):
     def __init__(self, output: TableSet):
         self.spark = output.spark
         self.output = output
-        output.declare(self.tables)
+        output.tables |= {table.name: table for table in self.tables}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ class StreamJob(ABC):
         # The query id lives in the checkpoint, so a new checkpoint's batch numbers are not taken for replays.
         stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.name
         with scratch_space(self.spark), self.output.transaction() as pending:
-            if pending.claim_batch(stream, batch_id):
+            if batch_id > pending.marks.get(stream, -1):
+                pending.marks[stream] = batch_id
                 self.apply(batch, pending)
             else:
                 # Stateful operators only save their state if the whole batch is consumed.

@@ -11,7 +11,7 @@ from cineledger.schemas import FILM_UPDATES, pick
 from cineledger.session import concurrently
 from cineledger.sources.table_set import Table, TableSet, Transaction
 from cineledger.streaming.job import StreamJob
-from cineledger.workspace import materialize
+from cineledger.workspace import materialize, materialize_counted
 
 _FILM_STATE = {
     "tmdb_id": "bigint",
@@ -47,8 +47,8 @@ class LiveSummary(StreamJob):
         return feed.valid_updates(film_updates).select(*_FILM_STATE)
 
     def apply(self, batch: DataFrame, pending: Transaction) -> None:
-        latest = materialize(feed.latest_updates(batch), "latest-updates")
-        known = narrowed(pending.read("latest_films"), latest.select("tmdb_id"))
+        latest, count = materialize_counted(feed.latest_updates(batch), "latest-updates")
+        known = narrowed(pending.read("latest_films", near=latest), latest.select("tmdb_id"), count)
         compared = latest.join(known.select("tmdb_id", F.struct(*_FILM_STATE).alias("old")), "tmdb_id", "left")
         is_newer = F.struct(*feed.FETCH_ORDER) > F.struct(*(f"old.{name}" for name in feed.FETCH_ORDER))
         revisions = materialize(compared.filter(F.col("old").isNull() | is_newer), "revisions")

@@ -34,7 +34,7 @@ class PerformanceChanges(StreamJob):
 
     An update may be read after later ones of its film. A batch therefore re-derives each of its films'
     events from the earliest new reading on, and writes only the difference: new or corrected events, and
-    a ``withdrawn`` mark for those that turned out not to be changes.
+    a ``withdrawn`` mark for those that turned out not to be changes. Only those films' buckets are read.
     """
 
     name = "performance_changes"
@@ -46,20 +46,21 @@ class PerformanceChanges(StreamJob):
         return updates.withColumn("performance", metrics.performance()).select(*_READING)
 
     def apply(self, batch: DataFrame, pending: Transaction) -> None:
-        fresh = pending.add("readings", feed.latest_updates(batch, "fetched_at"))
+        fresh = materialize(feed.latest_updates(batch, "fetched_at"), "readings")
+        pending.add("readings", fresh)
         touched = materialize(fresh.groupBy("tmdb_id").agg(F.min("fetched_at").alias("since")), "touched")
         # All readings before ``since`` share one slot, of which only the latest is needed as a starting point.
         slot = F.when(F.col("fetched_at") >= F.col("since"), F.col("fetched_at"))
-        readings = salted_join(pending.read("readings"), touched, ["tmdb_id"], spread_by=["update_id"])
+        readings = salted_join(pending.read("readings", near=touched), touched, ["tmdb_id"], spread_by=["update_id"])
         due = _events(feed.latest_updates(readings.withColumn("slot", slot), "slot").select(*_READING))
         standing = (
-            salted_join(_standing(pending.read("events")), touched, ["tmdb_id"], spread_by=["changed_at"])
+            salted_join(_standing(pending.read("events", near=touched)), touched, ["tmdb_id"], spread_by=["changed_at"])
             .filter(F.col("changed_at") >= F.col("since"))
             .select(*_EVENT)
         )
         raised = due.join(standing, list(_EVENT), "left_anti").withColumn("withdrawn", F.lit(False))
         withdrawn = standing.join(due, list(_EVENT_KEY), "left_anti").withColumn("withdrawn", F.lit(True))
-        pending.add("events", stack([raised, withdrawn]))
+        pending.add("events", materialize(stack([raised, withdrawn]), "events"))
 
     def result(self) -> DataFrame:
         return _standing(self.output.read("events"))

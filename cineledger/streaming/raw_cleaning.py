@@ -8,6 +8,7 @@ from cineledger.operators import cleaning
 from cineledger.schemas import INPUT_ORDER, TYPED_FILMS
 from cineledger.sources.table_set import Table, Transaction
 from cineledger.streaming.job import StreamJob
+from cineledger.workspace import materialize
 
 
 class RawCleaning(StreamJob):
@@ -27,7 +28,7 @@ class RawCleaning(StreamJob):
         return firsts.select("first.*").withColumn("failed_stage", cleaning.failed_stage())
 
     def apply(self, batch: DataFrame, pending: Transaction) -> None:
-        pending.add("first_copies", batch)
+        pending.add("first_copies", materialize(batch, "first-copies"))
 
     def result(self) -> DataFrame:
         return cleaning.survivors(self.output.read("first_copies"))

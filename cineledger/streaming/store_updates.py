@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from cineledger.functions import validity
 from cineledger.operators import feed, merging
-from cineledger.operators.catalog import Catalog, named_links, with_link_count
+from cineledger.operators.catalog import named_links, with_link_count
 from cineledger.operators.cleaning import language_code
 from cineledger.operators.skew import narrowed
 from cineledger.schemas import FILM_UPDATES
-from cineledger.sources.store import STORE_TABLES
+from cineledger.sources.store import HIGHEST_FILM_ID, STORE_TABLES, highest_film_id
 from cineledger.sources.table_set import Table, Transaction
 from cineledger.streaming.job import StreamJob
-from cineledger.workspace import materialize
+from cineledger.workspace import materialize, materialize_counted
 
 
 class StoreUpdates(StreamJob):
@@ -34,18 +34,22 @@ class StoreUpdates(StreamJob):
         return feed.as_films(film_updates).withColumn("is_valid", feed.is_valid() & validity.fits_store("popularity"))
 
     def apply(self, batch: DataFrame, pending: Transaction) -> None:
-        stored = Catalog(*map(pending.read, Catalog._fields))
         valid, rejected = batch.filter("is_valid"), batch.filter(~F.col("is_valid"))
-        latest = materialize(feed.latest_updates(valid).drop("genre_ids"), "latest-updates")
-        films = materialize(_stamped(latest, stored.films, pending.read("feed_positions")), "stamped-updates")
+        latest, count = materialize_counted(feed.latest_updates(valid).drop("genre_ids"), "latest-updates")
+        stored, positions = (pending.read(name, near=latest) for name in ("films", "feed_positions"))
+        films = materialize(_stamped(latest, count, stored, positions), "stamped-updates")
+        rows = merging.film_rows(stored, films, count, highest_film_id(pending), feed.FETCH_ORDER)
         mentioned = valid.select("tmdb_id", F.explode("genre_ids").alias("genre_id")).distinct()
+        links = named_links(mentioned, pending.read("genres"))
         pending.add_all(
             {
-                **merging.upsert_rows(stored, films, named_links(mentioned, stored.genres), feed.FETCH_ORDER),
+                "films": rows.rows.dropna(subset=["updated_at"]),
+                "film_genres": merging.new_link_rows(pending.read("film_genres", near=rows.rows), links, rows),
                 "feed_positions": films.dropna(subset=["updated_at"]),
                 "rejected_updates": rejected.withColumnRenamed("tmdb_id", "id").distinct(),
             }
         )
+        pending.marks[HIGHEST_FILM_ID] = rows.highest_id
 
     def result(self) -> DataFrame:
         snapshot = self.output.snapshot()
@@ -54,14 +58,14 @@ class StoreUpdates(StreamJob):
         )
 
 
-def _stamped(latest: DataFrame, films: DataFrame, positions: DataFrame) -> DataFrame:
+def _stamped(latest: DataFrame, count: int, films: DataFrame, positions: DataFrame) -> DataFrame:
     """The latest updates ready for the store. Only those that beat what their film has get an ``updated_at``."""
     position, touched = F.struct(*feed.FETCH_ORDER), latest.select("tmdb_id")
     stored_at = F.col("updated_at")
     is_stale = stored_at.isNotNull() & ((F.col("fetched_at") < stored_at) | (position <= F.col("taken")))
     return (
-        latest.join(narrowed(films, touched).select("tmdb_id", "updated_at"), "tmdb_id", "left")
-        .join(narrowed(positions, touched).select("tmdb_id", position.alias("taken")), "tmdb_id", "left")
+        latest.join(narrowed(films, touched, count).select("tmdb_id", "updated_at"), "tmdb_id", "left")
+        .join(narrowed(positions, touched, count).select("tmdb_id", position.alias("taken")), "tmdb_id", "left")
         .withColumns(
             {
                 "updated_at": F.when(is_stale, None).otherwise(F.col("fetched_at")),

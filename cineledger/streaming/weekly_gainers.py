@@ -10,6 +10,7 @@ from cineledger.operators import feed
 from cineledger.operators.rows import top_per_key
 from cineledger.sources.table_set import Table, Transaction
 from cineledger.streaming.job import StreamJob
+from cineledger.workspace import materialize
 
 CHART_SIZE = 10
 
@@ -33,7 +34,7 @@ class WeeklyGainers(StreamJob):
 
     name = "weekly_gainers"
     sources = ("film_updates",)
-    tables = (Table("closings", _CLOSING), Table("chart", _ENTRY))
+    tables = (Table("closings", _CLOSING, clustered_by=("week_start",)), Table("chart", _ENTRY))
 
     def prepare(self, film_updates: DataFrame) -> DataFrame:
         week_start = F.trunc(utc_date("fetched_at"), "week")
@@ -41,10 +42,11 @@ class WeeklyGainers(StreamJob):
 
     def apply(self, batch: DataFrame, pending: Transaction) -> None:
         week = F.col("week_start")
-        fresh = pending.add("closings", feed.latest_updates(batch, "week_start").sortWithinPartitions(week))
+        fresh = materialize(feed.latest_updates(batch, "week_start"), "closings")
         first, last = fresh.agg(F.min(week), F.max(week)).first()
         if first is None:
             return
+        pending.add("closings", fresh)
         nearby = pending.read("closings").filter(week.between(first - _WEEK, last + _WEEK))
         untouched = pending.read("chart").filter(~week.between(first, last + _WEEK))
         pending.replace("chart", untouched.unionByName(_charts(feed.latest_updates(nearby, "week_start"))))

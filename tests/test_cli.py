@@ -27,8 +27,8 @@ def run(tmp_path):
 
 def test_extract_load_report_and_query(spark, tmp_path, data_root, run):
     assert run("extract", "cache", "--responses", data_root / "sf0.001") == 0
-    assert run("etl", "cache store exports", "--run-time", "2026-10-01T00:00Z") == 0
-    assert run("compact", "store") == 0
+    assert run("etl", "cache store exports journal", "--run-time", "2026-10-01T00:00Z") == 0
+    assert run("merge", "store") == run("unused", "store") == run("journal", "journal") == 0
     assert run("reports", "store exports", "--sets", "recent") == 0
     assert run("sql", "store output", "SELECT tmdb_id FROM v_films_enriched") == 0
     exported = {folder.name for folder in (tmp_path / "exports").iterdir()}
@@ -46,7 +46,7 @@ def test_csv_only_leaves_the_store_alone(spark, tmp_path, run):
 def test_exit_codes_tell_bad_data_from_other_errors(spark, tmp_path, run):
     builders.cache(spark, tmp_path, a=[raw_record(1, budget="0")])
     assert run("etl", "cache exports") == 2
-    assert run("load", "cache store exports") == 2
+    assert run("load", "cache store exports") == 1
     assert run("load", "cache store exports quarantine") == 0
     assert run("rejects", "cache quarantine") == 0
     assert run("publish", "store") == 1

@@ -5,8 +5,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cineledger.plans.publishing import publish_catalog
+from cineledger.operators.catalog import films_view
+from cineledger.plans.publishing import publish_catalog, publish_store
 from cineledger.sources.database import Database, embedded_database
+from cineledger.sources.database_view import postgresql_view
 from tests import builders
 from tests.builders import stored_film
 from tests.support import lookup, rows, settings
@@ -28,6 +30,26 @@ def test_only_differences_are_merged_and_nothing_is_deleted(spark, database):
     assert rows(database.read("film_genres")) == [(10, 1), (20, 2)]
 
 
+def test_a_repeated_publication_sends_only_the_changes_and_downloads_no_films(spark, tmp_path, database, monkeypatch):
+    store = builders.store(spark, tmp_path, [stored_film(1), stored_film(2, budget=0)], [(10, 1), (10, 2), (10, 99)])
+    assert publish_store(store, database) == {"genres": 3, "films": 2, "film_genres": 3}
+    with store.transaction() as pending:
+        pending.add("films", builders.catalog(spark, [stored_film(1, revenue=5)]).films)
+        pending.replace("genres", builders.genres(spark, {**builders.GENRE_NAMES, 1: "Adventure"}))
+    read, downloaded = database.read, []
+    monkeypatch.setattr(database, "read", lambda name: downloaded.append(name) or read(name))
+    assert publish_store(store, database) == {"genres": 1, "films": 1, "film_genres": 0}
+    assert publish_store(store, database) == {"genres": 0, "films": 0, "film_genres": 0}
+    assert set(downloaded) <= {"genres"}
+    assert rows(database.read_view()) == rows(films_view(store.catalog()))
+
+
+def test_the_postgresql_view_sorts_genres_by_code_point():
+    statement = postgresql_view()
+    assert statement.startswith("CREATE OR REPLACE VIEW v_films_enriched AS")
+    assert """STRING_AGG(g.name, ', ' ORDER BY g.name COLLATE "C")""" in statement
+
+
 def test_films_are_rolled_back_if_their_links_fail(spark, database):
     database.create_tables()
     films, _, repeated_links = builders.catalog(spark, [stored_film(1)], [(10, 1), (10, 1)])

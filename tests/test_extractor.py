@@ -27,6 +27,9 @@ SHAPES = {
     '{"results": []}{"results": []}': "not_json",
     '{"results": []}, {"results": []}': "not_json",
     '{"results": []}]}': "not_json",
+    '{"results":[]}],"x":[1': "not_json",
+    '{"results":[]}],"_complete":true} <html>': "not_json",
+    '{"results":[]},"42"],"_complete":true}': "not_json",
     '{"results": [],}': "not_json",
     "{'results': []}": "not_json",
     '{"results": [], "a": NaN}': "not_json",
@@ -149,3 +152,20 @@ def test_a_rebuilt_cache_counts_only_what_comes_with_or_after_it(spark, tmp_path
     assert lookup(cache.read_genres(), "genre_id", "name") == builders.GENRE_NAMES
     assert rows(cache.read_films(), "id") == [(1,), (8,)]
     assert (tmp_path / "cache" / "films_earlier.json").exists()
+
+
+def test_a_stopped_refresh_leaves_the_old_cache_whole(spark, tmp_path, monkeypatch):
+    cache = builders.cache(spark, tmp_path, earlier=[raw_record(7), raw_record(8)])
+    run_extractor(builders.responses(spark, [page(1, 2010, [1])], [detail(1, 1)]), cache, years=[2010])
+    newer, write_years = builders.responses(spark, [page(1, 2010, [2])], [detail(1, 2)]), RawCache.write_years
+
+    def write_and_stop(*arguments):
+        write_years(*arguments)
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(RawCache, "write_years", write_and_stop)
+        rebuild_cache(newer, cache)
+    assert rows(cache.read_films(), "id") == [(1,), (7,), (8,)]
+    rebuild_cache(newer, cache)
+    assert rows(cache.read_films(), "id") == [(2,)]

@@ -6,14 +6,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from cineledger.session import concurrently, report_frame
+from cineledger.sources import json_arrays
 from cineledger.sources.cache import RawCache
 from cineledger.sources.csv_exports import Exports, with_row_numbers
 from cineledger.sources.files import Folder
-from cineledger.sources.json_arrays import read_arrays, write_arrays
-from cineledger.workspace import materialize, new_folder, scratch_space
+from cineledger.workspace import materialize, new_folder, scratch_space, tidy
 from tests.builders import raw_films, raw_record
 from tests.support import lookup, rows, settings
 
@@ -81,13 +80,23 @@ def test_written_arrays_hold_numbers_as_numbers_and_lose_no_digit(spark, tmp_pat
     assert [entry.name for entry in tmp_path.glob("[!.]*")] == ["films_a.json"]
 
 
-def test_a_large_source_is_written_in_parts_and_read_as_one(spark, tmp_path):
-    folder = Folder(spark, tmp_path)
-    write_arrays(raw_films(spark, *map(raw_record, range(25))), F.to_json(F.struct("id")), folder, records_per_part=2)
-    assert len(list(tmp_path.glob("films_a.json/*.json"))) == 13
-    assert rows(read_arrays(spark, folder, ["films_a.json"], {"id": "bigint"})) == [
-        ("films_a.json", n, n) for n in range(25)
-    ]
+def test_a_large_source_is_one_file(spark, tmp_path):
+    blank = raw_films(spark, {}).drop("src_pos", "id")
+    cache = RawCache(spark, tmp_path)
+    cache.write_films(blank.selectExpr("*", "explode(sequence(0L, 119999L)) AS src_pos").selectExpr("*", "-src_pos id"))
+    assert json.loads((tmp_path / "films_a.json").read_text()) == [{"id": -place} for place in range(120_000)]
+    assert cache.read_films().filter("id = -src_pos").count() == 120_000
+
+
+def test_a_compact_array_is_streamed_and_an_overlong_record_is_not_lost(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_arrays, "LONGEST_PIECE", 2000)
+    files = {"films_compact +1.json": RECORDS * 50, "films_long.json": [{"id": 1}, {"title": "x" * 9000}, {"id": 2}]}
+    for indent, (name, records) in zip((None, 2), files.items()):
+        (tmp_path / name).write_text(json.dumps(records, indent=indent))
+    sizes = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.execution.arrow.maxRecordsPerBatch": "101"}
+    with settings(spark, sizes):
+        found = rows(RawCache(spark, tmp_path).read_films(), "src_file", "src_pos", "id", "title")
+    assert found == [(name, n, one.get("id"), one.get("title")) for name in files for n, one in enumerate(files[name])]
 
 
 def test_existing_files_are_never_written_over(spark, tmp_path):
@@ -150,6 +159,18 @@ def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
     assert lasting.count() == 3
 
 
+def test_a_tidy_operator_leaves_only_its_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+
+    @tidy
+    def evens(numbers):
+        return materialize(numbers, "passing").filter("id % 2 = 0")
+
+    assert rows(evens(spark.range(4))) == [(0,), (2,)]
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_unreachable_storage_is_an_os_error(spark):
     with pytest.raises(OSError, match="unreachable"):
         Folder(spark, "unreachable://store").exists("anything")

@@ -10,6 +10,7 @@ from cineledger.errors import DataQualityError, WriteRefused
 from cineledger.operators import skew
 from cineledger.operators.cleaning import normalize
 from cineledger.plans import loading, maintenance
+from cineledger.sources.store import CatalogStore
 from tests import builders
 from tests.builders import raw_films, raw_record, stored_film
 from tests.support import lookup, rows
@@ -85,6 +86,40 @@ def test_the_view_follows_the_tables(spark, store):
     assert rows(spark.sql(view))[1] == (2, -6000, 1 / 3, "Épopée")
 
 
+def test_the_view_follows_commits_made_through_another_object(spark, store):
+    store.register()
+    load(CatalogStore(spark, store.folder.root), [raw_record(3)])
+    assert spark.table("v_films_enriched").count() == 3
+
+
+def test_after_ten_loads_a_year_is_read_by_one_filtered_scan(store):
+    for number in range(10):
+        load(store, [raw_record(1), raw_record(100 + number, release_date=f"201{number}-01-01")])
+    one_year = store.read("films").filter("release_year = 2013")
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "EqualTo(release_year,2013)" in plan and "Exchange" not in plan
+    assert rows(one_year, "tmdb_id") == [(103,)]
+
+
+def test_no_id_is_given_twice(spark, store):
+    maintenance.prune_links(store, builders.pairs(spark, "tmdb_id genre_id", []))
+    load(store, [raw_record(777)])
+    assert rows(maintenance.delete_films(store, builders.pairs(spark, "tmdb_id", [(777,)]))) == [(777, 71)]
+    load(CatalogStore(spark, store.folder.root), [raw_record(888)])
+    assert lookup(store.read("films"), "tmdb_id", "film_id")[888] == 72
+
+
+def test_merging_again_changes_nothing_and_a_later_merge_passes_the_record_on(spark, tmp_path):
+    store = builders.store(spark, tmp_path, [stored_film(1), stored_film(2), stored_film(3, imdb_id="zz2")], [(30, 1)])
+    assert maintenance.merge_duplicates(store) == 1
+    merged_once = store.snapshot()
+    assert (maintenance.merge_duplicates(store), store.snapshot()) == (0, merged_once)
+    load(store, [raw_record(2, imdb_id="zz1"), raw_record(4)])
+    assert maintenance.merge_duplicates(store) == 1
+    assert rows(store.read("merged_films")) == [(20, 2, 1), (30, 3, 1)]
+    assert (rows(store.read("films"), "film_id"), rows(store.read("film_genres"))) == ([(10,), (31,)], [(10, 1)])
+
+
 def test_verification_names_missing_films(spark, store):
     with pytest.raises(DataQualityError, match="such as 3,4"):
         loading.verify_stored(builders.pairs(spark, "tmdb_id", zip([1, 4, 3])), store.read("films"))

@@ -8,7 +8,7 @@ import pytest
 
 from cineledger.operators.components import component_roots
 from cineledger.operators.distribution import distribution, median, weighted_mean
-from cineledger.operators.ordering import number_rows, running_total, with_neighbours
+from cineledger.operators.ordering import number_rows, running_minimum, running_total, with_neighbours
 from tests import builders
 from tests.support import lookup, rows
 
@@ -46,6 +46,16 @@ def test_running_totals_carry_across_slices(spark, grouped):
     assert rows(running_total(shuffled(spark, grouped), ["grp"], ["place"], "weight")) == sorted(expected)
 
 
+def test_running_minima_carry_across_slices_and_skip_nulls(spark, grouped):
+    marked = shuffled(spark, grouped).selectExpr("grp", "place", "if(place % 90 = 0, -place, NULL) AS mark")
+    expected = [
+        (place, min((-earlier for _, earlier, _ in members[: no + 1] if earlier % 90 == 0), default=None))
+        for members in grouped.values()
+        for no, (_, place, _) in enumerate(members)
+    ]
+    assert rows(running_minimum(marked, ["grp"], ["place"], "mark"), "place", "least") == sorted(expected)
+
+
 def test_neighbours_are_found_across_slices(spark, grouped):
     expected = []
     for members in grouped.values():

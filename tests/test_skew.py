@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cineledger.operators import skew
+from cineledger.operators import components, skew
 from cineledger.operators.skew import narrowed, salted_join
+from cineledger.streaming import candidate_matching
 from tests.support import rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -23,10 +24,35 @@ def test_salting_changes_no_row(sides, how):
     assert rows(salted_join(many, one, ["key"], ["id"], how)) == rows(many.join(one, "key", how))
 
 
-def test_no_task_gets_a_whole_hot_key(sides):
-    def largest_task(joined):
-        return rows(joined.groupBy(F.spark_partition_id()).count(), "count")[-1][0]
+def largest_task(frame):
+    return rows(frame.groupBy(F.spark_partition_id()).agg(F.count(F.hash(*frame.columns)).alias("n")), "n")[-1][0]
+
+
+def results_of(monkeypatch, module, name):
+    """A list that gathers what a function returns when the module calls it."""
+    function, results = getattr(module, name), []
+    monkeypatch.setattr(module, name, lambda *args, **kwargs: results.append(function(*args, **kwargs)) or results[-1])
+    return results
+
+
+def test_the_lower_neighbours_of_a_hub_are_spread_over_the_tasks(spark, monkeypatch):
+    joins = results_of(monkeypatch, components, "salted_join")
+    roots = components.component_roots(spark.range(5000).selectExpr("id", "9999L AS hub"))
+    assert rows(roots.groupBy("root").count()) == [(0, 5000)]
+    assert len(joins) == 2 and largest_task(joins[1]) < 2000
 
+
+def test_the_instants_of_one_film_and_hour_are_spread_over_the_tasks(spark, monkeypatch):
+    scans = results_of(monkeypatch, candidate_matching, "running_minimum")
+    instants = spark.range(4000).selectExpr("id AS n", "7L AS id", "timestamp_micros(id) AS fetched_at")
+    listings = instants.selectExpr("n AS page_response_id", "0 AS result_pos", "id", "fetched_at")
+    answers = instants.filter("n % 2000 = 1999").selectExpr("*", "n response_id", "200 http_status", "1 budget", "1 revenue")
+    matches = candidate_matching.match_answers(listings, answers)
+    assert rows(matches.groupBy("detail_response_id").count()) == [(1999, 2000), (3999, 2000)]
+    assert largest_task(scans[0]) < 1000
+
+
+def test_no_task_gets_a_whole_hot_key(sides):
     many, one = sides
     assert largest_task(many.join(one, "key", "left")) > 2000
     assert largest_task(salted_join(many, one, ["key"], ["id"], "left")) < 1500

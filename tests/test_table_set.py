@@ -54,19 +54,29 @@ def test_the_second_of_two_overlapping_writers_is_turned_away(spark, tables):
     assert rows(tables.read("keyed")) == [(2, 2)]
 
 
-def test_folding_and_compacting_keep_the_rows(tables, monkeypatch):
-    monkeypatch.setattr(table_set, "FOLDERS_PER_FOLD", 2)
-    for step in range(6):
+def test_a_growing_table_gets_more_buckets_and_a_change_rewrites_only_its_own(spark, tables, monkeypatch):
+    monkeypatch.setattr(table_set, "BUCKET_BYTES", 4000)
+    add(tables, *((key, 0) for key in range(5000)))
+    before = tables.snapshot()
+    add(tables, (7, 1))
+    old, new = before.folders["keyed"], tables.snapshot().folders["keyed"]
+    assert len(old) == len(new) > 4 and len(set(new) - set(old)) == 1
+    assert rows(tables.read("keyed")) == [(key, int(key == 7)) for key in range(5000)]
+    assert tables.read("plain").count() == 5001
+    assert rows(tables.read_added("keyed", since=before)) == [(7, 1)]
+    with tables.transaction() as pending:
+        one_key = builders.pairs(spark, "key", [(7,)])
+        share = pending.read("keyed", near=one_key)
+        pending.replace("keyed", share.limit(0), near=one_key)
+    assert 0 < share.count() == 5000 - tables.read("keyed").count() < 1500
+
+
+def test_rewritten_folders_are_reported_as_unused(tables):
+    for step in range(3):
         add(tables, (0, step), (step + 1, step))
-    contents = rows(tables.read("keyed")), rows(tables.read("plain"))
-    assert contents[0] == [(0, 5), *((step + 1, step) for step in range(6))]
-    assert len(contents[1]) == 12
-    assert len(tables.snapshot().folders["keyed"]) <= 3
-    tables.compact()
-    assert [len(folders) for folders in tables.snapshot().folders.values()] == [1, 1]
-    assert (rows(tables.read("keyed")), rows(tables.read("plain"))) == contents
+    assert rows(tables.read("keyed")) == [(0, 2), (1, 0), (2, 1), (3, 2)]
     in_use = [*tables.read("keyed").inputFiles(), *tables.read("plain").inputFiles()]
-    assert len(tables.unused_folders()) == 18
+    assert len(tables.unused_folders()) == 4
     assert not any(folder in file for folder in tables.unused_folders() for file in in_use)
 
 
@@ -77,6 +87,5 @@ def test_a_copy_never_touches_the_data_it_starts_from(spark, tmp_path):
     copy = TableSet(spark, tmp_path / "copy", TABLES)
     copy.create({"keyed": str(original)})
     add(copy, (1, 2))
-    copy.compact()
     assert rows(copy.read("keyed")) == [(1, 2)]
     assert {file: file.read_bytes() for file in original.iterdir()} == before
