@@ -8,9 +8,9 @@ token without further work, and only the others go through the merges.
 import json
 import os
 from array import array
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cineledger.llm.batches import binary_array, flat_bytes, offsets_of, range_sums, text_function
+from cineledger.llm.batches import binary_array, flat_bytes, range_sums, text_function
+from cineledger.llm.words import SPACE, is_blank
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 6 * 2**20
 # Below the combining marks no normalization depends on a character's neighbours, and all Unicode versions agree.
 _FIRST_COMBINING_MARK = 0x300
 # Byte-level BPE writes these bytes as the characters of the same number, and the others as 256, 257 and so on.
@@ -91,12 +92,12 @@ class Encoder:
         self._added = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
         added = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
         self._around_added = regex.compile(f"({added})").split
-        self._needs_library = regex.compile(rf"[^\x00-{chr(_FIRST_COMBINING_MARK - 1)}]|{added}").search
-        self._normal_forms = [self._normalize(chr(point)) for point in range(_FIRST_COMBINING_MARK)]
-        pattern = _word_pattern(tokenizer)
-        self._word_pattern = pattern and regex.compile(pattern)
-        self._known_pre_tokens = lru_cache(REMEMBERED_WORDS)(self._pre_token_ids)
-        self._known_words = lru_cache(REMEMBERED_WORDS)(self._word_ids)
+        # Other white space that normalises to a space is written as a tab, since the space separates the words.
+        self._normal_forms = [self._normalize(chr(point)).replace(" ", "\t") for point in range(_FIRST_COMBINING_MARK)]
+        self._normal_forms[SPACE] = " "
+        self._word_pattern = _word_pattern(tokenizer)
+        self._known_words = lru_cache(REMEMBERED_WORDS)(self._text_ids)
+        self._known_pre_tokens: dict[str, bytes] = {}
 
     def counts(self, texts: pa.Array) -> pa.Array:
         """How many tokens each text has."""
@@ -111,14 +112,21 @@ class Encoder:
 
     def _encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The ids of the batch's distinct parts, the parts in order, and where in that order each text begins."""
-        texts = texts.fill_null("")
         if self._word_pattern is None:
-            encoded = [self._text_ids(text) for text in texts.to_pylist()]
+            encoded = [self._text_ids(text or "") for text in texts.to_pylist()]
             return pa.array(encoded, pa.binary()), np.arange(len(texts)), np.arange(len(texts) + 1)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        encoded = list(map(self._known_words, words.dictionary.to_numpy(zero_copy_only=False)))
-        return pa.array(encoded, pa.binary()), words.indices.to_numpy(), offsets_of(split.value_lengths().to_numpy())
+        data, offsets = flat_bytes(texts)
+        cut = np.append(True, is_blank(data))
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        parts = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        words = pc.ascii_rtrim_whitespace(parts.dictionary)
+        unusual = pc.match_substring_regex(words, rf"[^\x00-{chr(_FIRST_COMBINING_MARK - 1)}]")
+        for token in self._added:
+            unusual = pc.or_(unusual, pc.match_substring(words, token))
+        by_library = pa.array(map(self._known_words, words.filter(unusual).to_pylist()), pa.binary())
+        encoded = pc.replace_with_mask(self._latin_word_ids(pc.if_else(unusual, "", words)), unusual, by_library)
+        return encoded, parts.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
     def _text_ids(self, text: str) -> bytes:
         encoded = []
@@ -126,19 +134,24 @@ class Encoder:
             if part in self._added:
                 encoded.append(self._added[part].to_bytes(ID_BYTES, "little"))
             else:
-                encoded += [self._known_pre_tokens(found) for found, _ in self._pre_tokenize(self._normalize(part))]
+                encoded += [self._pre_token_ids(found) for found, _ in self._pre_tokenize(self._normalize(part))]
         return b"".join(encoded)
 
-    def _word_ids(self, word: str) -> bytes:
-        """As ``_text_ids``, but sparing a word in Latin script two calls into the tokenizer library."""
-        if self._needs_library(word):
-            return self._text_ids(word)
-        return b"".join(
-            [
-                self._known_pre_tokens(found.encode().decode("latin-1").translate(_BYTE_ALPHABET))
-                for found in self._word_pattern.findall(word.translate(self._normal_forms))
-            ]
-        )
+    def _latin_word_ids(self, words: pa.Array) -> pa.Array:
+        """As ``_text_ids`` of each word, but normalised and split all at once. A space, without ids, ends each word."""
+        line = " ".join([*words.to_numpy(zero_copy_only=False), ""])
+        found = regex.findall(f" |{self._word_pattern}", line.translate(self._normal_forms), concurrent=False)
+        found = pa.array(found, pa.string()).dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self._known_pre_tokens
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        known[" "] = b""
+        new = list(filterfalse(known.__contains__, distinct))
+        spelled = " ".join(new).encode().decode("latin-1").translate(_BYTE_ALPHABET).split(chr(_BYTE_ALPHABET[SPACE]))
+        known.update(zip(new, map(self._pre_token_ids, spelled)))
+        data, offsets = flat_bytes(pa.array(list(map(known.get, distinct)), pa.binary()).take(found.indices))
+        return binary_array(data, np.append(0, offsets[1:][np.diff(offsets) == 0]))
 
     def _pre_token_ids(self, pre_token: str) -> bytes:
         whole = self._whole_tokens.get(pre_token)
