@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cineledger.llm import tiles
 from cineledger.llm.batches import binary_array, flat_bytes, offsets_of
 from cineledger.llm.binary_codes import Quantiser, fit_quantiser, rescaled, unit_vectors
+from cineledger.llm.tiles import all_tiles, components, for_each_tile, lowest_reachable
 from cineledger.operators.skew import salted_join
 from cineledger.workspace import materialize, tidy
 
@@ -58,13 +58,13 @@ def similar_vectors(
     coded = coded.mapInArrow(partial(_encode, quantiser), "node long, cohort long, code binary, keys array<long>")
     postings = materialize(coded, "codes").select("*", F.posexplode("keys").alias("table", "key"))
     postings = postings.select(F.xxhash64("cohort", "table", "key").alias("group"), "node", "table", "code")
-    buckets = tiles.all_tiles(postings.withColumn("weight", F.lit(1 / block_vectors))).drop("weight")
-    retrieved = tiles.for_each_tile(buckets, partial(_retrieve, quantiser), _POSTINGS)
+    buckets = all_tiles(postings.withColumn("weight", F.lit(1 / block_vectors))).drop("weight")
+    retrieved = for_each_tile(buckets, partial(_retrieve, quantiser), _POSTINGS)
     retrieved = retrieved.join(distinct.select("node", "copies", "vector"), "node")
-    linked = tiles.for_each_tile(retrieved, partial(_rerank, quantiser, threshold), "node long, links long, root long")
+    linked = for_each_tile(retrieved, partial(_rerank, quantiser, threshold), "node long, links long, root long")
     linked = materialize(linked, "linked")
 
-    roots = tiles.components(linked.filter(F.col("node") != F.col("root")).select("node", "root"))
+    roots = components(linked.filter(F.col("node") != F.col("root")).select("node", "root"))
     degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
     reached = distinct.select(*_FINGERPRINT, "node", "copies").join(degrees, "node", "left").join(roots, "node", "left")
     joined = salted_join(rows.select("vec_id", *_FINGERPRINT), reached, _FINGERPRINT, spread_by=["vec_id"], how="left")
@@ -95,7 +95,8 @@ def _fit(distinct: DataFrame, threshold: float, recall: float, sample_vectors: i
     drawn = distinct.orderBy(*_FINGERPRINT).limit(sample_vectors).select("vector").toArrow()["vector"]
     sample = list(drawn.to_numpy()) or [np.ones(1)]
     ((length, _),) = Counter(map(len, sample)).most_common(1)
-    return fit_quantiser(np.array([one for one in sample if len(one) == length], float), largest or 0, threshold, recall)
+    alike = np.array([vector for vector in sample if len(vector) == length], float)
+    return fit_quantiser(alike, largest or 0, threshold, recall)
 
 
 def _encode(quantiser: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,13 +138,13 @@ def _retrieve(quantiser: Quantiser, rows: pa.Table, parts: list[slice]) -> pa.Ta
 
 def _rerank(quantiser: Quantiser, threshold: float, rows: pa.Table, parts: list[slice]) -> pa.Table:
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    components = pc.list_flatten(rows["vector"]).to_numpy().astype(float)
+    values = pc.list_flatten(rows["vector"]).to_numpy().astype(float)
     offsets = offsets_of(pc.list_value_length(rows["vector"]).to_numpy())
     links, roots = np.zeros(len(rows), np.int64), nodes.copy()
     for tile, pairs in _candidates(quantiser, rows, parts):
-        vectors = rescaled(components[offsets[tile.start] : offsets[tile.stop]].reshape(len(pairs), -1))
+        vectors = rescaled(values[offsets[tile.start] : offsets[tile.stop]].reshape(len(pairs), -1))
         lengths = np.linalg.norm(vectors, axis=1)
         pairs &= vectors @ vectors.T / np.outer(lengths, lengths) >= threshold
         links[tile] = pairs @ copies[tile]
-        roots[tile] = nodes[tile][tiles.lowest_reachable(len(pairs), *np.nonzero(np.triu(pairs)))]
+        roots[tile] = nodes[tile][lowest_reachable(len(pairs), *np.nonzero(np.triu(pairs)))]
     return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
