@@ -2,10 +2,3 @@
 
 Nothing else in the library imports this subpackage.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so the executors need the third-party libraries but not this one.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

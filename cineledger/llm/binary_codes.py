@@ -60,7 +60,8 @@ def fit_quantiser(sample: np.ndarray, searched: int, threshold: float, recall: f
     expected_tables = -math.log(1 - recall) / (1 - math.acos(threshold) / math.pi) ** key_bits
     code_bits = max(64 * math.ceil(1.5 * expected_tables * key_bits / 64), _LEAST_CODE_BITS)
     centre = units.mean(axis=0)
-    quantiser = Quantiser(centre, _projection(units - centre, code_bits, random), key_bits=0, tables=1, radius=code_bits)
+    projection = _projection(units - centre, code_bits, random)
+    quantiser = Quantiser(centre, projection, key_bits=0, tables=1, radius=code_bits)
 
     origins = units[random.integers(len(units), size=_TRIAL_PAIRS)]
     aside = random.normal(size=origins.shape)

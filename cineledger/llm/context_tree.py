@@ -72,7 +72,7 @@ def log10_probabilities(counts: DataFrame, grams: int, depth: int) -> DataFrame:
 
 
 def _subtrees(forest: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, _Level, np.ndarray]]:
-    """For each of a byte's decisions: the grams' bits, their subtrees' chances of a one, those roots, and whose is which."""
+    """Per decision: each gram's bit, its subtree's chance of a one, the subtrees' roots, and each gram's root."""
     grams, counts = forest["gram"].to_numpy(), forest["count"].to_numpy()
     contexts, marked_bytes = grams & (2 ** (8 * depth) - 1), grams >> 8 * depth | 256
     for undecided in range(8, 0, -1):

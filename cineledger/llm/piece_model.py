@@ -53,7 +53,8 @@ class PieceModel:
             crossed = (across > in_left) & (across >= in_right)
             apart[open_pairs[crossed]] = False
             going_on, left_first = ~crossed & (np.maximum(in_left, in_right) > -np.inf), in_left >= in_right
-            open_pairs, left, right = open_pairs[going_on], (left + left_first)[going_on], (right + ~left_first)[going_on]
+            open_pairs = open_pairs[going_on]
+            left, right = (left + left_first)[going_on], (right + ~left_first)[going_on]
         return apart
 
 

@@ -122,7 +122,7 @@ class Encoder:
         return ending
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """``stay_apart`` behind a hash table of fixed size, whose entries are a pair and then one bit for the answer."""
+        """``stay_apart`` behind a hash table of fixed size, whose entries are a pair and one bit for the answer."""
         pairs = left.astype(np.int64) * len(self._sizes) + right
         slots = (pairs.view(np.uint64) * BASE >> np.uint64(64 - _REMEMBERED_PAIR_BITS)).view(np.int64)
         entries = self._remembered[slots]

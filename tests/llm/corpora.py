@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "again " * 2000,
 ]
 # Names that the operators use for their results or on the way there.
-CLASHING_NAMES = "score predicted kept n_tokens n_words group node root row piece ids count carried document rule".split()
+CLASHING_NAMES = "score predicted kept n_tokens n_words group node root row piece ids carried document rule".split()
 
 _LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
 

@@ -40,9 +40,11 @@ def staged(spark, tmp_path_factory):
 def test_each_filter_drops_just_its_cases_and_keeps_the_columns(staged):
     texts, outputs = staged
     expected = set(texts)
-    for name, gone in {"toxicity": range(40), "exact_dedup": [300, 304], "near_dedup": [301], "substring_dedup": []}.items():
+    dropped = {"toxicity": range(40), "exact_dedup": [300, 304], "near_dedup": [301], "substring_dedup": []}
+    for name, gone in dropped.items():
         expected -= set(gone)
-        assert set(rows(outputs[name], "doc_id", "score", "kept", "n_words")) == {(one, *["extra"] * 3) for one in expected}
+        found = rows(outputs[name], "doc_id", "score", "kept", "n_words")
+        assert set(found) == {(one, *["extra"] * 3) for one in expected}
         assert outputs[name].dtypes == outputs["input"].dtypes
 
 
@@ -57,7 +59,7 @@ def test_what_is_left_is_packed(staged):
     _, outputs = staged
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     left, packed = lookup(outputs["substring_dedup"], "doc_id", "text"), lookup(outputs["packing"], "doc_id", "ids")
-    assert packed == {doc_id: np.array([*library.encode(text).ids, 1], "<u4").tobytes() for doc_id, text in left.items()}
+    assert packed == {doc_id: np.uint32([*library.encode(text).ids, 1]).tobytes() for doc_id, text in left.items()}
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

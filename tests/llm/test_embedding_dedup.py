@@ -40,7 +40,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, offset):
     origins = unit_vectors(random.normal(offset, size=(1000, 64)))
     vectors = np.vstack([origins, turned(random, origins, np.tile([0.9301, 0.9299], 500))])
     labels = np.zeros(len(vectors), int)
-    found, expected = (np.array(result)[:, 1] for result in (search(spark, vectors, labels), brute_force(vectors, labels)))
+    found, expected = np.array(search(spark, vectors, labels))[:, 1], np.array(brute_force(vectors, labels))[:, 1]
     assert (found <= expected).all()
     assert found.sum() >= 0.98 * expected.sum() >= 980
 
@@ -49,7 +49,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, offset):
 def test_large_groups_of_copies_are_counted_exactly(spark, block_vectors):
     random = np.random.default_rng(2)
     hot = np.tile(unit_vectors(random.normal(size=(1, 32))), (300, 1))
-    vectors = np.vstack([hot[:100], 3 * hot[:5], turned(random, hot, np.full(300, 0.997)), random.normal(size=(300, 32))])
+    near = turned(random, hot, np.full(300, 0.997))
+    vectors = np.vstack([hot[:100], 3 * hot[:5], near, random.normal(size=(300, 32))])
     vectors, labels = random.permutation(vectors), random.choice([0, 0, 0, 1], len(vectors))
     assert search(spark, vectors, labels, block_vectors=block_vectors) == brute_force(vectors, labels)
 

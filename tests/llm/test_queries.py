@@ -56,7 +56,8 @@ def test_packed_sequences(spark, data_dir, word_ids):
         for start in range(0, len(ids) + 1, 4096)
     }
     packed = queries.packed_sequences(spark, data_dir).collect()
-    assert {(row.doc_id, row.start): row.ids_crc32 for row in packed} == {key: zlib.crc32(pieces[key]) for key in pieces}
+    checksums = {(row.doc_id, row.start): row.ids_crc32 for row in packed}
+    assert checksums == {key: zlib.crc32(pieces[key]) for key in pieces}
     assert len({row.sequence_id for row in packed}) <= math.ceil(1.01 * sum(map(len, pieces.values())) / 4096)
 
 

@@ -41,14 +41,15 @@ def test_urls_are_parsed_and_judged(spark):
         ("", "", "", None, "block"),
         (None, "", "", None, "block"),
     ]
-    pages = with_clashes(spark.createDataFrame([(None, case[0], "x") for case in cases], "id int, url string, host string"))
+    urls = [(None, case[0], "x") for case in cases]
+    pages = with_clashes(spark.createDataFrame(urls, "id int, url string, host string"))
     lists = {"allow": ["com/", "WWW.example.com/en/"], "block": ["example.com/en/"], "default": "block"}
     found = rows(url_filter.judge_urls(pages, **lists), "url", "host", "path", "rule", "verdict")
     assert found == sorted(cases, key=lambda case: (case[0] is not None, case[0]))
     assert url_filter.judge_urls(pages.limit(0), **lists).collect() == []
 
 
-@pytest.mark.parametrize("rule", ["", "/path", "a.com/?q", "a" * 2**24 + ".com"], ids=["empty", "path", "query", "huge"])
+@pytest.mark.parametrize("rule", ["", "/path", "a.com/?q", "a" * 2**25], ids=["empty", "path", "query", "huge"])
 def test_unusable_rules_are_refused(rule):
     with pytest.raises(ValueError):
         url_filter.build_trie([rule], [])
