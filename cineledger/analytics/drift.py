@@ -21,7 +21,7 @@ def batch_drift(batch: DataFrame, stored: DataFrame) -> DataFrame:
     The distance is exact: the largest gap between the two shares of values up to any value, from a running total.
     """
     always = report_frame(batch.sparkSession, [("all", name) for name in MEASURES], dict.fromkeys(_GROUP, "string"))
-    sides = stack([_values(batch).withColumn("batch", F.lit(1)), _values(stored).withColumn("stored", F.lit(1)), always])
+    sides = stack([_values(batch).selectExpr("*", "1 batch"), _values(stored).selectExpr("*", "1 stored"), always])
     counts = sides.groupBy(*_GROUP, "value").agg(F.count("batch").alias("batch"), F.count("stored").alias("stored"))
     counts = materialize(counts, "value-counts")
     sizes = (

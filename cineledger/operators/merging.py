@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cineledger.functions import validity
 from cineledger.operators.catalog import with_natural_key
 from cineledger.operators.ordering import number_rows
 from cineledger.operators.rows import differing_fields, stack
-from cineledger.operators.skew import narrowed
+from cineledger.operators.skew import held_lookup, narrowed
 from cineledger.schemas import FILM_ATTRIBUTES, FILM_GENRES, FILMS, REAL_MEASURES
 from cineledger.workspace import materialize_measured
 
@@ -25,15 +25,13 @@ class FilmRows(NamedTuple):
 
 def merged_genres(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The lookup after taking in new ids and names, with each row's ``outcome``. Nothing is deleted."""
-    old = stored.select("genre_id", F.col("name").alias("old_name"))
-    outcome = (
-        F.when(F.col("old_name").isNull(), "inserted")
-        .when(F.col("name") != F.col("old_name"), "renamed")
-        .otherwise("unchanged")
-    )
-    name = F.when(F.col("is_incoming"), F.col("name")).otherwise(F.col("old_name"))
-    joined = old.join(incoming.withColumn("is_incoming", F.lit(True)), "genre_id", "full")
-    return joined.select("genre_id", name.alias("name"), outcome.alias("outcome"))
+    sides = stored.withColumn("is_incoming", F.lit(False)), incoming.withColumn("is_incoming", F.lit(True))
+    genre, is_incoming = Window.partitionBy("genre_id"), F.col("is_incoming")
+    old_name = F.max(F.when(~is_incoming, F.col("name"))).over(genre)
+    outcome = F.when(old_name.isNull(), "inserted").when(F.col("name") != old_name, "renamed").otherwise("unchanged")
+    stands = is_incoming == F.max(is_incoming).over(genre)
+    both = held_lookup(stack(sides)).select("genre_id", "name", outcome.alias("outcome"), stands.alias("stands"))
+    return both.filter("stands").drop("stands")
 
 
 def in_stored_types(films: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ def lookup_side(lookup: DataFrame) -> DataFrame:
 def held_lookup(lookup: DataFrame) -> DataFrame:
     """A lookup for repeated use. If it is small, it is read once into one partition, where no step needs a shuffle."""
     if _is_held(lookup):
-        return lookup
-    rows = lookup.take(MAX_LOOKUP_ROWS + 1)
+        return lookup.coalesce(1)
+    rows = lookup.coalesce(1).take(MAX_LOOKUP_ROWS + 1)
     if len(rows) > MAX_LOOKUP_ROWS:
         return lookup
     return report_frame(lookup.sparkSession, rows, dict(lookup.dtypes)).coalesce(1)

@@ -1,7 +1,7 @@
 """Checked, repeatable writes to the store. Every write happens wholly or not at all."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Row
 from cineledger.errors import DataQualityError, WriteRefused
 from cineledger.functions.instants import instant
 from cineledger.operators import constraints, merging, quality
-from cineledger.operators.catalog import Catalog
-from cineledger.operators.skew import held_lookup
+from cineledger.operators.catalog import Batch, Catalog
 from cineledger.schemas import INPUT_ORDER
 from cineledger.session import concurrently
 from cineledger.sources.store import HIGHEST_FILM_ID, CatalogStore, highest_film_id
+from cineledger.sources.table_set import Transaction
 
 _FILM_BREACHES = (
     "missing_values",
@@ -55,32 +55,49 @@ def upsert_films(
     films: DataFrame,
     links: DataFrame | None,
     run_time: datetime,
-    measures: Row | None = None,
     id_order: Sequence[str] = tuple(INPUT_ORDER),
 ) -> LoadCounts:
     """Merge typed films on ``tmdb_id`` and add their distinct ``(tmdb_id, genre_id)`` links, in one commit.
 
     Stored links are never removed. Raises ``WriteRefused``, having written nothing, if any incoming row
-    breaks a constraint; rows that are already stored are not checked. The batch is measured for that unless
-    the caller hands on its ``quality.batch_measures``.
+    breaks a constraint; rows that are already stored are not checked.
     """
     with store.transaction() as pending:
-        counts, highest_id = concurrently(
+        measures, _ = concurrently(
             store.spark,
-            lambda: checked_counts(measures or quality.batch_measures(films, links, pending.read("genres")).first()),
+            lambda: quality.batch_measures(films, links, pending.read("genres")).first(),
             lambda: highest_film_id(pending),
         )
-        stamped = films.withColumn("updated_at", instant(run_time))
-        rows = merging.film_rows(pending.read("films", near=films), stamped, counts.films, highest_id, id_order)
-        changes = {"films": rows.rows}
-        if links is not None:
-            changes["film_genres"] = merging.new_link_rows(pending.read("film_genres", near=rows.rows), links, rows)
-        pending.add_all(changes)
-        pending.marks[HIGHEST_FILM_ID] = rows.highest_id
+        counts = checked_counts(measures)
+        _write_films(pending, _film_rows(pending, films, counts.films, run_time, id_order), links)
     log.info("Stored %d films; %d links attempted", *counts)
     return counts
 
 
+def upsert_batch(store: CatalogStore, batch: Batch, size: int, gate: Callable[[], Row], run_time: datetime) -> int:
+    """Create the store if need be, then do as ``upsert_genres`` and ``upsert_films``; returns the films loaded.
+
+    ``gate`` returns the measures of the batch of ``size`` films, or raises. Both merges are worked out while it runs,
+    and nothing is written to the store before it has returned.
+    """
+    if not store.exists():
+        gate()
+        store.create()
+    with store.transaction() as pending:
+        measures, genres, rows = concurrently(
+            store.spark,
+            gate,
+            lambda: checked_genres(pending.read("genres"), batch.genres),
+            lambda: _film_rows(pending, batch.films, size, run_time, tuple(INPUT_ORDER)),
+        )
+        pending.replace("genres", genres)
+        pending.commit()
+        counts = checked_counts(measures)
+        _write_films(pending, rows, batch.links)
+    log.info("Stored %d films; %d links attempted", *counts)
+    return counts.films
+
+
 def verify_stored(films: DataFrame, stored: DataFrame, film_count: int | None = None) -> int:
     """Raise ``DataQualityError`` unless every film is stored. Returns how many others are, which only warns."""
     found = quality.reconciled_counts(films, stored, film_count).first()
@@ -94,7 +111,7 @@ def verify_stored(films: DataFrame, stored: DataFrame, film_count: int | None =
 
 def checked_genres(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The merged lookup. Raises ``WriteRefused`` if it would break a constraint."""
-    merged = held_lookup(merging.merged_genres(held_lookup(stored), held_lookup(incoming)))
+    merged = merging.merged_genres(stored, incoming)
     _refuse_breaches("genres", constraints.genre_breaches(merged).first().asDict())
     return merged
 
@@ -105,6 +122,21 @@ def checked_counts(measures: Row) -> LoadCounts:
     return LoadCounts(measures.films, measures.links)
 
 
+def _film_rows(
+    pending: Transaction, films: DataFrame, size: int, run_time: datetime, id_order: Sequence[str]
+) -> merging.FilmRows:
+    stamped = films.withColumn("updated_at", instant(run_time))
+    return merging.film_rows(pending.read("films", near=films), stamped, size, highest_film_id(pending), id_order)
+
+
+def _write_films(pending: Transaction, films: merging.FilmRows, links: DataFrame | None) -> None:
+    changes = {"films": films.rows}
+    if links is not None:
+        changes["film_genres"] = merging.new_link_rows(pending.read("film_genres", near=films.rows), links, films)
+    pending.add_all(changes)
+    pending.marks[HIGHEST_FILM_ID] = films.highest_id
+
+
 def _refuse_breaches(table: str, counts: Mapping[str, int]) -> None:
     breaches = ", ".join(f"{name}={count}" for name, count in counts.items() if count)
     if breaches:

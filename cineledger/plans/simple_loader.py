@@ -132,7 +132,7 @@ def _inspect(raw: DataFrame, cache: RawCache, store: CatalogStore, entry: dict)
     if not measures["extracted"] and not cache.is_filled():
         log.warning("The cache in %s has no film files", cache.folder.root)
         entry["warning"] = "no_film_files"
-    return records, genres, constraints.violations(records, genres.unionByName(stored_genres))
+    return records, genres, constraints.violations(records, held_lookup(genres.unionByName(stored_genres)))
 
 
 def _load(

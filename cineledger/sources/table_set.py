@@ -61,9 +61,13 @@ class TableSet:
         self.spark, self.folder = spark, Folder(spark, root)
         self.tables = {table.name: table for table in tables}
 
+    def exists(self) -> bool:
+        """Whether the tables have been created."""
+        return self.folder.exists(_commit_name(0))
+
     def create(self, starting_from: Mapping[str, str] | None = None) -> None:
         """Create the tables unless they exist, starting from existing Parquet data that is never written to."""
-        if not self.folder.exists(_commit_name(0)):
+        if not self.exists():
             folders = {name: [Folder(self.spark, path).absolute_root()] for name, path in (starting_from or {}).items()}
             self.publish(Snapshot(0, folders, {}))
 
@@ -92,8 +96,7 @@ class TableSet:
         """Collect writes and make them visible together when the block ends without an error."""
         pending = Transaction(self, self.snapshot())
         yield pending
-        if (pending.folders, pending.marks) != (pending.base.folders, pending.base.marks):
-            self.publish(Snapshot(pending.base.version + 1, pending.folders, pending.marks))
+        pending.commit()
 
     def unused_folders(self) -> list[str]:
         """The folders that the current state does not need. Only older snapshots and running jobs still may."""
@@ -150,6 +153,12 @@ class Transaction:
         """Put ``rows`` in place of what ``read`` gives for the same ``near``, by default the whole table."""
         self._rewrite(name, self._typed(name, rows), list(self._buckets(name, near)))
 
+    def commit(self) -> None:
+        """Make the writes so far visible, if there are any."""
+        if (self.folders, self.marks) != (self.base.folders, self.base.marks):
+            self.base = Snapshot(self.base.version + 1, dict(self.folders), dict(self.marks))
+            self._tables.publish(self.base)
+
     def _typed(self, name: str, rows: DataFrame) -> DataFrame:
         fields = self._tables.tables[name].fields
         return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in fields.items()))

@@ -46,7 +46,8 @@ def test_the_instants_of_one_film_and_hour_are_spread_over_the_tasks(spark, monk
     scans = results_of(monkeypatch, candidate_matching, "running_minimum")
     instants = spark.range(4000).selectExpr("id AS n", "7L AS id", "timestamp_micros(id) AS fetched_at")
     listings = instants.selectExpr("n AS page_response_id", "0 AS result_pos", "id", "fetched_at")
-    answers = instants.filter("n % 2000 = 1999").selectExpr("*", "n response_id", "200 http_status", "1 budget", "1 revenue")
+    answered = instants.filter("n % 2000 = 1999")
+    answers = answered.selectExpr("*", "n response_id", "200 http_status", "1 budget", "1 revenue")
     matches = candidate_matching.match_answers(listings, answers)
     assert rows(matches.groupBy("detail_response_id").count()) == [(1999, 2000), (3999, 2000)]
     assert largest_task(scans[0]) < 1000
