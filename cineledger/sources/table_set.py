@@ -60,6 +60,7 @@ class TableSet:
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[Table] = ()):
         self.spark, self.folder = spark, Folder(spark, root)
         self.tables = {table.name: table for table in tables}
+        self._newest_seen = 0
 
     def exists(self) -> bool:
         """Whether the tables have been created."""
@@ -73,7 +74,11 @@ class TableSet:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current state, or an earlier one."""
-        version = max(self.folder.count("_commits/*.json") - 1, 0) if version is None else version
+        if version is None:
+            version = self._newest_seen or max(self.folder.count("_commits/*.json") - 1, 0)
+            while self.folder.exists(_commit_name(version + 1)):
+                version += 1
+            self._newest_seen = version
         return Snapshot(version, **json.loads(self.folder.read_text(_commit_name(version))))
 
     def read(self, name: str, snapshot: Snapshot | None = None) -> DataFrame:
