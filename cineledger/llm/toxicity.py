@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.llm.batches import binary_array, flat_bytes, offsets_of, range_sums, run_edges, slices, text_function
+from cineledger.llm.sampling import hash_sample
 from cineledger.llm.words import Words
-from cineledger.operators.rows import top_per_key
+from cineledger.operators.rows import stack
 from cineledger.workspace import materialize, scratch_space
 
 SAMPLE_DOCUMENTS = 3000
@@ -60,7 +61,10 @@ def train(
     with scratch_space(docs.sparkSession):
         known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
         population = dict(known.groupBy("toxic").count().collect())
-        drawn = top_per_key(known, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], sample_documents)
+        drawn = stack(
+            hash_sample(known.filter(F.col("toxic") == label), "doc_id", sample_documents, population.get(label, 0))
+            for label in (0, 1)
+        )
         sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("toxic", "rank_no")
         sample = materialize(sample.agg(F.make_valid_utf8(F.max("text")).alias("text")), "sample")
         ordinary, toxic = (_texts_within(sample.filter(F.col("toxic") == label), sample_bytes) for label in (0, 1))
