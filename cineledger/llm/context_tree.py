@@ -6,7 +6,7 @@ Krichevsky-Trofimov estimate, and weighs it half and half against the product of
 only on the counts and not on the order of the text, so the model can be trained by a sum.
 
 The subtrees below the two nearest context bytes are independent and are spread over the tasks. Only the two levels
-above them, at most 255 * 257 nodes, pass through the driver.
+above them, at most 255 * 257 nodes, are worked out in one place.
 
 As an integer, a gram holds its byte on top and then its context from the nearest byte down. A node's key holds its
 decision on top and then its context, so that dropping a key's lowest byte gives its parent's.
