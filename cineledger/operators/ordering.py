@@ -14,16 +14,18 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from cineledger.workspace import materialize
+from cineledger.workspace import materialize, materialize_measured
 
 # The part of ``monotonically_increasing_id`` that counts the rows of a partition.
 _RECORD_NUMBER_BITS = 2**33 - 1
+# A count per slice that can be taken during a write. The sketch is exact while it has room for every slice.
+_SLICE_SIZES = "approx_top_k(_slice, 1000000, 1000000) AS sizes"
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Add the column ``name``, numbering all rows from 0 in the given order. Also returns the row count."""
-    placed = materialize(_sliced(frame, order), "numbered")
-    sizes = dict(placed.groupBy("_slice").count().collect())
+    placed, written = materialize_measured(_sliced(frame, order), "numbered", F.expr(_SLICE_SIZES))
+    sizes = dict(written["sizes"] or [])
     starts = list(accumulate((sizes.get(slice_no, 0) for slice_no in range(max(sizes, default=0) + 1)), initial=0))
     start = F.expr(f"array({', '.join(f'{rows}L' for rows in starts)})")[F.col("_slice")]
     return placed.withColumn(name, start + F.col("_place")).drop("_slice", "_place"), starts[-1]

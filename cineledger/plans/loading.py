@@ -56,20 +56,20 @@ def upsert_films(
     links: DataFrame | None,
     run_time: datetime,
     id_order: Sequence[str] = tuple(INPUT_ORDER),
+    size: int | None = None,
 ) -> LoadCounts:
     """Merge typed films on ``tmdb_id`` and add their distinct ``(tmdb_id, genre_id)`` links, in one commit.
 
     Stored links are never removed. Raises ``WriteRefused``, having written nothing, if any incoming row
-    breaks a constraint; rows that are already stored are not checked.
+    breaks a constraint; rows that are already stored are not checked. A known ``size`` spares counting the films.
     """
     with store.transaction() as pending:
-        measures, _ = concurrently(
+        counts, rows = concurrently(
             store.spark,
-            lambda: quality.batch_measures(films, links, pending.read("genres")).first(),
-            lambda: highest_film_id(pending),
+            lambda: checked_counts(quality.batch_measures(films, links, pending.read("genres")).first()),
+            lambda: _film_rows(pending, films, films.count() if size is None else size, run_time, id_order),
         )
-        counts = checked_counts(measures)
-        _write_films(pending, _film_rows(pending, films, counts.films, run_time, id_order), links)
+        _write_films(pending, rows, links)
     log.info("Stored %d films; %d links attempted", *counts)
     return counts
 

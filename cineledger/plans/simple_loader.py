@@ -163,7 +163,7 @@ def _load(
         lambda: materialize(cleaning.mentioned_links(accepted), "links"),
     )
     if film_count:
-        loading.upsert_films(store, films, links, run_time or datetime.now(UTC), id_order=["first_seen"])
+        loading.upsert_films(store, films, links, run_time or datetime.now(UTC), ["first_seen"], film_count)
     if stopped_by:
         log.error("The load stopped: %s", stopped_by)
 

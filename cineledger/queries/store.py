@@ -21,7 +21,7 @@ from cineledger.sources.csv_exports import with_row_numbers
 from cineledger.sources.database import Database, embedded_database
 from cineledger.sources.store import VIEW_NAME, CatalogStore, describe_columns
 from cineledger.sources.tables import read_table, read_tables
-from cineledger.workspace import materialize, new_folder, scratch_space, tidy
+from cineledger.workspace import materialize, materialize_counted, new_folder, scratch_space, tidy
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,8 @@ def upsert_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the clean films into the store and return all stored films."""
     store = inputs.store_copy(spark, data_dir, "films", "film_genres")
     with scratch_space(spark), _refusal_logged():
-        loading.upsert_films(store, _clean_films(spark, data_dir), None, inputs.RUN_TIME)
+        films, size = materialize_counted(cleaning.clean(read_table(spark, data_dir, "raw_films")), "clean-films")
+        loading.upsert_films(store, films, None, inputs.RUN_TIME, size=size)
     return store.read("films")
 
 
