@@ -8,7 +8,7 @@ highest number, each as one plain scan. A change rewrites the buckets that it to
 import json
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cineledger.errors import ConcurrentWrite
 from cineledger.schemas import Fields, ddl
 from cineledger.session import concurrently, report_frame
-from cineledger.sources.files import Folder
+from cineledger.sources.files import Folder, storage_errors
 
 # A table is spread over more buckets once they are twice this large on average.
 BUCKET_BYTES = 2**30
@@ -129,8 +129,10 @@ class TableSet:
         except FileExistsError as error:
             raise ConcurrentWrite(f"Version {snapshot.version} of {self.folder.root} exists") from error
         for root, follow in list(followers.values()):
-            if root == self.folder.absolute_root():
-                follow()
+            # The commit stands even if the storage fails now, and the caller must not take it for given up.
+            with suppress(OSError), storage_errors():
+                if root == self.folder.absolute_root():
+                    follow()
 
 
 class Transaction:
