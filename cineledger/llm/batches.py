@@ -1,19 +1,36 @@
 """Arrow batches as NumPy arrays inside a task, in slices that bound its memory."""
 
-import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 2**22
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send small batches to Python, unless it has a limit of its own. No result depends on this.
+
+    A batch is held several times over outside the executor's heap, which for long texts adds up to far more than
+    the usual memory overhead of a container.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_batches(frame: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` on small batches."""
+    limit_batches(frame.sparkSession)
+    return frame.mapInArrow(function, schema)
+
+
 def text_function(
     make_function: Callable[[], ArrayFunction], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -21,22 +38,20 @@ def text_function(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
-        for texts in batches:
+        for texts in _resliced(batches, slice_bytes):
             function = function or make_function()
-            for rows in slices(texts, slice_bytes):
-                yield function(texts[rows])
-        # The worker process lives on, and caches of bound methods are only freed by the cycle collector.
-        del function
-        gc.collect()
+            yield function(texts)
+        # The worker process lives on, and would hold the memory through the tasks of other steps.
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(SparkSession.active())
     # The mark keeps the optimizer from evaluating the function a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of whole texts, each of at most ``slice_bytes`` plus one text. Arrays go by their items."""
-    sizes = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
-    edges = run_edges(offsets_of(sizes.fill_null(0).to_numpy())[:-1] // slice_bytes).tolist()
+    edges = run_edges(offsets_of(_sizes(texts))[:-1] // slice_bytes).tolist()
     return [slice(start, stop) for start, stop in zip(edges, edges[1:])]
 
 
@@ -87,3 +102,22 @@ def range_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64)
     sums, filled = np.zeros(len(offsets) - 1, dtype), np.diff(offsets) > 0
     sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=dtype)
     return sums
+
+
+def _sizes(texts: pa.Array) -> np.ndarray:
+    sizes = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    return sizes.fill_null(0).to_numpy()
+
+
+def _resliced(batches: Iterator[pa.Array], slice_bytes: int) -> Iterator[pa.Array]:
+    """The same texts in arrays of about ``slice_bytes``, whether the batches are larger or smaller."""
+    gathered, size = [], 0
+    for batch in batches:
+        for rows in slices(batch, slice_bytes):
+            gathered.append(batch[rows])
+            size += (_sizes(gathered[-1]) + 1).sum()
+            if size > slice_bytes * 3 // 4:
+                texts, gathered, size = pa.concat_arrays(gathered), [], 0
+                yield texts
+    if gathered:
+        yield pa.concat_arrays(gathered)

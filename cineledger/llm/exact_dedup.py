@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cineledger.llm.batches import slices
+from cineledger.llm.batches import map_batches, slices
 from cineledger.llm.words import single_spaced
 from cineledger.workspace import materialize, tidy
 
@@ -40,18 +40,19 @@ def exact_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     copy has an id. Other columns are ignored, and no rows give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    folded = rows.mapInArrow(
+    folded = map_batches(
+        rows,
         partial(_fold_copies, trie_bytes),
         "text binary, text_sha256 string, owner long, copies long, members array<long>",
     )
     entries = materialize(folded.withColumn("entry", F.monotonically_increasing_id()), "texts")
-    owners = (
+    subtrees = (
         entries.withColumns({"length": F.length("text"), "content": F.xxhash64("text")})
         .select("length", "content", "text", "owner", "copies", "entry")
         .repartition("length", "content")
         .sortWithinPartitions("length", "content")
-        .mapInArrow(partial(_find_owners, trie_bytes), "entry long, keep_id long, group_size long")
     )
+    owners = map_batches(subtrees, partial(_find_owners, trie_bytes), "entry long, keep_id long, group_size long")
     members = entries.select("entry", "members", "text_sha256").join(owners, "entry")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return members.withColumn("doc_id", F.explode("members")).select(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.llm import context_tree
-from cineledger.llm.batches import range_sums, run_edges, slices
+from cineledger.llm.batches import map_batches, range_sums, run_edges, slices
 from cineledger.llm.parcels import (
     PARCELS,
     corpus_bytes,
@@ -61,7 +61,7 @@ def score_documents(
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size, ends = rows.agg(corpus_bytes(), F.count_if(~F.col("held_out"))).first()
 
-    counts = rows.drop("doc_id").mapInArrow(partial(_count, depth), "is_word boolean, item long, count long")
+    counts = map_batches(rows.drop("doc_id"), partial(_count, depth), "is_word boolean, item long, count long")
     counts = materialize(counts.groupBy("is_word", "item").agg(F.sum("count").alias("count")), "counts")
     is_word, count = F.col("is_word"), F.col("count")
     measures = F.count_if(~is_word), F.count_if(is_word & (count > 0)), F.nvl(F.sum(F.when(is_word, count)), F.lit(0))

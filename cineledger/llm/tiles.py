@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineledger.llm.batches import flat_bytes, run_edges
+from cineledger.llm.batches import flat_bytes, map_batches, run_edges
 from cineledger.llm.parcels import parts_for
 from cineledger.operators.components import component_roots
 from cineledger.workspace import join_side, materialize, materialize_counted
@@ -51,7 +51,7 @@ def for_each_tile(tiled: DataFrame, work: Callable[[pa.Table, list[slice]], pa.T
             rows = pa.Table.from_batches(unfinished)
             yield from work(rows, split(rows)).to_batches()
 
-    return tiled.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(run, schema)
+    return map_batches(tiled.repartition(*TILE).sortWithinPartitions(*TILE), run, schema)
 
 
 def spanning_links(members: DataFrame, link_test: LinkTest) -> DataFrame:
