@@ -34,7 +34,8 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 def encode(text: Column | str, model: PieceModel) -> Column:
     """The ids of each whole text as an array, without begin or end ids. A null or empty text has none.
 
-    This is a plain column function, so other columns, repeated rows and empty tables need no thought.
+    Equal scores merge leftmost first. Each row is encoded by itself, whatever its length, so other columns and
+    repeated rows stay as they are, and no rows give no rows.
     """
     return text_function(lambda: Encoder(model).encode, "array<int>", _SLICE_BYTES)(F.make_valid_utf8(text))
 
