@@ -2,14 +2,17 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns of ``documents``. Between the stages the documents are written to the shared folder, so a lost executor
-costs at most a part of one stage.
+costs at most a part of one stage. To run it as a job: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineledger.llm import exact_dedup, near_dedup, packing, queries, substring_dedup, toxicity
-from cineledger.workspace import join_side, materialize, tidy
+from cineledger.session import session_builder
+from cineledger.workspace import join_side, materialize, scratch_space, tidy
 
 NEAR_COPY_PERCENT = 80
 
@@ -70,6 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Run the pipeline and write one row per training sequence as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    spark = session_builder().getOrCreate()
+    with scratch_space(spark):
+        packing.assemble(run(spark, options.data)).write.parquet(options.output)
+
+
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose id has a verdict to keep it. Rows without an id cannot be matched to one, and stay.
 
@@ -81,3 +95,7 @@ def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         plain = plain.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
     return plain.select(docs.columns)
+
+
+if __name__ == "__main__":
+    main()
