@@ -62,6 +62,8 @@ def test_what_is_left_is_packed(staged):
     assert packed == {doc_id: np.uint32([*library.encode(text).ids, 1]).tobytes() for doc_id, text in left.items()}
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, monkeypatch):
     write_tables(spark, tmp_path, [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "sequences")])
+    corpus_pipeline.main()
+    assert spark.read.parquet(str(tmp_path / "sequences")).collect() == []
