@@ -8,9 +8,9 @@ token without further work, and only the others go through the merges.
 import json
 import os
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -21,27 +21,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cineledger.llm.batches import binary_array, flat_bytes, range_sums, text_function
+from cineledger.llm.batches import binary_array, flat_bytes, range_sums, slices, text_function
+from cineledger.llm.byte_merges import BYTE_ALPHABET, ByteMerges
 from cineledger.llm.words import SPACE, is_blank
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 400_000
 
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES, _DISTINCT_BYTES_AT_ONCE = 2**24, 2**18
+# A longer word is left to the tokenizer library, whose merging does not take quadratic time.
+_LONG_WORD_BYTES = 48
 # Below the combining marks no normalization depends on a character's neighbours, and all Unicode versions agree.
 _FIRST_COMBINING_MARK = 0x300
-# Byte-level BPE writes these bytes as the characters of the same number, and the others as 256, 257 and so on.
-_PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_BYTE_STAND_INS = {byte: 256 + rank for rank, byte in enumerate(sorted(set(range(256)) - _PRINTABLE_BYTES))}
-_BYTE_ALPHABET = [_BYTE_STAND_INS.get(byte, byte) for byte in range(256)]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's JSON definition, and the id of each pre-token that is proven to encode as one token."""
+    """A tokenizer's JSON definition, and the id of each pre-token that is proven to encode as one token.
+
+    If the tokenizer drops white space, so that words stand alone, ``word_pattern`` matches their pre-tokens and
+    ``merges`` encodes those in bulk.
+    """
 
     definition: str
     whole_tokens: dict[str, int]
+    word_pattern: str | None
+    merges: ByteMerges | None
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -63,7 +67,9 @@ def load_vocabulary(path: str) -> Vocabulary:
         tokens = model.tokenize(string)
         if len(tokens) == 1:
             whole_tokens[string] = tokens[0].id
-    return Vocabulary(definition, whole_tokens)
+    parts = json.loads(tokenizer.to_str())
+    pattern = _word_pattern(parts)
+    return Vocabulary(definition, whole_tokens, pattern, pattern and ByteMerges.of_model(parts["model"]))
 
 
 def with_token_counts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -95,38 +101,43 @@ class Encoder:
         # Other white space that normalises to a space is written as a tab, since the space separates the words.
         self._normal_forms = [self._normalize(chr(point)).replace(" ", "\t") for point in range(_FIRST_COMBINING_MARK)]
         self._normal_forms[SPACE] = " "
-        self._word_pattern = _word_pattern(tokenizer)
-        self._known_words = lru_cache(REMEMBERED_WORDS)(self._text_ids)
-        self._known_pre_tokens: dict[str, bytes] = {}
+        self._word_pattern, self._merges = vocabulary.word_pattern, vocabulary.merges
+        if self._merges:
+            unspell = {ord(letter): byte for byte, letter in enumerate(BYTE_ALPHABET)}
+            self._whole_bytes = pa.array([string.translate(unspell).encode("latin-1") for string in self._whole_tokens])
+            ids = np.int32(list(self._whole_tokens.values()))
+            self._whole_ids = binary_array(ids, np.arange(len(ids) + 1))
 
     def counts(self, texts: pa.Array) -> pa.Array:
         """How many tokens each text has."""
-        encoded, occurrences, first = self._encode(texts)
-        return pa.array(range_sums(pc.binary_length(encoded).to_numpy()[occurrences], first) // ID_BYTES)
+        encoded, stretches = self._encode(texts)
+        counts = pc.binary_length(encoded).to_numpy() // ID_BYTES
+        return pa.array(np.concatenate([range_sums(counts[parts], first) for parts, first in stretches]))
 
     def ids(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as one binary value."""
-        encoded, occurrences, first = self._encode(texts)
-        data, offsets = flat_bytes(encoded.take(occurrences))
-        return binary_array(data, offsets[first])
+        encoded, stretches = self._encode(texts)
+        joined = ((*flat_bytes(encoded.take(parts)), first) for parts, first in stretches)
+        return pa.concat_arrays([binary_array(data, offsets[first]) for data, offsets, first in joined])
 
-    def _encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The ids of the batch's distinct parts, the parts in order, and where in that order each text begins."""
+    def _encode(self, texts: pa.Array) -> tuple[pa.Array, Iterable[tuple[np.ndarray, np.ndarray]]]:
+        """The ids of the batch's distinct parts, and for stretches of texts their parts and where each text begins."""
         if self._word_pattern is None:
             encoded = [self._text_ids(text or "") for text in texts.to_pylist()]
-            return pa.array(encoded, pa.binary()), np.arange(len(texts)), np.arange(len(texts) + 1)
-        data, offsets = flat_bytes(texts)
-        cut = np.append(True, is_blank(data))
-        cut[offsets] = True
-        cuts = np.flatnonzero(cut)
-        parts = binary_array(data, cuts).view(pa.string()).dictionary_encode()
-        words = pc.ascii_rtrim_whitespace(parts.dictionary)
+            return pa.array(encoded, pa.binary()), [(np.arange(len(texts)), np.arange(len(texts) + 1))]
+        stretches, firsts = zip(*(_cut_after_blanks(texts[rows]) for rows in slices(texts)))
+        stretches = pa.chunked_array(stretches).dictionary_encode().chunks
+        words = pc.ascii_rtrim_whitespace(stretches[0].dictionary)
+        encoded = pa.concat_arrays([self._word_ids(words[rows]) for rows in slices(words, _DISTINCT_BYTES_AT_ONCE)])
+        return encoded, zip((stretch.indices.to_numpy() for stretch in stretches), firsts, strict=True)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
         unusual = pc.match_substring_regex(words, rf"[^\x00-{chr(_FIRST_COMBINING_MARK - 1)}]")
+        unusual = pc.or_(unusual, pc.greater(pc.binary_length(words), _LONG_WORD_BYTES))
         for token in self._added:
             unusual = pc.or_(unusual, pc.match_substring(words, token))
-        by_library = pa.array(map(self._known_words, words.filter(unusual).to_pylist()), pa.binary())
-        encoded = pc.replace_with_mask(self._latin_word_ids(pc.if_else(unusual, "", words)), unusual, by_library)
-        return encoded, parts.indices.to_numpy(), np.searchsorted(cuts, offsets)
+        by_library = pa.array(map(self._text_ids, words.filter(unusual).to_pylist()), pa.binary())
+        return pc.replace_with_mask(self._latin_word_ids(pc.if_else(unusual, "", words)), unusual, by_library)
 
     def _text_ids(self, text: str) -> bytes:
         encoded = []
@@ -138,20 +149,17 @@ class Encoder:
         return b"".join(encoded)
 
     def _latin_word_ids(self, words: pa.Array) -> pa.Array:
-        """As ``_text_ids`` of each word, but normalised and split all at once. A space, without ids, ends each word."""
+        """As ``_text_ids`` of each word, but normalised and split all at once. A space ends each word."""
         line = " ".join([*words.to_numpy(zero_copy_only=False), ""])
         found = regex.findall(f" |{self._word_pattern}", line.translate(self._normal_forms), concurrent=False)
-        found = pa.array(found, pa.string()).dictionary_encode()
-        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = self._known_pre_tokens
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        known[" "] = b""
-        new = list(filterfalse(known.__contains__, distinct))
-        spelled = " ".join(new).encode().decode("latin-1").translate(_BYTE_ALPHABET).split(chr(_BYTE_ALPHABET[SPACE]))
-        known.update(zip(new, map(self._pre_token_ids, spelled)))
-        data, offsets = flat_bytes(pa.array(list(map(known.get, distinct)), pa.binary()).take(found.indices))
-        return binary_array(data, np.append(0, offsets[1:][np.diff(offsets) == 0]))
+        found = pa.array(found, pa.string())
+        spaces = np.flatnonzero(pc.equal(found, " "))
+        found = found.filter(pc.not_equal(found, " ")).view(pa.binary()).dictionary_encode()
+        encoded = self._whole_ids.take(pc.index_in(found.dictionary, self._whole_bytes))
+        others = encoded.is_null()
+        encoded = pc.replace_with_mask(encoded, others, self._merges.encode(found.dictionary.filter(others)))
+        data, offsets = flat_bytes(encoded.take(found.indices))
+        return binary_array(data, offsets[np.append(0, spaces - np.arange(len(spaces)))])
 
     def _pre_token_ids(self, pre_token: str) -> bytes:
         whole = self._whole_tokens.get(pre_token)
@@ -160,9 +168,19 @@ class Encoder:
         return array("I", [token.id for token in self._merge(pre_token)]).tobytes()
 
 
-def _word_pattern(tokenizer: Tokenizer) -> str | None:
-    """The pattern whose matches are the pre-tokens, if the tokenizer drops white space so that words stand alone."""
-    match json.loads(tokenizer.pre_tokenizer.__getstate__()).get("pretokenizers"):
+def _cut_after_blanks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts in parts that end with a byte of white space, then one empty part, and where each text begins."""
+    data, offsets = flat_bytes(texts)
+    cut = np.append(True, is_blank(data))
+    cut[offsets] = True
+    cuts = np.append(np.flatnonzero(cut), len(data))
+    return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
+def _word_pattern(parts: dict) -> str | None:
+    if parts["model"]["continuing_subword_prefix"]:
+        return None
+    match parts["pre_tokenizer"].get("pretokenizers"):
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
