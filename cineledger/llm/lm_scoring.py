@@ -32,7 +32,7 @@ from cineledger.workspace import materialize, tidy
 
 CONTEXT_BYTES = 4
 SMOOTHING = 0.1
-GROUP_BYTES = 2**24
+GROUP_BYTES = 2**23
 
 # No word holds a line feed, so one can end each text, and stand in for the context before its start.
 _END = 0x0A
