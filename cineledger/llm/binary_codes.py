@@ -16,6 +16,7 @@ _ITERATIONS = 25
 _LEAST_CODE_BITS, _LEAST_KEY_BITS = 128, 6
 _BUCKET_VECTORS = 64
 _TRIAL_PAIRS = 4096
+_DENSE_SAMPLE_VECTORS = 3
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,17 @@ def fit_quantiser(sample: np.ndarray, searched: int, threshold: float, recall: f
     return quantiser
 
 
+def dense_centres(sample: np.ndarray, cosine: float) -> np.ndarray:
+    """The unit centres of the places, fullest first, where several sample vectors lie within a cosine of each other."""
+    units, centres = unit_vectors(sample), []
+    near, left = np.array([units @ unit >= cosine for unit in units]), np.ones(len(units), bool)
+    for seed in np.argsort(-near.sum(axis=1), kind="stable"):
+        if (near[seed] & left).sum() >= _DENSE_SAMPLE_VECTORS:
+            centres.append(units[near[seed] & left].mean(axis=0))
+            left &= ~near[seed]
+    return unit_vectors(np.reshape(centres, (-1, units.shape[1])))
+
+
 def learn_rotation(projected: np.ndarray, random: np.random.Generator, iterations: int = _ITERATIONS) -> np.ndarray:
     """From a random start, alternate between the nearest corners and the rotation that best reaches them."""
     rotation, _ = np.linalg.qr(random.normal(size=(projected.shape[1],) * 2))

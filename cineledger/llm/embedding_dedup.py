@@ -3,8 +3,12 @@
 Only codes are posted to the Hamming tables. Vectors follow to just those buckets in which they have a candidate. A
 pair belongs to the first table that brings it together, so a bucket can count its links and return a spanning
 forest of them, and pairs never leave a task. Identical vectors go through all this as one.
+
+A large group of near copies shows in the sample. Vectors within half the threshold's angle of its centre form a
+*clique*: by the triangle inequality they are all linked, so they are counted instead of compared.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -16,16 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineledger.llm.batches import binary_array, flat_bytes, offsets_of
-from cineledger.llm.binary_codes import Quantiser, fit_quantiser, rescaled, unit_vectors
+from cineledger.llm.binary_codes import Quantiser, dense_centres, fit_quantiser, rescaled, unit_vectors
+from cineledger.llm.sampling import hash_sample
 from cineledger.llm.tiles import all_tiles, components, for_each_tile, lowest_reachable
 from cineledger.operators.skew import salted_join
+from cineledger.schemas import ddl
 from cineledger.workspace import materialize, tidy
 
 SAMPLE_VECTORS = 4096
 BLOCK_VECTORS = 512
 
 _FINGERPRINT = ["fingerprint_1", "fingerprint_2"]
-_POSTINGS = "group long, node long, table int, code binary, block long, first_block long, second_block long"
+_CODED = "node long, cohort long, copies long, clique long, code binary, keys array<long>"
 
 
 @tidy
@@ -52,17 +58,19 @@ def similar_vectors(
     copies = rows.dropna(subset=_FINGERPRINT).groupBy(*_FINGERPRINT, "cohort")
     copies = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     distinct = materialize(copies, "vectors")
-    quantiser = _fit(distinct, threshold, recall, sample_vectors)
-
-    coded = distinct.select("node", "cohort", "vector")
-    coded = coded.mapInArrow(partial(_encode, quantiser), "node long, cohort long, code binary, keys array<long>")
-    postings = materialize(coded, "codes").select("*", F.posexplode("keys").alias("table", "key"))
-    postings = postings.select(F.xxhash64("cohort", "table", "key").alias("group"), "node", "table", "code")
+    sample, largest_cohort = _sample(distinct, sample_vectors)
+    quantiser = fit_quantiser(sample, largest_cohort, threshold, recall)
+    clique_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
+    encode = partial(_encode, quantiser, dense_centres(sample, clique_cosine), clique_cosine)
+    coded = materialize(distinct.drop(*_FINGERPRINT).mapInArrow(encode, _CODED), "codes")
+
+    postings = coded.select("*", F.posexplode("keys").alias("table", "key"))
+    postings = postings.select(F.xxhash64("cohort", "table", "key").alias("group"), "node", "table", "clique", "code")
     buckets = all_tiles(postings.withColumn("weight", F.lit(1 / block_vectors))).drop("weight")
-    retrieved = for_each_tile(buckets, partial(_retrieve, quantiser), _POSTINGS)
+    retrieved = for_each_tile(buckets, partial(_retrieve, quantiser), ddl(dict(buckets.dtypes)))
     retrieved = retrieved.join(distinct.select("node", "copies", "vector"), "node")
     linked = for_each_tile(retrieved, partial(_rerank, quantiser, threshold), "node long, links long, root long")
-    linked = materialize(linked, "linked")
+    linked = materialize(linked.unionByName(_clique_links(coded)), "linked")
 
     roots = components(linked.filter(F.col("node") != F.col("root")).select("node", "root"))
     degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
@@ -89,27 +97,39 @@ def _fingerprinted(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _fit(distinct: DataFrame, threshold: float, recall: float, sample_vectors: int) -> Quantiser:
-    """Fit on the sampled vectors of the most common length, for a search in the largest cohort."""
-    (largest,) = distinct.groupBy("cohort").count().agg(F.max("count")).first()
-    drawn = distinct.orderBy(*_FINGERPRINT).limit(sample_vectors).select("vector").toArrow()["vector"]
+def _sample(distinct: DataFrame, sample_vectors: int) -> tuple[np.ndarray, int]:
+    """The sampled vectors of the most common length, and the size of the largest cohort."""
+    largest, total = distinct.groupBy("cohort").count().agg(F.max("count"), F.sum("count")).first()
+    drawn = hash_sample(distinct.select("node", "vector"), "node", sample_vectors, total or 0).toArrow()["vector"]
     sample = list(drawn.to_numpy()) or [np.ones(1)]
     ((length, _),) = Counter(map(len, sample)).most_common(1)
-    alike = np.array([vector for vector in sample if len(vector) == length], float)
-    return fit_quantiser(alike, largest or 0, threshold, recall)
+    return np.array([vector for vector in sample if len(vector) == length], float), largest or 0
+
+
+def _clique_links(coded: DataFrame) -> DataFrame:
+    """Each clique member's links to the other members of its cohort, and the lowest of them as its root."""
+    members, clique = coded.dropna(subset=["clique"]), ["cohort", "clique"]
+    sizes = members.groupBy(clique).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return salted_join(members, sizes, clique, spread_by=["node"]).selectExpr("node", "size - copies AS links", "root")
 
 
-def _encode(quantiser: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(
+    quantiser: Quantiser, centres: np.ndarray, clique_cosine: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Vectors of another length than the quantiser's all get the same code, and so are compared exhaustively."""
-    length, code_bits = quantiser.projection.shape
+    length = len(quantiser.centre)
     for batch in batches:
         fits, places = batch["vector"].value_lengths().to_numpy() == length, np.arange(len(batch) + 1, dtype=np.int32)
-        codes = np.zeros((len(batch), code_bits // 64), np.uint64)
-        vectors = batch["vector"].filter(fits).flatten().to_numpy().astype(float).reshape(-1, length)
-        codes[fits] = quantiser.codes(unit_vectors(vectors))
-        code = binary_array(codes.ravel(), places * codes.shape[1])
-        keys = pa.ListArray.from_arrays(places * quantiser.tables, quantiser.keys(codes).ravel())
-        yield pa.record_batch({"node": batch["node"], "cohort": batch["cohort"], "code": code, "keys": keys})
+        units = np.zeros((len(batch), length))
+        units[fits] = unit_vectors(batch["vector"].filter(fits).flatten().to_numpy().astype(float).reshape(-1, length))
+        codes = quantiser.codes(units)
+        cliques = np.column_stack([units @ centres.T >= clique_cosine, np.ones(len(batch), bool)]).argmax(axis=1)
+        columns = {name: batch[name] for name in ("node", "cohort", "copies")} | {
+            "clique": pa.array(cliques, mask=cliques == len(centres)),
+            "code": binary_array(codes.ravel(), places * codes.shape[1]),
+            "keys": pa.ListArray.from_arrays(places * quantiser.tables, quantiser.keys(codes).ravel()),
+        }
+        yield pa.record_batch(columns)
 
 
 def _candidates(quantiser: Quantiser, rows: pa.Table, parts: list[slice]) -> Iterator[tuple[slice, np.ndarray]]:
@@ -117,12 +137,15 @@ def _candidates(quantiser: Quantiser, rows: pa.Table, parts: list[slice]) -> Ite
     codes = flat_bytes(rows["code"])[0].view(np.uint64).reshape(len(rows), -1)
     keys, tables, blocks = quantiser.keys(codes), rows["table"].to_numpy(), rows["block"].to_numpy()
     across = rows["first_block"].to_numpy() != rows["second_block"].to_numpy()
+    # A vector outside all cliques is one of its own, which also keeps it from being paired with itself.
+    cliques = pc.coalesce(rows["clique"], pa.array(-1 - np.arange(len(rows)))).to_numpy()
     for tile in parts:
         if tile.stop - tile.start < 2:
             continue
         distances = sum(np.bitwise_count(word[:, None] ^ word).astype(np.int32) for word in codes[tile].T)
-        sides = blocks[tile] if across[tile.start] else np.arange(len(distances))
-        pairs = (distances <= quantiser.radius) & (sides[:, None] != sides)
+        pairs = (distances <= quantiser.radius) & (cliques[tile, None] != cliques[tile])
+        if across[tile.start]:
+            pairs &= blocks[tile, None] != blocks[tile]
         if pairs.any():
             for earlier in keys[tile, : tables[tile.start]].T:
                 pairs &= earlier[:, None] != earlier

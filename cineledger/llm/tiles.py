@@ -27,9 +27,23 @@ _ROOTED = "group long, node long, weight double, root long, straggles boolean"
 
 
 def all_tiles(members: DataFrame) -> DataFrame:
-    """Each member in every tile of its ``block``, so that any two of a group share a tile of just their blocks."""
-    sized = _with_blocks(members).drop("leader")
-    return _in_tiles(sized, F.pmod(_lot(), "blocks"), F.col("blocks")).drop("blocks")
+    """Each member with its ``block`` in the tiles of that, so that two of a group share one tile of just their blocks.
+
+    Members with the same non-null ``clique`` need not meet. The blocks of a group's heaviest clique therefore do not.
+    """
+    cliques = members.groupBy("group", "clique").agg(F.sum("weight").alias("weight"))
+    clique_weight = F.when(F.col("clique").isNotNull(), F.col("weight")).otherwise(0)
+    heaviest = F.max(F.struct(clique_weight.alias("weight"), "clique")).alias("heaviest")
+    sizes = cliques.groupBy("group").agg(F.sum("weight").alias("total"), heaviest)
+    heavy = sizes.filter("total > 1").selectExpr(
+        "group",
+        "heaviest.clique AS heaviest_clique",
+        "ceil(heaviest.weight) AS settled_blocks",
+        "greatest(ceil(total - heaviest.weight), 1) AS straggling_blocks",
+    )
+    sized = members.join(join_side(heavy, "heavy-groups"), "group", "left").fillna({"straggling_blocks": 1})
+    straggles = F.nvl(F.col("clique") != F.col("heaviest_clique"), F.lit(True))
+    return _in_tiles(sized, straggles).select(*members.columns, "block", *TILE[1:])
 
 
 def for_each_tile(tiled: DataFrame, work: Callable[[pa.Table, list[slice]], pa.Table], schema: str) -> DataFrame:
@@ -76,10 +90,7 @@ def spanning_links(members: DataFrame, link_test: LinkTest) -> DataFrame:
     if not unsettled.isEmpty():
         stragglers = found.filter("straggles").select("group", "node", "straggles").distinct()
         again = members.join(unsettled, "group").join(stragglers, ["group", "node"], "left")
-        straggles, straggling, settled = map(F.col, ("straggles", "straggling_blocks", "settled_blocks"))
-        block = F.when(straggles, F.pmod(_lot(), straggling)).otherwise(straggling + F.pmod(_lot(), settled))
-        tiled = _in_tiles(again, block, F.when(straggles, straggling + settled).otherwise(straggling))
-        tiled = tiled.select(*members.columns, *TILE[1:], F.lit(False).alias("leads"))
+        tiled = _in_tiles(again, F.col("straggles")).select(*members.columns, *TILE[1:], F.lit(False).alias("leads"))
         found = found.unionByName(for_each_tile(tiled, connect, _ROOTED))
     return found.filter(F.col("node") != F.col("root")).select("node", "root")
 
@@ -122,8 +133,11 @@ def _with_blocks(members: DataFrame) -> DataFrame:
     return members.join(heavy, "group", "left").fillna({"blocks": 1})
 
 
-def _in_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Each member in the tiles that pair its block with each of the first ``partners`` blocks."""
+def _in_tiles(members: DataFrame, straggles: Column) -> DataFrame:
+    """Pair a group's ``straggling_blocks`` with each other and with its ``settled_blocks``, which come after them."""
+    straggling, settled = F.col("straggling_blocks"), F.col("settled_blocks")
+    block = F.when(straggles, F.pmod(_lot(), straggling)).otherwise(straggling + F.pmod(_lot(), settled))
+    partners = F.when(straggles, straggling + F.nvl(settled, F.lit(0))).otherwise(straggling)
     paired = members.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     ends = {TILE[1]: F.least("block", "partner"), TILE[2]: F.greatest("block", "partner")}
     return paired.withColumns(ends).drop("partner")

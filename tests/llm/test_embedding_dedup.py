@@ -5,6 +5,7 @@ import pytest
 
 from cineledger.llm.binary_codes import fit_quantiser, learn_rotation, unit_vectors
 from cineledger.llm.embedding_dedup import BLOCK_VECTORS, similar_vectors
+from cineledger.llm.tiles import all_tiles
 from tests.llm.corpora import component_ids, with_clashes
 from tests.support import rows
 
@@ -49,10 +50,17 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, offset):
 def test_large_groups_of_copies_are_counted_exactly(spark, block_vectors):
     random = np.random.default_rng(2)
     hot = np.tile(unit_vectors(random.normal(size=(1, 32))), (300, 1))
-    near = turned(random, hot, np.full(300, 0.997))
+    # Some lie in the clique around the hot vector and some just outside it, but all are well within the threshold.
+    near = turned(random, hot, np.tile([0.997, 0.997, 0.98], 100))
     vectors = np.vstack([hot[:100], 3 * hot[:5], near, random.normal(size=(300, 32))])
     vectors, labels = random.permutation(vectors), random.choice([0, 0, 0, 1], len(vectors))
-    assert search(spark, vectors, labels, block_vectors=block_vectors) == brute_force(vectors, labels)
+    assert search(spark, vectors, labels, recall=0.99999, block_vectors=block_vectors) == brute_force(vectors, labels)
+
+
+def test_a_clique_is_posted_once_however_large_it_is(spark):
+    members = spark.range(5010).selectExpr("0L AS group", "id node", "1 / 128 weight", "if(id < 5000, 3, NULL) clique")
+    tiled = all_tiles(members)
+    assert rows(tiled.groupBy("clique").count()) == [(None, 10 * 41), (3, 5000)]
 
 
 def test_odd_rows(spark):
