@@ -17,16 +17,7 @@ from pyspark.sql import functions as F
 
 from cineledger.llm import context_tree
 from cineledger.llm.batches import map_batches, range_sums, run_edges, slices
-from cineledger.llm.parcels import (
-    PARCELS,
-    corpus_bytes,
-    deliver_to_groups,
-    group_of_document,
-    parts_for,
-    shard_of,
-    unwrap,
-    wrap,
-)
+from cineledger.llm.parcels import PARCELS, Routes, corpus_bytes, routes_for, shard_of, unwrap
 from cineledger.llm.words import BASE, Words
 from cineledger.workspace import materialize, tidy
 
@@ -66,19 +57,20 @@ def score_documents(
     is_word, count = F.col("is_word"), F.col("count")
     measures = F.count_if(~is_word), F.count_if(is_word & (count > 0)), F.nvl(F.sum(F.when(is_word, count)), F.lit(0))
     grams, vocabulary, words = counts.agg(*measures).first()
-    scorer = _Scorer(depth, parts_for(size, group_bytes), ends, words + ends, vocabulary + (ends > 0))
+    routes = routes_for(docs.sparkSession, size, group_bytes)
+    scorer = _Scorer(depth, routes, ends, words + ends, vocabulary + (ends > 0))
 
     gram_counts = counts.filter(~is_word).select(F.col("item").alias("gram"), "count")
     predictions = context_tree.log10_probabilities(gram_counts, grams, depth).select(F.lit(False), "gram", "value")
     model = counts.filter(is_word).select("is_word", "item", count.cast("double").alias("value")).union(predictions)
-    shards = model.mapInArrow(scorer.address, "shard long, key long, value double").groupBy("shard")
+    shards = routes.dealt(model.mapInArrow(scorer.address, "shard int, key long, value double"), "shard")
 
     # Asking and scoring read one and the same shuffle of the texts.
-    grouped = rows.withColumn("group", group_of_document(scorer.shards)).groupBy("group")
+    grouped = routes.groups_of(rows)
     questions = grouped.applyInArrow(lambda group: scorer.ask(group), PARCELS)
-    return deliver_to_groups(
+    return routes.deliver_to(
         grouped,
-        deliver_to_groups(shards, questions, scorer.answer, PARCELS),
+        routes.deliver_to(shards, questions, scorer.answer, PARCELS),
         scorer.score,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
         "score double, bits_per_byte double",
@@ -90,7 +82,7 @@ class _Scorer:
     """The steps that run in the tasks. A word's key is its hash, and a gram's an odd multiple, which is one to one."""
 
     depth: int
-    shards: int
+    routes: Routes
     ends: int
     tokens: int
     vocabulary: int
@@ -100,19 +92,19 @@ class _Scorer:
         for batch in batches:
             items = batch["item"].to_numpy().view(np.uint64)
             keys = np.where(batch["is_word"], items, items * BASE)
-            columns = {"shard": shard_of(keys, self.shards), "key": keys.view(np.int64), "value": batch["value"]}
-            yield pa.record_batch(columns)
+            shards = shard_of(keys, self.routes.parts).astype(np.int32)
+            yield pa.record_batch({"shard": shards, "key": keys.view(np.int64), "value": batch["value"]})
 
     def ask(self, group: pa.Table) -> pa.Table:
         """Send the group's distinct keys to their shards."""
         keys = self._distinct_keys(group["text"])
-        return wrap(keys, shard_of(keys, self.shards), group["group"][0])
+        return self.routes.wrap(keys, shard_of(keys, self.routes.parts), group["group"][0])
 
     def answer(self, shard: pa.Table, questions: pa.Table) -> pa.Table:
         """Return the values in the order of the questions, so that the keys need not travel again."""
         keys, senders = unwrap(questions, np.int64)
         values = shard["value"].take(pc.index_in(keys, shard["key"].combine_chunks()))
-        return wrap(values.to_numpy(), senders, shard["shard"][0])
+        return self.routes.wrap(values.to_numpy(), senders, shard["shard"][0])
 
     def score(self, group: pa.Table, answers: pa.Table) -> pa.Table:
         """Sum the answers over each text's words and bytes."""

@@ -4,23 +4,101 @@ As Spark rows such records would take several times the corpus. So the documents
 size and the key space into *shards*, and all that one of them has for another travels as one binary value. A group
 names a key only once, so no key is hot however often it occurs. A group's content depends on nothing but the rows,
 so it can be rebuilt when the answers arrive, or after a lost executor.
+
+In a very large corpus a group has hardly a record for each shard. Then the ``n`` senders and receivers form
+``sqrt(n)`` *districts*, and records change parcels once on their way, at a relay for each pair of districts. At
+100 TB a group of 4 MB thus fills 5,000 parcels instead of one for each of its words.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cineledger.llm.batches import binary_array, flat_bytes, run_edges
 
-PARCELS = "receiver long, sender long, records binary"
+# ``places`` has each record's receiver within its district on the way to a relay, and its sender on the way from it.
+PARCELS = "receiver int, sender int, records binary, places binary"
+TASK_BYTES = 2**27
 
 _ROW_BYTES = 64
+# With less of a group's text than this behind each parcel, the rows cost more than a second shuffle does.
+_LEAST_BYTES_PER_PARCEL = 32
+
+
+@dataclass(frozen=True)
+class Routes:
+    """The ways between ``parts`` groups and as many shards, spread over so many ``tasks``.
+
+    ``district`` is the number of parts in a district, or 1 where parcels go straight to their receivers.
+    """
+
+    parts: int
+    tasks: int
+    district: int = 1
+
+    def groups_of(self, docs: DataFrame) -> GroupedData:
+        """The rows by their ``group``, from 0. The text is hashed too, so that rows without an id spread as well."""
+        group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.parts)).cast("int")
+        return self.dealt(docs.withColumn("group", group), "group")
+
+    def dealt(self, rows: DataFrame, part: str) -> GroupedData:
+        """The rows by the number in the column ``part``. The tasks take these in turn, so all get equally many."""
+        return (rows.repartitionById(self.tasks, part) if self.tasks > 1 else rows).groupBy(part)
+
+    def wrap(self, records: np.ndarray, receivers: np.ndarray, sender: pa.Scalar) -> pa.Table:
+        """The parcels that bring each receiver its records in the given order."""
+        if self.district == 1:
+            return _parcels(records, receivers, sender.as_py())
+        districts, places = np.divmod(receivers.astype(np.int64), self.district)
+        return _parcels(records, sender.as_py() // self.district * self._districts + districts, sender.as_py(), places)
+
+    def deliver(self, parcels: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        """The parcels that ``answer`` returns for those of each receiver."""
+        return self._by_receiver(parcels).applyInArrow(lambda received: answer(received), PARCELS)
+
+    def deliver_to(
+        self,
+        parts: GroupedData,
+        parcels: DataFrame,
+        work: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """What ``work`` makes of the rows of each group or shard and the parcels addressed to it."""
+        together = parts.cogroup(self._by_receiver(parcels))
+        return together.applyInArrow(lambda rows, received: work(rows, received), schema)
+
+    @property
+    def _districts(self) -> int:
+        return parts_for(self.parts, self.district)
+
+    def _by_receiver(self, parcels: DataFrame) -> GroupedData:
+        if self.district > 1:
+            parcels = self.dealt(parcels, "receiver").applyInArrow(lambda received: self._relay(received), PARCELS)
+        return self.dealt(parcels, "receiver")
+
+    def _relay(self, parcels: pa.Table) -> pa.Table:
+        """Repack all that one district has for another, from one parcel per sender to one per receiver."""
+        parcels = parcels.sort_by("sender")
+        origin, target = divmod(parcels["receiver"][0].as_py(), self._districts)
+        (data, _), (places, offsets) = flat_bytes(parcels["records"]), flat_bytes(parcels["places"])
+        places = places.view(np.uint16)
+        senders = np.repeat(parcels["sender"].to_numpy() % self.district, np.diff(offsets) // places.itemsize)
+        receivers = target * self.district + places.astype(np.int64)
+        return _parcels(data.view(f"V{len(data) // len(places)}"), receivers, origin * self.district, senders)
+
+
+def routes_for(spark: SparkSession, size: int, group_bytes: int) -> Routes:
+    """The routes for a corpus of ``size`` bytes, in whole waves of tasks that each take ``TASK_BYTES`` at most."""
+    parts, cores = parts_for(size, group_bytes), spark.sparkContext.defaultParallelism
+    district = math.ceil(math.sqrt(parts)) if parts * _LEAST_BYTES_PER_PARCEL > group_bytes else 1
+    return Routes(parts, min(parts, cores * parts_for(size, cores * TASK_BYTES)), district)
 
 
 def corpus_bytes() -> Column:
@@ -33,46 +111,37 @@ def parts_for(total: int, part: int) -> int:
     return max(math.ceil(total / part), 1)
 
 
-def group_of_document(groups: int) -> Column:
-    """The group of a row, from 0. The text is hashed too, so that rows without an id spread as well."""
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
-
-
-def deliver(parcels: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """The parcels that ``answer`` returns for those of each receiver."""
-    return parcels.groupBy("receiver").applyInArrow(lambda received: answer(received), PARCELS)
-
-
-def deliver_to_groups(
-    groups: GroupedData, parcels: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
-) -> DataFrame:
-    """What ``work`` makes of each group's rows and the parcels addressed to that group."""
-    return groups.cogroup(parcels.groupBy("receiver")).applyInArrow(lambda rows, received: work(rows, received), schema)
-
-
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each 64-bit hash by its upper half, so that sorted hashes have sorted shards."""
     return (((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).view(np.int64)
 
 
-def wrap(records: np.ndarray, receivers: np.ndarray, sender: pa.Scalar) -> pa.Table:
-    """One parcel per receiver, with its records in the given order."""
-    order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
-    receivers = receivers[order].astype(np.int64)
-    edges = run_edges(receivers)
-    senders = pa.repeat(sender, len(edges) - 1)
-    parcels = binary_array(records[order], edges)
-    return pa.table({"receiver": receivers[edges[:-1]], "sender": senders, "records": parcels})
-
-
 def unwrap(parcels: pa.Table, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records in the order of their senders, and the sender of each."""
     parcels = parcels.sort_by("sender")
-    data, offsets = flat_bytes(parcels["records"])
+    (data, offsets), (places, _) = flat_bytes(parcels["records"]), flat_bytes(parcels["places"])
     records = data.view(dtype)
-    return records, np.repeat(parcels["sender"].to_numpy(), np.diff(offsets) // records.itemsize)
+    senders = np.repeat(parcels["sender"].to_numpy().astype(np.int64), np.diff(offsets) // records.itemsize)
+    return records, senders + places.view(np.uint16) if len(places) else senders
 
 
 def is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Like ``numpy.isin``, but with a hash table."""
     return pc.is_in(values, pa.array(others)).to_numpy(zero_copy_only=False)
+
+
+def _parcels(records: np.ndarray, receivers: np.ndarray, sender: int, places: np.ndarray | None = None) -> pa.Table:
+    """One parcel per receiver. Sorting is fastest on the narrowest type that tells the receivers apart."""
+    relative = receivers - receivers.min(initial=receivers.max(initial=0))
+    order = np.argsort(relative.astype(np.min_scalar_type(relative.max(initial=0))), kind="stable")
+    receivers = receivers[order].astype(np.int32)
+    edges = run_edges(receivers)
+    count = len(edges) - 1
+    return pa.table(
+        {
+            "receiver": receivers[edges[:-1]],
+            "sender": np.full(count, sender, np.int32),
+            "records": binary_array(records[order], edges),
+            "places": pa.nulls(count, pa.binary()) if places is None else binary_array(np.uint16(places)[order], edges),
+        }
+    )

@@ -21,18 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cineledger.llm.batches import binary_array, run_edges, struct_array
-from cineledger.llm.parcels import (
-    PARCELS,
-    corpus_bytes,
-    deliver,
-    deliver_to_groups,
-    group_of_document,
-    is_among,
-    parts_for,
-    shard_of,
-    unwrap,
-    wrap,
-)
+from cineledger.llm.parcels import PARCELS, Routes, corpus_bytes, is_among, routes_for, shard_of, unwrap
 from cineledger.llm.words import OTHER_BASE, Words
 
 WINDOW_WORDS = 13
@@ -63,16 +52,16 @@ def remove_repeats(
     carried = F.struct(*(docs[f"`{name}`"] for name in docs.drop(*added.names).columns))
     rows = docs.select(F.col("doc_id").cast("long"), "text", carried.alias("carried"))
     size, lowest, highest = rows.agg(corpus_bytes(), F.min("doc_id"), F.max("doc_id")).first()
-    groups = parts_for(size, group_bytes)
+    routes = routes_for(docs.sparkSession, size, group_bytes)
     rank_type = np.min_scalar_type(min((highest or 0) - (lowest or 0) + 1, 2**64 - 1))
-    search = _Search(window, groups, lowest or 0, rank_type, keep_layout)
+    search = _Search(window, routes, lowest or 0, rank_type, keep_layout)
 
     # The three steps read one and the same shuffle of the texts.
-    grouped = rows.withColumn("group", group_of_document(groups)).groupBy("group")
+    grouped = routes.groups_of(rows)
     probes = grouped.applyInArrow(lambda group: search.probe(group), PARCELS)
-    extensions = deliver_to_groups(grouped, deliver(probes, search.match_blocks), search.extend, PARCELS)
+    extensions = routes.deliver_to(grouped, routes.deliver(probes, search.match_blocks), search.extend, PARCELS)
     schema = StructType([rows.schema["carried"], *added])
-    results = deliver_to_groups(grouped, deliver(extensions, search.match_extensions), search.cut, schema)
+    results = routes.deliver_to(grouped, routes.deliver(extensions, search.match_extensions), search.cut, schema)
     return results.select("carried.*", *added.names)
 
 
@@ -81,7 +70,7 @@ class _Search:
     """The steps that run in the tasks. A document's rank is its id less the lowest, in the narrowest type that fits."""
 
     window: int
-    shards: int
+    routes: Routes
     lowest_id: int
     rank_type: np.dtype
     keep_layout: bool
@@ -101,7 +90,7 @@ class _Search:
         flagged = np.sort(flagged[words.begins_window(self.block) & words.per_word(words.counts >= self.window)])
         edges = run_edges(flagged | _FLAGS)
         probes = flagged[edges[1:] - 1] | (np.diff(edges) > 1) * _OCCURS_TWICE
-        return wrap(probes.astype(np.uint32), shard_of(probes, self.shards), group["group"][0])
+        return self.routes.wrap(probes.astype(np.uint32), shard_of(probes, self.routes.parts), group["group"][0])
 
     def match_blocks(self, shard: pa.Table) -> pa.Table:
         """Return the probes of runs that are a block in one place and also occur in another."""
@@ -111,13 +100,13 @@ class _Search:
         edges = run_edges(probes | _FLAGS)
         flags = np.bitwise_or.reduceat(probes, edges[:-1]) | (np.diff(edges) > 1) * _OCCURS_TWICE
         hit = np.repeat(flags & _FLAGS == _FLAGS, np.diff(edges))
-        return wrap((probes[hit] | _FLAGS).astype(np.uint32), signed[hit] & _LOWER_HALF, shard["receiver"][0])
+        return self.routes.wrap(np.uint32(probes[hit] | _FLAGS), signed[hit] & _LOWER_HALF, shard["receiver"][0])
 
     def extend(self, group: pa.Table, hits: pa.Table) -> pa.Table:
         """Send each distinct window around a hit to its shard, with the first of the group's documents to have it."""
         words, (probes, shards) = Words(group["text"]), unwrap(hits, np.uint32)
         runs = words.window_hashes(self.block)
-        sent = shard_of(runs, self.shards).view(np.uint64) << _HALF | runs & _LOWER_HALF | _FLAGS
+        sent = shard_of(runs, self.routes.parts).view(np.uint64) << _HALF | runs & _LOWER_HALF | _FLAGS
         hit = is_among(sent, shards.view(np.uint64) << _HALF | probes)
         around = _spread(hit[::-1], self.window - self.block + 1)[::-1]
         starts = np.flatnonzero(around & words.begins_window(self.window))
@@ -125,15 +114,15 @@ class _Search:
         extensions = np.empty(len(edges) - 1, self.extension_type)
         extensions["fingerprint"] = fingerprints[edges[:-1]]
         extensions["rank"] = np.minimum.reduceat(words.per_word(self._ranks(group))[starts], edges[:-1])
-        receivers = shard_of(words.window_hashes(self.window, starts[edges[:-1]], OTHER_BASE), self.shards)
-        return wrap(extensions, receivers, group["group"][0])
+        receivers = shard_of(words.window_hashes(self.window, starts[edges[:-1]], OTHER_BASE), self.routes.parts)
+        return self.routes.wrap(extensions, receivers, group["group"][0])
 
     def match_extensions(self, shard: pa.Table) -> pa.Table:
         """Tell each group which of its windows another group has in an earlier document."""
         extensions, senders = unwrap(shard, self.extension_type)
         order, fingerprints, edges = _by_fingerprint(np.arange(len(senders)), extensions["fingerprint"])
         late = _is_late(extensions["rank"][order], edges)
-        return wrap(fingerprints[late], senders[order[late]], shard["receiver"][0])
+        return self.routes.wrap(fingerprints[late], senders[order[late]], shard["receiver"][0])
 
     def cut(self, group: pa.Table, repeats: pa.Table) -> pa.Table:
         """Remove the windows that an earlier document has, in another group or in this one."""

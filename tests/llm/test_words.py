@@ -8,7 +8,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cineledger.llm.batches import binary_array, slices
-from cineledger.llm.parcels import unwrap, wrap
 from cineledger.llm.words import Words, single_spaced
 from tests.llm.corpora import words_of
 
@@ -51,9 +50,3 @@ def test_words_are_removed_with_the_space_after_them(texts):
 def test_slices_hold_every_text_once_and_never_cut_one():
     assert slices(pa.array(["abc", None, "x" * 50, "d", "e"]), 4) == [slice(0, 3), slice(3, 5)]
     assert slices(pa.array([], pa.string())) == []
-
-
-def test_parcels_keep_the_order_of_each_receivers_records():
-    parcels = wrap(np.uint32([5, 6, 7, 8]), np.array([300, 2, 300, 2]), pa.scalar(9))
-    assert parcels["receiver"].to_pylist() == [2, 300]
-    assert [part.tolist() for part in unwrap(parcels, np.uint32)] == [[6, 8, 5, 7], [9, 9, 9, 9]]
