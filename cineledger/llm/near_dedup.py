@@ -10,6 +10,10 @@ under their (coordinate, value) pairs, and those that meet in at least a thresho
 Candidates connect into classes, inside which every link is confirmed on the full shingle sets. Documents with equal
 sets go through all this as one. See Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for Approximate
 String Searches" (2008).
+
+Pages of one template are all candidates of each other, yet few of them link. Before such a *crowd* is confirmed, it
+is split by its members' rarest shingles, which loses no link and keeps the work linear. See Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection" (2008).
 """
 
 import math
@@ -20,11 +24,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cineledger.llm import tiles
-from cineledger.llm.batches import binary_array, offsets_of, struct_array, text_function
+from cineledger.llm.batches import binary_array, flat_bytes, offsets_of, struct_array, text_function
 from cineledger.llm.words import Words, scramble
 from cineledger.operators.rows import first_per_key
 from cineledger.operators.skew import salted_join
@@ -66,9 +70,10 @@ def near_copies(
     postings = materialize(_prefixes(sets, needed), "prefixes").select(
         F.explode("prefix").alias("group"), "node", F.lit(1 / block_documents).alias("weight"), "payload"
     )
-    classes = tiles.components(tiles.spanning_links(postings, partial(_collision_test, needed)))
+    classes = tiles.components(tiles.spanning_links(postings, partial(_collision_test, needed), _all_candidates))
     members = _with_shingles(classes, rows, shingle_words, block_documents)
-    roots = tiles.components(tiles.spanning_links(members, partial(_jaccard_test, percent)))
+    links = tiles.spanning_links(members, partial(_jaccard_test, percent), partial(_confirm_crowds, percent))
+    roots = tiles.components(links)
 
     reached = sets.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
     joined = salted_join(signed, reached, ["fingerprint"], spread_by=["doc_id"], how="left")
@@ -97,9 +102,52 @@ def _prefixes(sets: DataFrame, needed: int) -> DataFrame:
     return prefixes.join(sets.select("node", F.col("sketch").alias("payload")), "node")
 
 
+def _all_candidates(crowds: DataFrame) -> DataFrame:
+    """Take each crowded list for one class of candidates, which is cheaper to confirm than to narrow down."""
+    firsts = join_side(crowds.groupBy("group").agg(F.min("node").alias("root")), "firsts")
+    return crowds.join(firsts, "group")
+
+
+def _confirm_crowds(percent: int, crowds: DataFrame) -> DataFrame:
+    """The links within crowded classes, sought among the members that their rare shingles connect."""
+    parts = _memberships(tiles.components(_rare_shingle_links(percent, crowds)))
+    members = materialize(crowds.drop("group").join(parts, "node"), "members")
+    return tiles.spanning_links(members, partial(_jaccard_test, percent))
+
+
+def _rare_shingle_links(percent: int, members: DataFrame) -> DataFrame:
+    """Pairs that connect at least the sets which link, with at most one pair for each shingle of a set.
+
+    Rank a set's shingles from the most common in its class down. The rarest shingle that two sets share then ranks,
+    in both, no earlier than the size of their intersection. If they link at similarity ``t``, that size is at least
+    ``t`` of the larger set and ``2t / (1 + t)`` of the smaller one.
+    """
+    key = ["group", "shingle"]
+    postings = members.select(
+        "group",
+        "node",
+        F.xxhash64("payload").alias("set"),
+        (F.length("payload") / 8).cast("long").alias("size"),
+        text_function(lambda: _as_lists, "array<long>")("payload").alias("shingle"),
+    ).withColumn("shingle", F.explode("shingle"))
+    shared = join_side(postings.groupBy(key).count().filter(F.col("count") > 1), "shared-shingles")
+    rank = F.dense_rank().over(Window.partitionBy("node", "set").orderBy(F.desc("count"), "shingle"))
+    ranked = salted_join(postings, shared, key, spread_by=["node"]).withColumn("rank", rank.cast("long"))
+    rare = materialize(ranked.filter(100 * F.col("rank") >= percent * F.col("size")), "rare-shingles")
+    of_smaller = rare.filter((100 + percent) * F.col("rank") >= 2 * percent * F.col("size"))
+    firsts = of_smaller.groupBy(key).agg(F.min("node").alias("root"))
+    pairs = salted_join(rare, firsts, key, spread_by=["node"]).select("node", "root")
+    return pairs.filter(F.col("node") != F.col("root")).distinct()
+
+
+def _memberships(classes: DataFrame) -> DataFrame:
+    """Every ``node`` of the classes, their roots included, with its root as ``group``."""
+    return classes.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("group")).distinct()
+
+
 def _with_shingles(classes: DataFrame, rows: DataFrame, shingle_words: int, block_documents: int) -> DataFrame:
     """The members of the candidate classes, each with its full set."""
-    ids = classes.select(F.explode(F.array("node", "root")).alias("doc_id"), F.col("root").alias("group")).distinct()
+    ids = _memberships(classes).withColumnRenamed("node", "doc_id")
     shingle = text_function(lambda: lambda texts: binary_array(*_shingle_sets(texts, shingle_words)), "binary")
     members = rows.join(join_side(ids, "candidates"), "doc_id")
     members = members.select("group", F.col("doc_id").alias("node"), shingle("text").alias("payload"))
@@ -124,6 +172,11 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[fresh[:-1]], offsets - np.searchsorted(np.flatnonzero(~fresh), offsets)
 
 
+def _as_lists(sets: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(sets)
+    return pa.ListArray.from_arrays(np.int32(offsets // 8), data.view(np.int64))
+
+
 def _sign(width: int, texts: pa.Array) -> pa.Array:
     """Each set's size, 128-bit fingerprint (null if it is empty), signature, and one byte of every coordinate."""
     shingles, offsets = _shingle_sets(texts, width)

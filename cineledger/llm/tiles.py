@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from cineledger.llm.batches import flat_bytes, map_batches, run_edges
 from cineledger.llm.parcels import parts_for
 from cineledger.operators.components import component_roots
+from cineledger.operators.rows import stack
 from cineledger.workspace import join_side, materialize, materialize_counted
 
 TILE = ("group", "first_block", "second_block")
 LINKS_PER_TASK = 2**20
+# Every member of a group is shuffled once more for each block of its stragglers. Beyond so many, the group is a crowd.
+CROWD_BLOCKS = 4
 
 # From the payloads of a tile as bytes and offsets, a test of which of some members are linked with one member.
 LinkTest = Callable[[np.ndarray, np.ndarray], Callable[[int, np.ndarray], np.ndarray]]
@@ -68,12 +71,15 @@ def for_each_tile(tiled: DataFrame, work: Callable[[pa.Table, list[slice]], pa.T
     return map_batches(tiled.repartition(*TILE).sortWithinPartitions(*TILE), run, schema)
 
 
-def spanning_links(members: DataFrame, link_test: LinkTest) -> DataFrame:
+def spanning_links(
+    members: DataFrame, link_test: LinkTest, link_crowds: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Pairs (``node``, ``root``) that connect just what all links within the groups would, by the members' ``payload``.
 
     First every block is searched together with one random leader of its group. Members that reach the leader are
     connected already, so only the stragglers still have to meet the other blocks. A group of near copies thus takes
-    linear work, however large. ``members`` is read up to three times.
+    linear work, however large. Many stragglers would make it quadratic, so the members of such groups are handed to
+    ``link_crowds``, if given, which returns their pairs. ``members`` is read up to four times.
     """
     connect = partial(_connect, link_test)
     leads = _lot().eqNullSafe(F.col("leader"))
@@ -87,12 +93,16 @@ def spanning_links(members: DataFrame, link_test: LinkTest) -> DataFrame:
         F.ceil(F.sum(F.when(~F.col("straggles"), F.col("weight")))).alias("settled_blocks"),
     )
     unsettled = join_side(unsettled.filter(F.col("straggling_blocks") > 0), "unsettled")
-    if not unsettled.isEmpty():
+    is_crowd = (F.col("straggling_blocks") > CROWD_BLOCKS) & F.lit(link_crowds is not None)
+    crowds, others, links = unsettled.filter(is_crowd), unsettled.filter(~is_crowd), [found]
+    if not others.isEmpty():
         stragglers = found.filter("straggles").select("group", "node", "straggles").distinct()
-        again = members.join(unsettled, "group").join(stragglers, ["group", "node"], "left")
+        again = members.join(others, "group").join(stragglers, ["group", "node"], "left")
         tiled = _in_tiles(again, F.col("straggles")).select(*members.columns, *TILE[1:], F.lit(False).alias("leads"))
-        found = found.unionByName(for_each_tile(tiled, connect, _ROOTED))
-    return found.filter(F.col("node") != F.col("root")).select("node", "root")
+        links.append(for_each_tile(tiled, connect, _ROOTED))
+    if not crowds.isEmpty():
+        links.append(link_crowds(members.join(crowds, "group", "left_semi")))
+    return stack(pairs.select("node", "root") for pairs in links).filter(F.col("node") != F.col("root"))
 
 
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

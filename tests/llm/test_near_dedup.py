@@ -47,6 +47,30 @@ def test_components_equal_brute_force(spark, percent, block_documents):
     assert rows(found) == brute_force(texts, percent)
 
 
+def test_pages_of_one_template_are_split_before_they_are_compared(spark, monkeypatch):
+    draw, searched, search = random.Random(7), [], tiles.spanning_links
+    template = invented_words(draw, 74)
+    pages = [template + invented_words(draw, draw.randint(25, 45)) for _ in range(300)]
+    # Near copies of some pages, a chain towards the bare template, and pairs exactly at the limit and just below.
+    pages += [edited(draw, page, draw.randint(1, 3)) for page in pages[:20]]
+    pages += [pages[20][:size] for size in range(74, 100, 8)]
+    for size in (89, 88):
+        whole = template + invented_words(draw, 30)
+        pages += [whole, whole[:size]]
+    texts = list(enumerate(map(" ".join, draw.sample(pages, len(pages)))))
+
+    def recording(members, *tests):
+        searched.append(members.groupBy("group").count().groupBy().max("count").first()[0])
+        return search(members, *tests)
+
+    monkeypatch.setattr(tiles, "spanning_links", recording)
+    found = near_copies(documents(spark, texts + texts[:50]), 85, block_documents=4)
+    expected = brute_force(texts, 85)
+    assert rows(found) == sorted(expected + expected[:50])
+    _, largest_class, largest_part = searched
+    assert largest_class > 250 and largest_part < 20
+
+
 def test_null_ids_and_repeated_rows(spark):
     docs = documents(spark, [(None, "a"), (2, "a"), (2, "a"), (None, "b")])
     assert rows(near_copies(docs)) == [(None, 1, None, True), (None, 1, 2, False), (2, 1, 2, True), (2, 1, 2, True)]
