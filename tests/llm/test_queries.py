@@ -12,6 +12,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from cineledger.llm import queries
+from cineledger.llm.binary_codes import unit_vectors
 from cineledger.llm.token_counts import tokenizer_file
 from cineledger.sources.tables import table_path
 from tests.support import assert_same_table, lookup, rows
@@ -67,6 +68,16 @@ def test_sentence_piece_ids(spark, data_dir, texts):
     assert rows(queries.sentence_piece_ids(spark, data_dir), "doc_id", "ids", "round_trip") == expected
 
 
+def test_embedding_duplicates_against_brute_force(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    vectors = queries.read_corpus_table(spark, data_dir, "embeddings").toArrow().sort_by("vec_id")
+    units, labels = unit_vectors(np.array(vectors["embedding"].to_pylist())), vectors["label"].to_numpy()
+    expected = ((units @ units.T >= queries.LEAST_COSINE) & (labels[:, None] == labels)).sum(axis=1) - 1
+    ids, found = np.array(rows(queries.embedding_duplicates(spark, data_dir), "vec_id", "n_links")).T
+    assert ids.tolist() == vectors["vec_id"].to_pylist()
+    assert (found <= expected).all() and found.sum() >= 0.98 * expected.sum()
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     labels = queries.read_corpus_table(spark, data_dir, "labels")
