@@ -25,7 +25,7 @@ from cineledger.llm.batches import binary_array, flat_bytes, run_edges
 
 # ``places`` has each record's receiver within its district on the way to a relay, and its sender on the way from it.
 PARCELS = "receiver int, sender int, records binary, places binary"
-TASK_BYTES = 2**27
+TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _ROW_BYTES = 64
 # With less of a group's text than this behind each parcel, the rows cost more than a second shuffle does.
@@ -95,10 +95,12 @@ class Routes:
 
 
 def routes_for(spark: SparkSession, size: int, group_bytes: int) -> Routes:
-    """The routes for a corpus of ``size`` bytes, in whole waves of tasks that each take ``TASK_BYTES`` at most."""
+    """The routes for a corpus of ``size`` bytes, in whole waves of tasks within the session's advisory size."""
+    task_size = spark.conf.get(TASK_SIZE_SETTING, "64m")
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(task_size)
     parts, cores = parts_for(size, group_bytes), spark.sparkContext.defaultParallelism
     district = math.ceil(math.sqrt(parts)) if parts * _LEAST_BYTES_PER_PARCEL > group_bytes else 1
-    return Routes(parts, min(parts, cores * parts_for(size, cores * TASK_BYTES)), district)
+    return Routes(parts, min(parts, cores * parts_for(size, cores * task_bytes)), district)
 
 
 def corpus_bytes() -> Column:

@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cineledger.llm.parcels import PARCELS, TASK_BYTES, Routes, routes_for, unwrap
+from cineledger.llm.parcels import PARCELS, TASK_SIZE_SETTING, Routes, routes_for, unwrap
 from cineledger.llm.substring_dedup import remove_repeats
-from tests.support import rows
+from tests.support import rows, settings
 
 PARTS = 23
 
@@ -42,7 +42,12 @@ def test_parcels_stay_full_and_tasks_small_at_any_size(spark, size):
     routes, words = routes_for(spark, size, 2**22), 600_000
     receivers = np.random.default_rng(1).integers(routes.parts, size=words)
     assert len(routes.wrap(np.zeros(words, np.uint32), receivers, pa.scalar(routes.parts - 1))) < words / 16
-    assert size / routes.tasks <= TASK_BYTES
+    assert size / routes.tasks <= 2**26
+
+
+def test_the_session_sets_the_size_of_a_task(spark):
+    with settings(spark, {TASK_SIZE_SETTING: "1g"}):
+        assert 2**29 < 10**14 / routes_for(spark, 10**14, 2**22).tasks <= 2**30
 
 
 def test_passage_removal_shuffles_the_texts_once(spark):
