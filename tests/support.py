@@ -51,6 +51,18 @@ def lookup(frame: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle in the frame's plan carries, before any adaptive change."""
+    plan, found = frame._jdf.queryExecution().executedPlan(), []
+    pending = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            found.append(set(node.schema().fieldNames()))
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

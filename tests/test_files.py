@@ -174,3 +174,12 @@ def test_a_tidy_operator_leaves_only_its_result(spark):
 def test_unreachable_storage_is_an_os_error(spark):
     with pytest.raises(OSError, match="unreachable"):
         Folder(spark, "unreachable://store").exists("anything")
+
+
+def test_files_are_written_whole_and_in_order_however_their_records_are_batched(spark, tmp_path):
+    records = [raw_record(n) | {"src_file": f"films_{n % 3}.json", "src_pos": n // 3} for n in reversed(range(30))]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        RawCache(spark, tmp_path).write_films(raw_films(spark, *records))
+    for file in range(3):
+        written = json.loads((tmp_path / f"films_{file}.json").read_text())
+        assert [record["id"] for record in written] == list(range(file, 30, 3))

@@ -6,7 +6,7 @@ from cineledger.errors import ConcurrentWrite
 from cineledger.sources import table_set
 from cineledger.sources.table_set import Table, TableSet
 from tests import builders
-from tests.support import rows
+from tests.support import rows, shuffled_columns
 
 FIELDS = {"key": "bigint", "value": "bigint"}
 TABLES = (Table("keyed", FIELDS, key=("key",)), Table("plain", FIELDS))
@@ -38,6 +38,25 @@ def test_later_rows_replace_earlier_ones_only_where_there_is_a_key(spark, tables
     assert rows(reopened.read_added("keyed", since=first)) == [(2, 21), (3, None)]
 
 
+def test_a_large_merge_shuffles_keys_but_no_stored_values(spark, tables, monkeypatch, many_partitions):
+    stored = spark.range(0, 900, numPartitions=3).selectExpr("nullif(id DIV 2, 7) AS key", "id AS value")
+    incoming = spark.range(1, 500, 3).selectExpr("nullif(id, 7) AS key", "-id AS value")
+    with tables.transaction() as pending:
+        pending.add("keyed", stored)
+    write_folder, shuffles = tables.write_folder, []
+
+    def watched(name, frame, buckets):
+        shuffles.extend(shuffled_columns(frame))
+        return write_folder(name, frame, buckets)
+
+    monkeypatch.setattr(tables, "write_folder", watched)
+    monkeypatch.setattr(table_set, "PLAIN_MERGE_BYTES", 0, raising=False)
+    with tables.transaction() as pending:
+        pending.add("keyed", incoming)
+    assert rows(tables.read("keyed")) == rows(incoming.union(stored.join(incoming, "key", "left_anti")))
+    assert not any("value" in columns for columns in shuffles)
+
+
 def test_nothing_of_an_unfinished_transaction_is_seen(spark, tables):
     with pytest.raises(KeyboardInterrupt), tables.transaction() as pending:
         pending.add("keyed", builders.pairs(spark, "key value", [(1, 1)]))
