@@ -26,7 +26,7 @@ from cineledger.session import concurrently
 from cineledger.sources.cache import RawCache
 from cineledger.sources.csv_exports import Exports
 from cineledger.sources.store import CatalogStore
-from cineledger.workspace import materialize, materialize_counted, materialize_measured
+from cineledger.workspace import materialize, materialize_bucketed, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def run_simple_load(
     """Load the cache and, unless something stopped the load, export the analysis view."""
     with journalled(journal, "load", store) as entry:
         records, genres, violations = _inspect(cache.read_films(without(RAW_RECORD, "overview")), cache, store, entry)
-        outcome = _load(records, genres, violations, store, run_time)
+        outcome = _load(records, entry["extracted"], genres, violations, store, run_time)
         if outcome.stopped_by is None:
             export_view(store.catalog(), exports)
         else:
@@ -86,11 +86,12 @@ def recover_simple_load(
         raw, place = cache.read_films(), list(INPUT_ORDER)
         records, genres, violations = _inspect(raw, cache, store, entry)
         original, violations = store.read("films").select("tmdb_id"), materialize(violations, "violations")
-        first = _load(records, genres, violations, store, run_time)
+        first = _load(records, entry["extracted"], genres, violations, store, run_time)
 
         reasons = violations.groupBy(place).agg(F.sort_array(F.collect_list("violation")).alias("violations"))
         set_aside = quarantine_records(raw.join(reasons, place), quarantine_dir, "refused_records")
-        second = _load(records.join(set_aside, place, "left_anti"), genres, violations.limit(0), store, run_time)
+        remaining = records.join(set_aside, place, "left_anti")
+        second = _load(remaining, entry["extracted"], genres, violations.limit(0), store, run_time)
         export_view(store.catalog(), exports)
         entry |= second.stored | {"exit_code": second.exit_code}
 
@@ -124,7 +125,7 @@ def _inspect(raw: DataFrame, cache: RawCache, store: CatalogStore, entry: dict)
     store.create()
     (records, measures), genres, stored_genres = concurrently(
         store.spark,
-        lambda: materialize_measured(constraints.checked_records(raw), "checked", *record_measures()),
+        lambda: materialize_measured(constraints.checked_records(raw), "checked", *record_measures(), compact=True),
         lambda: held_lookup(cache.read_genres()),
         lambda: held_lookup(store.read("genres")),
     )
@@ -136,7 +137,12 @@ def _inspect(raw: DataFrame, cache: RawCache, store: CatalogStore, entry: dict)
 
 
 def _load(
-    records: DataFrame, genres: DataFrame, violations: DataFrame, store: CatalogStore, run_time: datetime | None
+    records: DataFrame,
+    size: int,
+    genres: DataFrame,
+    violations: DataFrame,
+    store: CatalogStore,
+    run_time: datetime | None,
 ) -> LoadOutcome:
     status, stopped_by = F.lit("loaded"), None
     try:
@@ -156,13 +162,13 @@ def _load(
                 .otherwise("not_reached")
             )
 
-    accepted = records.filter(status == "loaded")
-    (films, film_count), links = concurrently(
+    accepted, counted = records.filter(status == "loaded"), F.count("*").alias("films")
+    (films, measured), links = concurrently(
         store.spark,
-        lambda: materialize_counted(last_copies(accepted), "last-copies"),
+        lambda: materialize_bucketed(last_copies(accepted), "last-copies", "tmdb_id", size, counted),
         lambda: materialize(cleaning.mentioned_links(accepted), "links"),
     )
-    if film_count:
+    if film_count := measured["films"]:
         loading.upsert_films(store, films, links, run_time or datetime.now(UTC), ["first_seen"], film_count)
     if stopped_by:
         log.error("The load stopped: %s", stopped_by)
